@@ -99,7 +99,7 @@ def repartition_by_month(served: DataFrame, target: Address) -> DataFrame:
     """Rewrite a table into one partition per symbol and ``bar_month``, and return it read back."""
     rows = served.withColumn("bar_month", year_month(F.col("time")))
     schema = rows.schema.toNullable().toDDL()
-    table = PartitionedTable(rows.sparkSession, target, schema, ["symbol", "bar_month"], ["time"])
+    table = PartitionedTable(rows.sparkSession, target, schema, ["symbol", "bar_month"])
     table.load(rows)
     return table.read()
 

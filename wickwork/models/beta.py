@@ -16,6 +16,7 @@ def market_betas(clean: DataFrame, min_symbols: int = 5, min_returns: int = 30)
     market = F.when(F.count("*").over(same_time) >= min_symbols, F.median("own").over(same_time))
     return (
         with_bar_after(clean, ["close"])
+        .where(F.isnotnull("next_close"))
         .selectExpr("symbol", "time", "next_close / close - 1 AS own")
         .withColumn("market", market)
         .where(F.isnotnull("market"))

@@ -39,8 +39,9 @@ def predict_direction(clean: DataFrame, cutoff: datetime) -> DataFrame:
         F.tanh(F.expr("(close - open) / open") / _USUAL_BODY),
         F.tanh(F.expr("abs(high - low) / open") / _USUAL_RANGE),
     )
-    bars = clean.select(*BAR_KEY, features.alias("features"), F.expr("close >= open AS up"))
-    training, later = _split(with_bar_after(bars, ["up"]), F.col("next_up"), cutoff)
+    bars = with_bar_after(clean.withColumn("up", F.expr("close >= open")), ["up"])
+    examples = bars.select(*BAR_KEY, "next_up", features.alias("features"))
+    training, later = _split(examples, F.col("next_up"), cutoff)
     log_odds = F.lit(0.0)
     if not training.isEmpty():
         model = LogisticRegression(family="binomial", regParam=_SHRINKAGE, tol=1e-5).fit(training)
@@ -61,9 +62,9 @@ def forecast_volume(clean: DataFrame, cutoff: datetime) -> DataFrame:
         F.avg(level).over(day.rowsBetween(1 - _RECENT_BARS, 0)) - level,
         F.avg(level).over(so_far(day)) - level,
     )
-    bars = clean.select(*BAR_KEY, "volume", features.alias("features"))
-    change = F.log1p("next_volume") - level
-    training, later = _split(with_bar_after(bars, ["volume"]), change, cutoff)
+    bars = with_bar_after(clean, ["volume"])
+    examples = bars.select(*BAR_KEY, "volume", "next_volume", features.alias("features"))
+    training, later = _split(examples, F.log1p("next_volume") - level, cutoff)
     forecast = F.col("volume").cast("double")
     if not training.isEmpty():
         model = LinearRegression(solver="normal", regParam=_SHRINKAGE).fit(training)
@@ -73,8 +74,8 @@ def forecast_volume(clean: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def _split(examples: DataFrame, label: Column, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """The training set as MLlib takes it, and the examples to score."""
-    examples = cut_lineage(examples)
+    """The training set as MLlib takes it, and the examples to score. Both need a label."""
+    examples = cut_lineage(examples.where(label.isNotNull()))
     training = examples.where(F.col("time") < wall_clock(cutoff - MINUTE)).select(
         array_to_vector(F.col("features")).alias("features"), label.cast("double").alias("label")
     )

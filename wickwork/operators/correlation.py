@@ -29,7 +29,7 @@ _TIE_PLACES = 9
 
 
 def return_series(clean: DataFrame) -> DataFrame:
-    """One row per symbol: its ``returns`` from one daily median close to the next, and their days."""
+    """One row per symbol: the ``returns`` of its daily median close, and their ``days``."""
     level = F.col("level")
     dated_return = F.struct(F.unix_date("bar_date").alias("day"), "change")
     return (

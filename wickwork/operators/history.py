@@ -15,6 +15,7 @@ from wickwork.operators.messages import symbol_or_null
 from wickwork.operators.ordering import number_rows
 from wickwork.operators.rows import accepted, evaluate_once, rejected
 from wickwork.schemas import FEED_FIELDS, HISTORY_FIELDS, NUMBERS
+from wickwork.session import cached
 
 SOURCE_COLUMNS = ("file_id", "line_no")
 
@@ -58,7 +59,9 @@ def replay_order() -> list[Column]:
 
 def number_history(bars: DataFrame) -> DataFrame:
     """Add ``bar_position``, each bar's place from 0 in its symbol's replay order."""
-    return number_rows(bars, by=["symbol"], order=replay_order(), name="bar_position")
+    # Numbering samples its input first; the cache spares parsing the lines twice.
+    with cached(bars):
+        return number_rows(bars, by=["symbol"], order=replay_order(), name="bar_position")
 
 
 def bars_at(numbered: DataFrame, requests: DataFrame) -> DataFrame:

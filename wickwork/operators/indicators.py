@@ -30,15 +30,15 @@ def moving_average_bands(clean: DataFrame, n_bars: int = 20, width: float = 2.0)
     # Adding equal closes and dividing again can miss the close by a last digit.
     mean = F.when(deviation == 0, F.col("close")).when(deviation > 0, F.col("mean"))
     return (
-        clean.select(*TRADING_DAYS.keys, "time", "close")
-        .unionByName(_borrowed_closes(clean, n_bars - 1))
+        clean.select(*TRADING_DAYS.keys, "time", "close", F.lit(False).alias("borrowed"))
+        .unionByName(_borrowed_closes(clean, n_bars - 1).withColumn("borrowed", F.lit(True)))
         .withColumns(
             {
                 "mean": F.avg("close").over(frame),
                 "deviation": F.when(full, F.stddev_pop("close").over(frame)),
             }
         )
-        .where(F.col("time").cast("date") == F.col("bar_date"))
+        .where(~F.col("borrowed"))
         .select(
             *BAR_KEY,
             "close",
@@ -60,8 +60,8 @@ def _borrowed_closes(clean: DataFrame, n: int) -> DataFrame:
     return (
         clean.groupBy(*TRADING_DAYS.keys)
         .agg(latest(F.collect_list(F.struct("time", "close"))).alias("tail"))
-        .withColumn("borrowed", latest(F.flatten(earlier_tails)))
-        .select(*TRADING_DAYS.keys, F.inline("borrowed"))
+        .withColumn("quotes", latest(F.flatten(earlier_tails)))
+        .select(*TRADING_DAYS.keys, F.inline("quotes"))
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wickwork.operators.keyed import pair_by_key
 from wickwork.operators.ordering import Slicing, running_total, with_measures
 from wickwork.schemas import BAR_COLUMNS, RECORD_KEY
+from wickwork.session import broadcast_if_small, cut_lineage
 
 AGREEMENTS = ("equal", "different", "only_landing", "only_served")
 
@@ -63,8 +64,10 @@ def repeated_ids(served: DataFrame) -> DataFrame:
         served.groupBy("record_id").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
     )
     recency = F.struct("commit_time", "event_time", "symbol")
-    rows = served.join(repeated, "record_id").select(
-        "record_id", "symbol", "time", "event_time", "n_rows", recency.alias("recency")
+    rows = cut_lineage(
+        served.join(broadcast_if_small(repeated), "record_id").select(
+            "record_id", "symbol", "time", "event_time", "n_rows", recency.alias("recency")
+        )
     )
     latest = rows.groupBy("record_id").agg(F.max("recency").alias("latest"))
     return (

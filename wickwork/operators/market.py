@@ -84,7 +84,7 @@ def volume_profile(clean: DataFrame, slot_width: timedelta = timedelta(minutes=3
 
 
 def with_log_returns(clean: DataFrame) -> DataFrame:
-    """Add ``log_return`` against the previous close of the same date; null in a date's first bar."""
+    """Add ``log_return`` against the previous close of the same date; null in its first bar."""
     return clean.withColumn(
         "log_return", F.log(F.col("close") / F.lag("close").over(TRADING_DAYS.within))
     )

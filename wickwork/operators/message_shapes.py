@@ -1,5 +1,7 @@
 """The shape of JSON messages: inferring it from samples and noticing when a topic leaves it."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,8 +18,8 @@ from wickwork.operators.rows import evaluate_once
 from wickwork.schemas import BAR_COLUMNS
 from wickwork.session import cut_lineage
 
-# Messages are rarely nested deeper than this, so one pass over them usually reaches every leaf.
-_LEVELS_PER_PASS = 4
+# The digits of a decimal type, which vary from message to message without changing its shape.
+_DECIMAL_SIZE = r"(?<=: DECIMAL)\(\d+,\d+\)"
 
 
 def infer_message_schema(spark: SparkSession, sample: str, path: str = FLAT_PATH) -> StructType:
@@ -48,64 +50,64 @@ def leaf_types(documents: DataFrame, by: str, text: Column) -> DataFrame:
     A path joins field names with dots and marks arrays with ``[]``. Its type is ``bigint``,
     ``double`` or ``boolean`` if that covers all its non-null values, and otherwise ``string``.
     """
-    nodes = documents.select(by, F.explode(json_members(parse_variant(text))).alias("path", "node"))
-    leaves = None
-    while True:
-        found = cut_lineage(_explore(nodes, by))
-        reached = found.where(F.isnull("subtree"))
-        leaves = reached if leaves is None else leaves.unionByName(reached)
-        deeper = found.where(F.isnotnull("subtree"))
-        if deeper.isEmpty():
-            break
-        nodes = deeper.select(by, "path", F.col("subtree").alias("node"))
-    seen = F.col("seen")
-    data_type = (
-        F.when(F.size(seen) == 1, F.get(seen, 0))
-        .when(F.sort_array(seen) == F.lit(["bigint", "double"]), "double")
-        .otherwise("string")
+    nodes = _one_of_each_shape(documents, by, text).select(
+        by, F.explode(json_members(F.col("document"))).alias("path", "node")
     )
+    node = F.col("node")
+    kind = json_kind(node)
+    children = _children(F.col("path"), node)
+    levels = [cut_lineage(nodes)]
+    while not levels[-1].isEmpty():
+        levels.append(cut_lineage(levels[-1].select(by, F.inline(children))))
+
+    node_type = F.when(F.schema_of_variant(node) == "BIGINT", "bigint").when(kind != "null", kind)
+    data_type = """CASE array_join(array_sort(collect_set(node_type)), ' ')
+        WHEN 'object' THEN NULL
+        WHEN 'array' THEN NULL
+        WHEN 'bigint' THEN 'bigint'
+        WHEN 'number' THEN 'double'
+        WHEN 'bigint number' THEN 'double'
+        WHEN 'boolean' THEN 'boolean'
+        ELSE 'string'
+    END AS data_type"""
     return (
-        leaves.groupBy(by, "path")
-        .agg(F.collect_set("leaf_type").alias("seen"))
-        .select(by, "path", data_type.alias("data_type"))
+        reduce(DataFrame.unionByName, levels)
+        .withColumn("node_type", node_type)
+        .groupBy(by, "path")
+        .agg(F.expr(data_type))
+        .where(F.isnotnull("data_type"))
     )
 
 
-def _explore(nodes: DataFrame, by: str) -> DataFrame:
-    """Descend a few levels: one row per type of leaf reached and per ``subtree`` still closed."""
-    children = _children(F.col("path"), F.col("node"))
-    for _ in range(_LEVELS_PER_PASS):
-        nodes = nodes.select(by, F.inline(children))
-    node = F.col("node")
-    kind = json_kind(node)
-    is_subtree = kind.isin("object", "array")
-    leaf_type = (
-        F.when(F.schema_of_variant(node) == "BIGINT", "bigint")
-        .when(kind == "number", "double")
-        .when(kind.isin("string", "boolean"), kind)
-    )
+def _one_of_each_shape(documents: DataFrame, by: str, text: Column) -> DataFrame:
+    """One parsed ``document`` for all those that have the same fields and types.
+
+    Spark describes an array of mixed kinds only as ``VARIANT``, so such documents all stay.
+    """
+    described = F.regexp_replace(F.schema_of_variant("document"), _DECIMAL_SIZE, "")
+    shape = F.when(F.col("described").contains("VARIANT"), text).otherwise(F.col("described"))
     return (
-        nodes.withColumn("subtree_id", F.when(is_subtree, F.monotonically_increasing_id()))
-        .groupBy(by, "path", leaf_type.alias("leaf_type"), "subtree_id")
-        .agg(F.first(F.when(F.isnotnull("subtree_id"), node)).alias("subtree"))
+        evaluate_once(documents, "document", parse_variant(text))
+        .withColumn("described", described)
+        .groupBy(by, F.sha2(shape, 256))
+        .agg(F.first("document").alias("document"))
     )
 
 
 def _children(path: Column, node: Column) -> Column:
-    """The paths and nodes one level down. A leaf stands for itself, an empty array holds null."""
+    """The paths and nodes one level down. An empty array counts as holding null."""
 
     def child(child_path: Column, value: Column) -> Column:
         return F.struct(child_path.alias("path"), value.alias("node"))
 
-    members, elements = json_members(node), json_elements(node)
+    elements = json_elements(node)
     padded = F.when(F.size(elements) == 0, F.array(F.lit(None).cast("variant"))).otherwise(elements)
     return F.coalesce(
         F.transform(
-            F.map_entries(members),
+            F.map_entries(json_members(node)),
             lambda member: child(F.concat(path, F.lit("."), member["key"]), member["value"]),
         ),
         F.transform(padded, lambda element: child(F.concat(path, F.lit("[]")), element)),
-        F.array(child(path, node)),
     )
 
 

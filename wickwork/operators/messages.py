@@ -3,8 +3,10 @@
 Everything here works row by row, and so on streams as on tables, except where it says otherwise.
 """
 
+import operator
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +16,9 @@ from wickwork.functions.clock import epoch_millis, from_epoch_millis, wall_clock
 from wickwork.functions.json_text import encode_message, json_string, message_text, parse_message
 from wickwork.functions.numbers import round_price, whole_volume
 from wickwork.operators.keyed import latest_per_key
+from wickwork.operators.members import include_symbols
 from wickwork.operators.ordering import number_rows
-from wickwork.operators.rows import accepted, evaluate_once, rejected
+from wickwork.operators.rows import accepted, evaluate_once, rejected, spread
 from wickwork.schemas import (
     BAR_COLUMNS,
     PRICES,
@@ -124,21 +127,22 @@ def decode_messages(messages: DataFrame, columns: Sequence[str] = BAR_COLUMNS) -
     return accepted(judged).select(*TOPIC_COLUMNS, *columns)
 
 
-def may_concern(messages: DataFrame, symbol: str) -> DataFrame:
-    """Drop, without parsing them, messages that can't be about ``symbol``.
-
-    A JSON string either spells its text out or contains a backslash.
-    """
-    value = F.col("value")
-    spelt_out = F.contains(value, F.lit(symbol.encode()))
-    return messages.where(spelt_out | F.contains(value, F.lit(b"\\")))
-
-
 def winning_changes(changes: DataFrame, count_as: str | None = None) -> DataFrame:
     """Reduce a batch of decoded changes to the latest version of each record."""
     return latest_per_key(changes, RECORD_KEY, "event_time", TOPIC_TIEBREAK, count_as)
 
 
+def latest_bars_of(messages: DataFrame, symbols: Sequence[str]) -> DataFrame:
+    """The latest version of each record of the given symbols in a table of flat messages.
+
+    A JSON string either spells its text out or contains a backslash, so most messages about other
+    symbols are dropped without being parsed.
+    """
+    clues = (F.contains("value", F.lit(text.encode())) for text in (*symbols, "\\"))
+    candidates = spread(messages.where(reduce(operator.or_, clues)))
+    return winning_changes(include_symbols(decode_messages(candidates), symbols))
+
+
 def change_message() -> Column:
     """The bar columns as a flat change message, with times in epoch milliseconds."""
     fields = (

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickwork.session import cut_lineage
+from wickwork.session import broadcast_if_small, cut_lineage
 
 _RANGE = "_range"
 _PLACE = "_place"
@@ -82,6 +82,13 @@ def running_total(value: Column) -> Measure:
     )
 
 
+def running_maximum(value: Column) -> Measure:
+    """The greatest ``value`` up to this row. Ties in the order are allowed, and see each other."""
+    return earlier_maximum(value)._replace(
+        finish=lambda carried, within: F.greatest(carried, F.max(value).over(within))
+    )
+
+
 def earlier_maximum(value: Column) -> Measure:
     """The greatest ``value`` of the earlier rows; null in the first row."""
     return Measure(
@@ -118,7 +125,8 @@ def with_measures(rows: DataFrame, slicing: Slicing, **measures: Measure) -> Dat
     carried = summaries.withColumns(
         {name: measure.carry(F.col(name), slicing.across) for name, measure in measures.items()}
     )
-    return sliced.join(carried, slicing.keys).withColumns(
+    # An inner join would infer a filter on one branch, and the two would no longer share a scan.
+    return sliced.join(carried, slicing.keys, "left").withColumns(
         {name: measure.finish(F.col(name), slicing.within) for name, measure in measures.items()}
     )
 
@@ -151,4 +159,5 @@ def number_rows(
         .select(*slicing.keys, (earlier_rows - F.col("first_place")).alias("_shift"))
     )
     number = F.col(_PLACE) + F.col("_shift") + start
-    return ranged.join(shifts, slicing.keys).select(*rows.columns, number.alias(name))
+    shifted = ranged.join(broadcast_if_small(shifts), slicing.keys)
+    return shifted.select(*rows.columns, number.alias(name))

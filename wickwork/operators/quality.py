@@ -18,8 +18,10 @@ from wickwork.operators.ordering import so_far
 
 RESULT_COLUMNS = ("rule_no", "rule_type", "column_name", "observed", "success", "suite_success")
 
-_SUITES_TYPE = """ARRAY<STRUCT<suite_name STRING, rules ARRAY<STRUCT<
-    rule_type STRING, column_name STRING, type_name STRING, min_value BIGINT, max_value BIGINT>>>>"""
+_RULE_FIELDS = (
+    "rule_type STRING, column_name STRING, type_name STRING, min_value BIGINT, max_value BIGINT"
+)
+_SUITES_TYPE = f"ARRAY<STRUCT<suite_name STRING, rules ARRAY<STRUCT<{_RULE_FIELDS}>>>>"
 
 
 @dataclass(frozen=True)

@@ -8,12 +8,12 @@ than one, and only a summary row per day is ever ordered along a symbol's whole
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import floor_time, seconds_between
+from wickwork.functions.clock import epoch_micros, floor_time, seconds_between
 from wickwork.operators.keyed import latest_per_key
-from wickwork.operators.ordering import Slicing, earlier_maximum, with_measures
+from wickwork.operators.ordering import Slicing, running_maximum, with_measures
 from wickwork.schemas import NUMBERS, PRICES
 
 BAR_KEY = ("symbol", "time")
@@ -103,44 +103,50 @@ def fill_minutes(clean: DataFrame, max_carry: int) -> DataFrame:
 
 
 def with_bar_after(clean: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The bars whose symbol has another exactly a minute later, with its columns as ``next_*``.
+    """Add, as ``next_*``, columns of the symbol's bar exactly a minute later; null without one.
 
-    Bars off the minute may lie in between, so this is a join on the key and not a window.
+    A bar in the first minute of a day is lent to the day before, whose last bars may need it.
     """
-    later = clean.select(
-        "symbol",
-        (F.col("time") - F.lit(MINUTE)).alias("time"),
-        *(F.col(name).alias(f"next_{name}") for name in columns),
+    own_day = bar_date()
+    days_served = F.array_distinct(F.array(own_day, F.to_date(F.col("time") - F.lit(MINUTE))))
+    a_minute = MINUTE // timedelta(microseconds=1)
+    a_minute_on = (
+        Window.partitionBy(*TRADING_DAYS.keys).orderBy("_micros").rangeBetween(a_minute, a_minute)
+    )
+    return (
+        clean.withColumn("bar_date", F.explode(days_served))
+        .withColumns({"_micros": epoch_micros(F.col("time")), "_lent": F.col("bar_date") < own_day})
+        .withColumns({f"next_{name}": F.first(name).over(a_minute_on) for name in columns})
+        .where(~F.col("_lent"))
+        .drop("_micros", "_lent")
     )
-    return clean.join(later, list(BAR_KEY))
 
 
 def prices_as_of(requests: DataFrame, clean: DataFrame) -> DataFrame:
     """For each request, the latest close of its ``symbol`` at or before ``requested_at``.
 
-    Requests may crowd on one symbol or one instant, so they never enter a window. Each minute
-    that was asked about gets one row, holding its own bars and the last bar before it, and the
-    requests meet those rows in an equi-join.
+    Requests may crowd on one symbol or one instant, so they never enter a window. Only a probe for
+    each minute that was asked about does. The minute then gets one row, with the quote that stood
+    as it began and any that came during it, and the requests meet those rows in an equi-join.
     """
-    quote = F.struct("time", "close")
     asked = requests.withColumn("minute", floor_time(F.col("requested_at"), MINUTE))
-    probes = asked.select("symbol", "minute").dropna().distinct()
-    quotes = clean.select(
-        "symbol", floor_time(F.col("time"), MINUTE).alias("minute"), quote.alias("quote")
+    probes = asked.select("symbol", F.col("minute").alias("time")).dropna().distinct()
+    timeline = (
+        clean.select(*BAR_KEY, F.struct("time", "close").alias("quote"))
+        .unionByName(probes, allowMissingColumns=True)
+        .withColumn("bar_date", bar_date())
     )
-    days = Slicing(by=("symbol",), slice="day", order="minute")
+    minute = floor_time(F.col("time"), MINUTE)
     minutes = (
-        quotes.unionByName(probes, allowMissingColumns=True)
-        .withColumn("day", F.col("minute").cast("date"))
-        .repartition(*days.keys)
-        .groupBy(*days.keys, "minute")
-        .agg(F.collect_list("quote").alias("quotes"), F.bool_or(F.isnull("quote")).alias("probed"))
+        with_measures(timeline, TRADING_DAYS, standing=running_maximum(F.col("quote")))
+        .where(F.isnull("quote") | (F.col("time") > minute))
+        .groupBy("symbol", minute.alias("minute"))
+        .agg(F.collect_list("standing").alias("quotes"))
     )
-    answers = with_measures(minutes, days, standing=earlier_maximum(F.array_max("quotes")))
-    in_time = F.filter("quotes", lambda known: known["time"] <= F.col("requested_at"))
+    in_time = F.filter("quotes", lambda quote: quote["time"] <= F.col("requested_at"))
     return (
-        asked.join(answers.where("probed"), ["symbol", "minute"], "left")
-        .withColumn("quote", F.coalesce(F.array_max(in_time), "standing"))
+        asked.join(minutes, ["symbol", "minute"], "left")
+        .withColumn("quote", F.array_max(in_time))
         .select(
             *requests.columns,
             F.col("quote.time").alias("bar_time"),

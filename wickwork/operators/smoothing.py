@@ -61,7 +61,7 @@ def with_prior_levels(rows: DataFrame, slicing: Slicing, **smoothers: Smoother)
         for name, smoother in smoothers.items()
     }
     return (
-        weighted.join(_carried_levels(weighted, slicing, smoothers), slicing.keys)
+        weighted.join(_carried_levels(weighted, slicing, smoothers), slicing.keys, "left")
         .withColumn("_carried", F.element_at("_carried", F.col("_stretch")))
         .withColumns(levels)
         .select(*rows.columns, *smoothers)

@@ -12,7 +12,7 @@ from wickwork.operators.ordering import (
     with_measures,
 )
 from wickwork.schemas import BAR_COLUMNS, TOPIC_TIEBREAK
-from wickwork.session import cut_lineage
+from wickwork.session import cached, cut_lineage
 
 _OFFSET_BLOCK_BITS = 16
 _OFFSET_BLOCKS = Slicing(by=("topic_partition",), slice="offset_block", order="topic_offset")
@@ -63,11 +63,10 @@ def version_history(changes: DataFrame) -> DataFrame:
     the message before it is no new version; a return to still earlier values is.
     """
     # A redelivered row ties with its original, so the task it came from splits a heap of copies.
-    ranged, slicing = cut_into_ranges(
-        changes.withColumn("input_split", F.spark_partition_id()),
-        by=["record_id"],
-        order=["broker_time", *TOPIC_TIEBREAK, "input_split"],
-    )
+    with cached(changes.withColumn("input_split", F.spark_partition_id())) as placed:
+        ranged, slicing = cut_into_ranges(
+            placed, by=["record_id"], order=["broker_time", *TOPIC_TIEBREAK, "input_split"]
+        )
     values = F.struct(*BAR_COLUMNS)
     versions = with_measures(ranged, slicing, earlier=previous(values)).where(
         ~F.equal_null(values, "earlier")

@@ -1,6 +1,6 @@
 """What the overlays and market summaries return, in DuckDB SQL."""
 
-from wickwork.plans.common_sql import CLEAN_BARS, LONGER_BAR, exact
+from wickwork.plans.common_sql import CLEAN_BARS, LONGER_BAR
 
 _HISTORY = "PARTITION BY symbol ORDER BY time"
 _DAY = "PARTITION BY symbol, bar_date ORDER BY time"

@@ -10,8 +10,7 @@ from wickwork.operators import message_shapes, messages, topic_audit
 from wickwork.operators.candles import candlesticks, in_time_order
 from wickwork.operators.landing import union_feeds
 from wickwork.operators.lineage import commit_stamp
-from wickwork.operators.members import include_symbols
-from wickwork.operators.rows import accepted, spread
+from wickwork.operators.rows import accepted
 from wickwork.plans.settings import FEATURED_SYMBOL, RUN_TIME
 from wickwork.schemas import BAR_COLUMNS, TOPIC_COLUMNS, message_schema
 from wickwork.session import cut_lineage
@@ -102,9 +101,8 @@ def messages_to_candles(
     spark: SparkSession, data_dir: str, *, symbol: str = FEATURED_SYMBOL
 ) -> DataFrame:
     """One symbol's candlesticks in time order, straight from the topic with no stored table."""
-    candidates = messages.may_concern(read_table(spark, data_dir, "change_messages"), symbol)
-    changes = include_symbols(messages.decode_messages(spread(candidates)), [symbol])
-    return in_time_order(candlesticks(messages.winning_changes(changes)))
+    bars = messages.latest_bars_of(read_table(spark, data_dir, "change_messages"), [symbol])
+    return in_time_order(candlesticks(bars))
 
 
 def audit_topic_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,17 +19,20 @@ def _leaf_types(name: str, documents: str) -> str:
     """The leaves of the JSON objects in a query with the columns ``name`` and ``text``."""
     return rf"""
 WITH documents AS (SELECT {name}, {json_object("text")} AS doc FROM ({documents})),
-leaves AS (
-    SELECT {name}, regexp_replace(replace(node.fullkey[3:], '"', ''), '\[\d+\]', '[]', 'g')
-            || CASE WHEN node.type = 'ARRAY' THEN '[]' ELSE '' END AS path,
-        CASE WHEN node.type NOT IN ('NULL', 'ARRAY') THEN node.type END AS kind
+nodes AS (
+    SELECT {name}, regexp_replace(replace(node.fullkey[3:], '"', ''), '\[\d+\]', '[]', 'g') AS path,
+        nullif(node.type, 'NULL') AS kind, node.value
     FROM documents, json_tree(doc) AS node
-    WHERE node.type != 'OBJECT' AND (node.type != 'ARRAY' OR json_array_length(node.value) = 0)
+),
+padded AS (
+    SELECT {name}, path, kind FROM nodes
+    UNION ALL SELECT {name}, path || '[]', NULL FROM nodes WHERE value::VARCHAR = '[]'
 )
 SELECT {name}, path, CASE WHEN bool_and(kind IN ('BIGINT', 'UBIGINT')) THEN 'bigint'
     WHEN bool_and(kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'double'
     WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean' ELSE 'string' END AS data_type
-FROM leaves GROUP BY {name}, path
+FROM padded GROUP BY {name}, path
+HAVING (bool_and(kind = 'OBJECT') OR bool_and(kind = 'ARRAY')) IS NOT TRUE
 """
 
 
@@ -107,8 +110,8 @@ SELECT time, {CANDLE} FROM winners WHERE symbol = '{FEATURED_SYMBOL}' GROUP BY t
 AUDIT_TOPIC_OFFSETS = """
 WITH messages AS (
     SELECT topic_partition, topic_offset, count(*) AS n_rows,
-        coalesce(topic_offset - 1
-            - lag(topic_offset) OVER (PARTITION BY topic_partition ORDER BY topic_offset), 0) AS gap,
+        coalesce(topic_offset - 1 - lag(topic_offset) OVER (
+            PARTITION BY topic_partition ORDER BY topic_offset), 0) AS gap,
         value IS NOT NULL AND row_number() OVER (
             PARTITION BY topic_partition, value ORDER BY topic_offset) > 1 AS resent
     FROM change_messages GROUP BY topic_partition, topic_offset, value

@@ -9,7 +9,7 @@ from wickwork.operators.keyed import Policy
 from wickwork.operators.message_shapes import infer_message_schema
 from wickwork.plans.serving import copy_of_served
 from wickwork.plans.settings import FIRST_START, PLANNED_STOP
-from wickwork.schemas import BAR_COLUMNS, BAR_SCHEMA, FEED_LOG_SCHEMA, TOPIC_SCHEMA
+from wickwork.schemas import BAR_COLUMNS, BAR_SCHEMA, FEED_LOG_SCHEMA
 from wickwork.sources.catalog import read_snapshot
 from wickwork.sources.dataset import Workspace, read_sample, read_table, table_pattern
 from wickwork.sources.files import Files, read_folder

@@ -102,7 +102,8 @@ FROM payloads GROUP BY hour_start
 STREAM_TOPIC_LAG = f"""
 WITH {CHANGES},
 lags AS (
-    SELECT topic_partition, epoch_ms(broker_time) - epoch_ms(event_time) AS lag_ms,
+    SELECT topic_partition,
+        floor((epoch_us(broker_time) - epoch_us(event_time)) / 1000)::BIGINT AS lag_ms,
         time_bucket(INTERVAL 5 MINUTE, broker_time) - to_minutes(unnest([0, 5])) AS span_start
     FROM changes WHERE event_time IS NOT NULL
 )

@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 500_000
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -62,6 +63,15 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute a narrow join side and mark it for broadcast if it has at most ``max_rows``.
+
+    Adaptive execution would find that out too, but only after shuffling the other side.
+    """
+    pinned = cut_lineage(rows)
+    return pinned.hint("broadcast" if pinned.count() <= max_rows else "merge")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions read them."""

@@ -1,10 +1,14 @@
 """Tables by name: registering folders in the Spark catalog and reading them through it."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickwork.sources.files import Files
+
 
 @dataclass(frozen=True)
 class Address:
@@ -29,12 +33,19 @@ def register_table(
     schema: str | None = None,
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Make a Parquet folder and its partitions known to the catalog, unless the name is taken.
+    """Make a Parquet folder and its partitions known to the catalog, unless they already are.
 
     Without a ``schema`` the files give it. Overwriting the table replaces only the partitions
     that are written.
+
+    Raises:
+        ValueError: If the name is taken by a table in another folder.
     """
     if spark.catalog.tableExists(address.name):
+        described = spark.sql(f"DESCRIBE EXTENDED {address.name} AS JSON").first()[0]
+        location = json.loads(described).get("location")
+        if location is None or not Files(spark).is_same(unquote(location), address.folder):
+            raise ValueError(f"The table {address.name} is kept in another folder: {location}.")
         return
     columns = f"({schema})" if schema else ""
     partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""

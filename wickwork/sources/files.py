@@ -25,6 +25,12 @@ class Files:
         system, target = self._resolve(path)
         return system.exists(target)
 
+    def is_same(self, first: str, second: str) -> bool:
+        """Whether two paths, with or without scheme, name the same place."""
+        resolved = map(self._resolve, (first, second))
+        one, other = (system.makeQualified(target) for system, target in resolved)
+        return one.equals(other)
+
     def is_complete(self, folder: str) -> bool:
         """Whether a Spark write into ``folder`` has run to its end."""
         return self.exists(f"{folder}/{_SUCCESS_MARKER}")

@@ -3,26 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickwork.operators.landing import tag_symbol
 from wickwork.operators.ordering import number_rows
 
 
-def read_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Read UTF-8 files laid out as ``<folder>/symbol=<ticker>/<download>.csv``.
+def read_history(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
+    """Read UTF-8 CSV files: those of one ``symbol``, or all under ``<path>/symbol=<ticker>/``.
 
     Returns ``file_id``, ``line_no``, ``symbol`` and the raw ``line``. Files are numbered from 1 in
     the order of their paths, so name later downloads to sort later. Lines are numbered from 0 and
     are not parsed here: the loader needs blank and broken ones too, to report them.
     """
-    lines = (
-        spark.read.schema("value STRING, symbol STRING")
-        .text(folder)
-        .select(
-            "symbol",
-            F.col("value").alias("line"),
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("read_order"),
-        )
+    if symbol is None:
+        text = spark.read.schema("value STRING, symbol STRING").text(path)
+    else:
+        text = tag_symbol(spark.read.text(path), symbol)
+    lines = text.select(
+        "symbol",
+        F.col("value").alias("line"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("read_order"),
     )
     numbered = number_rows(lines, ["file_path"], ["file_block_start", "read_order"], "line_no")
     paths = numbered.where(F.col("line_no") == 0).select("file_path")

@@ -49,7 +49,6 @@ class ServedTable(PartitionedTable):
             address.store,
             f"{BAR_SCHEMA}, {LINEAGE_SCHEMA}, {_SOURCE_SCHEMA}, id_block BIGINT",
             partition_by=["symbol", "id_block"],
-            sort_by=["record_id"],
         )
         self.name = address.name
         self._ids_per_block = self.fixed_setting("ids_per_block", ids_per_block)

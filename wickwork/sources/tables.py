@@ -56,7 +56,7 @@ class PartitionedTable:
         self.address = address
         self._spark = spark
         self._partition_by = list(partition_by)
-        self._sort_by = list(sort_by)
+        self._file_order = [*partition_by, *sort_by]
         self._files = Files(spark)
         self._staging = f"{address.folder}/_staging"
         self._files.make_folder(address.folder)
@@ -107,7 +107,8 @@ class PartitionedTable:
             return
         merged = self._clustered(combine(stored, changes))
         with self._files.scratch_folder(self._staging, commit_id) as folder:
-            merged.write.parquet(folder, mode="append")
+            # Staged files are read once, so building dictionaries for them doesn't pay.
+            merged.write.option("parquet.enable.dictionary", False).parquet(folder, mode="append")
             self._files.mark_complete(folder)
             self._publish(self._spark.read.schema(merged.schema).parquet(folder), commit_id, then)
 
@@ -131,9 +132,7 @@ class PartitionedTable:
         return rows.hint("rebalance", *self._partition_by)
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
-        ordered = rows.select(*self._columns).sortWithinPartitions(
-            *self._partition_by, *self._sort_by
-        )
+        ordered = rows.select(*self._columns).sortWithinPartitions(*self._file_order)
         ordered.write.insertInto(self.address.name, overwrite=True)
 
     def _rows_touched_by(self, changes: DataFrame) -> DataFrame | None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.clock import from_epoch_millis
 from wickwork.operators.messages import as_topic_rows
 from wickwork.schemas import TOPIC_COLUMNS, TOPIC_SCHEMA
-from wickwork.sources.files import Files, append_once, read_batch, write_partitioned
+from wickwork.sources.files import Files, append_once, read_batch
 
 # A batch from a folder takes about this much input per core, which bounds a backlog's batches.
 _BATCH_BYTES_PER_CORE = 256 * 1024**2
@@ -105,7 +105,7 @@ class FolderTopic:
         return spark.read.schema(TOPIC_SCHEMA).parquet(self.folder, recursiveFileLookup=True)
 
     def publish(self, rows: DataFrame, sent_at: datetime, batch: str) -> DataFrame:
-        """Add landing rows to the topic as change messages, once per ``batch``, and return those."""
+        """Add landing rows as change messages, once per ``batch``, and return the messages."""
         spark = rows.sparkSession
         files = Files(spark)
         marker = f"{self.folder}/_published/{batch}"
@@ -153,7 +153,8 @@ class Replay:
         self._waiting = f"{folder}/waiting"
         self._files = Files(archive.sparkSession)
         self._files.make_folder(self.topic.folder)
-        write_partitioned(archive.withColumn("delivery", delivery), self._waiting, ["delivery"])
+        numbered = archive.withColumn("delivery", delivery)
+        numbered.write.parquet(self._waiting, partitionBy="delivery")
 
     def __iter__(self) -> Iterator[int]:
         """Make the remaining deliveries in order, pausing after each."""

@@ -5,6 +5,8 @@ that it replaced. No bar is read again, and a correction that moves a bar to ano
 both candles.
 """
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,11 +69,13 @@ def stream_candlesticks(
     candles: CandleTable,
     quarantine: str,
     settings: StreamSettings,
+    **options: Any,
 ) -> StreamingQuery:
     """Upsert the topic into the served table and refresh the candles after each batch.
 
     ``settings.every`` is the refresh period, 30 seconds by default. This stream must be the served
-    table's only writer, or the candles miss what the others write.
+    table's only writer, or the candles miss what the others write. Further ``options`` are those of
+    ``stream_upsert``.
     """
     candles.start_from(table)
-    return stream_upsert(spark, topic, table, quarantine, settings, then=candles.refresh)
+    return stream_upsert(spark, topic, table, quarantine, settings, then=candles.refresh, **options)
