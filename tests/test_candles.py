@@ -7,11 +7,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.tables import bar, frame, minute
 from wickwork.operators.candles import candlesticks
 from wickwork.operators.members import ALL_MEMBERS, exclude_symbols, include_symbols, member_set
-from wickwork.plans import changes, dashboard
+from wickwork.plans import changes, dashboard, dashboard_sql
 from wickwork.schemas import PRICES
 
 
@@ -82,6 +82,12 @@ def test_sheets_come_in_time_order(spark, odd_dir, query):
     assert times == [None, *sorted(times[1:])]
 
 
+def test_restated_candles_need_no_broadcast(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("wickwork.operators.candles.MAX_BROADCAST_ROWS", 0)
+    restated = dashboard.candles_restated_since(spark, odd_dir)
+    assert_matches_sql(restated, odd_dir, dashboard_sql.CANDLES_RESTATED_SINCE)
+
+
 def test_member_sets_behave_like_sets(spark):
     universe = {"A", "B", "C", None}
     basics = [

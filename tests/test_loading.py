@@ -79,7 +79,9 @@ def test_a_load_that_died_before_its_marker_gets_the_same_ids(spark, landing, wo
             loaded.select("record_id", "feed_id", "event_time"),
             [(41, 2, minute(8)), (42, 1, minute(9))],
         )
-        Path(landing.folder, "_loads", "feed").unlink()
+        Path(landing.folder, "_finished", "feed@42").unlink()
+    with pytest.raises(RuntimeError, match="interrupted"):
+        loading.ingest_feed(replies, landing, workspace.path("quarantine"), "later")
     assert_rows(landing.read().where("record_id < 41"), stored.collect())
     assert landing.read().count() == 3
 
@@ -100,15 +102,14 @@ def test_changes_are_published_once_in_order_and_deletes_only_reported(spark, wo
     for _ in range(2):
         changes = loading.publish_changes(first, second, topic, report, TUESDAY)
     assert_rows(changes.select("op", "record_id"), [("update", 1), ("delete", 3)])
-    assert_rows(
-        decode_messages(topic.read(spark), ["record_id", "close"]),
-        [
-            (0, 0, MONDAY, 2, 12.0),
-            (1, 0, MONDAY, 1, 12.0),
-            (1, 1, MONDAY, 3, 12.0),
-            (1, 2, TUESDAY, 1, 5.0),
-        ],
-    )
+    published = decode_messages(topic.read(spark), ["record_id", "close"])
+    assert published.select("topic_partition", "topic_offset").distinct().count() == 4
+    assert published.orderBy("record_id", "topic_offset").drop("topic_offset").collect() == [
+        (1, MONDAY, 1, 12.0),
+        (1, TUESDAY, 1, 5.0),
+        (0, MONDAY, 2, 12.0),
+        (1, MONDAY, 3, 12.0),
+    ]
 
 
 def test_a_database_append_bounds_its_connections(spark):

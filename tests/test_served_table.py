@@ -1,5 +1,6 @@
 """The served table on disk: its layout, its lineage and its recovery from interrupted writes."""
 
+import os
 import shutil
 from datetime import datetime
 from pathlib import Path
@@ -110,7 +111,7 @@ def test_a_name_that_belongs_to_another_folder_is_refused(spark, table, workspac
 def test_odd_symbols_survive_a_fresh_catalog_and_a_second_bootstrap(spark, workspace):
     symbols = [*SYMBOLS, " ", "..", "_hidden", "a:b", "*[x]{y}", "a\nb", None]
     landing = frame(spark, "landing_bars", [bar(n, symbol=s) for n, s in enumerate(symbols)])
-    address = workspace.address("served")
+    address = Address(workspace.prefix, os.path.relpath(workspace.path("served bars")))
     for _ in range(2):
         serving.bootstrap(landing, ServedTable(spark, address), AT)
     recovered = ServedTable(spark, Address(f"{address.name}_again", address.folder))

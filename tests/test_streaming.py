@@ -232,11 +232,12 @@ def test_a_running_stream_moves_a_corrected_bar_to_its_new_candle(spark, upserte
 
 
 def test_a_broker_topic_is_subscribed_to_in_bounded_batches():
-    assert BrokerTopic("broker.invalid:9092", "bars", 500).options(Start.LATEST) == {
+    assert BrokerTopic("broker.invalid:9092", "bars", 500).options(Start.LATEST, n_tasks=64) == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "bars",
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "500",
+        "minPartitions": "64",
     }
 
 

@@ -1,6 +1,9 @@
 """Groups of symbols that trade alike."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +31,11 @@ def symbol_traits(clean: DataFrame, min_bars: int = 20) -> DataFrame:
     )
 
 
-def cluster_by_traits(traits: DataFrame, k: int = 4, n_starts: int = 4) -> DataFrame:
+def cluster_by_traits(traits: DataFrame, k: int = 4, n_starts: int = 8) -> DataFrame:
     """Add ``cluster_no`` from k-means on the standardised traits.
 
-    One start can end in a poor local optimum, so the tightest of ``n_starts`` fits is kept.
+    One start can end in a poor local optimum, so ``n_starts`` fits run side by side and the
+    tightest is kept.
     """
     traits = cut_lineage(traits)
     moments = traits.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAITS)).first()
@@ -43,9 +47,13 @@ def cluster_by_traits(traits: DataFrame, k: int = 4, n_starts: int = 4) -> DataF
     if not standardised:
         return traits.withColumn("cluster_no", F.lit(0))
     points = traits.withColumn("features", array_to_vector(F.array(*standardised)))
-    fits = (
-        KMeans(k=k, seed=seed, maxIter=100, predictionCol="cluster_no").fit(points)
-        for seed in range(n_starts)
-    )
-    tightest = min(fits, key=lambda model: model.summary.trainingCost)
+
+    @inheritable_thread_target(traits.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        # Each seeding step may find only one far outlier, so k steps make sure of k centres.
+        means = KMeans(k=k, seed=seed, initSteps=k, maxIter=100, predictionCol="cluster_no")
+        return means.fit(points)
+
+    with ThreadPoolExecutor(n_starts) as pool:
+        tightest = min(pool.map(fit, range(n_starts)), key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).drop("features")

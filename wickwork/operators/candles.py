@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.numbers import TICKS_PER_UNIT, direction
 from wickwork.operators.keyed import keys_match
 from wickwork.schemas import PRICES
+from wickwork.session import MAX_BROADCAST_ROWS
 
 # What one bar adds to each of the totals from which all measures derive.
 _PARTS = {
@@ -136,14 +137,17 @@ def candlesticks(bars: DataFrame, by: Sequence[str] = ("time",)) -> DataFrame:
 def restated_candles(served: DataFrame, since_commit: str) -> DataFrame:
     """The candles per symbol and time that a write after ``since_commit`` has touched.
 
-    The touched keys are found first, by a filter that reaches the files' statistics, so only
-    their bars are aggregated. ``n_new`` counts a candle's bars from those writes.
+    The touched keys are found first, by a filter that reaches the files' statistics. While they
+    are few, as between two refreshes of a dashboard, they are broadcast and only their bars are
+    aggregated. ``n_new`` counts a candle's bars from those writes.
     """
     key = ("symbol", "time")
     is_new = F.col("commit_time") > since_commit
-    touched = served.where(is_new).select(*key).distinct().alias("touched")
-    bars = served.alias("bars").join(touched, keys_match("bars", "touched", key), "left_semi")
-    totals = price_totals(bars, key, F.count_if(is_new).alias("n_new"))
+    touched = served.where(is_new).select(*key).alias("touched")
+    bars = served.alias("bars")
+    if touched.count() <= MAX_BROADCAST_ROWS:
+        bars = bars.join(F.broadcast(touched), keys_match("bars", "touched", key), "left_semi")
+    totals = price_totals(bars, key, F.count_if(is_new).alias("n_new")).where(F.col("n_new") > 0)
     return with_candles(totals).select(*key, *CANDLE_COLUMNS, "n_new")
 
 

@@ -7,6 +7,7 @@ Line 0 of each file is its header, and the newest bar comes first.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickwork.functions.clock import wall_clock
 from wickwork.functions.csv_text import split_csv_line
 from wickwork.functions.json_text import encode_message
 from wickwork.operators.keyed import keys_match, latest_per_key
@@ -15,7 +16,7 @@ from wickwork.operators.messages import symbol_or_null
 from wickwork.operators.ordering import number_rows
 from wickwork.operators.rows import accepted, evaluate_once, rejected
 from wickwork.schemas import FEED_FIELDS, HISTORY_FIELDS, NUMBERS
-from wickwork.session import cached
+from wickwork.session import cached, cut_lineage
 
 SOURCE_COLUMNS = ("file_id", "line_no")
 
@@ -91,16 +92,20 @@ def next_bars(numbered: DataFrame, cursors: DataFrame, n: int) -> DataFrame:
 def unserved_bars(bars: DataFrame, served: DataFrame) -> DataFrame:
     """One history bar for each symbol and time that the served table lacks.
 
-    The latest download wins, and within it the first line.
+    The latest download wins, and within it the first line. Only the span of time that the history
+    covers is read from the served table.
     """
     key = ("symbol", "time")
     candidates = bars.withColumns({"symbol": symbol_or_null(), "earliness": -F.col("line_no")})
-    chosen = latest_per_key(candidates, key, "file_id", ["earliness"]).alias("history")
-    # An anti join can't split its right side, so copies of a served bar collapse before it.
-    present = served.select(*key).distinct().alias("served")
-    return chosen.join(present, keys_match("history", "served", key), "left_anti").select(
-        "symbol", *HISTORY_FIELDS, *SOURCE_COLUMNS
-    )
+    missing = cut_lineage(latest_per_key(candidates, key, "file_id", ["earliness"]))
+    first, last = missing.agg(F.min("time"), F.max("time")).first()
+    if first is not None:
+        covered = served.where(F.col("time").between(wall_clock(first), wall_clock(last)))
+        # An anti join can't split its right side, so copies of a served bar collapse before it.
+        present = covered.select(*key).distinct().alias("served")
+        match = keys_match("history", "served", key)
+        missing = missing.alias("history").join(present, match, "left_anti")
+    return missing.select("symbol", *HISTORY_FIELDS, *SOURCE_COLUMNS)
 
 
 def conflicting_downloads(bars: DataFrame) -> DataFrame:

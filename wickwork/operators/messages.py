@@ -17,7 +17,6 @@ from wickwork.functions.json_text import encode_message, json_string, message_te
 from wickwork.functions.numbers import round_price, whole_volume
 from wickwork.operators.keyed import latest_per_key
 from wickwork.operators.members import include_symbols
-from wickwork.operators.ordering import number_rows
 from wickwork.operators.rows import accepted, evaluate_once, rejected, spread
 from wickwork.schemas import (
     BAR_COLUMNS,
@@ -151,23 +150,17 @@ def change_message() -> Column:
     return encode_message(F.struct(*fields).alias(FLAT_PATH))
 
 
-def as_topic_rows(rows: DataFrame, next_offsets: Sequence[int], sent_at: datetime) -> DataFrame:
-    """Encode a table of landing rows as the next messages of a topic.
+def as_topic_rows(
+    rows: DataFrame, n_partitions: int, last_offset: int, sent_at: datetime
+) -> DataFrame:
+    """Encode landing rows, one per record, as the messages that follow ``last_offset`` in a topic.
 
-    ``next_offsets`` holds the first free offset of each topic partition. A record always goes to
-    the same partition, so that offsets order its versions.
+    A record always goes to the same partition, so offsets order its versions. They have gaps, as
+    those of a compacted topic do, because numbering without gaps would cost a sort.
     """
-    partition = F.pmod("record_id", F.lit(len(next_offsets)))
-    placed = number_rows(
-        rows.select(*BAR_COLUMNS, partition.alias("topic_partition")),
-        by=["topic_partition"],
-        order=["record_id"],
-        name="place",
-    )
-    first_offset = F.lit(list(next_offsets)).cast("array<bigint>")[F.col("topic_partition")]
-    return placed.select(
-        "topic_partition",
-        (first_offset + F.col("place")).alias("topic_offset"),
+    return rows.select(
+        F.pmod("record_id", F.lit(n_partitions)).alias("topic_partition"),
+        (F.monotonically_increasing_id() + (last_offset + 1)).alias("topic_offset"),
         wall_clock(sent_at).alias("broker_time"),
         change_message().cast("binary").alias("value"),
     )

@@ -13,13 +13,18 @@ def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 
+def occupies_all_cores(rows: DataFrame) -> bool:
+    """Whether a scan has a split for every core."""
+    return rows.rdd.getNumPartitions() >= rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal an input of a few small files out to all cores ahead of parsing it.
 
     An input that already has a split for every core is left alone, so large ones never shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    return rows if occupies_all_cores(rows) else rows.repartition(cores)
 
 
 def accepted(judged: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,18 +40,18 @@ def register_table(
     Raises:
         ValueError: If the name is taken by a table in another folder.
     """
+    folder = Files(spark).qualified(address.folder)
     if spark.catalog.tableExists(address.name):
         described = spark.sql(f"DESCRIBE EXTENDED {address.name} AS JSON").first()[0]
-        location = json.loads(described).get("location")
-        if location is None or not Files(spark).is_same(unquote(location), address.folder):
-            raise ValueError(f"The table {address.name} is kept in another folder: {location}.")
+        if json.loads(described).get("location") != folder:
+            raise ValueError(f"The table {address.name} is kept in another folder than {folder}.")
         return
     columns = f"({schema})" if schema else ""
     partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
         f"""CREATE TABLE {address.name} {columns} USING parquet
             OPTIONS (partitionOverwriteMode 'dynamic') {partitions} LOCATION :folder""",
-        {"folder": address.folder},
+        {"folder": folder},
     )
     if partition_by:
         spark.catalog.recoverPartitions(address.name)

@@ -9,6 +9,7 @@ from wickwork.operators.quality import Suite
 from wickwork.operators.rows import spread
 from wickwork.session import shared_folder, unique_name
 from wickwork.sources.catalog import Address, register_table
+from wickwork.sources.files import Files
 
 # Suites are configuration and are planned in one place, so there must be a bound on them.
 MAX_SUITES = 10_000
@@ -81,6 +82,6 @@ class Workspace:
 
     def managed_name(self, spark: SparkSession, name: str) -> str:
         """A name for a managed table whose files the catalog keeps within the workspace."""
-        location = {"folder": self.path("managed")}
+        location = {"folder": Files(spark).qualified(self.path("managed"))}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix} LOCATION :folder", location)
         return f"{self.prefix}.{name}"

@@ -1,7 +1,8 @@
 """Folders of Parquet files, on any file system that Spark can reach."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import quote, unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -17,20 +18,19 @@ class Files:
     """The few file operations that the DataFrame API lacks, by way of Hadoop's file systems."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
+    def qualified(self, path: str) -> str:
+        """``path`` made absolute, with its file system's scheme."""
+        system, target = self._resolve(path)
+        return system.makeQualified(target).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         system, target = self._resolve(path)
         return system.exists(target)
 
-    def is_same(self, first: str, second: str) -> bool:
-        """Whether two paths, with or without scheme, name the same place."""
-        resolved = map(self._resolve, (first, second))
-        one, other = (system.makeQualified(target) for system, target in resolved)
-        return one.equals(other)
-
     def is_complete(self, folder: str) -> bool:
         """Whether a Spark write into ``folder`` has run to its end."""
         return self.exists(f"{folder}/{_SUCCESS_MARKER}")
@@ -46,6 +46,11 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(target))
 
+    def values_in(self, folder: str, column: str) -> list[str]:
+        """The values for which ``folder`` holds a ``column=value`` partition."""
+        names = (name.partition("=") for name in self.names_in(folder))
+        return [unquote(value) for name, _, value in names if name == column]
+
     def make_folder(self, folder: str) -> None:
         """Create ``folder`` and its parents, unless they exist."""
         system, target = self._resolve(folder)
@@ -57,9 +62,8 @@ class Files:
         system.createNewFile(target)
 
     def move(self, source: str, destination: str) -> None:
-        """Move a file or folder within one file system."""
+        """Move a file or folder into an existing folder of the same file system."""
         system, target = self._resolve(destination)
-        system.mkdirs(target.getParent())
         if not system.rename(self._new_path(source), target):
             raise OSError(f"Could not move {source} to {destination}.")
 
@@ -69,10 +73,9 @@ class Files:
 
         After a failure it stays, for a retry to pick up.
         """
-        folder = f"{parent}/{unique_name(stem)}"
-        self.make_folder(folder)
-        yield folder
-        system, target = self._resolve(folder)
+        system, target = self._resolve(f"{parent}/{unique_name(stem)}")
+        system.mkdirs(target)
+        yield target.toString()
         system.delete(target, True)
 
     def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
@@ -85,22 +88,46 @@ def write_partitioned(rows: DataFrame, folder: str, by: Sequence[str]) -> None:
 
     Only the partitions that ``rows`` holds are replaced. A hot value is split over several tasks.
     """
-    (
-        rows.hint("rebalance", *by)
-        .write.partitionBy(*by)
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(folder, mode="overwrite")
-    )
+    _replace_partitions(rows.hint("rebalance", *by), folder, by, "parquet")
 
 
 def append_once(rows: DataFrame, folder: str, batch: str, file_format: str = "parquet") -> None:
     """Add rows to a folder as ``batch=<batch>``; a retry replaces them and doubles nothing."""
-    (
-        rows.withColumn("batch", F.lit(batch))
-        .write.partitionBy("batch")
-        .option("partitionOverwriteMode", "dynamic")
-        .save(folder, format=file_format, mode="overwrite")
-    )
+    _replace_partitions(rows.withColumn("batch", F.lit(batch)), folder, ["batch"], file_format)
+
+
+def _replace_partitions(rows: DataFrame, folder: str, by: Sequence[str], file_format: str) -> None:
+    writer = rows.write.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
+    writer.save(folder, format=file_format, mode="overwrite")
+
+
+def append_numbered(
+    spark: SparkSession,
+    folder: str,
+    batch: str,
+    column: str,
+    numbered_after: Callable[[int], DataFrame],
+) -> None:
+    """Add a batch whose ``column`` goes on after the greatest number in the folder, or after 0.
+
+    Each finished batch leaves a marker with its greatest number, so earlier batches are never
+    scanned. A finished batch isn't written again, and so keeps its numbers.
+
+    Raises:
+        RuntimeError: If another batch was interrupted, since both would get the same numbers.
+    """
+    files, markers = Files(spark), f"{folder}/_finished"
+    entries = (name.rpartition("@") for name in files.names_in(markers))
+    finished = {unquote(name): int(number) for name, _, number in entries}
+    if batch in finished:
+        return
+    if interrupted := set(files.values_in(folder, "batch")) - {batch, *finished}:
+        raise RuntimeError(f"Repeat the interrupted write of {min(interrupted)} to {folder} first.")
+    after = max(finished.values(), default=0)
+    append_once(numbered_after(after), folder, batch)
+    written = read_batch(spark, folder, f"{column} BIGINT", batch)
+    greatest = written.agg(F.coalesce(F.max(column), F.lit(after))).first()[0]
+    files.touch(f"{markers}/{quote(batch, safe='')}@{greatest}")
 
 
 def read_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:

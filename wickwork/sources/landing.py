@@ -3,12 +3,11 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickwork.operators.landing import assign_record_ids
 from wickwork.schemas import BAR_COLUMNS, LANDING_SCHEMA
-from wickwork.sources.files import Files, append_once, read_batch, read_folder
+from wickwork.sources.files import Files, append_numbered, read_batch, read_folder
 
 
 class LandingTable:
@@ -20,8 +19,7 @@ class LandingTable:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         self._spark = spark
-        self._files = Files(spark)
-        self._files.make_folder(folder)
+        Files(spark).make_folder(folder)
 
     def read(self) -> DataFrame:
         """The nine bar columns of all loads."""
@@ -29,26 +27,22 @@ class LandingTable:
 
     def adopt(self, rows: DataFrame, load_id: str) -> None:
         """Take over rows that already have their ids, such as a snapshot of a source database."""
-        append_once(rows.select(*BAR_COLUMNS), self.folder, load_id)
+        bars = rows.select(*BAR_COLUMNS)
+        append_numbered(self._spark, self.folder, load_id, "record_id", lambda _: bars)
 
     def append(self, rows: DataFrame, order: Sequence[Column | str], load_id: str) -> DataFrame:
         """Store typed rows under the next free ids, given out in ``order``, and return them.
 
-        A load that has finished is never written again, so a retry keeps its ids even if other
-        loads have followed.
+        A retry with the same ``load_id`` gives the same ids, even if other loads have followed.
         """
         traces = [field for field in rows.schema if field.name not in BAR_COLUMNS]
         schema = StructType([*StructType.fromDDL(LANDING_SCHEMA), *traces])
-        marker = f"{self.folder}/_loads/{load_id}"
-        if not self._files.exists(marker):
-            keyed = assign_record_ids(rows, order, after=self._last_id_outside(load_id))
-            append_once(keyed.select(*schema.names), self.folder, load_id)
-            self._files.touch(marker)
-        return read_batch(self._spark, self.folder, schema.toDDL(), load_id)
 
-    def _last_id_outside(self, load_id: str) -> int:
-        loads = read_folder(self._spark, self.folder, "record_id BIGINT, batch STRING")
-        return loads.where(F.col("batch") != load_id).agg(F.max("record_id")).first()[0] or 0
+        def keyed_after(last_id: int) -> DataFrame:
+            return assign_record_ids(rows, order, after=last_id).select(*schema.names)
+
+        append_numbered(self._spark, self.folder, load_id, "record_id", keyed_after)
+        return read_batch(self._spark, self.folder, schema.toDDL(), load_id)
 
 
 def append_to_database(

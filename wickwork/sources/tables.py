@@ -59,6 +59,7 @@ class PartitionedTable:
         self._file_order = [*partition_by, *sort_by]
         self._files = Files(spark)
         self._staging = f"{address.folder}/_staging"
+        self._commits = f"{address.folder}/_commits"
         self._files.make_folder(address.folder)
         register_table(spark, address, schema, partition_by)
         self._columns = spark.table(address.name).columns
@@ -86,11 +87,6 @@ class PartitionedTable:
         """Replace the partitions that ``rows`` holds. The rows must not come from this table."""
         self._overwrite_partitions(self._clustered(rows))
 
-    def load_once(self, rows: DataFrame, commit_id: str) -> None:
-        """``load``, unless that commit is already done."""
-        if not self._files.exists(self._marker(commit_id)):
-            self._publish(self._clustered(rows), commit_id, then=None)
-
     def merge(
         self, changes: DataFrame, combine: Combine, commit_id: str, then: FollowUp | None = None
     ) -> None:
@@ -99,8 +95,8 @@ class PartitionedTable:
         ``combine`` must leave a row in each of them. It may add columns, which only ``then``
         sees. ``changes`` is read twice, so cache it if it is costly.
         """
-        self._finish_interrupted(then)
-        if self._files.exists(self._marker(commit_id)):
+        self.finish_interrupted(then)
+        if self.is_done(commit_id):
             return
         stored = self._rows_touched_by(changes)
         if stored is None:
@@ -112,20 +108,26 @@ class PartitionedTable:
             self._files.mark_complete(folder)
             self._publish(self._spark.read.schema(merged.schema).parquet(folder), commit_id, then)
 
-    def _finish_interrupted(self, then: FollowUp | None) -> None:
+    def finish_interrupted(self, then: FollowUp | None = None) -> None:
+        """Publish a merge that was staged but not finished. Its staging folder stays."""
         for name in self._files.names_in(self._staging):
             folder, commit_id = f"{self._staging}/{name}", name.rpartition("_")[0]
-            if self._files.is_complete(folder) and not self._files.exists(self._marker(commit_id)):
+            if self._files.is_complete(folder) and not self.is_done(commit_id):
                 self._publish(self._spark.read.parquet(folder), commit_id, then)
 
+    def is_done(self, commit_id: str) -> bool:
+        """Whether the table has taken in this commit."""
+        return self._files.exists(f"{self._commits}/{commit_id}")
+
+    def mark_done(self, commit_id: str) -> None:
+        """Record that the table has taken in this commit."""
+        self._files.touch(f"{self._commits}/{commit_id}")
+
     def _publish(self, staged: DataFrame, commit_id: str, then: FollowUp | None) -> None:
         self._overwrite_partitions(staged)
         if then is not None:
             then(staged, commit_id)
-        self._files.touch(self._marker(commit_id))
-
-    def _marker(self, commit_id: str) -> str:
-        return f"{self.address.folder}/_commits/{commit_id}"
+        self.mark_done(commit_id)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; adaptive execution splits the hot ones."""

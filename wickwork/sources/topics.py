@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.clock import from_epoch_millis
 from wickwork.operators.messages import as_topic_rows
+from wickwork.operators.rows import occupies_all_cores
 from wickwork.schemas import TOPIC_COLUMNS, TOPIC_SCHEMA
-from wickwork.sources.files import Files, append_once, read_batch
+from wickwork.sources.files import Files, append_numbered, read_batch
 
 # A batch from a folder takes about this much input per core, which bounds a backlog's batches.
 _BATCH_BYTES_PER_CORE = 256 * 1024**2
@@ -34,17 +35,17 @@ class BrokerTopic:
 
     def read_changes(self, spark: SparkSession, start: Start, checkpoint: str) -> DataFrame:
         """The topic as a stream. The connector itself records the starting offsets."""
-        return from_broker_rows(
-            spark.readStream.format("kafka").options(**self.options(start)).load()
-        )
+        options = self.options(start, n_tasks=spark.sparkContext.defaultParallelism)
+        return from_broker_rows(spark.readStream.format("kafka").options(**options).load())
 
-    def options(self, start: Start) -> dict[str, str]:
-        """The connector's options for reading this topic."""
+    def options(self, start: Start, n_tasks: int) -> dict[str, str]:
+        """The connector's options. It splits busy topic partitions to reach ``n_tasks``."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": Start(start).value,
             "maxOffsetsPerTrigger": str(self.max_messages_per_batch),
+            "minPartitions": str(n_tasks),
         }
 
 
@@ -106,20 +107,12 @@ class FolderTopic:
 
     def publish(self, rows: DataFrame, sent_at: datetime, batch: str) -> DataFrame:
         """Add landing rows as change messages, once per ``batch``, and return the messages."""
-        spark = rows.sparkSession
-        files = Files(spark)
-        marker = f"{self.folder}/_published/{batch}"
-        if not files.exists(marker):
-            files.make_folder(self.folder)
-            append_once(as_topic_rows(rows, self._next_offsets(spark), sent_at), self.folder, batch)
-            files.touch(marker)
-        return read_batch(spark, self.folder, TOPIC_SCHEMA, batch)
 
-    def _next_offsets(self, spark: SparkSession) -> list[int]:
-        partitions = range(self.n_partitions)
-        own = self.read(spark).where(F.col("topic_partition").isin(*partitions))
-        last = dict(own.groupBy("topic_partition").max("topic_offset").collect())
-        return [last.get(partition, -1) + 1 for partition in partitions]
+        def messages_after(last_offset: int) -> DataFrame:
+            return as_topic_rows(rows, self.n_partitions, last_offset, sent_at)
+
+        append_numbered(rows.sparkSession, self.folder, batch, "topic_offset", messages_after)
+        return read_batch(rows.sparkSession, self.folder, TOPIC_SCHEMA, batch)
 
 
 Topic = BrokerTopic | FolderTopic
@@ -128,12 +121,17 @@ Topic = BrokerTopic | FolderTopic
 def stream_folder(
     spark: SparkSession, folder: str, schema: str, split_backlog: bool = True
 ) -> DataFrame:
-    """The Parquet files under a folder as a stream, by default in batches of bounded size."""
+    """The Parquet files under a folder as a stream, by default in batches of bounded size.
+
+    If the folder holds too few files to occupy all cores, batches are dealt out before parsing.
+    """
+    cores = spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(schema)
     if split_backlog:
-        batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(folder, recursiveFileLookup=True)
+        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores)
+    stream = reader.parquet(folder, recursiveFileLookup=True)
+    present = spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+    return stream if occupies_all_cores(present) else stream.repartition(cores)
 
 
 def broker_period(days: int) -> Column:
@@ -158,8 +156,7 @@ class Replay:
 
     def __iter__(self) -> Iterator[int]:
         """Make the remaining deliveries in order, pausing after each."""
-        names = self._files.names_in(self._waiting)
-        for number in sorted(int(name.partition("=")[2]) for name in names if "=" in name):
+        for number in sorted(map(int, self._files.values_in(self._waiting, "delivery"))):
             self.deliver(number)
             yield number
 

@@ -44,8 +44,11 @@ class CandleTable(DailyTable):
 
     def start_from(self, served: ServedTable) -> None:
         """Compute the candles of all served bars, unless that has been done before."""
-        totals = self.locate(price_totals(served.read(), BAR_KEY), F.col("time"))
-        self.load_once(with_candles(totals), "start")
+        if self.is_done("start"):
+            return
+        served.finish_interrupted()
+        self.load(self.locate(with_candles(price_totals(served.read(), BAR_KEY)), F.col("time")))
+        self.mark_done("start")
 
     def refresh(self, merged: DataFrame, commit_id: str) -> None:
         """Follow one commit of the served table, given its merged rows."""
