@@ -57,6 +57,14 @@ def test_only_touched_blocks_are_rewritten(spark, table, monkeypatch, max_named)
     assert not list(Path(table.address.folder).glob("_staging/*"))
 
 
+def test_a_hot_symbol_is_written_by_many_tasks(spark, workspace):
+    table = ServedTable(spark, workspace.address("served"))
+    bars = [bar(n, symbol="hot" if n % 3 == 0 else f"S{n % 20}") for n in range(6_000)]
+    serving.bootstrap(frame(spark, "landing_bars", bars), table, AT)
+    files = Path(table.address.folder).glob("symbol=hot/*/*.parquet")
+    assert max(pq.read_metadata(path).num_rows for path in files) < len(bars) / 5
+
+
 def test_written_rows_get_new_lineage_and_all_others_keep_theirs(spark, table):
     merge(spark, table)
     first_file = data_files(table)["symbol=A/id_block=0"].name

@@ -27,7 +27,9 @@ _VARIANCE_PER_MEDIAN = 2.198
 _MAX_SQUARE = 64.0
 # A regime has at least a fifth of the usual deviation, or frozen prices would become one.
 _MIN_VARIANCE = 0.04
+# Days are padded to equal length, so many at a time. One with more bars than it has minutes is cut.
 _DAYS_PER_STEP = 512
+_MAX_SEQUENCE_BARS = 24 * 60
 
 _COUNTS = (
     "first_calm",
@@ -111,10 +113,11 @@ def _daily_sequences(clean: DataFrame) -> DataFrame:
     """One row per symbol and day: its ``bars`` and their squared returns per minute, in order."""
     elapsed = micros_between(F.lag("time").over(TRADING_DAYS.within), F.col("time"))
     square = F.pow("log_return", 2) / F.greatest(elapsed / 60e6, F.lit(1.0))
+    piece = F.ceil(F.row_number().over(TRADING_DAYS.within) / _MAX_SEQUENCE_BARS)
     return (
         with_log_returns(clean)
-        .withColumn("square", square)
-        .groupBy(*TRADING_DAYS.keys)
+        .withColumns({"square": square, "piece": piece})
+        .groupBy(*TRADING_DAYS.keys, "piece")
         .agg(F.sort_array(F.collect_list(F.struct("time", "log_return", "square"))).alias("bars"))
         .select("symbol", "bars", F.col("bars.square").alias("squares"))
     )

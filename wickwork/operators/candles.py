@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.numbers import TICKS_PER_UNIT, direction
-from wickwork.operators.keyed import keys_match
+from wickwork.operators.keyed import matching_rows
 from wickwork.schemas import PRICES
 from wickwork.session import MAX_BROADCAST_ROWS
 
@@ -143,10 +143,9 @@ def restated_candles(served: DataFrame, since_commit: str) -> DataFrame:
     """
     key = ("symbol", "time")
     is_new = F.col("commit_time") > since_commit
-    touched = served.where(is_new).select(*key).alias("touched")
-    bars = served.alias("bars")
-    if touched.count() <= MAX_BROADCAST_ROWS:
-        bars = bars.join(F.broadcast(touched), keys_match("bars", "touched", key), "left_semi")
+    touched = served.where(is_new).select(*key)
+    are_few = touched.count() <= MAX_BROADCAST_ROWS
+    bars = matching_rows(served, F.broadcast(touched)) if are_few else served
     totals = price_totals(bars, key, F.count_if(is_new).alias("n_new")).where(F.col("n_new") > 0)
     return with_candles(totals).select(*key, *CANDLE_COLUMNS, "n_new")
 

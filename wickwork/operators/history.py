@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.clock import wall_clock
 from wickwork.functions.csv_text import split_csv_line
 from wickwork.functions.json_text import encode_message
-from wickwork.operators.keyed import keys_match, latest_per_key
+from wickwork.operators.keyed import latest_per_key, unmatched_rows
 from wickwork.operators.landing import conform_bars
 from wickwork.operators.messages import symbol_or_null
 from wickwork.operators.ordering import number_rows
@@ -102,9 +102,7 @@ def unserved_bars(bars: DataFrame, served: DataFrame) -> DataFrame:
     if first is not None:
         covered = served.where(F.col("time").between(wall_clock(first), wall_clock(last)))
         # An anti join can't split its right side, so copies of a served bar collapse before it.
-        present = covered.select(*key).distinct().alias("served")
-        match = keys_match("history", "served", key)
-        missing = missing.alias("history").join(present, match, "left_anti")
+        missing = unmatched_rows(missing, covered.select(*key).distinct())
     return missing.select("symbol", *HISTORY_FIELDS, *SOURCE_COLUMNS)
 
 

@@ -24,6 +24,18 @@ def keys_match(left: str, right: str, key: Sequence[str]) -> Column:
     return reduce(operator.and_, equal)
 
 
+def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``keys`` in all its columns, null matching null."""
+    match = keys_match("candidates", "keys", keys.columns)
+    return rows.alias("candidates").join(keys.alias("keys"), match, "left_semi")
+
+
+def unmatched_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``matching_rows`` leaves out."""
+    match = keys_match("candidates", "keys", keys.columns)
+    return rows.alias("candidates").join(keys.alias("keys"), match, "left_anti")
+
+
 def latest_per_key(
     rows: DataFrame,
     key: Sequence[str],

@@ -139,6 +139,21 @@ def run_suite_cumulatively(table: DataFrame, suite: Suite, period: Column) -> Da
     return _judge(tallies, type_names(table), [suite], by=["period"])
 
 
+def draft_suite(batch: DataFrame, suite_name: str) -> Suite:
+    """The rules that a batch suggests: each column's type, and where it is filled and unique.
+
+    A batch can mislead, so run the draft on the whole table before adopting it.
+    """
+    candidates = tuple(
+        rule
+        for name, type_name in type_names(batch).items()
+        for rule in (check_column_type(name, type_name), check_not_null(name), check_unique(name))
+    )
+    passed = run_suite(batch, Suite(suite_name, candidates)).where("success").select("rule_no")
+    rule_nos = sorted(row["rule_no"] for row in passed.collect())
+    return Suite(suite_name, tuple(candidates[rule_no - 1] for rule_no in rule_nos))
+
+
 def summarize_runs(results: DataFrame) -> DataFrame:
     """One row per stored run, passed or failed, with its failed checks and unexpected rows."""
     unexpected = F.when(F.col("rule_type").isin("not_null", "unique"), F.col("observed"))

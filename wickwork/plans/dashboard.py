@@ -13,7 +13,7 @@ from wickwork.operators.members import (
     member_set,
     symbol_domain,
 )
-from wickwork.operators.series import bar_date
+from wickwork.operators.series import BAR_KEY, bar_date
 from wickwork.plans.settings import FEATURED_SYMBOL, LAST_SEEN_COMMIT
 from wickwork.sources.catalog import read_snapshot
 from wickwork.sources.dataset import catalog_name, read_table
@@ -37,6 +37,11 @@ def candles_other_symbols(
     return candles.in_time_order(candles.candlesticks(exclude_symbols(served, excluded)))
 
 
+def candles_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's own candlesticks, for a sheet that must not blend them."""
+    return candles.candlesticks(read_table(spark, data_dir, "served_bars"), by=BAR_KEY)
+
+
 def candles_restated_since(
     spark: SparkSession, data_dir: str, *, commit: str = LAST_SEEN_COMMIT
 ) -> DataFrame:

@@ -12,6 +12,8 @@ CANDLES_OTHER_SYMBOLS = f"""
 SELECT time, {CANDLE} FROM served_bars WHERE symbol != '{FEATURED_SYMBOL}' GROUP BY time
 """
 
+CANDLES_BY_SYMBOL = f"SELECT symbol, time, {CANDLE} FROM served_bars GROUP BY symbol, time"
+
 CANDLES_RESTATED_SINCE = f"""
 SELECT symbol, time, {CANDLE}, count(*) FILTER (commit_time > '{LAST_SEEN_COMMIT}') AS n_new
 FROM served_bars GROUP BY symbol, time HAVING n_new > 0

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.jobs.validation import ValidationLog, backfill_daily_runs, run_checkpoint
 from wickwork.operators import anomalies, profiling
-from wickwork.operators.quality import RESULT_COLUMNS, STANDING_SUITE, Suite, run_suite
+from wickwork.operators.quality import RESULT_COLUMNS, STANDING_SUITE, Suite, draft_suite, run_suite
 from wickwork.operators.series import clean_bars
 from wickwork.plans.settings import RUN_TIME
 from wickwork.schemas import BAR_COLUMNS, RECORD_KEY
@@ -43,6 +43,13 @@ def sample_for_suite_drafting(spark: SparkSession, data_dir: str, *, n: int = 1_
     return profiling.sample_batch(_served(spark, data_dir).select(*BAR_COLUMNS), RECORD_KEY, n)
 
 
+def draft_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft a suite from that batch, and show which of its rules hold on the whole table."""
+    draft = draft_suite(sample_for_suite_drafting(spark, data_dir), "draft")
+    results = run_suite(_served(spark, data_dir), draft)
+    return results.select("column_name", "rule_type", "observed", "success")
+
+
 def inconsistent_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served bars whose values can't be right, once for each rule that they break."""
     return anomalies.bar_faults(_served(spark, data_dir))

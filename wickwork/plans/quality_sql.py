@@ -7,6 +7,13 @@ from wickwork.schemas import BAR_COLUMNS, LINEAGE_COLUMNS, NUMBERS, PRICES
 _COLUMN_COUNTS = """SELECT '{0}' AS column_name, count(*) - count({0}) AS n_nulls,
     count({0}) - count(DISTINCT {0}) AS n_repeats FROM served_bars"""
 
+_DRAFTED_RULES = """
+SELECT '{0}' AS column_name, 'column_type' AS rule_type, NULL::BIGINT AS observed
+UNION ALL SELECT '{0}', 'not_null', count(*) - count({0}) FROM served_bars
+    HAVING (SELECT count(*) = count({0}) FROM batch)
+UNION ALL SELECT '{0}', 'unique', count({0}) - count(DISTINCT {0}) FROM served_bars
+    HAVING (SELECT count({0}) = count(DISTINCT {0}) FROM batch)"""
+
 _JUDGED_RULES = f"""
 columns AS (
     SELECT column_name, replace(column_type, 'VARCHAR', 'STRING') AS actual_type, n_nulls, n_repeats
@@ -73,6 +80,12 @@ SAMPLE_FOR_SUITE_DRAFTING = f"""
 SELECT {BAR} FROM served_bars ORDER BY record_id, symbol NULLS FIRST LIMIT 1000
 """
 
+DRAFT_QUALITY_SUITE = f"""
+WITH batch AS ({SAMPLE_FOR_SUITE_DRAFTING})
+SELECT *, coalesce(observed = 0, true) AS success
+FROM ({each(_DRAFTED_RULES, BAR_COLUMNS, " UNION ALL ")})
+"""
+
 INCONSISTENT_BARS = f"""
 SELECT symbol, record_id, time, fault FROM (
     SELECT symbol, record_id, time,

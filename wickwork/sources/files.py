@@ -1,7 +1,7 @@
 """Folders of Parquet files, on any file system that Spark can reach."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from urllib.parse import quote, unquote
 
 from py4j.java_gateway import JavaObject
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickwork.session import unique_name
+from wickwork.session import fallback_settings, unique_name
 
 _SUCCESS_MARKER = "_SUCCESS"
 
@@ -83,12 +83,33 @@ class Files:
         return target.getFileSystem(self._settings), target
 
 
-def write_partitioned(rows: DataFrame, folder: str, by: Sequence[str]) -> None:
-    """Store rows in one ``column=value`` folder per value, in files of a sensible size.
+def tuned_for_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for work whose cost lies in the number of its folders as much as in its bytes.
+
+    A few megabytes for hundreds of folders are written by all cores and not by one, and those
+    folders are listed by one task per core and not by one task each.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
+    return fallback_settings(spark, settings)
+
 
-    Only the partitions that ``rows`` holds are replaced. A hot value is split over several tasks.
+def in_even_ranges(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Arrange rows for a partitioned write, giving each task an equally large range of them.
+
+    A small partition then becomes one file. A hot one is split along its leading columns, which
+    also lets readers skip its files.
     """
-    _replace_partitions(rows.hint("rebalance", *by), folder, by, "parquet")
+    return rows.repartitionByRange(*dict.fromkeys([*partition_by, *rows.columns]))
+
+
+def write_partitioned(rows: DataFrame, folder: str, by: Sequence[str]) -> None:
+    """Store rows in one ``column=value`` folder per value, replacing just those folders."""
+    with tuned_for_many_folders(rows.sparkSession):
+        _replace_partitions(in_even_ranges(rows, by), folder, by, "parquet")
 
 
 def append_once(rows: DataFrame, folder: str, batch: str, file_format: str = "parquet") -> None:

@@ -19,9 +19,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.operators.keyed import keys_match
+from wickwork.operators.keyed import matching_rows
 from wickwork.sources.catalog import Address, read_snapshot, register_table
-from wickwork.sources.files import Files
+from wickwork.sources.files import Files, in_even_ranges, tuned_for_many_folders
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 """Gives the new content of some partitions from their stored rows and a batch of changes."""
@@ -42,21 +42,14 @@ class PartitionedTable:
         schema: All columns, as DDL.
         partition_by: The partition columns. They must derive from a row's key, so that no change
             moves a row to another partition.
-        sort_by: The order of rows within a file, which lets readers skip row groups.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        address: Address,
-        schema: str,
-        partition_by: Sequence[str],
-        sort_by: Sequence[str] = (),
+        self, spark: SparkSession, address: Address, schema: str, partition_by: Sequence[str]
     ) -> None:
         self.address = address
         self._spark = spark
         self._partition_by = list(partition_by)
-        self._file_order = [*partition_by, *sort_by]
         self._files = Files(spark)
         self._staging = f"{address.folder}/_staging"
         self._commits = f"{address.folder}/_commits"
@@ -78,6 +71,8 @@ class PartitionedTable:
 
         Otherwise a writer with another value would look for stored rows in the wrong partition.
         """
+        if proposed < 1:
+            raise ValueError(f"{name} must be positive.")
         folder = f"{self.address.folder}/_settings/{name}"
         if not self._files.names_in(folder):
             self._files.touch(f"{folder}/{proposed}")
@@ -85,7 +80,9 @@ class PartitionedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` holds. The rows must not come from this table."""
-        self._overwrite_partitions(self._clustered(rows))
+        ranges = in_even_ranges(rows.select(*self._columns), self._partition_by)
+        with tuned_for_many_folders(rows.sparkSession):
+            ranges.write.insertInto(self.address.name, overwrite=True)
 
     def merge(
         self, changes: DataFrame, combine: Combine, commit_id: str, then: FollowUp | None = None
@@ -101,12 +98,8 @@ class PartitionedTable:
         stored = self._rows_touched_by(changes)
         if stored is None:
             return
-        merged = self._clustered(combine(stored, changes))
         with self._files.scratch_folder(self._staging, commit_id) as folder:
-            # Staged files are read once, so building dictionaries for them doesn't pay.
-            merged.write.option("parquet.enable.dictionary", False).parquet(folder, mode="append")
-            self._files.mark_complete(folder)
-            self._publish(self._spark.read.schema(merged.schema).parquet(folder), commit_id, then)
+            self._publish(self._stage(combine(stored, changes), folder), commit_id, then)
 
     def finish_interrupted(self, then: FollowUp | None = None) -> None:
         """Publish a merge that was staged but not finished. Its staging folder stays."""
@@ -123,20 +116,19 @@ class PartitionedTable:
         """Record that the table has taken in this commit."""
         self._files.touch(f"{self._commits}/{commit_id}")
 
+    def _stage(self, merged: DataFrame, folder: str) -> DataFrame:
+        with tuned_for_many_folders(merged.sparkSession):
+            # Staged files are short-lived, so building dictionaries for them doesn't pay.
+            merged.write.option("parquet.enable.dictionary", False).parquet(folder, mode="append")
+        self._files.mark_complete(folder)
+        return self._spark.read.schema(merged.schema).parquet(folder)
+
     def _publish(self, staged: DataFrame, commit_id: str, then: FollowUp | None) -> None:
-        self._overwrite_partitions(staged)
+        self.load(staged)
         if then is not None:
             then(staged, commit_id)
         self.mark_done(commit_id)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together; adaptive execution splits the hot ones."""
-        return rows.hint("rebalance", *self._partition_by)
-
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        ordered = rows.select(*self._columns).sortWithinPartitions(*self._file_order)
-        ordered.write.insertInto(self.address.name, overwrite=True)
-
     def _rows_touched_by(self, changes: DataFrame) -> DataFrame | None:
         """The stored rows of the partitions that ``changes`` falls into; None without changes."""
         partitions = changes.select(*self._partition_by).distinct()
@@ -145,8 +137,7 @@ class PartitionedTable:
         if not named:
             return None
         if len(named) > MAX_NAMED_PARTITIONS:
-            match = keys_match("stored", "touched", self._partition_by)
-            return self.read().alias("stored").join(partitions.alias("touched"), match, "left_semi")
+            return matching_rows(self.read(), partitions)
         # The labels pick the exact combinations; a metastore can prune only by single columns.
         by_column = (_is_among(name, {row[name] for row in named}) for name in self._partition_by)
         exact = label.isin([row["_label"] for row in named])
@@ -161,9 +152,7 @@ class DailyTable(PartitionedTable):
     """
 
     def __init__(self, spark: SparkSession, address: Address, schema: str, n_shards: int) -> None:
-        super().__init__(
-            spark, address, f"{schema}, day DATE, shard INT", ["day", "shard"], sort_by=["symbol"]
-        )
+        super().__init__(spark, address, f"{schema}, day DATE, shard INT", ["day", "shard"])
         self._n_shards = self.fixed_setting("n_shards", n_shards)
 
     def locate(self, rows: DataFrame, time: Column) -> DataFrame:

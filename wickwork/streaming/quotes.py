@@ -66,7 +66,7 @@ def stream_quote_board(
     A late or replayed bar never displaces a newer one, but a correction of the newest bar does.
     """
     board = PartitionedTable(
-        messages.sparkSession, target.store, f"{_CHANGE_SCHEMA}, shard INT", ["shard"], ["symbol"]
+        messages.sparkSession, target.store, f"{_CHANGE_SCHEMA}, shard INT", ["shard"]
     )
     board.create_view(target.name, BAR_COLUMNS)
 

@@ -1,13 +1,12 @@
 """Starting named, checkpointed streaming queries."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wickwork.session import cached
+from wickwork.session import cached, fallback_settings
 from wickwork.sources.dataset import Workspace
 from wickwork.sources.files import Files, append_once
 
@@ -15,7 +14,7 @@ BatchHandler = Callable[[DataFrame, str], None]
 """Writes one micro-batch. The id given with it is the same when the batch is repeated."""
 
 # No row is ever too late here, so state is never evicted and must not live on the heap.
-_STATE_DEFAULTS = {
+_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -64,7 +63,8 @@ def start_batches(
         .trigger(**trigger)
         .foreachBatch(on_batch)
     )
-    with _state_on_disk(stream.sparkSession):
+    # A query copies the session's settings as it starts.
+    with fallback_settings(stream.sparkSession, _STATE_SETTINGS):
         return writer.start()
 
 
@@ -76,16 +76,3 @@ def start_appending(
     return start_batches(
         stream, settings, lambda batch, batch_id: append_once(batch, folder, batch_id), output_mode
     )
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open; a query copies them as it starts."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
