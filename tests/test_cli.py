@@ -69,6 +69,11 @@ def test_running_the_chain_again_adds_nothing(spark, tmp_path, run):
         assert_rows(bodies(spark, tmp_path / out), [(minute(0), 2)])
 
 
+def test_a_mistyped_folder_does_not_pass_as_an_empty_table(run):
+    with pytest.raises(SystemExit, match="no table"):
+        run("check --table TABLE --folder @typo --log @log --at 2025-03-06")
+
+
 def test_a_query_shows_its_result(run, odd_dir, capsys):
     assert run(f"query --name symbol_filter_members --data {odd_dir}") == 0
     assert "RISING" in capsys.readouterr().out

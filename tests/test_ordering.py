@@ -69,12 +69,12 @@ def test_rows_are_numbered_without_gaps_per_sequence(table, rows):
     expected = [
         (*row, n) for _, group in groupby(rows, lambda row: row[0]) for n, row in enumerate(group)
     ]
-    assert_rows(ordering.number_rows(table, ["name"], ["place"], "n"), expected)
+    assert_rows(ordering.number_within(table, ["name"], ["place"], "n"), expected)
 
 
 def test_rows_are_numbered_without_gaps_overall(table, rows):
     in_order = sorted(rows, key=lambda row: (-row[1], row[0]))
-    numbered = ordering.number_rows(table, [], [F.desc("place"), "name"], "n", start=2**40)
+    numbered = ordering.number_all(table, [F.desc("place"), "name"], "n", start=2**40)
     assert_rows(numbered, [(*row, n) for n, row in enumerate(in_order, start=2**40)])
 
 

@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.odd_data import odd_tables
 from tests.sessions import session_settings
-from tests.tables import bar, frame, with_old_lineage
+from tests.tables import bar, frame, minute, with_old_lineage, write_rows, write_tables
 from wickwork.operators.members import exclude_symbols, include_symbols
 from wickwork.operators.rows import spread
-from wickwork.plans import analytics, changes, dashboard, learning, quality
-from wickwork.session import broadcast_if_small
+from wickwork.plans import analytics, changes, dashboard, ingestion, learning, quality
+from wickwork.session import join_side
 from wickwork.sources.served import ServedTable
 
 SERIES_QUERIES = [
@@ -68,10 +69,33 @@ def test_symbol_filters_prune_the_served_tables_folders(spark, workspace, choose
     assert re.search(r"PartitionFilters: \[[^\]]*symbol#\d+ = A", plan)
 
 
-def test_a_side_is_broadcast_only_within_its_bound(spark):
-    large, side = spark.range(100), spark.range(10)
-    assert "BroadcastHashJoin" in executed_plan(large.join(broadcast_if_small(side, 10), "id"))
-    assert "SortMergeJoin" in executed_plan(large.join(broadcast_if_small(side, 9), "id"))
+@pytest.mark.parametrize(("bound", "strategy"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
+def test_a_side_is_broadcast_only_within_its_bound(spark, monkeypatch, bound, strategy):
+    monkeypatch.setattr("wickwork.session.MAX_BROADCAST_ROWS", bound)
+    assert strategy in executed_plan(spark.range(100).join(join_side(spark.range(10)), "id"))
+
+
+@pytest.mark.parametrize(
+    "query", [analytics.price_as_of_request, ingestion.lookup_bars_by_position]
+)
+def test_a_crowd_of_requests_is_split_when_nothing_is_broadcast(
+    spark, tmp_path, monkeypatch, query
+):
+    tables = odd_tables()
+    crowd = {"requested_at": minute(0), "symbol": "007", "bar_position": 0}
+    write_tables(tmp_path, tables)
+    (tmp_path / "bar_requests.parquet").unlink()
+    for part in range(8):
+        requests = [{"request_id": n, **crowd} for n in range(part, 40_000, 8)]
+        write_rows(tmp_path / "bar_requests.parquet" / f"{part}.parquet", "bar_requests", requests)
+    monkeypatch.setattr("wickwork.session.MAX_BROADCAST_ROWS", 0)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    }
+    with session_settings(spark, as_if_large):
+        assert "SortMergeJoin(skew=true)" in executed_plan(query(spark, str(tmp_path)))
 
 
 def test_only_small_inputs_are_spread(spark):

@@ -67,7 +67,7 @@ def test_a_hot_symbol_is_written_by_many_tasks(spark, workspace):
 
 def test_written_rows_get_new_lineage_and_all_others_keep_theirs(spark, table):
     merge(spark, table)
-    first_file = data_files(table)["symbol=A/id_block=0"].name
+    first_file = str(data_files(table)["symbol=A/id_block=0"].relative_to(table.address.folder))
     merge(spark, table, [bar(5)], "second")
     lineage = {
         row.record_id: {name: row[name] for name in LINEAGE_COLUMNS}
@@ -146,7 +146,7 @@ def test_file_name_is_the_file_that_holds_the_row(spark, workspace):
     table = ServedTable(spark, workspace.address("served"), ids_per_block=10)
     serving.bootstrap(frame(spark, "landing_bars", STORED), table, AT)
     on_disk = [
-        (record_id, path.name)
+        (record_id, str(path.relative_to(table.address.folder)))
         for path in data_files(table).values()
         for record_id in pq.read_table(path)["record_id"].to_pylist()
     ]

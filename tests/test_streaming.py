@@ -1,16 +1,20 @@
 """Batch boundaries, restarts and repeated batches don't change what the streams store."""
 
+import json
+import os
 from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.odd_data import odd_tables
-from tests.tables import bar, frame, message, minute, with_old_lineage, write_rows
+from tests.tables import bar, frame, message, minute, payload, with_old_lineage, write_rows
 from wickwork.plans import streams_sql
 from wickwork.plans.serving import copy_of_served
 from wickwork.schemas import BAR_COLUMNS, BAR_SCHEMA, FEED_LOG_SCHEMA
@@ -188,6 +192,15 @@ def test_only_a_first_start_skips_what_is_in_the_topic(upserter):
     assert upserter.ids() == [2, 3]
 
 
+def test_a_restart_skips_nothing_whatever_it_is_told(upserter):
+    upserter.send(message(0, bar(1)))
+    upserter.start(start=Start.EARLIEST).awaitTermination()
+    upserter.send(message(1, bar(2)))
+    os.utime(Path(upserter.topic.folder, "1.parquet"), (1e9, 1e9))
+    upserter.start(start=Start.LATEST).awaitTermination()
+    assert upserter.ids() == [1, 2]
+
+
 def test_a_repeated_batch_changes_neither_lineage_nor_quarantine(spark, upserter):
     def stop(*_):
         raise ConnectionError
@@ -241,6 +254,15 @@ def test_a_broker_topic_is_subscribed_to_in_bounded_batches():
     }
 
 
+def test_messages_for_a_broker_are_keyed_by_record(spark):
+    rows = frame(spark, "landing_bars", [bar(7)])
+    with patch.object(DataFrameWriter, "save", autospec=True) as save:
+        BrokerTopic("broker.invalid:9092", "bars").publish(rows, minute(0), "first")
+    [(key, value)] = save.call_args.args[0]._df.collect()
+    assert save.call_args.kwargs == {"topic": "bars"}
+    assert (key, json.loads(value)) == ("7", {"payload": payload(bar(7))})
+
+
 def test_broker_rows_get_the_columns_of_a_folder_topic(spark):
     records = spark.createDataFrame(
         [(None, b"{}", "bars", 2, 7, datetime(2025, 3, 9, 2, 30, tzinfo=UTC))],

@@ -19,10 +19,11 @@ from wickwork.plans.index import all_queries
 from wickwork.session import build_session
 from wickwork.sources.catalog import Address, read_snapshot
 from wickwork.sources.dataset import Workspace
+from wickwork.sources.files import Files
 from wickwork.sources.history_files import read_history
 from wickwork.sources.landing import LandingTable
 from wickwork.sources.served import DEFAULT_IDS_PER_BLOCK, ServedTable
-from wickwork.sources.topics import BrokerTopic, FolderTopic, Start
+from wickwork.sources.topics import BrokerTopic, FolderTopic, Start, Topic
 from wickwork.streaming.candles import CandleTable, stream_candlesticks
 from wickwork.streaming.runner import StreamSettings
 from wickwork.streaming.upserts import stream_upsert
@@ -54,7 +55,12 @@ _OPTIONS = {
     "--old": {"help": "Parquet snapshot of the landing table as it was"},
     "--out": {"help": "new folder for the result; without it the first rows are shown"},
     "--path": {"default": FLAT_PATH, "help": "where the row stands within a message"},
-    "--policy": {"type": Policy, "choices": list(Policy), "default": Policy.NEWEST},
+    "--policy": {
+        "type": Policy,
+        "choices": list(Policy),
+        "default": Policy.NEWEST,
+        "help": "whether the incoming or the newest version of a record stays",
+    },
     "--prefix": {"help": "prefix of the table names"},
     "--quarantine": {"help": "folder for rejected input"},
     "--replies": {"help": "Parquet log of the feed's replies"},
@@ -62,7 +68,12 @@ _OPTIONS = {
     "--sample": {"help": "file with one sample message, which gives the stream its schema"},
     "--servers": {"help": "Kafka brokers; makes --topic a topic name instead of a folder"},
     "--shards": {"type": int, "default": 1, "help": "partitions per day of a new candle table"},
-    "--start": {"type": Start, "choices": list(Start), "default": Start.LATEST},
+    "--start": {
+        "type": Start,
+        "choices": list(Start),
+        "default": Start.LATEST,
+        "help": "where in the topic the very first start begins; by default at its end",
+    },
     "--suite": {"type": Path, "help": "local JSON file of a suite; by default the standing one"},
     "--symbol": {"help": "the symbol that all given files belong to"},
     "--symbols": {"nargs": "+", "help": "the symbols to chart"},
@@ -85,22 +96,23 @@ def ingest_feed(spark: SparkSession, args: Namespace) -> None:
 
 
 def publish_changes(spark: SparkSession, args: Namespace) -> None:
-    """Publish what changed between two landing snapshots to a folder topic."""
+    """Publish what changed between two landing snapshots to the change topic."""
     old, new = spark.read.parquet(args.old), spark.read.parquet(args.new)
-    loading.publish_changes(old, new, FolderTopic(args.topic), args.report, args.at)
+    loading.publish_changes(old, new, _topic(args), args.report, args.at)
 
 
 def bootstrap(spark: SparkSession, args: Namespace) -> None:
     """Create the served table from the landing table."""
+    landing = LandingTable(spark, _existing(spark, args.landing))
     table = ServedTable(spark, Address(args.table, args.folder), args.ids_per_block)
-    serving.bootstrap(LandingTable(spark, args.landing).read(), table, args.at)
+    serving.bootstrap(landing.read(), table, args.at)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep the served table, and optionally a candle table, current from the change topic."""
     if bool(args.candles) != bool(args.candles_folder):
         raise SystemExit("--candles and --candles-folder go together.")
-    topic = BrokerTopic(args.servers, args.topic) if args.servers else FolderTopic(args.topic)
+    topic = _topic(args)
     table = ServedTable(spark, Address(args.table, args.folder), args.ids_per_block)
     settings = StreamSettings(f"upsert {args.table}", args.checkpoint, args.every, args.drain)
     options = {"path": args.path, "start": args.start, "policy": args.policy}
@@ -163,7 +175,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 _COMMANDS: dict[Command, tuple[str, str]] = {
     load_history: ("--history --landing --quarantine --at", "--symbol"),
     ingest_feed: ("--replies --landing --quarantine --load-id", ""),
-    publish_changes: ("--old --new --topic --report --at", ""),
+    publish_changes: ("--old --new --topic --report --at", "--servers"),
     bootstrap: ("--landing --table --folder --at", "--ids-per-block"),
     stream: (
         "--topic --table --folder --checkpoint --quarantine",
@@ -196,7 +208,20 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _registered(spark: SparkSession, args: Namespace) -> str:
-    return ServedTable(spark, Address(args.table, args.folder)).name if args.folder else args.table
+    if args.folder:
+        ServedTable(spark, Address(args.table, _existing(spark, args.folder)))
+    return args.table
+
+
+def _existing(spark: SparkSession, folder: str) -> str:
+    """Tables are created on first use, so a mistyped folder would read as an empty table."""
+    if not Files(spark).exists(folder):
+        raise SystemExit(f"There is no table at {folder}.")
+    return folder
+
+
+def _topic(args: Namespace) -> Topic:
+    return BrokerTopic(args.servers, args.topic) if args.servers else FolderTopic(args.topic)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

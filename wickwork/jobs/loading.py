@@ -16,7 +16,7 @@ from wickwork.schemas import BAR_COLUMNS, FEED_FIELDS
 from wickwork.session import cached
 from wickwork.sources.files import append_once, store_batch
 from wickwork.sources.landing import LandingTable
-from wickwork.sources.topics import FolderTopic
+from wickwork.sources.topics import Topic
 
 
 def load_history(
@@ -51,7 +51,7 @@ def ingest_feed(
 
 
 def publish_changes(
-    old: DataFrame, new: DataFrame, topic: FolderTopic, report: str, at: datetime
+    old: DataFrame, new: DataFrame, topic: Topic, report: str, at: datetime
 ) -> DataFrame:
     """Publish the inserts and updates between two landing snapshots, and return all changes.
 

@@ -17,7 +17,7 @@ from wickwork.operators.messages import (
     usable_changes,
 )
 from wickwork.schemas import BAR_COLUMNS, RECORD_KEY, TOPIC_COLUMNS
-from wickwork.session import cached, cut_lineage
+from wickwork.session import cached, cut_lineage, join_side
 from wickwork.sources.catalog import Address, read_snapshot
 from wickwork.sources.files import Files, append_once, read_batch, store_batch
 from wickwork.sources.served import ServedTable
@@ -90,7 +90,7 @@ def merge_envelopes(
         deletes = judged.select(*TOPIC_COLUMNS, F.col("deleted_id").alias("record_id"))
         reported = store_batch(deletes.dropna().distinct(), report, commit_id)
         table.upsert(usable_changes(judged), Policy.NEWEST, at, commit_id)
-    deleted = reported.groupBy("record_id").agg(F.lit(True).alias("deleted_at_source"))
+    deleted = join_side(reported.groupBy("record_id").agg(F.lit(True).alias("deleted_at_source")))
     merged = table.read().select(*BAR_COLUMNS)
     return merged.join(deleted, "record_id", "left").fillna({"deleted_at_source": False})
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.clock import micros_between
 from wickwork.operators.market import with_log_returns
 from wickwork.operators.series import TRADING_DAYS
-from wickwork.session import broadcast_if_small, cut_lineage, ship_with_tasks
+from wickwork.session import cut_lineage, join_side, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -79,7 +79,7 @@ def label_regimes(clean: DataFrame, n_iterations: int = 6) -> DataFrame:
     days = cut_lineage(_daily_sequences(clean))
     sequences = days.select("symbol", "squares")
     no_counts = dict.fromkeys(_COUNTS, F.lit(0.0))
-    models = broadcast_if_small(_estimate(_usual_variances(sequences).withColumns(no_counts)))
+    models = join_side(_estimate(_usual_variances(sequences).withColumns(no_counts)))
     counts_schema = ", ".join(f"{name} DOUBLE" for name in ("usual_variance", *_COUNTS))
     for _ in range(n_iterations):
         counts = (
@@ -88,7 +88,7 @@ def label_regimes(clean: DataFrame, n_iterations: int = 6) -> DataFrame:
             .groupBy("symbol", "usual_variance")
             .agg(*(F.sum(name).alias(name) for name in _COUNTS))
         )
-        models = broadcast_if_small(_estimate(counts))
+        models = join_side(_estimate(counts))
 
     chances = F.pandas_udf(_turbulence_chances, "array<double>")
     turbulent = F.col("p_turbulent") > 0.5

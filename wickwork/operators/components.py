@@ -8,7 +8,7 @@ component's size and not with its diameter, and no step gathers a node's neighbo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.session import cut_lineage
+from wickwork.session import cut_lineage, join_side
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the greater neighbours of each node to its least neighbour."""
     lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return links.join(lowest, "root", "left").select(
+    return links.join(join_side(lowest), "root", "left").select(
         "node", F.coalesce("lowest", "root").alias("root")
     )
 
@@ -39,7 +39,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
     return (
-        links.join(lowest, "node")
+        links.join(join_side(lowest), "node")
         .selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
         .distinct()
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.numbers import price_ticks
 from wickwork.operators.components import component_roots
 from wickwork.operators.series import TRADING_DAYS
-from wickwork.session import cut_lineage, ship_with_tasks
+from wickwork.session import cut_lineage, join_side, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -82,7 +82,7 @@ def comovement_groups(
     members = series.join(
         component_roots(links).withColumnRenamed("node", "symbol"), "symbol", "left"
     ).select("symbol", F.coalesce("root", "symbol").alias("group_symbol"))
-    sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
+    sizes = join_side(members.groupBy("group_symbol").agg(F.count("*").alias("group_size")))
     return members.join(sizes, "group_symbol").select("symbol", "group_symbol", "group_size")
 
 

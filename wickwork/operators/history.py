@@ -13,7 +13,7 @@ from wickwork.functions.json_text import encode_message
 from wickwork.operators.keyed import latest_per_key, unmatched_rows
 from wickwork.operators.landing import conform_bars
 from wickwork.operators.messages import symbol_or_null
-from wickwork.operators.ordering import number_rows
+from wickwork.operators.ordering import number_within
 from wickwork.operators.rows import accepted, evaluate_once, rejected
 from wickwork.schemas import FEED_FIELDS, HISTORY_FIELDS, NUMBERS
 from wickwork.session import cached, cut_lineage
@@ -62,11 +62,14 @@ def number_history(bars: DataFrame) -> DataFrame:
     """Add ``bar_position``, each bar's place from 0 in its symbol's replay order."""
     # Numbering samples its input first; the cache spares parsing the lines twice.
     with cached(bars):
-        return number_rows(bars, by=["symbol"], order=replay_order(), name="bar_position")
+        return number_within(bars, by=["symbol"], order=replay_order(), name="bar_position")
 
 
 def bars_at(numbered: DataFrame, requests: DataFrame) -> DataFrame:
-    """Answer each request for a ``symbol`` and ``bar_position``; ``found`` says if it exists."""
+    """Answer each request for a ``symbol`` and ``bar_position``; ``found`` says if it exists.
+
+    A request has at most one partner, and adaptive execution splits a crowd of equal requests.
+    """
     return requests.join(numbered, ["symbol", "bar_position"], "left").select(
         "request_id", "symbol", "bar_position", F.isnotnull("time").alias("found"), *HISTORY_FIELDS
     )

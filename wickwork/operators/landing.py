@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.clock import parse_bar_time
 from wickwork.functions.numbers import parse_decimal
-from wickwork.operators.ordering import number_rows
+from wickwork.operators.ordering import number_all
 from wickwork.operators.rows import evaluate_once
 from wickwork.schemas import HISTORY_FIELDS, MAX_SYMBOL_LENGTH, NUMBERS
 
@@ -59,4 +59,4 @@ def default_event_time(rows: DataFrame, now: Column) -> DataFrame:
 
 def assign_record_ids(rows: DataFrame, order: Sequence[Column | str], after: int = 0) -> DataFrame:
     """Give the rows the ids ``after + 1``, ``after + 2`` and so on, in the given order."""
-    return number_rows(rows, by=[], order=order, name="record_id", start=after + 1)
+    return number_all(rows, order, "record_id", start=after + 1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickwork.operators.keyed import pair_by_key
 from wickwork.operators.ordering import Slicing, running_total, with_measures
 from wickwork.schemas import BAR_COLUMNS, RECORD_KEY
-from wickwork.session import broadcast_if_small, cut_lineage
+from wickwork.session import cut_lineage, join_side
 
 AGREEMENTS = ("equal", "different", "only_landing", "only_served")
 
@@ -65,13 +65,13 @@ def repeated_ids(served: DataFrame) -> DataFrame:
     )
     recency = F.struct("commit_time", "event_time", "symbol")
     rows = cut_lineage(
-        served.join(broadcast_if_small(repeated), "record_id").select(
+        served.join(join_side(repeated), "record_id").select(
             "record_id", "symbol", "time", "event_time", "n_rows", recency.alias("recency")
         )
     )
     latest = rows.groupBy("record_id").agg(F.max("recency").alias("latest"))
     return (
-        rows.join(latest, "record_id")
+        rows.join(join_side(latest), "record_id")
         .withColumn("is_latest", F.equal_null("recency", "latest"))
         .drop("recency", "latest")
     )

@@ -67,7 +67,11 @@ def breadth(clean: DataFrame) -> DataFrame:
 
 
 def volume_profile(clean: DataFrame, slot_width: timedelta = timedelta(minutes=30)) -> DataFrame:
-    """Each symbol's volume by time of day, over all dates."""
+    """Each symbol's volume by time of day, over all dates.
+
+    The exact median counts each distinct volume of a slot. A half hour has 30 bars a day, so the
+    calendar bounds that at about 8,000 values per year of history, whatever the table's size.
+    """
     minutes = slot_width // timedelta(minutes=1)
     slot_start = F.expr(f"(hour(time) * 60 + minute(time)) DIV {minutes} * {minutes}")
     symbol_volume = F.sum("total_volume").over(Window.partitionBy("symbol"))

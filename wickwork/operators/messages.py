@@ -1,6 +1,6 @@
 """Change messages: decoding them into bars, judging the unusable ones and encoding rows.
 
-Everything here works row by row, and so on streams as on tables, except where it says otherwise.
+Decoding and encoding work row by row, and so on streams as on tables.
 """
 
 import operator
@@ -10,7 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wickwork.functions.clock import epoch_millis, from_epoch_millis, wall_clock
 from wickwork.functions.json_text import encode_message, json_string, message_text, parse_message
@@ -25,6 +25,7 @@ from wickwork.schemas import (
     TOPIC_COLUMNS,
     TOPIC_TIEBREAK,
     message_schema,
+    nested_at,
     payload_schema,
 )
 
@@ -88,14 +89,10 @@ def judge_envelopes(envelopes: DataFrame, path: str = ENVELOPE_PATH) -> DataFram
 
     Adds ``op`` and, for a delete, the ``deleted_id``.
     """
-    parent, _, row_name = path.rpartition(".")
-    schema = message_schema(path)
-    envelope_schema, envelope = schema, F.col("message")
-    for name in filter(None, parent.split(".")):
-        envelope_schema, envelope = envelope_schema[name].dataType, envelope[name]
-    envelope_schema.add("op", StringType())
-    if row_name != "before":
-        envelope_schema.add("before", payload_schema(["record_id"]))
+    parent, _, row = path.rpartition(".")
+    fields = {"op": StringType(), "before": payload_schema(["record_id"]), row: payload_schema()}
+    schema = nested_at(parent, StructType([StructField(*field) for field in fields.items()]))
+    envelope = F.col(f"message.{parent}".rstrip("."))
     parsed = (
         parse_messages(envelopes, schema, path)
         .withColumn("op", json_string(envelope["op"]))

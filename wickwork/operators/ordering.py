@@ -5,6 +5,7 @@ sequence is cut into consecutive *slices*. Windows run inside a slice, one summa
 carries values across the cuts, and the carried values are joined back on the same partitioning.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickwork.session import broadcast_if_small, cut_lineage
+from wickwork.session import cut_lineage, join_side
 
 _RANGE = "_range"
 _PLACE = "_place"
@@ -54,7 +55,7 @@ class Measure(NamedTuple):
 
     Attributes:
         summarize: Aggregates one slice.
-        carry: Turns the summaries into what each slice needs to know of the others.
+        carry: Turns the summaries into what each slice needs to know of the others, or null.
         finish: Gives each row's value from its own slice and the carried value.
     """
 
@@ -77,8 +78,8 @@ def running_total(value: Column) -> Measure:
     """The total of a non-null ``value`` over this row and all earlier ones."""
     return Measure(
         lambda _: F.sum(value),
-        lambda total, across: F.zeroifnull(F.sum(total).over(before(across))),
-        lambda carried, within: carried + F.sum(value).over(so_far(within)),
+        lambda total, across: F.sum(total).over(before(across)),
+        lambda carried, within: F.zeroifnull(carried) + F.sum(value).over(so_far(within)),
     )
 
 
@@ -124,7 +125,7 @@ def with_measures(rows: DataFrame, slicing: Slicing, **measures: Measure) -> Dat
     )
     carried = summaries.withColumns(
         {name: measure.carry(F.col(name), slicing.across) for name, measure in measures.items()}
-    )
+    ).dropna(how="all", subset=list(measures))
     # An inner join would infer a filter on one branch, and the two would no longer share a scan.
     return sliced.join(carried, slicing.keys, "left").withColumns(
         {name: measure.finish(F.col(name), slicing.within) for name, measure in measures.items()}
@@ -147,17 +148,33 @@ def cut_into_ranges(
     return cut_lineage(ranged), Slicing(tuple(by), _RANGE, _PLACE)
 
 
-def number_rows(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str, start: int = 0
+def number_within(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Number each sequence without gaps from ``start``, with a single sort of the rows."""
+    """Number each sequence without gaps from 0, with a single sort of the rows."""
     ranged, slicing = cut_into_ranges(rows, by, order)
     earlier_rows = F.zeroifnull(F.sum("n_rows").over(before(slicing.across)))
-    shifts = (
-        ranged.groupBy(*slicing.keys)
-        .agg(F.count("*").alias("n_rows"), F.min(_PLACE).alias("first_place"))
-        .select(*slicing.keys, (earlier_rows - F.col("first_place")).alias("_shift"))
+    shifts = _slice_sizes(ranged, slicing).select(
+        *slicing.keys, (earlier_rows - F.col("first_place")).alias("_shift")
+    )
+    shifted = ranged.join(join_side(shifts), slicing.keys)
+    return shifted.select(*rows.columns, (F.col(_PLACE) + F.col("_shift")).alias(name))
+
+
+def number_all(rows: DataFrame, order: Sequence[Column | str], name: str, start: int) -> DataFrame:
+    """Number all rows without gaps from ``start``, with a single sort of the rows."""
+    ranged, slicing = cut_into_ranges(rows, [], order)
+    shifts, next_number = {}, start
+    # One row per task of the sort, whatever the size of the input.
+    for range_no, n_rows, first_place in sorted(_slice_sizes(ranged, slicing).collect()):
+        shifts[range_no] = next_number - first_place
+        next_number += n_rows
+    listed = [shifts.get(range_no) for range_no in range(max(shifts, default=0) + 1)]
+    shift = F.get(F.from_json(F.lit(json.dumps(listed)), "ARRAY<BIGINT>"), _RANGE)
+    return ranged.select(*rows.columns, (F.col(_PLACE) + shift).alias(name))
+
+
+def _slice_sizes(ranged: DataFrame, slicing: Slicing) -> DataFrame:
+    return ranged.groupBy(*slicing.keys).agg(
+        F.count("*").alias("n_rows"), F.min(_PLACE).alias("first_place")
     )
-    number = F.col(_PLACE) + F.col("_shift") + start
-    shifted = ranged.join(broadcast_if_small(shifts), slicing.keys)
-    return shifted.select(*rows.columns, number.alias(name))

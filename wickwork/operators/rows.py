@@ -19,7 +19,7 @@ def occupies_all_cores(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal an input of a few small files out to all cores ahead of parsing it.
+    """Deal an input of a few small files out to all cores ahead of costly work on each row.
 
     An input that already has a split for every core is left alone, so large ones never shuffle.
     """

@@ -15,6 +15,7 @@ from wickwork.functions.clock import epoch_micros, floor_time, seconds_between
 from wickwork.operators.keyed import latest_per_key
 from wickwork.operators.ordering import Slicing, running_maximum, with_measures
 from wickwork.schemas import NUMBERS, PRICES
+from wickwork.session import join_side
 
 BAR_KEY = ("symbol", "time")
 TRADING_DAYS = Slicing(by=("symbol",), slice="bar_date", order="time")
@@ -145,7 +146,7 @@ def prices_as_of(requests: DataFrame, clean: DataFrame) -> DataFrame:
     )
     in_time = F.filter("quotes", lambda quote: quote["time"] <= F.col("requested_at"))
     return (
-        asked.join(minutes, ["symbol", "minute"], "left")
+        asked.join(join_side(minutes), ["symbol", "minute"], "left")
         .withColumn("quote", F.array_max(in_time))
         .select(
             *requests.columns,

@@ -12,7 +12,7 @@ from wickwork.operators.ordering import (
     with_measures,
 )
 from wickwork.schemas import BAR_COLUMNS, TOPIC_TIEBREAK
-from wickwork.session import cached, cut_lineage
+from wickwork.session import cut_lineage
 
 _OFFSET_BLOCK_BITS = 16
 _OFFSET_BLOCKS = Slicing(by=("topic_partition",), slice="offset_block", order="topic_offset")
@@ -62,11 +62,10 @@ def version_history(changes: DataFrame) -> DataFrame:
     Messages count in the order in which the broker stored them. One that repeats the values of
     the message before it is no new version; a return to still earlier values is.
     """
-    # A redelivered row ties with its original, so the task it came from splits a heap of copies.
-    with cached(changes.withColumn("input_split", F.spark_partition_id())) as placed:
-        ranged, slicing = cut_into_ranges(
-            placed, by=["record_id"], order=["broker_time", *TOPIC_TIEBREAK, "input_split"]
-        )
+    # Redelivered copies tie in the order, so no range could split a heap of them.
+    ranged, slicing = cut_into_ranges(
+        changes.distinct(), by=["record_id"], order=["broker_time", *TOPIC_TIEBREAK]
+    )
     values = F.struct(*BAR_COLUMNS)
     versions = with_measures(ranged, slicing, earlier=previous(values)).where(
         ~F.equal_null(values, "earlier")

@@ -10,7 +10,7 @@ from wickwork.operators import message_shapes, messages, topic_audit
 from wickwork.operators.candles import candlesticks, in_time_order
 from wickwork.operators.landing import union_feeds
 from wickwork.operators.lineage import commit_stamp
-from wickwork.operators.rows import accepted
+from wickwork.operators.rows import accepted, spread
 from wickwork.plans.settings import FEATURED_SYMBOL, RUN_TIME
 from wickwork.schemas import BAR_COLUMNS, TOPIC_COLUMNS, message_schema
 from wickwork.session import cut_lineage
@@ -60,9 +60,9 @@ def encode_change_messages(
 ) -> DataFrame:
     """Publish the whole landing table to a new folder topic and return the messages as stored."""
     topic = FolderTopic(Workspace.new(spark).path("topic"))
-    published = topic.publish(read_table(spark, data_dir, "landing_bars"), at, commit_stamp(at))
+    topic.publish(spread(read_table(spark, data_dir, "landing_bars")), at, commit_stamp(at))
     schema = message_schema(columns=["record_id", "time", "event_time"])
-    return messages.parse_messages(published, schema).selectExpr(
+    return messages.parse_messages(topic.read(spark), schema).selectExpr(
         "message.payload.record_id",
         "message.payload.time AS time_ms",
         "message.payload.event_time AS event_time_ms",

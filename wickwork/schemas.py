@@ -56,7 +56,11 @@ def payload_schema(columns: Sequence[str] = BAR_COLUMNS) -> StructType:
 
 def message_schema(path: str = "payload", columns: Sequence[str] = BAR_COLUMNS) -> StructType:
     """Schema of a message that holds the given bar columns at a dotted ``path``."""
-    schema = payload_schema(columns)
-    for name in reversed(path.split(".")):
+    return nested_at(path, payload_schema(columns))
+
+
+def nested_at(path: str, schema: StructType) -> StructType:
+    """``schema`` enclosed in one struct per step of a dotted ``path``, which may be empty."""
+    for name in filter(None, reversed(path.split("."))):
         schema = StructType([StructField(name, schema)])
     return schema

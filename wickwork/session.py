@@ -63,13 +63,15 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow join side and mark it for broadcast if it has at most ``max_rows``.
+def join_side(rows: DataFrame) -> DataFrame:
+    """Compute the narrow, smaller side of a join whose other side may have hot keys.
 
-    Adaptive execution would find that out too, but only after shuffling the other side.
+    Up to ``MAX_BROADCAST_ROWS`` it is broadcast, and the other side doesn't move. Beyond that both
+    are shuffled and adaptive execution splits the hot keys, which it can't do while one side still
+    ends in an aggregate on the join key.
     """
     pinned = cut_lineage(rows)
-    return pinned.hint("broadcast" if pinned.count() <= max_rows else "merge")
+    return pinned.hint("broadcast" if pinned.count() <= MAX_BROADCAST_ROWS else "merge")
 
 
 @contextmanager

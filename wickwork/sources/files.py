@@ -101,9 +101,11 @@ def in_even_ranges(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Arrange rows for a partitioned write, giving each task an equally large range of them.
 
     A small partition then becomes one file. A hot one is split along its leading columns, which
-    also lets readers skip its files.
+    also lets readers skip its files. Partitions follow each other in the order of their hash, so
+    that a run of tiny ones doesn't fall to one task.
     """
-    return rows.repartitionByRange(*dict.fromkeys([*partition_by, *rows.columns]))
+    order = dict.fromkeys([*partition_by, *rows.columns])
+    return rows.repartitionByRange(F.xxhash64(*partition_by), *order)
 
 
 def write_partitioned(rows: DataFrame, folder: str, by: Sequence[str]) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.operators.landing import tag_symbol
-from wickwork.operators.ordering import number_rows
+from wickwork.operators.ordering import number_all, number_within
 
 
 def read_history(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
@@ -25,7 +25,7 @@ def read_history(spark: SparkSession, path: str, symbol: str | None = None) -> D
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("read_order"),
     )
-    numbered = number_rows(lines, ["file_path"], ["file_block_start", "read_order"], "line_no")
+    numbered = number_within(lines, ["file_path"], ["file_block_start", "read_order"], "line_no")
     paths = numbered.where(F.col("line_no") == 0).select("file_path")
-    files = number_rows(paths, [], ["file_path"], "file_id", start=1)
+    files = number_all(paths, ["file_path"], "file_id", start=1)
     return numbered.join(files, "file_path").select("file_id", "line_no", "symbol", "line")

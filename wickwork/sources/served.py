@@ -26,7 +26,8 @@ _SOURCE_TYPES = {
     "broker_time": "TIMESTAMP_NTZ",
 }
 _SOURCE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _SOURCE_TYPES.items())
-_FILE_NAME = "coalesce(file_name, _metadata.file_name)"
+# Spark gives files in different folders the same name, so the two folders are part of it.
+_FILE_NAME = "coalesce(file_name, substring_index(_metadata.file_path, '/', -3))"
 
 
 class ServedTable(PartitionedTable):

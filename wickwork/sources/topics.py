@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.functions.clock import from_epoch_millis
-from wickwork.operators.messages import as_topic_rows
+from wickwork.operators.messages import as_topic_rows, change_message
 from wickwork.operators.rows import occupies_all_cores
 from wickwork.schemas import TOPIC_COLUMNS, TOPIC_SCHEMA
-from wickwork.sources.files import Files, append_numbered, read_batch
+from wickwork.session import join_side
+from wickwork.sources.files import Files, append_numbered
 
 # A batch from a folder takes about this much input per core, which bounds a backlog's batches.
 _BATCH_BYTES_PER_CORE = 256 * 1024**2
@@ -27,7 +28,7 @@ class Start(StrEnum):
 
 @dataclass(frozen=True)
 class BrokerTopic:
-    """A Kafka topic. Reading it needs Spark's Kafka connector on the class path."""
+    """A Kafka topic. It needs Spark's Kafka connector on the class path."""
 
     servers: str
     name: str
@@ -38,6 +39,17 @@ class BrokerTopic:
         options = self.options(start, n_tasks=spark.sparkContext.defaultParallelism)
         return from_broker_rows(spark.readStream.format("kafka").options(**options).load())
 
+    def publish(self, rows: DataFrame, sent_at: datetime, batch: str) -> None:
+        """Send landing rows as change messages, keyed by record. The broker stamps their time.
+
+        A retry sends a batch again, which the upsert absorbs.
+        """
+        records = rows.select(
+            F.col("record_id").cast("string").alias("key"), change_message().alias("value")
+        )
+        writer = records.write.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        writer.save(topic=self.name)
+
     def options(self, start: Start, n_tasks: int) -> dict[str, str]:
         """The connector's options. It splits busy topic partitions to reach ``n_tasks``."""
         return {
@@ -84,19 +96,19 @@ class FolderTopic:
         To start at the end, the last message of each partition is noted in the ``checkpoint``
         folder, once. A restart finds that note and so skips nothing that has arrived since.
         """
-        messages = self.stream(spark)
-        if Start(start) is Start.EARLIEST:
-            return messages
+        files, note = Files(spark), f"{checkpoint}/topic_end"
         position = F.struct("broker_time", "topic_offset")
-        note = f"{checkpoint}/topic_end"
-        files = Files(spark)
-        if not files.is_complete(note):
+        has_started = files.exists(f"{checkpoint}/metadata") or files.is_complete(note)
+        if Start(start) is Start.LATEST and not has_started:
             ends = self.read(spark).groupBy("topic_partition").agg(F.max(position).alias("end"))
             ends.write.parquet(note, mode="append")
             files.mark_complete(note)
+        if not files.is_complete(note):
+            return self.stream(spark)
         ends = spark.read.parquet(note).groupBy("topic_partition").agg(F.max("end").alias("end"))
         return (
-            messages.join(ends, "topic_partition", "left")
+            self.stream(spark)
+            .join(join_side(ends), "topic_partition", "left")
             .where(F.isnull("end") | (position > F.col("end")))
             .select(*TOPIC_COLUMNS, "value")
         )
@@ -105,14 +117,13 @@ class FolderTopic:
         """The messages that the topic holds now."""
         return spark.read.schema(TOPIC_SCHEMA).parquet(self.folder, recursiveFileLookup=True)
 
-    def publish(self, rows: DataFrame, sent_at: datetime, batch: str) -> DataFrame:
-        """Add landing rows as change messages, once per ``batch``, and return the messages."""
+    def publish(self, rows: DataFrame, sent_at: datetime, batch: str) -> None:
+        """Add landing rows as change messages, once per ``batch``."""
 
         def messages_after(last_offset: int) -> DataFrame:
             return as_topic_rows(rows, self.n_partitions, last_offset, sent_at)
 
         append_numbered(rows.sparkSession, self.folder, batch, "topic_offset", messages_after)
-        return read_batch(rows.sparkSession, self.folder, TOPIC_SCHEMA, batch)
 
 
 Topic = BrokerTopic | FolderTopic
@@ -126,7 +137,8 @@ def stream_folder(
     If the folder holds too few files to occupy all cores, batches are dealt out before parsing.
     """
     cores = spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(schema)
+    # By default Spark skips a file that arrives with a modification time over a week old.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if split_backlog:
         reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores)
     stream = reader.parquet(folder, recursiveFileLookup=True)
