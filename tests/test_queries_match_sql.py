@@ -1,5 +1,6 @@
 """Every query that SQL can state returns exactly what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -15,12 +16,31 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, STATEMENTS[name])
+def compare(spark, data_dir, name):
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, started ahead and side by side, since a small query leaves cores idle."""
+    selected = [
+        item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["folder"]): pool.submit(
+            compare, spark, request.getfixturevalue(case["folder"]), case["name"]
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_data(spark, odd_dir, name):
-    assert sql_rows(odd_dir, STATEMENTS[name]), "the odd data gives this query nothing to do"
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, STATEMENTS[name])
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_query_matches_its_sql(comparisons, name, folder):
+    comparisons[name, folder].result()
+
+
+def test_the_odd_data_gives_every_query_something_to_find(odd_dir):
+    assert [name for name, sql in STATEMENTS.items() if not sql_rows(odd_dir, sql)] == []

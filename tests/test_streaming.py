@@ -244,6 +244,27 @@ def test_a_running_stream_moves_a_corrected_bar_to_its_new_candle(spark, upserte
         query.stop()
 
 
+def test_absurd_values_do_not_stop_the_stream(spark, upserter, workspace):
+    times = [datetime.min, datetime(1582, 10, 10), datetime(9999, 12, 31, 23, 59)]
+    symbols = ["x" * 249, "/" * 83, "a\0b", "__HIVE_DEFAULT_PARTITION__"]
+    candles = CandleTable(spark, workspace.address("candles"))
+    batches = [
+        [bar(n, time=time, symbol="x" * 248) for n, time in enumerate(times)],
+        [bar(3, time=times[1], high=1e300), *(bar(4, symbol=symbol) for symbol in symbols)],
+    ]
+    for batch_no, bars in enumerate(batches):
+        upserter.send(*(message(10 * batch_no + n, row) for n, row in enumerate(bars)))
+        stream_candlesticks(
+            spark, upserter.topic, upserter.table, candles, upserter.quarantine, upserter.settings
+        ).awaitTermination()
+    assert_rows(
+        read_snapshot(spark, candles.name).select("time", "wick"),
+        [*((time, 4) for time in times), (times[1], 1e300)],
+    )
+    refused = spark.read.parquet(upserter.quarantine).dropna().select("reason")
+    assert_rows(refused, [("unstorable_symbol",)] * len(symbols))
+
+
 def test_a_broker_topic_is_subscribed_to_in_bounded_batches():
     assert BrokerTopic("broker.invalid:9092", "bars", 500).options(Start.LATEST, n_tasks=64) == {
         "kafka.bootstrap.servers": "broker.invalid:9092",

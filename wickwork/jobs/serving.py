@@ -10,6 +10,7 @@ from wickwork.operators.keyed import Policy, keys_match
 from wickwork.operators.lineage import AGREEMENTS, commit_stamp, compare_with_source, with_lineage
 from wickwork.operators.messages import (
     ENVELOPE_PATH,
+    fit_for_serving,
     judge_envelopes,
     judge_messages,
     normalize_bars,
@@ -62,7 +63,7 @@ def merge_messages(
     at: datetime,
 ) -> DataFrame:
     """``merge_bars`` for a batch of flat change messages; the unusable ones are quarantined."""
-    with cached(judge_messages(messages)) as judged:
+    with cached(fit_for_serving(judge_messages(messages))) as judged:
         append_once(unusable_messages(judged), quarantine, commit_stamp(at))
         return merge_bars(usable_changes(judged), table, policy, report, at)
 
@@ -85,7 +86,7 @@ def merge_envelopes(
     Returns the merged table's bar columns, with ``deleted_at_source`` for the reported ids.
     """
     commit_id = commit_stamp(at)
-    with cached(judge_envelopes(envelopes, path)) as judged:
+    with cached(fit_for_serving(judge_envelopes(envelopes, path))) as judged:
         append_once(unusable_messages(judged.where(F.isnull("deleted_id"))), quarantine, commit_id)
         deletes = judged.select(*TOPIC_COLUMNS, F.col("deleted_id").alias("record_id"))
         reported = store_batch(deletes.dropna().distinct(), report, commit_id)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wickwork.functions.clock import epoch_millis, from_epoch_millis, wall_clock
+from wickwork.functions.folder_names import fits_folder_name
 from wickwork.functions.json_text import encode_message, json_string, message_text, parse_message
 from wickwork.functions.numbers import round_price, whole_volume
 from wickwork.operators.keyed import latest_per_key
@@ -79,9 +80,9 @@ def symbol_or_null() -> Column:
 def judge_messages(
     messages: DataFrame, schema: StructType | None = None, path: str = FLAT_PATH
 ) -> DataFrame:
-    """Every message with its normalised bar columns, or with a ``reason`` and its ``value``."""
+    """Every message with its normalised bar columns, or with the ``reason`` why it has none."""
     parsed = parse_messages(messages, schema or message_schema(path), path)
-    return _decoded(parsed, path)
+    return normalize_bars(flatten_payload(parsed, path))
 
 
 def judge_envelopes(envelopes: DataFrame, path: str = ENVELOPE_PATH) -> DataFrame:
@@ -98,12 +99,21 @@ def judge_envelopes(envelopes: DataFrame, path: str = ENVELOPE_PATH) -> DataFram
         .withColumn("op", json_string(envelope["op"]))
         .withColumn("deleted_id", F.when(F.col("op") == "d", envelope["before"]["record_id"]))
     )
-    return _decoded(parsed, path)
+    return normalize_bars(flatten_payload(parsed, path))
 
 
-def _decoded(parsed: DataFrame, path: str) -> DataFrame:
-    bars = normalize_bars(flatten_payload(parsed, path))
-    return bars.withColumn("value", F.when(F.isnotnull("reason"), F.col("value")))
+def fit_for_serving(judged: DataFrame) -> DataFrame:
+    """Ahead of an upsert, also reject a symbol that can't name a folder: ``unstorable_symbol``.
+
+    One such message would otherwise fail its batch, and with it every restart of a stream.
+    """
+    unstorable = F.when(~fits_folder_name("symbol"), "unstorable_symbol")
+    return without_accepted_bytes(judged.withColumn("reason", F.coalesce("reason", unstorable)))
+
+
+def without_accepted_bytes(judged: DataFrame) -> DataFrame:
+    """Keep ``value`` only where a quarantine will need it, so that little has to be cached."""
+    return judged.withColumn("value", F.when(F.isnotnull("reason"), F.col("value")))
 
 
 def usable_changes(judged: DataFrame) -> DataFrame:

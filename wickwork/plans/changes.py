@@ -49,7 +49,7 @@ def decode_change_envelopes(
 ) -> DataFrame:
     """The bars in nested change messages; those without a row at ``path`` are quarantined."""
     envelopes = read_raw_table(spark, data_dir, "change_envelopes")
-    judged = cut_lineage(messages.judge_envelopes(envelopes, path))
+    judged = cut_lineage(messages.without_accepted_bytes(messages.judge_envelopes(envelopes, path)))
     quarantine = Workspace.new(spark).path("quarantine")
     append_once(messages.unusable_messages(judged), quarantine, commit_stamp(at))
     return accepted(judged).select(*_PLACE, "op", *BAR_COLUMNS)

@@ -18,7 +18,8 @@ from wickwork.schemas import (
 from wickwork.sources.catalog import Address
 from wickwork.sources.tables import FollowUp, PartitionedTable
 
-DEFAULT_IDS_PER_BLOCK = 100_000_000
+# A block of a symbol with a third of all rows then takes about 250 MB.
+DEFAULT_IDS_PER_BLOCK = 10_000_000
 
 _SOURCE_TYPES = {
     "topic_partition": "BIGINT",

@@ -18,6 +18,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from wickwork.operators.keyed import matching_rows
 from wickwork.sources.catalog import Address, read_snapshot, register_table
@@ -132,16 +133,17 @@ class PartitionedTable:
     def _rows_touched_by(self, changes: DataFrame) -> DataFrame | None:
         """The stored rows of the partitions that ``changes`` falls into; None without changes."""
         partitions = changes.select(*self._partition_by).distinct()
-        label = F.to_json(F.struct(*self._partition_by))
-        named = partitions.withColumn("_label", label).take(MAX_NAMED_PARTITIONS + 1)
+        label = f"xxhash64({', '.join(self._partition_by)})"
+        named = partitions.selectExpr("*", f"{label} AS _label").take(MAX_NAMED_PARTITIONS + 1)
         if not named:
             return None
         if len(named) > MAX_NAMED_PARTITIONS:
             return matching_rows(self.read(), partitions)
-        # The labels pick the exact combinations; a metastore can prune only by single columns.
-        by_column = (_is_among(name, {row[name] for row in named}) for name in self._partition_by)
-        exact = label.isin([row["_label"] for row in named])
-        return self.read().where(reduce(operator.and_, by_column, exact))
+        # Hashes pick the combinations of values; a collision would only rewrite a partition more.
+        touched = F.expr(f"{label} IN ({', '.join(str(row['_label']) for row in named)})")
+        # A metastore can't evaluate those, so each column's bounds are given as well.
+        bounds = (_spans(field, {row[field.name] for row in named}) for field in partitions.schema)
+        return self.read().where(reduce(operator.and_, bounds, touched))
 
 
 class DailyTable(PartitionedTable):
@@ -165,6 +167,9 @@ def symbol_shard(n_shards: int) -> Column:
     return F.pmod(F.xxhash64("symbol"), F.lit(n_shards)).cast("int")
 
 
-def _is_among(name: str, values: set) -> Column:
-    listed = F.col(name).isin(list(values - {None}))
-    return listed | F.isnull(name) if None in values else listed
+def _spans(field: StructField, values: set) -> Column:
+    """True from the least to the greatest of ``values``; everywhere if null is among them."""
+    if None in values:
+        return F.lit(True)
+    least, greatest = (F.lit(str(pick(values))).cast(field.dataType) for pick in (min, max))
+    return F.col(field.name).between(least, greatest)

@@ -11,7 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wickwork.operators.keyed import Policy
-from wickwork.operators.messages import FLAT_PATH, judge_messages, unusable_messages, usable_changes
+from wickwork.operators.messages import (
+    FLAT_PATH,
+    fit_for_serving,
+    judge_messages,
+    unusable_messages,
+    usable_changes,
+)
 from wickwork.sources.files import append_once
 from wickwork.sources.served import ServedTable
 from wickwork.sources.tables import FollowUp
@@ -58,4 +64,5 @@ def stream_upsert(
             after_batch(judged, batch_id)
 
     messages = topic.read_changes(spark, start, settings.checkpoint)
-    return start_batches(judge_messages(messages, schema, path), settings, upsert_batch)
+    decoded = fit_for_serving(judge_messages(messages, schema, path))
+    return start_batches(decoded, settings, upsert_batch)
