@@ -40,13 +40,15 @@ def test_stage_by_stage(spark, tmp_path, workspace, run):
 
     for line in [
         "load-history --history @csv --landing @landing --quarantine @lines --at 2025-03-01",
-        "ingest-feed --replies @replies --landing @landing --quarantine @bodies --load-id feed",
         "bootstrap --landing @landing --table TABLE --folder @served --at 2025-03-04",
+        "ingest-feed --replies @replies --landing @landing --quarantine @bodies --load-id feed",
+        "resync --landing @landing --table TABLE --folder @served --report @merged --at 2025-03-04",
         "publish-changes --old @old --new @new --topic @topic --report @report --at 2025-03-05",
         """stream --topic @topic --table TABLE --folder @served --checkpoint @checkpoint --drain
             --quarantine @messages --sample @sample --start earliest
             --candles TABLE_candles --candles-folder @candles""",
         "check --table TABLE --log @log --at 2025-03-06",
+        "reconcile --landing @landing --table TABLE --report @repairs --at 2025-03-06",
         "table-candles --table TABLE --symbols A --out @one",
         "table-candles --table TABLE_again --folder @served --symbols A --except --out @others",
         "topic-candles --topic @topic --symbols A B --out @direct",
@@ -59,6 +61,7 @@ def test_stage_by_stage(spark, tmp_path, workspace, run):
     assert_rows(bodies(spark, tmp_path / "others"), [(minute(0), -1)])
     assert_rows(bodies(spark, tmp_path / "direct"), [(minute(0), 5)])
     assert_rows(bodies(spark, tmp_path / "candles"), [(minute(0), 5), (minute(0), -1)])
+    assert_rows(spark.read.parquet(str(tmp_path / "repairs")).select("record_id"), [(1,)])
     assert spark.table(f"{workspace.prefix}_extract").count() == 2
 
 

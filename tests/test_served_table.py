@@ -10,7 +10,7 @@ import pytest
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.odd_data import SYMBOLS
-from tests.tables import bar, frame, minute, with_old_lineage
+from tests.tables import bar, frame, message, minute, with_old_lineage
 from wickwork.jobs import serving
 from wickwork.operators.keyed import Policy
 from wickwork.plans.common_sql import NORMALISED_BAR
@@ -116,6 +116,28 @@ def test_a_name_that_belongs_to_another_folder_is_refused(spark, table, workspac
         ServedTable(spark, Address(table.name, workspace.path("elsewhere")))
 
 
+def test_a_table_that_an_overwrite_would_empty_is_refused(spark, workspace):
+    address = workspace.address("foreign")
+    rows = spark.range(2).selectExpr("id", "id AS part")
+    rows.write.saveAsTable(address.name, partitionBy="part", path=address.folder)
+    with pytest.raises(ValueError, match="all of its partitions"):
+        tables.PartitionedTable(spark, address, "id BIGINT, part BIGINT", ["part"])
+
+
+def test_different_jobs_at_the_same_time_are_both_applied(spark, table, workspace):
+    messages = frame(spark, "change_messages", [message(0, CHANGES[0])])
+    report = workspace.path("report")
+    serving.merge_messages(messages, table, Policy.NEWEST, workspace.path("bad"), report, AT)
+    serving.resync(frame(spark, "landing_bars", CHANGES[1:]), table, report, AT)
+    assert_rows(closes(spark, table), MERGED)
+
+
+def test_a_bootstrap_does_not_overwrite_merged_changes(spark, table):
+    merge(spark, table)
+    with pytest.raises(ValueError, match="re-sync"):
+        serving.bootstrap(frame(spark, "landing_bars", STORED), table, AT)
+
+
 def test_odd_symbols_survive_a_fresh_catalog_and_a_second_bootstrap(spark, workspace):
     symbols = [*SYMBOLS, " ", "..", "_hidden", "a:b", "*[x]{y}", "a\nb", None]
     landing = frame(spark, "landing_bars", [bar(n, symbol=s) for n, s in enumerate(symbols)])

@@ -64,7 +64,7 @@ _OPTIONS = {
     "--prefix": {"help": "prefix of the table names"},
     "--quarantine": {"help": "folder for rejected input"},
     "--replies": {"help": "Parquet log of the feed's replies"},
-    "--report": {"help": "folder for the list of all changes, deletes included"},
+    "--report": {"help": "folder for the list of the records that the job has found"},
     "--sample": {"help": "file with one sample message, which gives the stream its schema"},
     "--servers": {"help": "Kafka brokers; makes --topic a topic name instead of a folder"},
     "--shards": {"type": int, "default": 1, "help": "partitions per day of a new candle table"},
@@ -108,6 +108,20 @@ def bootstrap(spark: SparkSession, args: Namespace) -> None:
     serving.bootstrap(landing.read(), table, args.at)
 
 
+def resync(spark: SparkSession, args: Namespace) -> None:
+    """Merge the landing table into the served table without overwriting newer versions."""
+    landing = LandingTable(spark, _existing(spark, args.landing))
+    table = ServedTable(spark, Address(args.table, _existing(spark, args.folder)))
+    serving.resync(landing.read(), table, args.report, args.at)
+
+
+def reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Count per symbol how the served table agrees with the landing table."""
+    landing = LandingTable(spark, _existing(spark, args.landing))
+    served = read_snapshot(spark, _registered(spark, args))
+    _deliver(serving.reconcile(landing.read(), served, args.report, args.at), args)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep the served table, and optionally a candle table, current from the change topic."""
     if bool(args.candles) != bool(args.candles_folder):
@@ -177,6 +191,8 @@ _COMMANDS: dict[Command, tuple[str, str]] = {
     ingest_feed: ("--replies --landing --quarantine --load-id", ""),
     publish_changes: ("--old --new --topic --report --at", "--servers"),
     bootstrap: ("--landing --table --folder --at", "--ids-per-block"),
+    resync: ("--landing --table --folder --report --at", ""),
+    reconcile: ("--landing --table --report --at", "--folder --out"),
     stream: (
         "--topic --table --folder --checkpoint --quarantine",
         "--servers --sample --path --start --policy --every --drain --ids-per-block "

@@ -1,6 +1,7 @@
 """Jobs that create, merge into, lay out, copy and reconcile the served table."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,30 +29,14 @@ _OUTCOME_SCHEMA = "record_id BIGINT, symbol STRING, outcome STRING"
 
 
 def bootstrap(landing: DataFrame, table: ServedTable, at: datetime) -> None:
-    """Fill a new served table from a landing snapshot."""
-    table.load(with_lineage(normalize_bars(landing), at))
-
-
-def merge_bars(
-    bars: DataFrame, table: ServedTable, policy: Policy, report: str, at: datetime
-) -> DataFrame:
-    """Upsert normalised bars as the commit of time ``at``, and report what became of each key.
+    """Fill a new served table from a landing snapshot. Running it again doubles nothing.
 
-    Returns the merged table's bar columns with each row's ``outcome`` in this commit.
+    Raises:
+        ValueError: If changes have been merged into the table, since they would be lost.
     """
-    spark, commit_id = bars.sparkSession, commit_stamp(at)
-
-    def write_report(merged: DataFrame, merged_commit: str) -> None:
-        outcomes = merged.where(F.col("outcome") != "kept").select(*RECORD_KEY, "outcome")
-        append_once(outcomes, report, merged_commit)
-
-    Files(spark).make_folder(report)
-    table.upsert(bars, policy, at, commit_id, then=write_report)
-    outcomes = read_batch(spark, report, _OUTCOME_SCHEMA, commit_id).alias("outcomes")
-    merged = table.read().select(*BAR_COLUMNS).alias("merged")
-    return merged.join(outcomes, keys_match("merged", "outcomes", RECORD_KEY), "left").select(
-        "merged.*", F.coalesce("outcome", F.lit("kept")).alias("outcome")
-    )
+    if table.has_commits():
+        raise ValueError(f"{table.name} has taken in changes; re-sync it instead.")
+    table.load(with_lineage(normalize_bars(landing), at))
 
 
 def merge_messages(
@@ -62,15 +47,39 @@ def merge_messages(
     report: str,
     at: datetime,
 ) -> DataFrame:
-    """``merge_bars`` for a batch of flat change messages; the unusable ones are quarantined."""
+    """Upsert flat change messages as one batch, and quarantine the unusable ones.
+
+    Returns the merged table's bar columns with each row's ``outcome``, as also kept in ``report``.
+    """
+    commit_id = f"messages-{commit_stamp(at)}"
     with cached(fit_for_serving(judge_messages(messages))) as judged:
-        append_once(unusable_messages(judged), quarantine, commit_stamp(at))
-        return merge_bars(usable_changes(judged), table, policy, report, at)
+        append_once(unusable_messages(judged), quarantine, commit_id)
+        table.upsert(usable_changes(judged), policy, at, commit_id, partial(_report, report))
+    return _with_outcomes(table, report, commit_id)
 
 
 def resync(landing: DataFrame, table: ServedTable, report: str, at: datetime) -> DataFrame:
-    """``merge_bars`` for a landing snapshot, which never overwrites a newer version."""
-    return merge_bars(normalize_bars(landing), table, Policy.NEWEST, report, at)
+    """Upsert a landing snapshot without overwriting newer versions.
+
+    Returns the merged table's bar columns with each row's ``outcome``, as also kept in ``report``.
+    """
+    commit_id = f"resync-{commit_stamp(at)}"
+    table.upsert(normalize_bars(landing), Policy.NEWEST, at, commit_id, partial(_report, report))
+    return _with_outcomes(table, report, commit_id)
+
+
+def _report(folder: str, merged: DataFrame, commit_id: str) -> None:
+    outcomes = merged.where(F.col("outcome") != "kept").select(*RECORD_KEY, "outcome")
+    append_once(outcomes, folder, commit_id)
+
+
+def _with_outcomes(table: ServedTable, report: str, commit_id: str) -> DataFrame:
+    merged = table.read().select(*BAR_COLUMNS).alias("merged")
+    Files(merged.sparkSession).make_folder(report)
+    outcomes = read_batch(merged.sparkSession, report, _OUTCOME_SCHEMA, commit_id).alias("outcomes")
+    return merged.join(outcomes, keys_match("merged", "outcomes", RECORD_KEY), "left").select(
+        "merged.*", F.coalesce("outcome", F.lit("kept")).alias("outcome")
+    )
 
 
 def merge_envelopes(
@@ -85,7 +94,7 @@ def merge_envelopes(
 
     Returns the merged table's bar columns, with ``deleted_at_source`` for the reported ids.
     """
-    commit_id = commit_stamp(at)
+    commit_id = f"envelopes-{commit_stamp(at)}"
     with cached(fit_for_serving(judge_envelopes(envelopes, path))) as judged:
         append_once(unusable_messages(judged.where(F.isnull("deleted_id"))), quarantine, commit_id)
         deletes = judged.select(*TOPIC_COLUMNS, F.col("deleted_id").alias("record_id"))
@@ -108,7 +117,8 @@ def repartition_by_month(served: DataFrame, target: Address) -> DataFrame:
 def refresh_extract(served: DataFrame, name: str, log: str, at: datetime) -> DataFrame:
     """Replace the managed table ``name`` with a full copy, and return it read back.
 
-    The time and the number of rows copied are added to the ``log`` folder.
+    The time and the number of rows copied are added to the ``log`` folder. The extract is absent
+    while it is being written.
     """
     served.write.saveAsTable(name, format="parquet", mode="overwrite")
     extract = read_snapshot(served.sparkSession, name)

@@ -38,13 +38,15 @@ def register_table(
     that are written.
 
     Raises:
-        ValueError: If the name is taken by a table in another folder.
+        ValueError: If the name is taken by a table in another folder, or without that setting.
     """
     folder = Files(spark).qualified(address.folder)
     if spark.catalog.tableExists(address.name):
-        described = spark.sql(f"DESCRIBE EXTENDED {address.name} AS JSON").first()[0]
-        if json.loads(described).get("location") != folder:
+        described = json.loads(spark.sql(f"DESCRIBE EXTENDED {address.name} AS JSON").first()[0])
+        if described.get("location") != folder:
             raise ValueError(f"The table {address.name} is kept in another folder than {folder}.")
+        if partition_by and "dynamic" not in described.get("storage_properties", {}).values():
+            raise ValueError(f"Overwriting {address.name} would replace all of its partitions.")
         return
     columns = f"({schema})" if schema else ""
     partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""

@@ -109,6 +109,10 @@ class PartitionedTable:
             if self._files.is_complete(folder) and not self.is_done(commit_id):
                 self._publish(self._spark.read.parquet(folder), commit_id, then)
 
+    def has_commits(self) -> bool:
+        """Whether anything has been merged into the table."""
+        return self._files.exists(self._commits)
+
     def is_done(self, commit_id: str) -> bool:
         """Whether the table has taken in this commit."""
         return self._files.exists(f"{self._commits}/{commit_id}")
