@@ -17,6 +17,7 @@ from wickwork.sources.served import ServedTable
 SERIES_QUERIES = [
     analytics.daily_price_changes,
     analytics.exponential_averages,
+    analytics.intraday_volume_profile,
     analytics.market_breadth,
     analytics.max_drawdown,
     analytics.moving_average_bands,

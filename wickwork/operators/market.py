@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.numbers import price_ticks
+from wickwork.operators.medians import clamp_around_median
 from wickwork.operators.ordering import (
     Slicing,
     earlier_maximum,
@@ -67,20 +68,20 @@ def breadth(clean: DataFrame) -> DataFrame:
 
 
 def volume_profile(clean: DataFrame, slot_width: timedelta = timedelta(minutes=30)) -> DataFrame:
-    """Each symbol's volume by time of day, over all dates.
-
-    The exact median counts each distinct volume of a slot. A half hour has 30 bars a day, so the
-    calendar bounds that at about 8,000 values per year of history, whatever the table's size.
-    """
+    """Each symbol's volume by time of day, over all dates."""
     minutes = slot_width // timedelta(minutes=1)
     slot_start = F.expr(f"(hour(time) * 60 + minute(time)) DIV {minutes} * {minutes}")
+    # With a key that can't be null, Spark infers no filter and both passes share one scan.
+    slots = clean.withColumn("slot", F.zeroifnull(slot_start))
+    slot_key = ["symbol", "slot"]
     symbol_volume = F.sum("total_volume").over(Window.partitionBy("symbol"))
     return (
-        clean.groupBy("symbol", slot_start.alias("slot"))
+        clamp_around_median(slots, slot_key, "volume", "central_volume")
+        .groupBy(*slot_key)
         .agg(
             F.size(F.collect_set("bar_date")).cast("bigint").alias("n_days"),
             F.sum("volume").alias("total_volume"),
-            F.median("volume").alias("median_volume"),
+            F.median("central_volume").alias("median_volume"),
         )
         .withColumn("slot", F.expr("format_string('%02d:%02d', slot DIV 60, slot % 60)"))
         .withColumn("volume_share", F.try_divide("total_volume", symbol_volume))
