@@ -33,5 +33,8 @@ def accepted(judged: DataFrame) -> DataFrame:
 
 
 def rejected(judged: DataFrame) -> DataFrame:
-    """The rows that were given a ``reason`` for rejection."""
-    return judged.where(F.isnotnull("reason"))
+    """The rows that were given a ``reason`` for rejection.
+
+    They are thinly spread, so they are gathered; else every task would quarantine a tiny file.
+    """
+    return judged.where(F.isnotnull("reason")).hint("rebalance")

@@ -19,7 +19,9 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every expression dominates the time of a small batch.
+    # One batch generates more classes than the default cache holds, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression adds tenths of a second per batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -74,6 +74,9 @@ def stream_gate(
         )
 
     def sort_out(checked: DataFrame, batch_id: str) -> None:
+        # Rewriting a finished batch would show its messages to the onward readers a second time.
+        if hours.is_done(batch_id):
+            return
         originals = checked.select(*TOPIC_COLUMNS, "value", "reason")
         append_once(accepted(originals), onward, batch_id)
         append_once(rejected(originals), quarantine, batch_id)
