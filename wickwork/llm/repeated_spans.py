@@ -242,10 +242,12 @@ def _without_marked(block: _Block, marks: pa.Table, geometry: Geometry) -> pa.Ta
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(block.data)]])
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     kept_offsets = block.offsets - offsets_of(ends - starts)[span_offsets]
+    text_starts = block.offsets[rows[opens]]
+    spans = pa.StructArray.from_arrays([starts - text_starts, ends - text_starts], ["start", "end"])
     result = {
         "doc_id": block.rows["doc_id"],
         "n_bytes": np.diff(block.offsets),
-        "spans": listed(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), span_offsets),
+        "spans": listed(spans, span_offsets),
         "kept": packed(np.frombuffer(block.data, np.uint8)[stays], kept_offsets),
     }
     return pa.table(result).filter(pc.invert(block.rows["copied"]))
