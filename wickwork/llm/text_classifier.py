@@ -1,23 +1,29 @@
 """Logistic classifiers of documents, on the shape of their text and on telling words."""
 
+import string
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.llm.arrays import by_bytes, flat_bytes, listed, owners, run_starts
 from wickwork.llm.frames import ids_and_texts
+from wickwork.llm.shingles import ShingleSets
 from wickwork.llm.words import Words, gram_hashes, split_words
 from wickwork.session import cut_lineage, join_side
 
 LEXICON_WORDS = 4096
+# A word also counts by its stem of this many bytes, which pools the evidence of rare inflections.
+STEM_BYTES = 6
 # The G statistic from which a word is telling. Chance reaches it for about one word in 100,000.
 MIN_EVIDENCE = 20.0
 
-_BYTE_KINDS = (bytes(range(ord("A"), ord("Z") + 1)), b"0123456789", b"#*$%&|<>", b"!?", b".,", b"\n")
+_FAMILY_SHINGLE_WORDS = 3
+_BYTE_KINDS = (string.ascii_uppercase.encode(), b"0123456789", b"#*$%&|<>", b"!?", b".,", b"\n")
 _KIND_OF_BYTE = bytes(
     next((n + 1 for n, kind in enumerate(_BYTE_KINDS) if byte in kind), 0) for byte in range(256)
 )
@@ -61,6 +67,7 @@ def text_log_odds(
         .limit(max_examples)
     )
     labelled = cut_lineage(ids_and_texts(docs).join(examples, "doc_id"))
+    labelled = labelled.join(join_side(_one_per_family(labelled)), "doc_id", "left_semi")
     frequencies = cut_lineage(_document_frequencies(labelled, targets))
     lexicons = [_telling_words(frequencies, labelled, name) for name in targets]
 
@@ -74,7 +81,7 @@ def text_log_odds(
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and intercept by Newton's method, with a unit normal prior on standardised weights."""
+    """Weights and intercept by Newton's method, with a normal prior on standardised weights."""
     centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-2
     design = np.column_stack([(features - centre) / scale, np.ones(len(labels))])
     penalty = np.append(np.ones(features.shape[1]), 0.01)
@@ -104,25 +111,54 @@ def _fitted(sample: pa.Table, target: str) -> Column:
     return sum(terms, F.lit(float(intercept)))
 
 
-def _distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each pair of a text and the code of a word in it, and how often the word is there."""
-    pairs, counts = np.unique(owners(words.lengths) << 32 | words.codes, return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+class _Terms(NamedTuple):
+    """Each distinct pair of a text and the code of a term in it, with the term's count there."""
+
+    texts: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of_words(cls, words: Words) -> "_Terms":
+        pairs, counts = np.unique(owners(words.lengths) << 32 | words.codes, return_counts=True)
+        hashes = words.vocabulary_hashes().view(np.int64)
+        return cls(pairs >> 32, pairs & 0xFFFFFFFF, counts, hashes)
+
+    @classmethod
+    def of_stems(cls, words: Words) -> "_Terms":
+        stems = pc.dictionary_encode(pc.binary_slice(words.vocabulary, 0, STEM_BYTES))
+        codes = stems.indices.to_numpy()[words.codes]
+        terms = cls.of_words(Words(codes, stems.dictionary, words.offsets))
+        return terms._replace(hashes=~terms.hashes)
+
+
+def _one_per_family(labelled: DataFrame) -> DataFrame:
+    """One id per least shingle. Otherwise near copies would make all their words seem telling."""
+
+    def least_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches):
+            sets = ShingleSets.of(batch["text"], _FAMILY_SHINGLE_WORDS)
+            least = np.append(sets.hashes.view(np.int64), 0)[sets.offsets[:-1]] * (sets.sizes > 0)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "family": least})
+
+    families = labelled.mapInArrow(least_shingles, "doc_id BIGINT, family BIGINT")
+    return families.groupBy("family").agg(F.min("doc_id").alias("doc_id"))
 
 
 def _document_frequencies(labelled: DataFrame, targets: Sequence[str]) -> DataFrame:
-    """For each ``word``, the documents of each class that hold it, as ``<target>_<label>``."""
+    """Per ``word`` or stem, the documents of each class that hold it: ``<target>_<label>``."""
     classes = {f"{name}_{label}": (name, label) for name in targets for label in (0, 1)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, budget=4 << 20):
             words = split_words(batch["text"])
-            texts, codes, _ = _distinct_words(words)
-            columns = {"word": words.vocabulary_hashes().view(np.int64)}
-            for column, (name, label) in classes.items():
-                in_class = batch[name].fill_null(-1).to_numpy()[texts] == label
-                columns[column] = np.bincount(codes[in_class], minlength=len(words.vocabulary))
-            yield pa.record_batch(columns)
+            for terms in (_Terms.of_words(words), _Terms.of_stems(words)):
+                columns, n_terms = {"word": terms.hashes}, len(terms.hashes)
+                for column, (name, label) in classes.items():
+                    in_class = batch[name].fill_null(-1).to_numpy()[terms.texts] == label
+                    columns[column] = np.bincount(terms.codes[in_class], minlength=n_terms)
+                yield pa.record_batch(columns)
 
     counted = labelled.mapInArrow(count, ", ".join(f"{name} BIGINT" for name in ["word", *classes]))
     return counted.groupBy("word").agg(*(F.sum(name).alias(name) for name in classes))
@@ -130,7 +166,8 @@ def _document_frequencies(labelled: DataFrame, targets: Sequence[str]) -> DataFr
 
 def _telling_words(frequencies: DataFrame, labelled: DataFrame, target: str) -> Lexicon:
     n_docs = dict(labelled.groupBy(target).count().collect())
-    shares = [(n_docs.get(label, 0) + 1) / (n_docs.get(0, 0) + n_docs.get(1, 0) + 2) for label in (0, 1)]
+    sizes = [n_docs.get(label, 0) + 1 for label in (0, 1)]
+    shares = [size / sum(sizes) for size in sizes]
     counts = [F.col(f"{target}_{label}") for label in (0, 1)]
     # Each class's count against what its share leads one to expect, smoothed by one document.
     surprises = [
@@ -164,32 +201,35 @@ def _features(column: pa.Array, lexicons: Sequence[Lexicon]) -> np.ndarray:
     """One row per text: its length, repetitiveness, mix of characters and most telling words."""
     words, n_texts = split_words(column), len(column)
     n_words, text_of_word = np.maximum(words.lengths, 1), owners(words.lengths)
-    texts, codes, counts = _distinct_words(words)
-    vocabulary = words.vocabulary_hashes()
+    whole, stems = _Terms.of_words(words), _Terms.of_stems(words)
 
-    def greatest(values: np.ndarray) -> np.ndarray:
+    def greatest(terms: _Terms, values: np.ndarray) -> np.ndarray:
         found = np.zeros(n_texts)
-        np.maximum.at(found, texts, values.astype(float))
+        np.maximum.at(found, terms.texts, values.astype(float))
         return found
 
     def per_word(texts_with_one: np.ndarray) -> np.ndarray:
         return np.bincount(texts_with_one, minlength=n_texts) / n_words
 
-    trigrams = (gram_hashes(vocabulary[words.codes], 3) >> np.uint64(32)).view(np.int64)
+    trigrams = (gram_hashes(whole.hashes.view(np.uint64)[words.codes], 3) >> 32).view(np.int64)
     trigrams = np.sort((text_of_word[2:] << 32 | trigrams)[text_of_word[2:] == text_of_word[:-2]])
     stutters = ~(run_starts(words.codes) | run_starts(text_of_word))
     columns = [
         np.log(n_words),
         1 / np.sqrt(n_words),
-        per_word(texts),
-        greatest(counts - 1) / n_words,
+        per_word(whole.texts),
+        greatest(whole, whole.counts - 1) / n_words,
         per_word(text_of_word[stutters]),
         per_word(trigrams[~run_starts(trigrams)] >> 32),
         *_character_shares(column).T,
     ]
     for lexicon in lexicons:
-        weights = lexicon.weigh(vocabulary.view(np.int64))[codes]
-        columns += [greatest(weights), greatest(-weights)]
+        by_word, by_stem = (lexicon.weigh(terms.hashes)[terms.codes] for terms in (whole, stems))
+        for sign in (1, -1):
+            strongest = greatest(whole, sign * by_word), greatest(stems, sign * by_stem)
+            columns.append(np.maximum(*strongest))
+        columns.append(np.log1p(np.bincount(whole.texts, by_word > 0, n_texts)))
+        columns.append(np.log1p(np.bincount(stems.texts, stems.counts * (by_stem > 0), n_texts)))
     return np.column_stack(columns)
 
 
