@@ -129,7 +129,7 @@ def _probe(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def _bit_filter(windows: DataFrame, n_windows: int) -> np.ndarray:
-    """Cells of 64 bits. A fingerprint's low twelve bits set two of them, in the cell of the rest."""
+    """Cells of 64 bits. A fingerprint's low twelve bits choose two bits, and the rest a cell."""
     n_cells = min(1 << (4 * n_windows).bit_length(), MAX_FILTER_CELLS)
     bits = "shiftleft(1L, int(fingerprint & 63)) | shiftleft(1L, int(fingerprint >> 6 & 63))"
     filled = (

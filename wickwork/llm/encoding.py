@@ -89,7 +89,7 @@ class Encoder:
         return _joined(ids, np.uint32), offsets_of(_joined(piece_lengths, np.int64))[first_pieces]
 
     def _cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The padded bytes of the texts, the offsets of their pieces and each text's first piece."""
+        """The texts' padded bytes, the offsets of their pieces and each text's first piece."""
         raw, offsets = flat_bytes(texts)
         data = np.frombuffer(raw + bytes(_KEY_BYTES), np.uint8)
         is_cut = _safe_boundaries(data) if self._family else np.zeros(len(data), bool)
@@ -100,7 +100,7 @@ class Encoder:
     def _look_up(
         self, data: np.ndarray, cuts: np.ndarray, batch_bytes: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For about ``batch_bytes`` of pieces at a time, where their ids lie in the cache's pool."""
+        """For about ``batch_bytes`` of pieces at a time, where their ids lie in the pool."""
         for first, last in even_runs(np.diff(cuts), batch_bytes):
             offsets = cuts[first : last + 1]
             keys = _piece_keys(data, offsets)
@@ -120,8 +120,9 @@ class Encoder:
         def ids_of(piece: bytes) -> list[int]:
             text = piece.decode(errors="replace")
             if byte_level and _LATIN_WORD.fullmatch(text):
-                # The library would leave this in one part; going past its splitter is thrice as fast.
-                return [each.id for each in merge(piece.decode("latin-1").translate(_BYTE_SPELLING))]
+                # The library wouldn't split this, and its model alone is thrice as fast.
+                spelled = piece.decode("latin-1").translate(_BYTE_SPELLING)
+                return [token.id for token in merge(spelled)]
             return encode([text], add_special_tokens=False)[0].ids
 
         return [ids_of(piece) for piece in pieces.to_numpy(zero_copy_only=False)]
@@ -195,7 +196,7 @@ def _safe_boundaries(data: np.ndarray) -> np.ndarray:
 
 
 def _family(definition: dict) -> str | None:
-    """``byte_level`` or ``word_ends`` for tokenizers that respect the safe boundaries, else None."""
+    """``byte_level`` or ``word_ends`` if the tokenizer respects safe boundaries, else None."""
     for token in definition.get("added_tokens", []):
         looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
         if looks_around or not re.fullmatch(r"<\|\w+\|>", token["content"]):

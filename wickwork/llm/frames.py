@@ -63,6 +63,6 @@ def in_blocks(texts: DataFrame, n_bytes: int, block_bytes: int) -> tuple[DataFra
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """The least whole ``row`` for each ``key``, which is ``doc_id`` in a struct so null can join."""
+    """The least whole ``row`` for each ``key``: ``doc_id`` in a struct, so that null can join."""
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"))
     return docs.groupBy(key.alias("key")).agg(F.min(F.struct("*")).alias("row"))

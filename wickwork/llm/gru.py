@@ -92,7 +92,8 @@ class Network:
             n_tokens += len(stream)
             # The last lane is filled up from the start of the stream.
             shape = (n_lanes, -(-len(stream) // n_lanes))
-            inputs, targets = (np.resize(ids, shape).T.copy() for ids in (np.roll(stream, 1), stream))
+            inputs = np.resize(np.roll(stream, 1), shape).T.copy()
+            targets = np.resize(stream, shape).T.copy()
             state = np.zeros((n_lanes, self.n_units), flat.dtype)
             for first in range(0, len(inputs), window):
                 steps = slice(first, first + window)
@@ -146,8 +147,8 @@ class Network:
             weights.class_output, states, classes, gradients.class_output if learns else None
         )
         row_bounds = np.searchsorted(classes, np.arange(len(sizes) + 1)).tolist()
-        for own_ids, own_rows in zip(pairwise(self.class_bounds), pairwise(row_bounds), strict=True):
-            ids, rows = slice(*own_ids), slice(*own_rows)
+        for n, own_ids in enumerate(pairwise(self.class_bounds)):
+            ids, rows = slice(*own_ids), slice(*row_bounds[n : n + 2])
             if ids.stop - ids.start == 1 or rows.start == rows.stop:
                 continue
             within, d_within = _softmax(

@@ -1,8 +1,8 @@
 """Scoring documents with a recurrent language model that is trained on the corpus itself.
 
 The network in ``gru`` knows the most frequent words by name and all others as one token, ``RARE``.
-That token's probability is shared out by the rare words' exact counts in the corpus, so the model is
-a distribution over all known words, the end of a text, and one unknown word.
+That token's probability is shared out by the rare words' exact counts in the corpus, so the model
+is a distribution over all known words, the end of a text, and one unknown word.
 
 Texts are split into words once, into blocks that each have their own small vocabulary. Training is
 one pass over all training blocks in a few rounds: the tasks of a round start from the same weights,
@@ -50,7 +50,7 @@ class Training:
         n_classes: The number of frequency classes into which its softmax sorts them.
         n_units: The width of its state.
         window: The number of steps through which errors are propagated back.
-        max_lanes: How many texts it reads side by side. A small corpus gets fewer, for more updates.
+        max_lanes: How many texts it reads side by side; fewer in a small corpus, for more updates.
         n_rounds: How often the tasks' weights are averaged.
         learning_rate: Adam's step in the first round. It falls by a third with each round.
         block_bytes: About how much text a task holds at once.
@@ -105,7 +105,8 @@ def score_documents(
     blocks = staged(_word_blocks(docs, held_out, training), "word_blocks", "round")
     per_round = blocks.groupBy("round").agg(F.sum("n_keys"), F.sum("n_training_docs")).collect()
     n_keys, n_docs = (sum(row[field] for row in per_round) for field in (1, 2))
-    tallies = _word_tallies(blocks, max(n_keys // _KEYS_PER_BUCKET, shuffle_width(docs.sparkSession)))
+    n_buckets = max(n_keys // _KEYS_PER_BUCKET, shuffle_width(docs.sparkSession))
+    tallies = _word_tallies(blocks, n_buckets)
 
     model = _untrained_model(tallies, n_docs, training)
     for n_done, row in enumerate(sorted(row for row in per_round if row[2])):
@@ -120,7 +121,7 @@ def score_documents(
 
 
 def _word_blocks(docs: DataFrame, held_out: Column, training: Training) -> DataFrame:
-    """One row per block: its words as ``codes`` into ascending ``keys``, and their training counts."""
+    """A row per block: its words as ``codes`` into ascending ``keys``, with training counts."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, budget=training.block_bytes):
@@ -195,14 +196,15 @@ def _token_stream(
     """The network's ids of a block's texts, each with its end, and their lengths."""
     lengths = block["lengths"][0].values.to_numpy()
     ids = model.token_ids(unpacked(block["keys"], np.uint64)[0])
-    return np.insert(ids[unpacked(block["codes"], np.int32)[0]], np.cumsum(lengths), END), lengths + 1
+    codes, _ = unpacked(block["codes"], np.int32)
+    return np.insert(ids[codes], np.cumsum(lengths), END), lengths + 1
 
 
 def _after_round(
     model: LanguageModel, blocks: DataFrame, training: Training, learning_rate: float
 ) -> LanguageModel:
     """Train a copy in each task, and average the copies by the tokens that they have seen."""
-    n_lanes = int(np.clip(model.n_tokens // (training.window * _MIN_UPDATES), 8, training.max_lanes))
+    n_lanes = min(max(model.n_tokens // (training.window * _MIN_UPDATES), 8), training.max_lanes)
 
     def training_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for block in _each_block(batches):

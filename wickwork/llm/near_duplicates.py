@@ -65,10 +65,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Words are split at ASCII white space, with A-Z in lower case. ``component_id`` is the least
     ``doc_id`` that a chain of links reaches, and the document with that id is kept.
 
-    Null and blank texts have no shingles and link with nothing; texts of any length are taken whole.
-    Repeated rows get equal results. Texts that share an id may lend each other their links, and a
-    row with a null id only joins texts with the very same set. Other columns are ignored, and an
-    empty table gives an empty result.
+    Null and blank texts have no shingles and link with nothing, and texts of any length are taken
+    whole. Repeated rows get equal results. Texts that share an id may lend each other their links,
+    and a row with a null id only joins texts with the very same set. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     texts = ids_and_texts(docs)
     sketches = cut_lineage(_sketches(texts, similarity))
@@ -123,7 +123,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes of every bucket that has two or more, each with the bucket's least as ``leader``."""
+    """The nodes of every bucket that has two or more, with the least of them as ``leader``."""
     width = 2 * similarity.band_registers
     buckets = [
         F.xxhash64(F.lit(band), F.substring("registers", 1 + band * width, width))
@@ -135,7 +135,7 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_both_sides(pairs: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add the facts about each end. Leaders can be hot, so theirs is the join that Spark may split."""
+    """Add the facts about each end. Leaders can be hot, and Spark can split the last join."""
     of_leader = facts.toDF("leader", *(f"leader_{name}" for name in facts.columns[1:]))
     return pairs.join(facts, "node").join(of_leader, "leader")
 

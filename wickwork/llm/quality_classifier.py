@@ -83,7 +83,7 @@ def pool_evidence(scored: DataFrame) -> DataFrame:
     )
     totals = (F.sum(f"path_{name}").alias(f"host_{name}") for name in ("n", "sum", "squares"))
     hosts = join_side(paths.groupBy("host").agg(*totals))
-    n_docs, total = (value or 0.0 for value in hosts.agg(F.sum("host_n"), F.sum("host_sum")).first())
+    n_docs, total = hosts.agg(F.sum("host_n"), F.sum("host_sum")).fillna(0.0).first()
     corpus_prior = (total + 0.5) / (n_docs + 1)
 
     def updated(level: str, prior: Column, weight: float) -> Column:
@@ -91,7 +91,8 @@ def pool_evidence(scored: DataFrame) -> DataFrame:
         return (others + weight * prior) / (F.col(f"{level}_n") - 1 + weight)
 
     host_weight = _prior_weight(hosts, "host", F.lit(n_docs), F.lit(total))
-    path_weight = _prior_weight(paths.join(hosts, "host"), "path", F.col("host_n"), F.col("host_sum"))
+    in_hosts = paths.join(hosts, "host")
+    path_weight = _prior_weight(in_hosts, "path", F.col("host_n"), F.col("host_sum"))
     host_prior = updated("host", F.lit(corpus_prior), host_weight)
     path_prior = updated("path", host_prior, path_weight)
     shift = F.log(path_prior / F.greatest(1 - path_prior, F.lit(1e-15)))

@@ -130,7 +130,7 @@ class _Runs(NamedTuple):
 
 
 def _with_copies_flagged(texts: DataFrame, min_bytes: int) -> tuple[DataFrame, int]:
-    """Flag long texts that are ``copied`` whole, and those under a later id. Also total the bytes."""
+    """Flag the long texts that are ``copied`` whole, and total the bytes of distinct texts."""
     digested = texts.withColumn("digest", F.unhex(F.md5("text")))
     distinct = cut_lineage(
         digested.groupBy("digest", F.octet_length("text").alias("n_bytes")).agg(
