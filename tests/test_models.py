@@ -3,6 +3,7 @@
 import math
 from itertools import pairwise, product
 from random import Random
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -168,17 +169,20 @@ def test_chances_equal_a_sum_over_all_paths_of_regimes(spark):
     bars = [bar(n, time=minute(n), close=close) for n, close in enumerate(closes)]
     longer_day = [bar(n, symbol="B", time=minute(n), close=n + 1) for n in range(20)]
     clean = clean_bars(frame(spark, "served_bars", bars + longer_day))
-    labelled = regimes.label_regimes(clean, n_iterations=0).where("symbol = 'A'").orderBy("time")
+    labelled = regimes.label_regimes(clean, math.inf).where("symbol = 'A'").orderBy("time")
 
     usual_variance = 0.01**2 * 2.198
     variances, persistence = [usual_variance / 2, usual_variance * 4], [0.95, 0.9]
+    bad_scale = 10 * math.sqrt(usual_variance)
     paths = np.array(list(product([0, 1], repeat=len(closes))))
     weights = [
         (0.25 if path[0] else 0.75)
         * math.prod(
             (persistence[was] if now == was else 1 - persistence[was])
-            * math.exp(-(move**2) / variances[now] / 2)
-            / math.sqrt(variances[now])
+            * (
+                0.995 * NormalDist(0, math.sqrt(variances[now])).pdf(move)
+                + 0.005 * bad_scale / math.pi / (bad_scale**2 + move**2)
+            )
             for (was, now), move in zip(pairwise(path), returns, strict=True)
         )
         for path in paths

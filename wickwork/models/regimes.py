@@ -1,11 +1,15 @@
 """Calm and turbulent regimes, as a two-state hidden Markov model of each symbol's returns.
 
-Returns are zero-mean normal with one variance per regime, and the models of all symbols are fitted
-together by expectation-maximisation (Rabiner, 1989). A night ends the chain, so each symbol's day
+Returns are zero-mean normal with one variance per regime, but for a few bad prints. Those
+follow the same Cauchy distribution in both regimes, whose heavy tails keep them from swaying either
+variance or from becoming a regime of their own. The models of all symbols are fitted together by
+expectation-maximisation (Rabiner, 1989). A night ends the chain, so each symbol's whole day
 is a sequence of its own. The forward-backward pass runs on days, wherever they lie, and an
 aggregate over their counts updates the symbol's model. No task ever needs a symbol's history.
 """
 
+import math
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,13 +27,12 @@ ship_with_tasks(__name__)
 
 # For normal returns, the variance is this many times the median square.
 _VARIANCE_PER_MEDIAN = 2.198
-# A return counts as at most 8 usual deviations, or bad prints would become a regime of their own.
-_MAX_SQUARE = 64.0
+# The share of bad prints, and their scale in usual deviations.
+_BAD_SHARE, _BAD_SCALE = 0.005, 10.0
 # A regime has at least a fifth of the usual deviation, or frozen prices would become one.
 _MIN_VARIANCE = 0.04
-# Days are padded to equal length, so many at a time. One with more bars than it has minutes is cut.
-_DAYS_PER_STEP = 512
-_MAX_SEQUENCE_BARS = 24 * 60
+# Days are padded to equal length, as many at a time as fit this many bars.
+_BARS_PER_STEP = 1 << 18
 
 _COUNTS = (
     "first_calm",
@@ -42,6 +45,7 @@ _COUNTS = (
     "bars_turbulent",
     "squares_calm",
     "squares_turbulent",
+    "log_likelihood",
 )
 # Each estimate starts from a few imagined observations. They alone make up the first model, and
 # they keep a symbol with little data at sticky regimes with a clear difference in variance.
@@ -63,32 +67,42 @@ class _Posterior(NamedTuple):
 
     squares: np.ndarray
     """Bar by day: the squared returns, NaN where there is none."""
+    sound: np.ndarray
+    """Bar by day by regime: the chance, given the regime, of a return that is no bad print."""
     regimes: np.ndarray
     """Bar by day by regime: the chance of the regime."""
     switches: np.ndarray
     """Day by regime by regime: the expected number of steps from the one to the other."""
+    log_likelihood: np.ndarray
+    """By day: that of its returns, up to a constant."""
 
 
-def label_regimes(clean: DataFrame, n_iterations: int = 6) -> DataFrame:
+def label_regimes(clean: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Label every clean bar ``calm`` or ``turbulent``, in hindsight of its whole day.
 
     Beside ``regime`` each bar gets its ``log_return`` (null for a day's first bar), the chance
     ``p_turbulent``, and ``regime_volatility``: the deviation per minute of its symbol's returns in
     that regime. A symbol whose price never moves within a day is calm throughout.
+
+    Fitting goes on until no symbol's log-likelihood per return changes by more than ``tolerance``.
     """
     days = cut_lineage(_daily_sequences(clean))
     sequences = days.select("symbol", "squares")
     no_counts = dict.fromkeys(_COUNTS, F.lit(0.0))
     models = join_side(_estimate(_usual_variances(sequences).withColumns(no_counts)))
     counts_schema = ", ".join(f"{name} DOUBLE" for name in ("usual_variance", *_COUNTS))
-    for _ in range(n_iterations):
+    change = sys.float_info.max
+    while change > tolerance:
         counts = (
             sequences.join(models, "symbol")
             .mapInPandas(_expected_counts, f"symbol STRING, {counts_schema}")
             .groupBy("symbol", "usual_variance")
             .agg(*(F.sum(name).alias(name) for name in _COUNTS))
         )
+        former = models.selectExpr("symbol", "fit AS former_fit")
         models = join_side(_estimate(counts))
+        changes = F.coalesce(F.abs(F.col("fit") - F.col("former_fit")), F.lit(math.inf))
+        change = models.join(former, "symbol").agg(F.max(changes)).first()[0] or 0.0
 
     chances = F.pandas_udf(_turbulence_chances, "array<double>")
     turbulent = F.col("p_turbulent") > 0.5
@@ -113,11 +127,10 @@ def _daily_sequences(clean: DataFrame) -> DataFrame:
     """One row per symbol and day: its ``bars`` and their squared returns per minute, in order."""
     elapsed = micros_between(F.lag("time").over(TRADING_DAYS.within), F.col("time"))
     square = F.pow("log_return", 2) / F.greatest(elapsed / 60e6, F.lit(1.0))
-    piece = F.ceil(F.row_number().over(TRADING_DAYS.within) / _MAX_SEQUENCE_BARS)
     return (
         with_log_returns(clean)
-        .withColumns({"square": square, "piece": piece})
-        .groupBy(*TRADING_DAYS.keys, "piece")
+        .withColumn("square", square)
+        .groupBy(*TRADING_DAYS.keys)
         .agg(F.sort_array(F.collect_list(F.struct("time", "log_return", "square"))).alias("bars"))
         .select("symbol", "bars", F.col("bars.square").alias("squares"))
     )
@@ -135,17 +148,18 @@ def _usual_variances(sequences: DataFrame) -> DataFrame:
 
 def _estimate(counts: DataFrame) -> DataFrame:
     estimates = (f"{formula} AS {name}" for name, formula in _ESTIMATES.items())
-    return counts.selectExpr("symbol", "usual_variance", *estimates)
+    fit = "try_divide(log_likelihood, bars_calm + bars_turbulent) AS fit"
+    return counts.selectExpr("symbol", "usual_variance", *estimates, fit)
 
 
 def _expected_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for days in _in_steps(batch):
-            squares, regimes, switches = _forward_backward(days)
-            observed = regimes * ~np.isnan(squares)[..., None]
+            squares, sound, regimes, switches, log_likelihood = _forward_backward(days)
+            observed = regimes * sound
             weighted = observed * np.nan_to_num(squares)[..., None]
             counts = [regimes[0], switches.reshape(-1, 4), observed.sum(0), weighted.sum(0)]
-            table = pd.DataFrame(np.hstack(counts), columns=_COUNTS, index=days.index)
+            table = pd.DataFrame(np.column_stack([*counts, log_likelihood]), days.index, _COUNTS)
             yield days[["symbol", "usual_variance"]].join(table)
 
 
@@ -158,7 +172,13 @@ def _turbulence_chances(batch: pd.DataFrame) -> pd.Series:
 
 
 def _in_steps(days: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    return (days[start : start + _DAYS_PER_STEP] for start in range(0, len(days), _DAYS_PER_STEP))
+    start = longest = 0
+    for end, length in enumerate(days["squares"].map(len)):
+        longest = max(longest, length)
+        if end > start and longest * (end + 1 - start) > _BARS_PER_STEP:
+            yield days[start:end]
+            start, longest = end, length
+    yield days[start:]
 
 
 def _forward_backward(days: pd.DataFrame) -> _Posterior:
@@ -167,11 +187,14 @@ def _forward_backward(days: pd.DataFrame) -> _Posterior:
     in_day = np.arange(lengths.max())[:, None] < lengths
     squares = np.full(in_day.shape, np.nan)
     squares.T[in_day.T] = np.concatenate(days["squares"].to_numpy())
-    squares = np.minimum(squares / days["usual_variance"].to_numpy(), _MAX_SQUARE)
+    squares /= days["usual_variance"].to_numpy()
 
     variances = days[["calm_variance", "turbulent_variance"]].to_numpy()
-    log_density = -0.5 * (squares[..., None] / variances + np.log(variances))
-    evidence = np.nan_to_num(np.exp(log_density - log_density.max(-1, keepdims=True)), nan=1.0)
+    normal = np.exp(-0.5 * squares[..., None] / variances) / np.sqrt(2 * np.pi * variances)
+    cauchy = _BAD_SCALE / (np.pi * (_BAD_SCALE**2 + squares[..., None]))
+    density = (1 - _BAD_SHARE) * normal + _BAD_SHARE * cauchy
+    sound = np.nan_to_num((1 - _BAD_SHARE) * normal / density)
+    evidence, log_likelihood = np.nan_to_num(density, nan=1.0), np.zeros(len(days))
     stay = days[["calm_persists", "turbulence_persists"]].to_numpy()
     leave = 1 - stay
 
@@ -179,6 +202,7 @@ def _forward_backward(days: pd.DataFrame) -> _Posterior:
     expected = np.column_stack([1 - days["starts_turbulent"], days["starts_turbulent"]])
     for bar in range(len(forward)):
         forward[bar] = _shares(expected * evidence[bar])
+        log_likelihood += np.log((expected * evidence[bar]).sum(-1))
         expected = forward[bar] * stay + (forward[bar] * leave)[:, ::-1]
     backward = np.ones_like(evidence)
     for bar in range(len(backward) - 1, 0, -1):
@@ -188,7 +212,7 @@ def _forward_backward(days: pd.DataFrame) -> _Posterior:
     transitions = np.where(np.eye(2, dtype=bool), stay[..., None], leave[..., None])
     steps = forward[:-1, :, :, None] * transitions * (backward * evidence)[1:, :, None, :]
     steps *= in_day[1:, :, None, None] / steps.sum((-2, -1), keepdims=True)
-    return _Posterior(squares, _shares(forward * backward), steps.sum(0))
+    return _Posterior(squares, sound, _shares(forward * backward), steps.sum(0), log_likelihood)
 
 
 def _shares(weights: np.ndarray) -> np.ndarray:
