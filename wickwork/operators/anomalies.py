@@ -69,7 +69,7 @@ def frozen_runs(clean: DataFrame, min_bars: int = 5) -> DataFrame:
             F.min("time").alias("run_start"),
             F.max("time").alias("run_end"),
             F.count("*").alias("n_bars"),
-            F.sum("volume").alias("total_volume"),
+            F.try_sum("volume").alias("total_volume"),
             F.bool_or("ends_day").alias("ends_day"),
         )
     )
@@ -90,7 +90,9 @@ def frozen_runs(clean: DataFrame, min_bars: int = 5) -> DataFrame:
             F.max("run_end").alias("run_end"),
             F.sum("n_bars").alias("n_bars"),
             F.max("close").alias("close"),
-            F.sum("total_volume").alias("total_volume"),
+            F.when(F.every(F.isnotnull("total_volume")), F.try_sum("total_volume")).alias(
+                "total_volume"
+            ),
         )
         .where(F.col("n_bars") >= min_bars)
         .drop("inside_day", "run_no")

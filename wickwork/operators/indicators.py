@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.operators.ordering import previous, running_total, so_far, with_measures
+from wickwork.operators.ordering import first, previous, running_total, so_far, with_measures
 from wickwork.operators.series import BAR_KEY, TRADING_DAYS
 from wickwork.operators.smoothing import Smoother, with_prior_levels
 
@@ -12,7 +12,7 @@ def running_vwap(clean: DataFrame) -> DataFrame:
     """At each bar, the day's volume so far and its volume-weighted mean typical price."""
     today = so_far(TRADING_DAYS.within)
     turnover = F.sum(F.expr("(high + low + close) / 3 * volume")).over(today)
-    volume = F.sum("volume").over(today)
+    volume = F.try_sum("volume").over(today)
     return clean.select(
         *BAR_KEY, volume.alias("running_volume"), F.try_divide(turnover, volume).alias("vwap")
     )
@@ -75,12 +75,14 @@ def exponential_averages(
     """
     if len({fast, slow, signal}) < 3:
         raise ValueError("The three spans must differ.")
-    close = F.col("close")
+    # Smoothing the move since the first close keeps rounding errors in proportion to the moves.
+    base = F.col("first_close")
     smoothers = {
-        f"ema_{span}": Smoother(close, decay=1 - 2 / (span + 1), start=close)
+        f"ema_{span}": Smoother(F.col("close") - base, decay=1 - 2 / (span + 1), start=F.lit(0.0))
         for span in (fast, slow, signal)
     }
-    averages = with_prior_levels(clean, TRADING_DAYS, **smoothers).withColumns(
+    based = with_measures(clean, TRADING_DAYS, first_close=first(F.col("close")))
+    averages = with_prior_levels(based, TRADING_DAYS, **smoothers).withColumns(
         {name: smoother.step(F.col(name)) for name, smoother in smoothers.items()}
     )
 
@@ -88,8 +90,8 @@ def exponential_averages(
         return (F.col(f"ema_{span}") - F.col(f"ema_{signal}")) * ((span - 1) / (span - signal))
 
     lines = {
-        f"ema_{fast}": F.col(f"ema_{fast}"),
-        f"ema_{slow}": F.col(f"ema_{slow}"),
+        f"ema_{fast}": base + F.col(f"ema_{fast}"),
+        f"ema_{slow}": base + F.col(f"ema_{slow}"),
         "macd": F.col(f"ema_{fast}") - F.col(f"ema_{slow}"),
         "macd_signal": lead_over_signal_span(fast) - lead_over_signal_span(slow),
     }

@@ -74,17 +74,19 @@ def volume_profile(clean: DataFrame, slot_width: timedelta = timedelta(minutes=3
     # With a key that can't be null, Spark infers no filter and both passes share one scan.
     slots = clean.withColumn("slot", F.zeroifnull(slot_start))
     slot_key = ["symbol", "slot"]
-    symbol_volume = F.sum("total_volume").over(Window.partitionBy("symbol"))
+    symbol_volume = F.sum("rough_volume").over(Window.partitionBy("symbol"))
     return (
         clamp_around_median(slots, slot_key, "volume", "central_volume")
         .groupBy(*slot_key)
         .agg(
             F.size(F.collect_set("bar_date")).cast("bigint").alias("n_days"),
-            F.sum("volume").alias("total_volume"),
+            F.try_sum("volume").alias("total_volume"),
+            F.sum(F.col("volume").cast("double")).alias("rough_volume"),
             F.median("central_volume").alias("median_volume"),
         )
         .withColumn("slot", F.expr("format_string('%02d:%02d', slot DIV 60, slot % 60)"))
-        .withColumn("volume_share", F.try_divide("total_volume", symbol_volume))
+        .withColumn("volume_share", F.try_divide("rough_volume", symbol_volume))
+        .drop("rough_volume")
     )
 
 

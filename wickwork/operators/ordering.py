@@ -99,6 +99,15 @@ def earlier_maximum(value: Column) -> Measure:
     )
 
 
+def first(value: Column) -> Measure:
+    """A non-null ``value`` as it is in the first row."""
+    return Measure(
+        lambda slicing: F.min_by(value, slicing.order),
+        lambda opening, across: F.first(opening).over(so_far(across)),
+        lambda carried, _: carried,
+    )
+
+
 def previous(value: Column) -> Measure:
     """A non-null ``value`` as it was in the row before; null in the first row."""
     return Measure(
