@@ -122,7 +122,8 @@ def _flat(random: Random) -> dict:
         fields[name] = random.choice(["12", True, [1], {"a": 1}, 1.5])
     elif random.random() < 0.05:
         del fields[name]
-    return {"payload": fields}
+    further = [{}, {"venue": "X", "adjusted": True}, {"venue": 7, "adjusted": "true"}]
+    return {"payload": fields | further[record_id % 3]}
 
 
 def _envelope(random: Random) -> dict:

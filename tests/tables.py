@@ -32,6 +32,7 @@ _RULE = dict.fromkeys(["rule_type", "column_name", "type_name"], _TEXT) | dict.f
 )
 SCHEMAS = {
     "history_lines": {"file_id": _LONG, "line_no": _LONG, "symbol": _TEXT, "line": _TEXT},
+    "history_downloads": {"file_id": _LONG, "symbol": _TEXT, "content": pa.binary()},
     "feed_records": {"feed_id": _LONG, "received_at": _TIME, "body": _TEXT},
     "landing_bars": _bar_fields(pa.float64()),
     "landing_bars_prior": _bar_fields(pa.float64()),

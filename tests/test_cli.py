@@ -47,6 +47,8 @@ def test_stage_by_stage(spark, tmp_path, workspace, run):
         """stream --topic @topic --table TABLE --folder @served --checkpoint @checkpoint --drain
             --quarantine @messages --sample @sample --start earliest
             --candles TABLE_candles --candles-folder @candles""",
+        "live-candles --candles TABLE_candles --candles-folder @candles --symbols B --out @live",
+        "compact --table TABLE --folder @served --candles TABLE_candles --candles-folder @candles",
         "check --table TABLE --log @log --at 2025-03-06",
         "reconcile --landing @landing --table TABLE --report @repairs --at 2025-03-06",
         "table-candles --table TABLE --symbols A --out @one",
@@ -59,6 +61,7 @@ def test_stage_by_stage(spark, tmp_path, workspace, run):
 
     assert_rows(bodies(spark, tmp_path / "one"), [(minute(0), 5)])
     assert_rows(bodies(spark, tmp_path / "others"), [(minute(0), -1)])
+    assert_rows(bodies(spark, tmp_path / "live"), [(minute(0), -1)])
     assert_rows(bodies(spark, tmp_path / "direct"), [(minute(0), 5)])
     assert_rows(bodies(spark, tmp_path / "candles"), [(minute(0), 5), (minute(0), -1)])
     assert_rows(spark.read.parquet(str(tmp_path / "repairs")).select("record_id"), [(1,)])

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_rows
-from tests.sessions import session_settings
 from tests.tables import bar, frame, history_file, minute
 from wickwork.jobs import loading
 from wickwork.operators.landing import default_event_time
@@ -18,7 +17,6 @@ from wickwork.operators.messages import decode_messages
 from wickwork.plans.ingestion import encode_feed_records
 from wickwork.schemas import FEED_FIELDS
 from wickwork.sources.dataset import read_table
-from wickwork.sources.history_files import read_history
 from wickwork.sources.landing import LandingTable, append_to_database
 from wickwork.sources.topics import FolderTopic
 
@@ -31,28 +29,6 @@ def landing(spark, workspace):
     return LandingTable(spark, workspace.path("landing"))
 
 
-def test_files_are_read_line_by_line_even_when_split(spark, tmp_path):
-    downloads = [
-        history_file(1, "007", [*NEWEST_FIRST, "", "Ø"]),
-        history_file(2, "007", [f"line {n}" for n in range(3_000)]),
-        history_file(3, "A/B", []),
-    ]
-    for rows in downloads:
-        folder = tmp_path / f"symbol={rows[0]['symbol'].replace('/', '%2F')}"
-        folder.mkdir(exist_ok=True)
-        text = "".join(f"{row['line']}\r\n" for row in rows)
-        (folder / f"{rows[0]['file_id']}.csv").write_bytes(text.encode())
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        lines = read_history(spark, str(tmp_path))
-    assert_rows(lines, [row.values() for rows in downloads for row in rows])
-
-
-def test_one_symbols_files_are_tagged(spark, tmp_path):
-    (tmp_path / "download.csv").write_text("header\nrow")
-    lines = read_history(spark, str(tmp_path), "A")
-    assert_rows(lines, [(1, 0, "A", "header"), (1, 1, "A", "row")])
-
-
 def test_a_repeated_load_keeps_its_ids_even_after_later_loads(spark, landing, workspace):
     quarantine = workspace.path("quarantine")
     lines = frame(spark, "history_lines", history_file(1, "A", [*NEWEST_FIRST, "short"]))
@@ -79,7 +55,7 @@ def test_a_load_that_died_before_its_marker_gets_the_same_ids(spark, landing, wo
             loaded.select("record_id", "feed_id", "event_time"),
             [(41, 2, minute(8)), (42, 1, minute(9))],
         )
-        Path(landing.folder, "_finished", "feed@42").unlink()
+        Path(landing.folder, "_finished", f"{1:012d}@feed").unlink()
     with pytest.raises(RuntimeError, match="interrupted"):
         loading.ingest_feed(replies, landing, workspace.path("quarantine"), "later")
     assert_rows(landing.read().where("record_id < 41"), stored.collect())
@@ -128,7 +104,7 @@ def six_fields(line):
     return fields if len(fields) == 6 else None
 
 
-def test_feed_records_carry_the_fields_that_a_csv_reader_finds(spark, data_dir):
+def test_feed_records_carry_the_fields_that_a_csv_reader_finds(spark, data_dir, query_workspace):
     records = encode_feed_records(spark, data_dir).collect()
     expected = [
         (row.file_id, row.line_no, row.symbol, *fields)
@@ -137,3 +113,5 @@ def test_feed_records_carry_the_fields_that_a_csv_reader_finds(spark, data_dir):
     ]
     assert_rows([row[:-1] for row in records], expected)
     assert all(json.loads(row.body) == {name: row[name] for name in FEED_FIELDS} for row in records)
+    written = spark.read.text(query_workspace.path("feed")).select("value")
+    assert_rows(written, [(row.body,) for row in records])

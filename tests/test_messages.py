@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.comparing import assert_rows
 from tests.tables import bar, frame, message, payload
 from wickwork.operators import messages
-from wickwork.operators.message_shapes import infer_message_schema
+from wickwork.operators.message_shapes import infer_message_schema, leaf_types, schema_drift
 from wickwork.operators.rows import accepted
 from wickwork.plans import changes
 from wickwork.schemas import BAR_COLUMNS, NUMBERS, message_schema
@@ -103,9 +103,46 @@ def test_the_path_selects_the_row_of_an_envelope(spark, path, close):
     assert_rows(accepted(judged).select("op", "close"), [("u", close)])
 
 
-def test_a_sample_gives_the_standard_schema(spark):
-    sample = {"schema": {"name": "bars"}, "payload": payload(bar(1, volume=1.0, venue="X"))}
-    assert infer_message_schema(spark, json.dumps(sample)) == message_schema()
+def test_a_sample_gives_the_standard_types_and_its_further_fields(spark):
+    sample = {"schema": {"name": "bars"}, "payload": payload(bar(1, open=150, venue="X"))}
+    wanted = message_schema()
+    wanted["payload"].dataType.add("venue", "string")
+    assert infer_message_schema(spark, json.dumps(sample)) == wanted
+
+
+def test_decoding_and_drift_agree_on_what_is_valid(spark):
+    valid = [
+        b'{"a":1,"a":2,"payload":{"record_id":5,"open":"1"}}',
+        b'{"a":1,"a":2,"payload":{"record_id":5,"open":1}}',
+        b'{"payload":{"record_id":"4","record_id":5}}',
+    ]
+    escaping = [
+        b'{"payload":{"record_id":2}}],"x":[1',
+        b'{"payload":{"record_id":1}}],"closed":true} junk',
+        b'{}],"values":[{},{"payload":{"record_id":1}}',
+        b'{"payload":{"record_id":1}},{}]} junk',
+    ]
+    sent = topic(spark, [*valid, *escaping])
+    judged = messages.judge_messages(sent).select("reason", "record_id")
+    assert_rows(judged, map(judged_by_python, [*valid, *escaping]))
+    drift = schema_drift(sent, '{"payload":{"record_id":1}}').where("field_name = 'record_id'")
+    assert_rows(drift.select("kind", "n_messages"), [("number", len(valid))])
+
+
+def test_leaf_types_go_by_spelling_and_allow_repeated_keys(spark):
+    digits = "1234567890" * 2
+    body = f'{{"a":"","a":{digits},"b":-{digits * 3},"c":{digits}.0,"d":0.{digits},"{digits}":1e2}}'
+    samples = spark.createDataFrame([("s", body), ("s", '{"e":1},2] junk')], ["name", "body"])
+    assert_rows(
+        leaf_types(samples, "name", samples.body).drop("name"),
+        [("a", "bigint"), ("b", "bigint"), ("c", "double"), ("d", "double"), (digits, "double")],
+    )
+
+
+def test_envelopes_without_a_row_are_quarantined(spark, odd_dir, query_workspace):
+    n_decoded = changes.decode_change_envelopes(spark, odd_dir).count()
+    n_held = spark.read.parquet(query_workspace.path("quarantine")).count()
+    assert n_decoded + n_held == read_table(spark, odd_dir, "change_envelopes").count()
 
 
 @pytest.mark.parametrize("sample", ['{"payload":{"record_id":1}}', '{"payload":null}', "{}"])

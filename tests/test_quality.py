@@ -47,6 +47,18 @@ def test_column_names_are_not_interpreted(spark):
     assert_rows(results.select("observed", "success"), [(1, False)])
 
 
+def test_uniqueness_over_several_columns(spark):
+    rows = [("A", 1), ("a", 1), ("A", None), ("A", None), ("A", None), (None, None), (None, None)]
+    table = spark.createDataFrame(rows, "symbol STRING, record_id INT")
+    declared = {"rule_type": "unique", "column_names": ["symbol", "record_id"]}
+    results = run_suite(table, Suite.from_dict({"suite_name": "s", "rules": [declared]}))
+    assert_rows(results.select("column_name", "observed"), [("symbol,record_id", 2)])
+    summary, repeated = quality.check_keys(table, [["symbol", "record_id"], ["record_id"]])
+    counts = [("symbol,record_id", 5, 2, 1, 3, False), ("record_id", 2, 1, 1, 2, False)]
+    assert_rows(summary, counts)
+    assert_rows(repeated, [("symbol,record_id", "A", None, 3), ("record_id", None, 1, 2)])
+
+
 def test_uniqueness_is_not_checked_by_period(served):
     with pytest.raises(ValueError, match="Uniqueness"):
         quality.run_suite_cumulatively(served, STRICT_SUITE, F.col("commit_time"))

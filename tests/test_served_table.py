@@ -1,23 +1,28 @@
 """The served table on disk: its layout, its lineage and its recovery from interrupted writes."""
 
 import os
+import re
 import shutil
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.odd_data import SYMBOLS
+from tests.sessions import session_settings
 from tests.tables import bar, frame, message, minute, with_old_lineage
 from wickwork.jobs import serving
 from wickwork.operators.keyed import Policy
 from wickwork.plans.common_sql import NORMALISED_BAR
 from wickwork.plans.serving import bootstrap_served_table
 from wickwork.schemas import BAR_COLUMNS, LINEAGE_COLUMNS
-from wickwork.sources import tables
+from wickwork.sources import keyed_tables, tables
 from wickwork.sources.catalog import Address, read_snapshot
+from wickwork.sources.files import Files
 from wickwork.sources.served import ServedTable
 
 AT = datetime(2025, 3, 12, 6, 0, 0, 7_000)
@@ -28,7 +33,7 @@ MERGED = [(1, 1.0), (2, 12.0), (3, 12.0), (15, 12.0), (4, 12.0), (16, 12.0), (17
 
 @pytest.fixture
 def table(spark, workspace):
-    served = ServedTable(spark, workspace.address("served"), ids_per_block=10)
+    served = ServedTable(spark, workspace.address("served"))
     served.load(frame(spark, "served_bars", map(with_old_lineage, STORED)))
     return served
 
@@ -38,37 +43,72 @@ def merge(spark, table, rows=CHANGES, commit_id="first", then=None):
 
 
 def data_files(table):
+    """The ids in each data file, by its path within the table."""
     root = Path(table.address.folder)
-    return {str(path.parent.relative_to(root)): path for path in root.glob("symbol=*/*/*.parquet")}
+    return {
+        str(path.relative_to(root)): pq.read_table(path)["record_id"].to_pylist()
+        for path in root.glob("symbol=*/*.parquet")
+    }
+
+
+def n_retired(spark, table):
+    return read_snapshot(spark, f"{table.address.name}_retired").count()
 
 
 def closes(spark, table):
     return read_snapshot(spark, table.name).select("record_id", "close")
 
 
-@pytest.mark.parametrize("max_named", [tables.MAX_NAMED_PARTITIONS, 1])
-def test_only_touched_blocks_are_rewritten(spark, table, monkeypatch, max_named):
-    monkeypatch.setattr(tables, "MAX_NAMED_PARTITIONS", max_named)
+@pytest.mark.parametrize("max_stretches", [keyed_tables.MAX_STRETCHES, 1])
+def test_a_batch_writes_only_its_own_winning_rows(spark, table, monkeypatch, max_stretches):
+    monkeypatch.setattr(keyed_tables, "MAX_STRETCHES", max_stretches)
     before = data_files(table)
+    merge(spark, table, CHANGES[1:2], "stale")
+    assert data_files(table) == before
     merge(spark, table)
-    rewritten = {folder for folder, path in data_files(table).items() if path != before[folder]}
-    assert rewritten == {"symbol=A/id_block=0", "symbol=B/id_block=1"}
+    after = data_files(table)
+    assert after.items() >= before.items()
+    assert sorted(n for path in after.keys() - before for n in after[path]) == [1, 17]
     assert_rows(closes(spark, table), MERGED)
-    assert not list(Path(table.address.folder).glob("_staging/*"))
+    assert not list(Path(table.address.folder).glob("_pending/*"))
+
+
+def test_a_lookup_pushes_its_symbols_and_ranges_of_ids_to_the_scan(spark, table, capsys):
+    keys = frame(spark, "served_bars", [bar(2), bar(3), bar(10**9)]).select("record_id", "symbol")
+    found = table.matching(keys, along="record_id").select("record_id")
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        found.explain()
+    plan = capsys.readouterr().out
+    assert "LessThanOrEqual(record_id,3)),And(GreaterThanOrEqual(record_id,1000000000)" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*symbol#\d+ = A", plan) and "close" not in plan
+    assert_rows(found, [(2,), (3,)])
+
+
+def test_compaction_changes_no_row_and_leaves_quiet_symbols_alone(spark, table):
+    for commit_id in ("first", "second"):
+        merge(spark, table, CHANGES[:1], commit_id)
+    rows, before = table.read().collect(), data_files(table)
+    assert n_retired(spark, table) == 2
+    table.compact()
+    assert_rows(table.read(), rows)
+    assert sum(map(len, data_files(table).values())) == len(rows) and n_retired(spark, table) == 0
+    assert before.keys() & data_files(table) == {path for path in before if "symbol=B" in path}
 
 
 def test_a_hot_symbol_is_written_by_many_tasks(spark, workspace):
     table = ServedTable(spark, workspace.address("served"))
     bars = [bar(n, symbol="hot" if n % 3 == 0 else f"S{n % 20}") for n in range(6_000)]
     serving.bootstrap(frame(spark, "landing_bars", bars), table, AT)
-    files = Path(table.address.folder).glob("symbol=hot/*/*.parquet")
+    files = Path(table.address.folder).glob("symbol=hot/*.parquet")
     assert max(pq.read_metadata(path).num_rows for path in files) < len(bars) / 5
 
 
 def test_written_rows_get_new_lineage_and_all_others_keep_theirs(spark, table):
+    loaded = data_files(table)
     merge(spark, table)
-    first_file = str(data_files(table)["symbol=A/id_block=0"].relative_to(table.address.folder))
+    [first_file] = [path for path in data_files(table).keys() - loaded if "symbol=A" in path]
     merge(spark, table, [bar(5)], "second")
+    table.compact()
     lineage = {
         row.record_id: {name: row[name] for name in LINEAGE_COLUMNS}
         for row in read_snapshot(spark, table.name).collect()
@@ -88,13 +128,15 @@ def test_a_finished_commit_is_not_applied_again(spark, table):
 
 
 @pytest.mark.parametrize("next_commit", ["first", "second"])
-def test_a_write_that_died_while_publishing_loses_no_row(spark, table, next_commit):
-    def die_with_a_partition_missing(*_):
-        shutil.rmtree(data_files(table)["symbol=A/id_block=0"].parent)
-        raise ConnectionError
+@pytest.mark.parametrize("n_moves", [1, 2])
+def test_a_write_that_died_while_publishing_loses_no_row(spark, table, next_commit, n_moves):
+    moves = iter([Files.move_contents] * n_moves)
+
+    def move_or_die(*arguments):
+        next(moves, Mock(side_effect=ConnectionError))(*arguments)
 
-    with pytest.raises(ConnectionError):
-        merge(spark, table, then=die_with_a_partition_missing)
+    with patch.object(Files, "move_contents", move_or_die), pytest.raises(ConnectionError):
+        merge(spark, table, then=Mock())
 
     followed = []
     restarted = ServedTable(spark, Address(f"{table.name}_again", table.address.folder))
@@ -103,10 +145,21 @@ def test_a_write_that_died_while_publishing_loses_no_row(spark, table, next_comm
     assert followed == list(dict.fromkeys(["first", next_commit]))
 
 
+def test_a_compaction_that_died_with_a_partition_missing_loses_no_row(spark, table):
+    merge(spark, table)
+    with patch.object(table, "mark_done", side_effect=OSError), pytest.raises(OSError):
+        table.compact()
+    shutil.rmtree(Path(table.address.folder, "symbol=A"))
+    restarted = ServedTable(spark, Address(f"{table.name}_again", table.address.folder))
+    merge(spark, restarted, CHANGES[:1], "second")
+    assert_rows(closes(spark, restarted), MERGED)
+
+
 def test_half_staged_rows_are_never_published(spark, table):
     half = table.read().limit(1)
-    half.write.parquet(f"{table.address.folder}/_staging/first_0")
-    Path(table.address.folder, "_staging/first_0/_SUCCESS").unlink()
+    half.write.parquet(f"{table.address.folder}/_pending/first_0/added", partitionBy="symbol")
+    half.write.parquet(f"{table.address.folder}/_staging/compaction_0")
+    Path(table.address.folder, "_staging/compaction_0/_SUCCESS").unlink()
     merge(spark, table)
     assert_rows(closes(spark, table), MERGED)
 
@@ -132,6 +185,29 @@ def test_different_jobs_at_the_same_time_are_both_applied(spark, table, workspac
     assert_rows(closes(spark, table), MERGED)
 
 
+def test_one_job_with_other_input_at_the_same_time_is_no_retry(spark, table, workspace):
+    for rows in (CHANGES[:1], CHANGES[1:]):
+        serving.resync(frame(spark, "landing_bars", rows), table, workspace.path("report"), AT)
+    assert_rows(closes(spark, table), MERGED)
+
+
+def test_symbols_that_cannot_name_a_folder_come_back_exactly(spark, workspace):
+    symbols = ["x" * 300, "." * 83, "/" * 83, "a\0b", None]
+    symbols += ["__HIVE_DEFAULT_PARTITION__", "__OTHER__"]
+    table = ServedTable(spark, workspace.address("served"))
+    serving.bootstrap(frame(spark, "landing_bars", [bar(1, symbol=s) for s in symbols]), table, AT)
+    sent = [message(n, bar(1, symbol=symbol, close=n)) for n, symbol in enumerate(symbols)]
+    folders = workspace.path("bad"), workspace.path("report")
+    merged = serving.merge_messages(
+        frame(spark, "change_messages", sent), table, Policy.INCOMING, *folders, AT
+    )
+    wanted = [(symbol, n, "replaced") for n, symbol in enumerate(symbols)]
+    assert_rows(merged.select("symbol", "close", "outcome"), wanted)
+    table.compact()
+    by_month = serving.repartition_by_month(table.read(), workspace.address("by_month"))
+    assert_rows(by_month.select("symbol", "close"), [row[:2] for row in wanted])
+
+
 def test_a_bootstrap_does_not_overwrite_merged_changes(spark, table):
     merge(spark, table)
     with pytest.raises(ValueError, match="re-sync"):
@@ -165,13 +241,9 @@ def test_a_bootstrapped_table_is_normalised_and_traceable(spark, data_dir):
 
 
 def test_file_name_is_the_file_that_holds_the_row(spark, workspace):
-    table = ServedTable(spark, workspace.address("served"), ids_per_block=10)
+    table = ServedTable(spark, workspace.address("served"))
     serving.bootstrap(frame(spark, "landing_bars", STORED), table, AT)
-    on_disk = [
-        (record_id, str(path.relative_to(table.address.folder)))
-        for path in data_files(table).values()
-        for record_id in pq.read_table(path)["record_id"].to_pylist()
-    ]
+    on_disk = [(record_id, path) for path, ids in data_files(table).items() for record_id in ids]
     assert_rows(spark.table(table.name).select("record_id", "file_name"), on_disk)
 
 
@@ -187,6 +259,15 @@ def test_a_refresh_replaces_the_whole_extract_and_is_logged(spark, workspace):
     )
 
 
+def test_a_failed_refresh_leaves_the_former_extract(spark, workspace):
+    name, log = workspace.managed_name(spark, "extract"), workspace.path("log")
+    served = frame(spark, "served_bars", STORED)
+    serving.refresh_extract(served, name, log, AT)
+    with pytest.raises(Exception, match="lost"):
+        serving.refresh_extract(spark.range(1).where(F.raise_error("lost").isNull()), name, log, AT)
+    assert_rows(read_snapshot(spark, name), served.collect())
+
+
 def test_reconciling_reports_the_keys_to_repair(spark, workspace):
     landing = frame(spark, "landing_bars", [bar(3, close=12.00001), *CHANGES])
     report = workspace.path("report")

@@ -15,19 +15,29 @@ from pyspark.sql import DataFrameWriter
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.odd_data import odd_tables
 from tests.tables import bar, frame, message, minute, payload, with_old_lineage, write_rows
+from wickwork.functions.clock import epoch_millis
+from wickwork.operators.keyed import Policy
+from wickwork.operators.message_shapes import infer_message_schema
+from wickwork.operators.topic_audit import audit_offsets
 from wickwork.plans import streams_sql
+from wickwork.plans.dashboard import OTHER_SYMBOLS
 from wickwork.plans.serving import copy_of_served
 from wickwork.schemas import BAR_COLUMNS, BAR_SCHEMA, FEED_LOG_SCHEMA
-from wickwork.sources.catalog import read_snapshot
+from wickwork.sources.catalog import Address, read_snapshot
+from wickwork.sources.dataset import read_table
 from wickwork.sources.files import read_folder
+from wickwork.sources.landing import LandingTable
 from wickwork.sources.served import ServedTable
 from wickwork.sources.topics import BrokerTopic, FolderTopic, Start, from_broker_rows, stream_folder
 from wickwork.streaming import alerts, feed_health, quotes, topic_health
 from wickwork.streaming.candles import CandleTable, stream_candlesticks
+from wickwork.streaming.envelopes import DeleteReport, stream_envelopes
+from wickwork.streaming.live_chain import stream_feed
 from wickwork.streaming.runner import draining
 from wickwork.streaming.upserts import stream_upsert
 
 N_ARRIVALS = 3
+STREAMED_TABLES = ("change_messages", "feed_records", "change_envelopes")
 
 
 class RoughRide:
@@ -45,13 +55,14 @@ class RoughRide:
         return stream_folder(self._spark, self._workspace.path("feed_records"), FEED_LOG_SCHEMA)
 
     def run(self, start, in_broker_order=False):
-        tables = {name: odd_tables()[name] for name in ("change_messages", "feed_records")}
+        tables = {name: odd_tables()[name] for name in STREAMED_TABLES}
         for rows in tables.values():
             Random(6).shuffle(rows)
         if in_broker_order:
             tables["change_messages"].sort(
                 key=lambda row: (row["broker_time"], row["topic_partition"], row["topic_offset"])
             )
+            tables["feed_records"].sort(key=lambda row: (row["received_at"], row["feed_id"]))
         for part in range(N_ARRIVALS):
             for name, rows in tables.items():
                 size = len(rows) // N_ARRIVALS + 1
@@ -75,7 +86,7 @@ def ride(spark, workspace):
 
 def test_served_table_and_candles(spark, odd_dir, workspace, ride):
     table, quarantine = copy_of_served(spark, odd_dir, workspace), workspace.path("quarantine")
-    candles = CandleTable(spark, workspace.address("candles"), n_shards=2)
+    candles = CandleTable(spark, workspace.address("candles"))
     ride.run(
         lambda: stream_candlesticks(spark, ride.topic, table, candles, quarantine, ride.settings)
     )
@@ -83,6 +94,36 @@ def test_served_table_and_candles(spark, odd_dir, workspace, ride):
     assert_matches_sql(served, odd_dir, streams_sql.STREAM_UPSERT_BARS)
     stored = read_snapshot(spark, candles.name)
     assert_matches_sql(stored, odd_dir, streams_sql.STREAM_CANDLE_REFRESH)
+    sheets = streams_sql.STREAM_LIVE_SHEETS
+    others = f"SELECT * EXCLUDE sheet FROM ({sheets}) WHERE sheet = 'other_symbols'"
+    assert_matches_sql(candles.sheet(OTHER_SYMBOLS), odd_dir, others)
+
+
+def test_envelopes(spark, odd_dir, workspace, ride):
+    table, quarantine = ServedTable(spark, workspace.address("served")), workspace.path("bad")
+    deletes = DeleteReport(spark, workspace.address("deletes"))
+    topic = FolderTopic(workspace.path("change_envelopes"))
+    ride.run(lambda: stream_envelopes(spark, topic, table, deletes, quarantine, ride.settings))
+    served = deletes.annotate(table.read().select(*BAR_COLUMNS))
+    assert_matches_sql(served, odd_dir, streams_sql.STREAM_UPSERT_ENVELOPES)
+    is_delete, place = """contains(value, '"op": "d"')""", ["topic_partition", "topic_offset"]
+    sent = topic.read(spark).where(is_delete).select(place).distinct()
+    assert_rows(deletes.read().select(place), sent.collect())
+    assert spark.read.parquet(quarantine).where(is_delete).isEmpty()
+
+
+def test_the_live_chain(spark, odd_dir, workspace, ride):
+    landing = LandingTable(spark, workspace.path("landing"))
+    table = copy_of_served(spark, odd_dir, workspace)
+    landing.adopt(read_table(spark, odd_dir, "landing_bars"), "snapshot")
+    topic, log = FolderTopic(workspace.path("published")), workspace.path("feed_records")
+    stages = log, landing, topic, table, workspace.path("bad")
+    ride.run(lambda: stream_feed(spark, *stages, ride.settings), in_broker_order=True)
+    served = table.read().select(*BAR_COLUMNS)
+    assert_matches_sql(served, odd_dir, streams_sql.STREAM_FEED_TO_SERVED)
+    assert {row.n_missing for row in audit_offsets(topic.read(spark)).collect()} == {0}
+    n_handled = topic.read(spark).count() + spark.read.parquet(workspace.path("bad")).count()
+    assert n_handled == spark.read.parquet(log).count()
 
 
 def test_distinct_changes(spark, odd_dir, workspace, ride):
@@ -94,8 +135,8 @@ def test_distinct_changes(spark, odd_dir, workspace, ride):
 
 def test_five_minute_bars(spark, odd_dir, workspace, ride):
     target = workspace.address("out")
-    ride.run(lambda: quotes.stream_longer_bars(ride.messages(), target, ride.settings, n_shards=2))
-    stored = read_snapshot(spark, target.name).drop("day", "shard")
+    ride.run(lambda: quotes.stream_longer_bars(ride.messages(), target, ride.settings))
+    stored = read_snapshot(spark, target.name)
     assert_matches_sql(stored, odd_dir, streams_sql.STREAM_FIVE_MINUTE_BARS)
 
 
@@ -140,11 +181,8 @@ def test_sessions(spark, odd_dir, workspace, ride):
 
 def test_deliveries(spark, odd_dir, workspace, ride):
     target = workspace.address("out")
-    ride.run(
-        lambda: feed_health.stream_deliveries(
-            ride.replies(), ride.messages(), target, ride.settings, n_shards=2
-        )
-    )
+    start = feed_health.stream_deliveries
+    ride.run(lambda: start(ride.replies(), ride.messages(), target, ride.settings))
     assert_matches_sql(read_snapshot(spark, target.name), odd_dir, streams_sql.STREAM_FEED_DELIVERY)
 
 
@@ -186,7 +224,7 @@ def test_only_a_first_start_skips_what_is_in_the_topic(upserter):
     upserter.send(
         message(0, bar(1)),
         message(0, bar(2), topic_partition=1, broker_time=minute(-60)),
-        message(1, bar(3), broker_time=minute(2)),
+        message(1, bar(3), broker_time=minute(-60)),
     )
     upserter.start(start=Start.LATEST).awaitTermination()
     assert upserter.ids() == [2, 3]
@@ -248,21 +286,46 @@ def test_absurd_values_do_not_stop_the_stream(spark, upserter, workspace):
     times = [datetime.min, datetime(1582, 10, 10), datetime(9999, 12, 31, 23, 59)]
     symbols = ["x" * 249, "/" * 83, "a\0b", "__HIVE_DEFAULT_PARTITION__"]
     candles = CandleTable(spark, workspace.address("candles"))
+    year_57000 = 1_741_000_000_000_000
     batches = [
-        [bar(n, time=time, symbol="x" * 248) for n, time in enumerate(times)],
+        [*(bar(n, time=time, symbol="x" * 248) for n, time in enumerate(times)), bar(5, high=1e30)],
         [bar(3, time=times[1], high=1e300), *(bar(4, symbol=symbol) for symbol in symbols)],
+        [bar(5), bar(6, time=year_57000, event_time=year_57000), bar(6)],
     ]
     for batch_no, bars in enumerate(batches):
         upserter.send(*(message(10 * batch_no + n, row) for n, row in enumerate(bars)))
         stream_candlesticks(
             spark, upserter.topic, upserter.table, candles, upserter.quarantine, upserter.settings
         ).awaitTermination()
+    stored = read_snapshot(spark, candles.name)
+    wanted = [
+        *(("x" * 248, time, 4) for time in times),
+        *((symbol, minute(0), 4) for symbol in [*symbols, "A"]),
+        *(("A", times[1], 1e300), ("A", year_57000, 4)),
+    ]
     assert_rows(
-        read_snapshot(spark, candles.name).select("time", "wick"),
-        [*((time, 4) for time in times), (times[1], 1e300)],
+        stored.select("symbol", epoch_millis(stored.time), "wick"),
+        (payload(dict(enumerate(row))).values() for row in wanted),
     )
-    refused = spark.read.parquet(upserter.quarantine).dropna().select("reason")
-    assert_rows(refused, [("unstorable_symbol",)] * len(symbols))
+    assert not list(Path(upserter.quarantine).glob("*/*.parquet"))
+
+
+def test_an_old_message_does_not_win_by_the_order_of_a_backlogs_files(upserter, monkeypatch):
+    monkeypatch.setattr("wickwork.sources.topics._BATCH_BYTES_PER_CORE", 1)
+    upserter.send(message(1, bar(1, close=2.0)))
+    os.utime(Path(upserter.topic.folder, "1.parquet"), (1e9, 1e9))
+    upserter.send(message(0, bar(1, close=1.0)))
+    upserter.start(policy=Policy.INCOMING).awaitTermination()
+    assert [row.close for row in upserter.rows()] == [2.0]
+
+
+def test_added_columns_outlive_the_catalog(spark, upserter):
+    row = bar(1, venue={"code": "X", "lot": 5})
+    upserter.send(message(0, row))
+    schema = infer_message_schema(spark, json.dumps({"payload": payload(row)}))
+    upserter.start(schema=schema).awaitTermination()
+    again = Address(f"{upserter.table.name}_again", upserter.table.address.folder)
+    assert spark.table(ServedTable(spark, again).name).first().venue == ("X", 5)
 
 
 def test_a_broker_topic_is_subscribed_to_in_bounded_batches():

@@ -7,11 +7,12 @@ from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickwork.jobs import chain, loading, serving, validation
 from wickwork.operators.candles import candlesticks, in_time_order
 from wickwork.operators.keyed import Policy
-from wickwork.operators.members import exclude_symbols, include_symbols
+from wickwork.operators.members import MemberSet, member_set
 from wickwork.operators.message_shapes import infer_message_schema
 from wickwork.operators.messages import FLAT_PATH, latest_bars_of
 from wickwork.operators.quality import STANDING_SUITE, Suite
@@ -21,10 +22,12 @@ from wickwork.sources.catalog import Address, read_snapshot
 from wickwork.sources.dataset import Workspace
 from wickwork.sources.files import Files
 from wickwork.sources.history_files import read_history
-from wickwork.sources.landing import LandingTable
-from wickwork.sources.served import DEFAULT_IDS_PER_BLOCK, ServedTable
+from wickwork.sources.landing import LandingTable, append_to_database
+from wickwork.sources.served import ServedTable
 from wickwork.sources.topics import BrokerTopic, FolderTopic, Start, Topic
 from wickwork.streaming.candles import CandleTable, stream_candlesticks
+from wickwork.streaming.envelopes import DeleteReport, stream_envelopes
+from wickwork.streaming.live_chain import stream_feed
 from wickwork.streaming.runner import StreamSettings
 from wickwork.streaming.upserts import stream_upsert
 
@@ -32,7 +35,7 @@ Command = Callable[[SparkSession, Namespace], int | None]
 
 _OPTIONS = {
     "--at": {"type": datetime.fromisoformat, "help": "the job's time; repeat it to retry"},
-    "--candles": {"help": "name of a candle table to refresh after each batch"},
+    "--candles": {"help": "name of the candle table that follows the served table"},
     "--candles-folder": {"help": "folder of the candle table"},
     "--checkpoint": {"help": "shared folder for the stream's progress"},
     "--data": {"help": "folder with one <table>.parquet per input table"},
@@ -42,11 +45,7 @@ _OPTIONS = {
     "--extract": {"help": "name of the managed table to replace"},
     "--folder": {"help": "folder of the served table; registers it if the catalog lacks it"},
     "--history": {"help": "CSV files, in symbol=<ticker> folders unless --symbol is given"},
-    "--ids-per-block": {
-        "type": int,
-        "default": DEFAULT_IDS_PER_BLOCK,
-        "help": "record ids per partition of a new served table",
-    },
+    "--jdbc": {"nargs": 2, "metavar": ("URL", "TABLE"), "help": "also insert the new rows there"},
     "--landing": {"help": "folder of the landing table"},
     "--load-id": {"help": "name of this load; repeat it to retry"},
     "--log": {"help": "folder that keeps a record of every run"},
@@ -67,7 +66,6 @@ _OPTIONS = {
     "--report": {"help": "folder for the list of the records that the job has found"},
     "--sample": {"help": "file with one sample message, which gives the stream its schema"},
     "--servers": {"help": "Kafka brokers; makes --topic a topic name instead of a folder"},
-    "--shards": {"type": int, "default": 1, "help": "partitions per day of a new candle table"},
     "--start": {
         "type": Start,
         "choices": list(Start),
@@ -84,15 +82,16 @@ _OPTIONS = {
 
 
 def load_history(spark: SparkSession, args: Namespace) -> None:
-    """Append CSV history to the landing table."""
-    lines = read_history(spark, args.history, args.symbol)
-    loading.load_history(lines, LandingTable(spark, args.landing), args.quarantine, args.at)
+    """Append CSV history to the landing table, taking each value by its header name."""
+    files = read_history(spark, args.history, args.symbol)
+    landing = LandingTable(spark, args.landing)
+    _mirror(loading.load_downloads(files, landing, args.quarantine, args.at), args)
 
 
 def ingest_feed(spark: SparkSession, args: Namespace) -> None:
     """Append the feed's replies to the landing table."""
-    replies = spark.read.parquet(args.replies)
-    loading.ingest_feed(replies, LandingTable(spark, args.landing), args.quarantine, args.load_id)
+    replies, landing = spark.read.parquet(args.replies), LandingTable(spark, args.landing)
+    _mirror(loading.ingest_feed(replies, landing, args.quarantine, args.load_id), args)
 
 
 def publish_changes(spark: SparkSession, args: Namespace) -> None:
@@ -104,7 +103,7 @@ def publish_changes(spark: SparkSession, args: Namespace) -> None:
 def bootstrap(spark: SparkSession, args: Namespace) -> None:
     """Create the served table from the landing table."""
     landing = LandingTable(spark, _existing(spark, args.landing))
-    table = ServedTable(spark, Address(args.table, args.folder), args.ids_per_block)
+    table = ServedTable(spark, Address(args.table, args.folder))
     serving.bootstrap(landing.read(), table, args.at)
 
 
@@ -127,14 +126,14 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     if bool(args.candles) != bool(args.candles_folder):
         raise SystemExit("--candles and --candles-folder go together.")
     topic = _topic(args)
-    table = ServedTable(spark, Address(args.table, args.folder), args.ids_per_block)
-    settings = StreamSettings(f"upsert {args.table}", args.checkpoint, args.every, args.drain)
+    table = ServedTable(spark, Address(args.table, args.folder))
+    settings = _settings(args)
     options = {"path": args.path, "start": args.start, "policy": args.policy}
     if args.sample:
         sample = spark.read.text(args.sample, wholetext=True).first()["value"]
         options["schema"] = infer_message_schema(spark, sample, args.path)
     if args.candles:
-        candles = CandleTable(spark, Address(args.candles, args.candles_folder), args.shards)
+        candles = CandleTable(spark, Address(args.candles, args.candles_folder))
         running = stream_candlesticks(
             spark, topic, table, candles, args.quarantine, settings, **options
         )
@@ -143,6 +142,31 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     running.awaitTermination()
 
 
+def stream_nested(spark: SparkSession, args: Namespace) -> None:
+    """Keep the served table current from nested change messages, and report their deletes."""
+    table = ServedTable(spark, Address(args.table, args.folder))
+    deletes = DeleteReport(spark, Address(f"{args.table}_deletes", args.report))
+    stream_envelopes(
+        spark, _topic(args), table, deletes, args.quarantine, _settings(args), args.start
+    ).awaitTermination()
+
+
+def stream_chain(spark: SparkSession, args: Namespace) -> None:
+    """Stream the feed's replies through landing table and folder topic into the served table."""
+    landing, topic = LandingTable(spark, args.landing), FolderTopic(args.topic)
+    table = ServedTable(spark, Address(args.table, args.folder))
+    stream_feed(
+        spark, args.replies, landing, topic, table, args.quarantine, _settings(args)
+    ).awaitTermination()
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold replaced rows and small files of the served table away. Stop its stream first."""
+    ServedTable(spark, Address(args.table, _existing(spark, args.folder))).compact()
+    if args.candles:
+        _candle_table(spark, args).compact()
+
+
 def check(spark: SparkSession, args: Namespace) -> int:
     """Run a quality suite on a table and record the run. Exits with 1 if the suite fails."""
     suite = Suite.from_dict(json.loads(args.suite.read_text())) if args.suite else STANDING_SUITE
@@ -155,13 +179,15 @@ def check(spark: SparkSession, args: Namespace) -> int:
 def table_candles(spark: SparkSession, args: Namespace) -> None:
     """Compute candlesticks from the served table."""
     served = read_snapshot(spark, _registered(spark, args))
-    if args.inverted:
-        bars = exclude_symbols(served, [*args.symbols, None])
-    else:
-        bars = include_symbols(served, args.symbols)
+    bars = served.where(_selection(args).holds(F.col("symbol")))
     _deliver(in_time_order(candlesticks(bars)), args)
 
 
+def live_candles(spark: SparkSession, args: Namespace) -> None:
+    """Blend candlesticks from the candle table that a stream keeps."""
+    _deliver(_candle_table(spark, args).sheet(_selection(args)), args)
+
+
 def topic_candles(spark: SparkSession, args: Namespace) -> None:
     """Compute candlesticks straight from a folder topic."""
     bars = latest_bars_of(FolderTopic(args.topic).read(spark), args.symbols)
@@ -176,8 +202,9 @@ def refresh_extract(spark: SparkSession, args: Namespace) -> None:
 
 def run_chain(spark: SparkSession, args: Namespace) -> None:
     """Take CSV history through every stage to checked candlesticks."""
-    lines = read_history(spark, args.history, args.symbol)
-    _deliver(chain.run_chain(lines, Workspace(args.workspace, args.prefix), args.at), args)
+    files = read_history(spark, args.history, args.symbol)
+    workspace = Workspace(args.workspace, args.prefix)
+    _deliver(chain.run_chain(files, workspace, args.at, loading.load_downloads), args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -187,19 +214,28 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 # Each command with its required and its optional options.
 _COMMANDS: dict[Command, tuple[str, str]] = {
-    load_history: ("--history --landing --quarantine --at", "--symbol"),
-    ingest_feed: ("--replies --landing --quarantine --load-id", ""),
+    load_history: ("--history --landing --quarantine --at", "--symbol --jdbc"),
+    ingest_feed: ("--replies --landing --quarantine --load-id", "--jdbc"),
     publish_changes: ("--old --new --topic --report --at", "--servers"),
-    bootstrap: ("--landing --table --folder --at", "--ids-per-block"),
+    bootstrap: ("--landing --table --folder --at", ""),
     resync: ("--landing --table --folder --report --at", ""),
     reconcile: ("--landing --table --report --at", "--folder --out"),
     stream: (
         "--topic --table --folder --checkpoint --quarantine",
-        "--servers --sample --path --start --policy --every --drain --ids-per-block "
-        "--candles --candles-folder --shards",
+        "--servers --sample --path --start --policy --every --drain --candles --candles-folder",
     ),
+    stream_nested: (
+        "--topic --table --folder --checkpoint --quarantine --report",
+        "--servers --start --every --drain",
+    ),
+    stream_chain: (
+        "--replies --landing --topic --table --folder --checkpoint --quarantine",
+        "--every --drain",
+    ),
+    compact: ("--table --folder", "--candles --candles-folder"),
     check: ("--table --log --at", "--folder --suite"),
     table_candles: ("--table --symbols", "--folder --except --out"),
+    live_candles: ("--candles --candles-folder --symbols", "--except --out"),
     topic_candles: ("--topic --symbols", "--out"),
     refresh_extract: ("--table --extract --log --at", "--folder"),
     run_chain: ("--history --workspace --prefix --at", "--symbol --out"),
@@ -236,6 +272,25 @@ def _existing(spark: SparkSession, folder: str) -> str:
     return folder
 
 
+def _candle_table(spark: SparkSession, args: Namespace) -> CandleTable:
+    if not args.candles_folder:
+        raise SystemExit("--candles and --candles-folder go together.")
+    return CandleTable(spark, Address(args.candles, _existing(spark, args.candles_folder)))
+
+
+def _selection(args: Namespace) -> MemberSet:
+    return ~member_set(*args.symbols, None) if args.inverted else member_set(*args.symbols)
+
+
+def _settings(args: Namespace) -> StreamSettings:
+    return StreamSettings(f"upsert {args.table}", args.checkpoint, args.every, args.drain)
+
+
+def _mirror(loaded: DataFrame, args: Namespace) -> None:
+    if args.jdbc:
+        append_to_database(loaded, *args.jdbc)
+
+
 def _topic(args: Namespace) -> Topic:
     return BrokerTopic(args.servers, args.topic) if args.servers else FolderTopic(args.topic)
 

@@ -14,9 +14,8 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 _MILLISECOND = "INTERVAL '0.001' SECOND"
 
-# The first millisecond of the year 1 and the last of the year 9999.
-_EARLIEST_MILLIS = -62_135_596_800_000
-_LATEST_MILLIS = 253_402_300_799_999
+# A timestamp is a 64-bit number of microseconds.
+_MAX_MILLIS = (2**63 - 1) // 1_000
 
 _BAR_TIME_PATTERN = r"^ *(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d *\z"
 
@@ -52,11 +51,16 @@ def epoch_millis(time: Column) -> Column:
 
 
 def from_epoch_millis(millis: Column) -> Column:
-    """The UTC clock reading of epoch milliseconds; null outside the years 1 to 9999."""
-    in_range = millis.between(_EARLIEST_MILLIS, _LATEST_MILLIS)
+    """The UTC clock reading of epoch milliseconds; null if no timestamp can hold it."""
+    in_range = millis.between(-_MAX_MILLIS, _MAX_MILLIS)
     return F.when(in_range, F.expr(_EPOCH) + F.expr(_MILLISECOND) * millis)
 
 
+def micros_literal(micros: int) -> str:
+    """SQL for the constant timestamp at these epoch microseconds, in any year."""
+    return f"{_EPOCH} + {_MICROSECOND} * {micros}L"
+
+
 def floor_time(time: Column, width: timedelta) -> Column:
     """Start of the bucket that holds ``time``. Widths that divide a day align to midnight."""
     excess = F.pmod(epoch_micros(time), F.lit(width // timedelta(microseconds=1)))

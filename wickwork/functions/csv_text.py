@@ -1,4 +1,4 @@
-"""Strict splitting of single CSV lines.
+"""Strict splitting of CSV files and lines.
 
 Spark's CSV parser repairs broken quoting and pads short lines. A loader that must say why a line
 was refused needs to see those faults, so lines are split by the grammar of RFC 4180 instead.
@@ -8,18 +8,38 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_FILE = r'^(?:(?:"(?:[^"]++|"")*+"|[^",\n]*+)(?:,|\r?\n))*+\z'
+_RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
+
+
+def is_well_quoted(file: Column) -> Column:
+    """Whether every quote in a file encloses a whole field or is doubled inside such a field."""
+    return F.concat(file, F.lit(",")).rlike(_FILE)
+
+
+def csv_records(file: Column) -> Column:
+    """The records of a well-quoted file, without empty lines. Quoted line breaks stay in them."""
+    return F.regexp_extract_all(file, F.lit(_RECORD), 0)
+
+
+def csv_fields(record: Column) -> Column:
+    """The fields of a well-quoted record, unquoted and without outer spaces."""
+    return F.transform(_quoted_fields(record), lambda field: F.trim(_unquote(field)))
 
 
 def split_csv_line(line: Column, n_fields: int) -> Column:
     """The fields of a line, unquoted but untrimmed; null unless it has exactly ``n_fields``."""
     plain = F.split(line, ",", n_fields + 1)
     well_quoted = line.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}\z")
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(~line.contains('"'), F.when(F.size(plain) == n_fields, plain)).when(
-        well_quoted, F.transform(quoted, _unquote)
+        well_quoted, F.transform(_quoted_fields(line), _unquote)
     )
 
 
+def _quoted_fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -3,14 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The folder of all values that can't name their own, this one included.
+STAND_IN = "__OTHER__"
+
 _MAX_NAME_BYTES = 255
-_NULL_STAND_IN = "__HIVE_DEFAULT_PARTITION__"
-# Covers every character that Spark writes as a three-byte escape.
-_ESCAPED = r"[\p{Cntrl}\p{Punct}]"
+_READ_BACK_AS_NULL = ("", "__HIVE_DEFAULT_PARTITION__")
+# The characters that Spark writes as a three-byte escape.
+_ESCAPED = r"""[\p{Cntrl}"#%'*/:=?\[\\\]^{]"""
 
 
 def fits_folder_name(column: str) -> Column:
     """Whether ``<column>=<value>`` is a folder name that reads back as the same value."""
     value = F.col(column)
     n_bytes = F.octet_length(F.regexp_replace(value, _ESCAPED, "%00")) + len(f"{column}=")
-    return (n_bytes <= _MAX_NAME_BYTES) & ~value.contains("\0") & (value != _NULL_STAND_IN)
+    misread = value.contains("\0") | value.isin(STAND_IN, *_READ_BACK_AS_NULL)
+    return value.isNull() | (n_bytes <= _MAX_NAME_BYTES) & ~misread

@@ -9,14 +9,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DataType,
+    LongType,
     StringType,
     StructField,
     StructType,
     VariantType,
 )
 
+_MARK = "frame mark"
 _STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -32,36 +33,51 @@ def message_text(value: Column) -> Column:
 def parse_message(text: Column, schema: StructType) -> Column:
     """``text`` as a struct; null unless it is exactly one complete JSON object.
 
-    A missing or mistyped field is null and spoils no other. Fields that ``schema`` declares as
-    strings come back as variants, to be read with ``json_string``.
+    A missing or mistyped field is null and spoils no other. Of repeated keys the last counts.
+    Fields declared as strings come back as variants, to be read with ``json_string``.
     """
-    frame_schema = (
-        StructType()
-        .add("values", ArrayType(_strings_as_variants(schema)))
-        .add("closed", BooleanType())
-        .add("faulty", StringType())
-    )
+    element = StructType([*_strings_as_variants(schema), StructField(_MARK, LongType())])
+    frame_schema = StructType().add("values", ArrayType(element)).add("faulty", StringType())
+    # The text stands between two marks that it can't forge, since they hold its own hash. It is
+    # one whole value only if the three end up in the same array.
+    digest = F.xxhash64(text)
+    mark = F.concat(F.lit(f'{{"{_MARK}":'), digest.cast("string"), F.lit("}"))
+    framed = F.concat(F.lit('{"values":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
 
     def only_value(frame: Column) -> Column:
         # The typed parser reports mistyped fields and bad syntax alike, so the few faulty
-        # messages are parsed a second time to tell the two apart.
-        well_formed = frame["faulty"].isNull() | F.try_parse_json(frame["faulty"]).isNotNull()
-        alone = frame["closed"] & (F.size(frame["values"]) == 1)
-        return F.when(alone & well_formed, frame["values"][0])
-
-    frames = F.array(F.from_json(_framed(text), frame_schema, _STRICT_OPTIONS))
+        # messages are read a second time, without any field, to tell the two apart.
+        skimmed = F.from_json(frame["faulty"], "faulty STRING, unused INT", _STRICT_OPTIONS)
+        marks = frame["values"][_MARK]
+        alone = (F.size(marks) == 3) & (F.get(marks, 0) == digest) & (F.get(marks, 2) == digest)
+        value = frame["values"][1].dropFields(f"`{_MARK}`")
+        return F.when(alone & skimmed["faulty"].isNull(), value)
+
+    frames = F.array(F.from_json(framed, frame_schema, _STRICT_OPTIONS))
     return F.transform(frames, only_value)[0]
 
 
 def parse_variant(text: Column) -> Column:
-    """``text`` as a variant; null unless it is exactly one complete JSON value."""
+    """``text`` as a variant; null unless it is exactly one complete JSON value.
+
+    Repeated keys are refused unless ``spark.sql.variant.allowDuplicateKeys`` is set.
+    """
+    digest = F.xxhash64(text)
+    framed = F.concat(F.lit("["), text, F.lit(","), digest.cast("string"), F.lit("]"))
 
     def only_value(frame: Column) -> Column:
-        closed = F.try_variant_get(frame, "$.closed", "boolean")
-        alone = closed & F.try_variant_get(frame, "$.values[1]", "variant").isNull()
-        return F.when(alone, F.try_variant_get(frame, "$.values[0]", "variant"))
+        alone = F.try_variant_get(frame, "$[1]", "bigint") == digest
+        return F.when(alone, F.try_variant_get(frame, "$[0]", "variant"))
 
-    return F.transform(F.array(F.try_parse_json(_framed(text))), only_value)[0]
+    return F.transform(F.array(F.try_parse_json(framed)), only_value)[0]
+
+
+def with_plain_strings(value: Column, data_type: DataType) -> Column:
+    """A part of a parsed message, with ``json_string`` applied to all its variants."""
+    if isinstance(data_type, StructType):
+        fields = (with_plain_strings(value[f.name], f.dataType).alias(f.name) for f in data_type)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return json_string(value) if isinstance(data_type, VariantType) else value
 
 
 def json_string(value: Column) -> Column:
@@ -97,11 +113,6 @@ def encode_message(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _framed(text: Column) -> Column:
-    """Enclose ``text`` so that a parser reaches ``closed`` only by consuming all of it."""
-    return F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-
-
 def _strings_as_variants(data_type: DataType) -> DataType:
     if isinstance(data_type, StructType):
         return StructType(

@@ -1,5 +1,6 @@
 """The whole way from CSV history to checked candlesticks, as one job."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from wickwork.jobs.loading import load_history
 from wickwork.jobs.validation import ValidationLog, run_checkpoint
 from wickwork.operators.candles import candlesticks
-from wickwork.operators.lineage import commit_stamp
+from wickwork.operators.lineage import run_id
 from wickwork.operators.quality import STANDING_SUITE
 from wickwork.sources.catalog import read_snapshot
 from wickwork.sources.dataset import Workspace
@@ -18,19 +19,25 @@ from wickwork.streaming.runner import draining
 from wickwork.streaming.upserts import stream_upsert
 
 
-def run_chain(lines: DataFrame, workspace: Workspace, at: datetime) -> DataFrame:
-    """Take history lines through landing table, topic and served table, and return the candles.
+def run_chain(
+    history: DataFrame,
+    workspace: Workspace,
+    at: datetime,
+    load: Callable[[DataFrame, LandingTable, str, datetime], DataFrame] = load_history,
+) -> DataFrame:
+    """Take history through landing table, topic and served table, and return the candles.
 
-    Every table is created in ``workspace`` on first use. A later run with a later time adds its
-    lines to them; a run with the same time completes an interrupted one. The standing checks are
-    recorded in the workspace's validation log and don't stop the job.
+    ``load`` is the loader that fits the history: ``load_history`` for lines, ``load_downloads`` for
+    whole files. Every table is created in ``workspace`` on first use. Another run adds its history
+    to them; one with the same time and history completes an interrupted one. The standing checks
+    are recorded in the workspace's validation log and don't stop the job.
     """
-    spark = lines.sparkSession
+    spark = history.sparkSession
     landing = LandingTable(spark, workspace.path("landing"))
-    loaded = load_history(lines, landing, workspace.path("rejected_lines"), at)
+    loaded = load(history, landing, workspace.path("rejected_lines"), at)
 
     topic = FolderTopic(workspace.path("topic"))
-    topic.publish(loaded, at, commit_stamp(at))
+    topic.publish(loaded, at, run_id("loaded", at, loaded.select("record_id")))
 
     table = ServedTable(spark, workspace.address("served"))
     quarantine = workspace.path("rejected_messages")

@@ -1,16 +1,18 @@
 """Jobs that bring bars into the landing table, and from there onto the change topic."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.clock import floor_time, wall_clock
+from wickwork.operators.downloads import bad_records, good_records, judge_downloads
 from wickwork.operators.feed import bad_replies, judge_replies
 from wickwork.operators.history import bad_lines, good_lines, judge_lines, replay_order
 from wickwork.operators.keyed import capture_changes
 from wickwork.operators.landing import default_event_time
-from wickwork.operators.lineage import commit_stamp
+from wickwork.operators.lineage import run_id
 from wickwork.operators.rows import accepted
 from wickwork.schemas import BAR_COLUMNS, FEED_FIELDS
 from wickwork.session import cached
@@ -25,13 +27,23 @@ def load_history(
     """Append the good history lines to the landing table, oldest first, and return those rows.
 
     The others go to the ``quarantine`` folder with their reason. ``load_time`` is the rows'
-    insertion time and also names the load: running again with the same time adds nothing.
+    insertion time. Running again with the same time and lines adds nothing.
     """
-    load_id = f"history-{commit_stamp(load_time)}"
     with cached(judge_lines(lines)) as judged:
-        append_once(bad_lines(judged), quarantine, load_id)
         bars = default_event_time(good_lines(judged), wall_clock(load_time))
-        return landing.append(bars, replay_order(), load_id)
+        load_id = run_id("history", load_time, judged)
+        return _land(bars, replay_order(), bad_lines(judged), landing, quarantine, load_id)
+
+
+def load_downloads(
+    downloads: DataFrame, landing: LandingTable, quarantine: str, load_time: datetime
+) -> DataFrame:
+    """Like ``load_history`` for whole CSV files, whose values are taken by their header names."""
+    oldest_first = [F.asc("time"), F.asc("file_id"), F.desc("row_no")]
+    with cached(judge_downloads(downloads)) as judged:
+        bars = default_event_time(good_records(judged), wall_clock(load_time))
+        load_id = run_id("downloads", load_time, judged)
+        return _land(bars, oldest_first, bad_records(judged), landing, quarantine, load_id)
 
 
 def ingest_feed(
@@ -44,10 +56,23 @@ def ingest_feed(
     """
     received_second = floor_time(F.col("received_at"), timedelta(seconds=1))
     with cached(judge_replies(replies)) as judged:
-        append_once(bad_replies(judged), quarantine, load_id)
         bars = accepted(judged).select(*FEED_FIELDS, "feed_id", "received_at")
         stamped = default_event_time(bars, received_second)
-        return landing.append(stamped, ["received_at", "feed_id"], load_id)
+        arrival = ["received_at", "feed_id"]
+        return _land(stamped, arrival, bad_replies(judged), landing, quarantine, load_id)
+
+
+def _land(
+    bars: DataFrame,
+    order: Sequence[Column | str],
+    rejects: DataFrame,
+    landing: LandingTable,
+    quarantine: str,
+    load_id: str,
+) -> DataFrame:
+    if not landing.has_finished(load_id):
+        append_once(rejects, quarantine, load_id)
+    return landing.append(bars, order, load_id)
 
 
 def publish_changes(
@@ -57,7 +82,7 @@ def publish_changes(
 
     Deletes stand only in the ``report`` folder, because the served table keeps every bar.
     """
-    batch = commit_stamp(at)
+    batch = run_id("changes", at, old, new.withColumn("is_new", F.lit(True)))
     differences = capture_changes(old.select(*BAR_COLUMNS), new, ["record_id"])
     changes = store_batch(differences, report, batch)
     topic.publish(changes.where(F.col("op") != "delete"), at, batch)

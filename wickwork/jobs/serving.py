@@ -8,15 +8,23 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.clock import wall_clock, year_month
 from wickwork.operators.keyed import Policy, keys_match
-from wickwork.operators.lineage import AGREEMENTS, commit_stamp, compare_with_source, with_lineage
+from wickwork.operators.lineage import (
+    AGREEMENTS,
+    commit_stamp,
+    compare_with_source,
+    run_id,
+    with_lineage,
+)
 from wickwork.operators.messages import (
     ENVELOPE_PATH,
-    fit_for_serving,
+    broken_envelopes,
     judge_envelopes,
     judge_messages,
     normalize_bars,
+    source_deletes,
     unusable_messages,
     usable_changes,
+    without_accepted_bytes,
 )
 from wickwork.schemas import BAR_COLUMNS, RECORD_KEY, TOPIC_COLUMNS
 from wickwork.session import cached, cut_lineage, join_side
@@ -51,8 +59,8 @@ def merge_messages(
 
     Returns the merged table's bar columns with each row's ``outcome``, as also kept in ``report``.
     """
-    commit_id = f"messages-{commit_stamp(at)}"
-    with cached(fit_for_serving(judge_messages(messages))) as judged:
+    commit_id = run_id("messages", at, messages)
+    with cached(without_accepted_bytes(judge_messages(messages))) as judged:
         append_once(unusable_messages(judged), quarantine, commit_id)
         table.upsert(usable_changes(judged), policy, at, commit_id, partial(_report, report))
     return _with_outcomes(table, report, commit_id)
@@ -63,14 +71,13 @@ def resync(landing: DataFrame, table: ServedTable, report: str, at: datetime) ->
 
     Returns the merged table's bar columns with each row's ``outcome``, as also kept in ``report``.
     """
-    commit_id = f"resync-{commit_stamp(at)}"
+    commit_id = run_id("resync", at, landing)
     table.upsert(normalize_bars(landing), Policy.NEWEST, at, commit_id, partial(_report, report))
     return _with_outcomes(table, report, commit_id)
 
 
-def _report(folder: str, merged: DataFrame, commit_id: str) -> None:
-    outcomes = merged.where(F.col("outcome") != "kept").select(*RECORD_KEY, "outcome")
-    append_once(outcomes, folder, commit_id)
+def _report(folder: str, effects: DataFrame, commit_id: str) -> None:
+    append_once(effects.select(*RECORD_KEY, "outcome"), folder, commit_id)
 
 
 def _with_outcomes(table: ServedTable, report: str, commit_id: str) -> DataFrame:
@@ -94,11 +101,10 @@ def merge_envelopes(
 
     Returns the merged table's bar columns, with ``deleted_at_source`` for the reported ids.
     """
-    commit_id = f"envelopes-{commit_stamp(at)}"
-    with cached(fit_for_serving(judge_envelopes(envelopes, path))) as judged:
-        append_once(unusable_messages(judged.where(F.isnull("deleted_id"))), quarantine, commit_id)
-        deletes = judged.select(*TOPIC_COLUMNS, F.col("deleted_id").alias("record_id"))
-        reported = store_batch(deletes.dropna().distinct(), report, commit_id)
+    commit_id = run_id("envelopes", at, envelopes)
+    with cached(without_accepted_bytes(judge_envelopes(envelopes, path))) as judged:
+        append_once(broken_envelopes(judged), quarantine, commit_id)
+        reported = store_batch(source_deletes(judged), report, commit_id)
         table.upsert(usable_changes(judged), Policy.NEWEST, at, commit_id)
     deleted = join_side(reported.groupBy("record_id").agg(F.lit(True).alias("deleted_at_source")))
     merged = table.read().select(*BAR_COLUMNS)
@@ -117,11 +123,14 @@ def repartition_by_month(served: DataFrame, target: Address) -> DataFrame:
 def refresh_extract(served: DataFrame, name: str, log: str, at: datetime) -> DataFrame:
     """Replace the managed table ``name`` with a full copy, and return it read back.
 
-    The time and the number of rows copied are added to the ``log`` folder. The extract is absent
-    while it is being written.
+    The time and the number of rows copied are added to the ``log`` folder. The copy is written
+    under another name and then renamed, so a refresh that fails leaves the former extract in place.
     """
-    served.write.saveAsTable(name, format="parquet", mode="overwrite")
-    extract = read_snapshot(served.sparkSession, name)
+    spark, draft = served.sparkSession, f"{name}_draft"
+    served.write.saveAsTable(draft, format="parquet", mode="overwrite")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+    extract = read_snapshot(spark, name)
     entry = extract.agg(
         F.lit(name).alias("extract_name"),
         wall_clock(at).alias("refreshed_at"),

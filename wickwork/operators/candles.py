@@ -5,7 +5,7 @@ wick at the mean low, and sizes them by *totals*, so a bar that was fed twice do
 
 Totals are exact. Each price is split into whole units and ten-thousandths, and both are added as
 whole numbers, which doubles do without error up to 2^53. That is about three times as fast as
-adding decimals, and lets a stored total be corrected by subtraction.
+adding decimals.
 """
 
 from collections.abc import Sequence
@@ -37,7 +37,7 @@ CANDLE_COLUMNS = (
     "direction",
     "n_bars",
 )
-# A stored candle keeps its totals, so that it can be corrected.
+# A stored candle keeps its totals, so that the candles of several symbols can be blended.
 _NOT_DOUBLE = {
     "direction": "STRING",
     "n_bars": "BIGINT",
@@ -49,14 +49,9 @@ STORED_CANDLE_SCHEMA = ", ".join(
 )
 
 
-def price_totals(
-    bars: DataFrame, by: Sequence[str], *more: Column, weight: str = "1"
-) -> DataFrame:
-    """The additive totals of each group, and any ``more`` aggregates.
-
-    ``weight`` may name a column that is -1 for bars to be taken out of a total.
-    """
-    totals = (F.expr(f"sum({weight} * {part}) AS {name}") for name, part in _PARTS.items())
+def price_totals(bars: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+    """The additive totals of each group, and any ``more`` aggregates."""
+    totals = (F.expr(f"sum({part}) AS {name}") for name, part in _PARTS.items())
     return bars.groupBy(*by).agg(*totals, *more)
 
 

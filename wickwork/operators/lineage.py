@@ -1,6 +1,7 @@
 """The served table's lineage columns, and audits of what its writes have left in it."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,13 @@ def commit_stamp(at: datetime) -> str:
     return f"{at:%Y%m%d%H%M%S}{at.microsecond // 1000:03d}"
 
 
+def run_id(job: str, at: datetime, *inputs: DataFrame) -> str:
+    """A name for one run of a job, which only a retry with the same time and rows shares."""
+    hashes = reduce(DataFrame.union, (rows.select(F.xxhash64("*").alias("row")) for rows in inputs))
+    totals = hashes.selectExpr("sum(row >> 40)", "sum(row & 16777215)", "bit_xor(row)")
+    return f"{job}-{commit_stamp(at)}-{totals.select(F.hex(F.xxhash64('*'))).first()[0]}"
+
+
 def with_lineage(bars: DataFrame, at: datetime) -> DataFrame:
     """Stamp the five lineage columns on rows that are written at the given time.
 

@@ -1,47 +1,66 @@
 """The shape of JSON messages: inferring it from samples and noticing when a topic leaves it."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
 
 from wickwork.functions.json_text import (
     json_elements,
     json_kind,
     json_members,
     message_text,
+    parse_message,
     parse_variant,
 )
 from wickwork.operators.messages import FLAT_PATH
 from wickwork.operators.rows import evaluate_once
-from wickwork.schemas import BAR_COLUMNS
-from wickwork.session import cut_lineage
+from wickwork.schemas import BAR_COLUMNS, LINEAGE_COLUMNS, TOPIC_COLUMNS, nested_at, payload_schema
+from wickwork.session import cut_lineage, fallback_settings
 
 # The digits of a decimal type, which vary from message to message without changing its shape.
 _DECIMAL_SIZE = r"(?<=: DECIMAL)\(\d+,\d+\)"
+# A string, or the first ten digits of a whole number that may not fit 64 bits.
+_STRING_OR_LONG_INTEGER = r'("(?:[^"\\]++|\\.)*+")|(?<![\d.])([1-9]\d{9})\d{9,}+(?![.eE])'
+# The columns that decoding and storing add beside a payload's fields.
+_RESERVED = {*LINEAGE_COLUMNS, *TOPIC_COLUMNS, *BAR_COLUMNS} | {
+    *("value", "message", "reason", "outcome", "superseded", "commit_id", "exact_symbol")
+}
 
 
 def infer_message_schema(spark: SparkSession, sample: str, path: str = FLAT_PATH) -> StructType:
     """The schema with which to parse a stream, taken from one sample message.
 
-    Only the bar columns at ``path`` are kept, so the parser skips the rest of each message.
+    Only the fields at ``path`` are kept, so the parser skips the rest of each message. The bar
+    columns get their standard types, however the sample happens to spell its numbers.
 
     Raises:
-        ValueError: If the sample lacks ``path`` or one of the bar columns.
+        ValueError: If the sample lacks ``path`` or one of the bar columns, or has a further field
+            that can't be a column of the served table.
     """
     inferred = spark.sql("SELECT schema_of_json(:sample)", {"sample": sample}).first()[0]
-    return _bar_columns_at(StructType.fromDDL(inferred), path.split("."))
+    further = further_fields(StructType.fromDDL(inferred), path)
+    for field in further:
+        if not field.name.isidentifier() or field.name.lower() in _RESERVED:
+            raise ValueError(f"The sample's field {field.name!r} can't name a column.")
+    return nested_at(path, StructType([*payload_schema(), *further]))
 
 
-def _bar_columns_at(schema: StructType, steps: list[str]) -> StructType:
+def further_fields(schema: StructType, path: str = FLAT_PATH) -> list[StructField]:
+    """The fields that a message schema has at ``path`` beside the bar columns."""
+    for step in path.split("."):
+        _require(schema, [step])
+        schema = schema[step].dataType
+    _require(schema, BAR_COLUMNS)
+    return [field for field in schema if field.name not in BAR_COLUMNS]
+
+
+def _require(schema: StructType, names: Sequence[str]) -> None:
     present = schema.names if isinstance(schema, StructType) else []
-    missing = [name for name in steps[:1] or BAR_COLUMNS if name not in present]
-    if missing:
+    if missing := [name for name in names if name not in present]:
         raise ValueError(f"The sample message lacks {', '.join(missing)}.")
-    if not steps:
-        return StructType([schema[name] for name in BAR_COLUMNS])
-    return StructType().add(steps[0], _bar_columns_at(schema[steps[0]].dataType, steps[1:]))
 
 
 def leaf_types(documents: DataFrame, by: str, text: Column) -> DataFrame:
@@ -50,13 +69,16 @@ def leaf_types(documents: DataFrame, by: str, text: Column) -> DataFrame:
     A path joins field names with dots and marks arrays with ``[]``. Its type is ``bigint``,
     ``double`` or ``boolean`` if that covers all its non-null values, and otherwise ``string``.
     """
-    nodes = _one_of_each_shape(documents, by, text).select(
-        by, F.explode(json_members(F.col("document"))).alias("path", "node")
-    )
+    # Types go by how a number is spelt, so the parser must not turn a long integer into a decimal.
+    shortened = F.regexp_replace(text, _STRING_OR_LONG_INTEGER, "$1$2")
+    text = F.when(text.rlike(r"\d{19}"), shortened).otherwise(text)
+    texts = evaluate_once(documents, "text", text)
     node = F.col("node")
     kind = json_kind(node)
     children = _children(F.col("path"), node)
-    levels = [cut_lineage(nodes)]
+    with fallback_settings(texts.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        members = F.explode(json_members(F.col("document"))).alias("path", "node")
+        levels = [cut_lineage(_one_of_each_shape(texts, by, F.col("text")).select(by, members))]
     while not levels[-1].isEmpty():
         levels.append(cut_lineage(levels[-1].select(by, F.inline(children))))
 
@@ -154,5 +176,17 @@ def schema_drift(messages: DataFrame, sample: str, path: str = FLAT_PATH) -> Dat
 
 
 def _field_kinds(text: Column, path: str) -> Column:
-    fields = F.try_variant_get(parse_variant(text), f"$.{path}", "map<string, variant>")
-    return F.transform_values(fields, lambda _, value: json_kind(value))
+    """The JSON kind of each field at ``path``, in just the messages that decoding accepts."""
+
+    def last_of_each_name(entries: Column) -> Column:
+        def entry(name: Column) -> Column:
+            place = F.array_position(F.reverse(entries["key"]), name).cast("int")
+            kind = json_kind(F.element_at(entries, -place)["value"])
+            return F.struct(name, F.coalesce(kind, F.lit("null")))
+
+        return F.map_from_entries(F.transform(F.array_distinct(entries["key"]), entry))
+
+    fields = parse_message(text, nested_at(path, MapType(StringType(), VariantType())))
+    for step in path.split("."):
+        fields = fields[step]
+    return F.transform(F.array(F.map_entries(fields)), last_of_each_name)[0]

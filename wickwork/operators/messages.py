@@ -1,10 +1,10 @@
 """Change messages: decoding them into bars, judging the unusable ones and encoding rows.
 
-Decoding and encoding work row by row, and so on streams as on tables.
+Decoding works row by row, and so on streams as on tables.
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wickwork.functions.clock import epoch_millis, from_epoch_millis, wall_clock
-from wickwork.functions.folder_names import fits_folder_name
-from wickwork.functions.json_text import encode_message, json_string, message_text, parse_message
+from wickwork.functions.json_text import (
+    encode_message,
+    json_string,
+    message_text,
+    parse_message,
+    with_plain_strings,
+)
 from wickwork.functions.numbers import round_price, whole_volume
 from wickwork.operators.keyed import latest_per_key
 from wickwork.operators.members import include_symbols
+from wickwork.operators.ordering import number_within
 from wickwork.operators.rows import accepted, evaluate_once, rejected, spread
 from wickwork.schemas import (
     BAR_COLUMNS,
@@ -52,8 +58,8 @@ def parse_messages(messages: DataFrame, schema: StructType, path: str = FLAT_PAT
 def flatten_payload(parsed: DataFrame, path: str = FLAT_PATH) -> DataFrame:
     """Replace the parsed ``message`` by the fields at ``path``, as columns."""
     flat = parsed.select("*", f"message.{path}.*").drop("message")
-    texts = (name for name, kind in flat.dtypes if kind == "variant")
-    return flat.withColumns({name: json_string(F.col(name)) for name in texts})
+    texts = (field for field in flat.schema if "variant" in field.dataType.simpleString())
+    return flat.withColumns({f.name: with_plain_strings(F.col(f.name), f.dataType) for f in texts})
 
 
 def normalize_bars(bars: DataFrame) -> DataFrame:
@@ -102,13 +108,15 @@ def judge_envelopes(envelopes: DataFrame, path: str = ENVELOPE_PATH) -> DataFram
     return normalize_bars(flatten_payload(parsed, path))
 
 
-def fit_for_serving(judged: DataFrame) -> DataFrame:
-    """Ahead of an upsert, also reject a symbol that can't name a folder: ``unstorable_symbol``.
+def source_deletes(judged: DataFrame) -> DataFrame:
+    """The distinct deletes among judged envelopes: their place in the topic and ``record_id``."""
+    deletes = judged.where(F.isnotnull("deleted_id"))
+    return deletes.select(*TOPIC_COLUMNS, F.col("deleted_id").alias("record_id")).distinct()
 
-    One such message would otherwise fail its batch, and with it every restart of a stream.
-    """
-    unstorable = F.when(~fits_folder_name("symbol"), "unstorable_symbol")
-    return without_accepted_bytes(judged.withColumn("reason", F.coalesce("reason", unstorable)))
+
+def broken_envelopes(judged: DataFrame) -> DataFrame:
+    """The judged envelopes that hold neither a row nor a delete, as a quarantine keeps them."""
+    return unusable_messages(judged.where(F.isnull("deleted_id")))
 
 
 def without_accepted_bytes(judged: DataFrame) -> DataFrame:
@@ -116,9 +124,9 @@ def without_accepted_bytes(judged: DataFrame) -> DataFrame:
     return judged.withColumn("value", F.when(F.isnotnull("reason"), F.col("value")))
 
 
-def usable_changes(judged: DataFrame) -> DataFrame:
-    """The bars of the accepted messages, each with its place in the topic."""
-    return accepted(judged).select(*BAR_COLUMNS, *TOPIC_COLUMNS)
+def usable_changes(judged: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    """The accepted messages' bars, with any ``further`` fields and their place in the topic."""
+    return accepted(judged).select(*BAR_COLUMNS, *further, *TOPIC_COLUMNS)
 
 
 def unusable_messages(judged: DataFrame) -> DataFrame:
@@ -158,16 +166,18 @@ def change_message() -> Column:
 
 
 def as_topic_rows(
-    rows: DataFrame, n_partitions: int, last_offset: int, sent_at: datetime
+    rows: DataFrame, n_partitions: int, last_offsets: Mapping[int, int], sent_at: datetime
 ) -> DataFrame:
-    """Encode landing rows, one per record, as the messages that follow ``last_offset`` in a topic.
+    """Encode landing rows as the messages that follow each topic partition's last offset.
 
-    A record always goes to the same partition, so offsets order its versions. They have gaps, as
-    those of a compacted topic do, because numbering without gaps would cost a sort.
+    A record always goes to the same partition, so offsets order its versions. They have no gaps.
     """
-    return rows.select(
-        F.pmod("record_id", F.lit(n_partitions)).alias("topic_partition"),
-        (F.monotonically_increasing_id() + (last_offset + 1)).alias("topic_offset"),
+    dealt = rows.select(*BAR_COLUMNS, F.pmod("record_id", F.lit(n_partitions)).alias("partition"))
+    next_offsets = [F.lit(last_offsets.get(n, -1) + 1).cast("bigint") for n in range(n_partitions)]
+    first_offset = F.get(F.array(*next_offsets), F.col("partition").cast("int"))
+    return number_within(dealt, ["partition"], ["record_id"], "place").select(
+        F.col("partition").alias("topic_partition"),
+        (first_offset + F.col("place")).alias("topic_offset"),
         wall_clock(sent_at).alias("broker_time"),
         change_message().cast("binary").alias("value"),
     )

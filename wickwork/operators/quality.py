@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.operators.ordering import so_far
+from wickwork.session import cut_lineage
 
 RESULT_COLUMNS = ("rule_no", "rule_type", "column_name", "observed", "success", "suite_success")
 
@@ -26,13 +27,23 @@ _SUITES_TYPE = f"ARRAY<STRUCT<suite_name STRING, rules ARRAY<STRUCT<{_RULE_FIELD
 
 @dataclass(frozen=True)
 class Rule:
-    """One check. Fields that its type doesn't use are None."""
+    """One check. Fields that its type doesn't use are None.
+
+    A ``unique`` rule over several columns lists them in ``column_names``, and is reported under a
+    ``column_name`` that joins them with commas.
+    """
 
     rule_type: str | None = None
     column_name: str | None = None
     type_name: str | None = None
     min_value: int | None = None
     max_value: int | None = None
+    column_names: Sequence[str] | None = None
+
+    def __post_init__(self) -> None:
+        if self.column_names:
+            object.__setattr__(self, "column_names", tuple(self.column_names))
+            object.__setattr__(self, "column_name", ",".join(self.column_names))
 
 
 @dataclass(frozen=True)
@@ -74,9 +85,9 @@ def check_not_empty() -> Rule:
     return Rule("not_empty")
 
 
-def check_unique(column_name: str) -> Rule:
-    """No value other than null stands twice in the column."""
-    return Rule("unique", column_name)
+def check_unique(*column_names: str) -> Rule:
+    """No combination of these columns stands twice, other than that of nulls alone."""
+    return Rule("unique", column_names=column_names)
 
 
 # The five checks that the served table must always pass.
@@ -113,9 +124,68 @@ def run_suite(table: DataFrame, *suites: Suite) -> DataFrame:
     ``observed`` is the count that a rule was judged by, where it has one. An empty suite gives a
     single passing row with ``rule_no`` 0.
     """
-    counts = _row_counts(table, suites)
+    counts = _row_counts(table, (rule for suite in suites for rule in suite.rules))
     tallies = table.agg(_as_map(counts).alias("tallies"))
-    return _judge(tallies, type_names(table), suites, by=[])
+    return _judge(tallies.select("*", _inlined(suites)), type_names(table), by=[])
+
+
+def run_declared(table: DataFrame, suites: DataFrame) -> DataFrame:
+    """Like ``run_suite`` for any number of suites, given as rows of ``suite_name`` and ``rules``.
+
+    Only the distinct counts that the rules ask for are collected: at most two per column.
+    """
+    needed = (
+        suites.select(F.inline("rules"))
+        .where(F.col("rule_type").isin("not_null", "unique"))
+        .where(F.col("column_name").isin(table.columns))
+        .select("rule_type", "column_name")
+        .distinct()
+    )
+    counts = _row_counts(table, (Rule(*row) for row in needed.collect()))
+    found = dict(zip(counts, map(F.lit, table.agg(*counts.values()).first()), strict=True))
+    tallies = _as_map(found).cast("MAP<STRING, BIGINT>")
+    return _judge(suites.withColumn("tallies", tallies), type_names(table), by=[])
+
+
+def check_keys(table: DataFrame, keys: Sequence[Sequence[str]]) -> tuple[DataFrame, DataFrame]:
+    """Check in one scan that each list of columns is unique, as ``check_unique`` defines it.
+
+    Returns a summary row per list, spelt as ``key_columns``, and the combinations that repeat, with
+    their ``n_rows``. In those, the columns outside a row's list are null.
+    """
+    names = list(dict.fromkeys(name for key in keys for name in key))
+    lists = {",".join(key): key for key in keys}
+
+    def combination(label: str, key: Sequence[str]) -> Column:
+        values = (F.when(F.lit(name in key), column_named(name)).alias(name) for name in names)
+        has_value = F.array_max(F.array(*(column_named(name).isNotNull() for name in key)))
+        return F.when(has_value, F.struct(F.lit(label).alias("key_columns"), *values))
+
+    n_rows = F.col("n_rows")
+    # Combinations that stand once are only counted, which leaves little to keep for the outputs.
+    findings = cut_lineage(
+        table.select(F.inline(F.array(*(combination(*each) for each in lists.items()))))
+        .where(F.isnotnull("key_columns"))
+        .groupBy("key_columns", *map(column_named, names))
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("repeated", F.when(n_rows > 1, F.struct(*map(column_named, names))))
+        .groupBy("key_columns", "n_rows", "repeated")
+        .agg(F.count("*").alias("n_combinations"))
+    )
+    listed = table.sparkSession.range(1).select(F.explode(F.lit(list(lists))).alias("key_columns"))
+    measures = {
+        "n_checked": F.sum(n_rows * F.col("n_combinations")),
+        "observed": F.sum((n_rows - 1) * F.col("n_combinations")),
+        "n_repeated": F.count("repeated"),
+        "max_copies": F.max(n_rows),
+    }
+    summary = (
+        findings.unionByName(listed, allowMissingColumns=True)
+        .groupBy("key_columns")
+        .agg(*(F.zeroifnull(measure).alias(name) for name, measure in measures.items()))
+        .withColumn("success", F.col("observed") == 0)
+    )
+    return summary, findings.where(n_rows > 1).select("key_columns", "repeated.*", "n_rows")
 
 
 def run_suite_cumulatively(table: DataFrame, suite: Suite, period: Column) -> DataFrame:
@@ -130,13 +200,12 @@ def run_suite_cumulatively(table: DataFrame, suite: Suite, period: Column) -> Da
     if any(rule.rule_type == "unique" for rule in suite.rules):
         raise ValueError("Uniqueness can't be checked period by period.")
     until_now = so_far(Window.orderBy("period"))
-    counts = {
-        label: F.sum(count).over(until_now) for label, count in _row_counts(table, [suite]).items()
-    }
+    per_period = _row_counts(table, suite.rules)
+    counts = {label: F.sum(count).over(until_now) for label, count in per_period.items()}
     tallies = table.withColumn("period", period).groupBy("period").agg(
         _as_map(counts).alias("tallies")
     )
-    return _judge(tallies, type_names(table), [suite], by=["period"])
+    return _judge(tallies.select("*", _inlined([suite])), type_names(table), by=["period"])
 
 
 def draft_suite(batch: DataFrame, suite_name: str) -> Suite:
@@ -172,17 +241,20 @@ def mark_new_failures(summaries: DataFrame) -> DataFrame:
     return summaries.withColumn("newly_failing", passed_before & ~F.col("success"))
 
 
-def _row_counts(table: DataFrame, suites: Iterable[Suite]) -> dict[str, Column]:
+def _row_counts(table: DataFrame, rules: Iterable[Rule]) -> dict[str, Column]:
     """The aggregates that the rules need, each once, labelled ``<rule type>:<column>``."""
     counts = {"rows": F.count("*")}
-    for rule in dict.fromkeys(rule for suite in suites for rule in suite.rules):
-        if rule.column_name not in table.columns:
+    for rule in dict.fromkeys(rules):
+        names = rule.column_names or [rule.column_name]
+        if not set(names) <= set(table.columns):
             continue
-        label, column = f"{rule.rule_type}:{rule.column_name}", column_named(rule.column_name)
+        label, columns = f"{rule.rule_type}:{rule.column_name}", list(map(column_named, names))
+        filled = F.array(*(column.isNotNull() for column in columns))
         if rule.rule_type == "not_null":
-            counts[label] = F.count_if(column.isNull())
+            counts[label] = F.count_if(~F.array_min(filled))
         elif rule.rule_type == "unique":
-            counts[label] = F.count(column) - F.count_distinct(column)
+            key = F.when(F.array_max(filled), F.struct(*columns)) if names[1:] else columns[0]
+            counts[label] = F.count(key) - F.count_distinct(key)
     return counts
 
 
@@ -190,10 +262,13 @@ def _as_map(counts: Mapping[str, Column]) -> Column:
     return F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values()))
 
 
-def _judge(
-    tallies: DataFrame, types: Mapping[str, str], suites: Sequence[Suite], by: Sequence[str]
-) -> DataFrame:
-    declared = F.from_json(F.lit(json.dumps([asdict(suite) for suite in suites])), _SUITES_TYPE)
+def _inlined(suites: Sequence[Suite]) -> Column:
+    declared = json.dumps([asdict(suite) for suite in suites])
+    return F.inline(F.from_json(F.lit(declared), _SUITES_TYPE))
+
+
+def _judge(suites: DataFrame, types: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    """Hold the ``rules`` of each row against its ``tallies``."""
     known_types = F.from_json(F.lit(json.dumps(types)), "MAP<STRING, STRING>")
     observed = f"""CASE rule_type
         WHEN 'column_count' THEN {len(types)}L
@@ -211,8 +286,7 @@ def _judge(
         ELSE rule_no = 0
     END IS TRUE"""
     return (
-        tallies.select("*", F.inline(declared))
-        .select("*", F.posexplode_outer("rules").alias("place", "rule"))
+        suites.select("*", F.posexplode_outer("rules").alias("place", "rule"))
         .select("*", "rule.*", F.expr("coalesce(place + 1, 0) AS rule_no"))
         .withColumn("actual_type", F.try_element_at(known_types, "column_name"))
         .withColumn("observed", F.expr(observed))

@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from wickwork.operators.messages import (
+    ENVELOPE_PATH,
+    flatten_payload,
+    normalize_bars,
+    parse_messages,
+)
 from wickwork.operators.ordering import (
     Slicing,
     cut_into_ranges,
@@ -11,7 +18,7 @@ from wickwork.operators.ordering import (
     running_total,
     with_measures,
 )
-from wickwork.schemas import BAR_COLUMNS, TOPIC_TIEBREAK
+from wickwork.schemas import BAR_COLUMNS, TOPIC_COLUMNS, TOPIC_TIEBREAK, nested_at, payload_schema
 from wickwork.session import cut_lineage
 
 _OFFSET_BLOCK_BITS = 16
@@ -78,6 +85,40 @@ def version_history(changes: DataFrame) -> DataFrame:
     ).select(*BAR_COLUMNS, "version_no", F.col("broker_time").alias("valid_from"), "valid_to")
 
 
+def lost_changes(envelopes: DataFrame) -> DataFrame:
+    """The nested messages whose ``before`` row shows that an earlier change never arrived.
+
+    The ``finding`` is ``no_prior_row`` if the record's previous message left no row or there is
+    none, and ``row_differs`` if it left another row. Of equal values only the first counts.
+    """
+    sides = ("before", "after")
+    both = StructType([StructField(side, payload_schema()) for side in sides])
+    schema = nested_at("payload", both)
+    rows = parse_messages(envelopes, schema, ENVELOPE_PATH).withColumnRenamed("message", "envelope")
+    for side in sides:
+        bars = flatten_payload(rows.withColumn("message", F.col("envelope")), f"payload.{side}")
+        row = F.when(F.isnotnull("record_id"), F.struct(*BAR_COLUMNS))
+        rows = normalize_bars(bars).withColumn(side, row).drop(*BAR_COLUMNS)
+
+    arrival = ["broker_time", *TOPIC_TIEBREAK]
+    first_copies = (
+        rows.withColumn("record_id", F.coalesce("after.record_id", "before.record_id"))
+        .where(F.isnotnull("record_id"))
+        .groupBy("record_id", F.unhex(F.sha2("value", 256)))
+        .agg(F.min(F.struct(*arrival, *sides)).alias("first"))
+        .select("record_id", "first.*")
+    )
+    ranged, slicing = cut_into_ranges(first_copies, by=["record_id"], order=arrival)
+    finding = F.when(F.isnull("prior.after"), "no_prior_row").when(
+        ~F.equal_null("prior.after", "before"), "row_differs"
+    )
+    return (
+        with_measures(ranged, slicing, prior=previous(F.struct("after")))
+        .where(F.isnotnull("before") & finding.isNotNull())
+        .select(*TOPIC_COLUMNS, "record_id", finding.alias("finding"))
+    )
+
+
 def busiest_symbols(changes: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The symbols that hold more than ``min_share`` of the messages that have a symbol.
 

@@ -10,7 +10,7 @@ from wickwork.operators import message_shapes, messages, topic_audit
 from wickwork.operators.candles import candlesticks, in_time_order
 from wickwork.operators.landing import union_feeds
 from wickwork.operators.lineage import commit_stamp
-from wickwork.operators.rows import accepted, spread
+from wickwork.operators.rows import accepted
 from wickwork.plans.settings import FEATURED_SYMBOL, RUN_TIME
 from wickwork.schemas import BAR_COLUMNS, TOPIC_COLUMNS, message_schema
 from wickwork.session import cut_lineage
@@ -60,7 +60,7 @@ def encode_change_messages(
 ) -> DataFrame:
     """Publish the whole landing table to a new folder topic and return the messages as stored."""
     topic = FolderTopic(Workspace.new(spark).path("topic"))
-    topic.publish(spread(read_table(spark, data_dir, "landing_bars")), at, commit_stamp(at))
+    topic.publish(read_table(spark, data_dir, "landing_bars"), at, commit_stamp(at))
     schema = message_schema(columns=["record_id", "time", "event_time"])
     return messages.parse_messages(topic.read(spark), schema).selectExpr(
         "message.payload.record_id",
@@ -110,6 +110,11 @@ def audit_topic_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audit.audit_offsets(read_table(spark, data_dir, "change_messages"))
 
 
+def audit_lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The updates and deletes whose old row is not their record's last row in the topic."""
+    return topic_audit.lost_changes(read_raw_table(spark, data_dir, "change_envelopes"))
+
+
 def record_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail of every record: its versions in the topic and how long each stood."""
     return topic_audit.version_history(_changes(spark, data_dir))

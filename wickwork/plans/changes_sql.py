@@ -138,3 +138,28 @@ WITH {CHANGES}
 SELECT symbol, count(*) AS approx_messages, (SELECT count(symbol) FROM changes) AS n_total
 FROM changes WHERE symbol IS NOT NULL GROUP BY symbol HAVING approx_messages * 100 > n_total
 """
+
+
+def _rows_under(side: str) -> str:
+    """Each distinct nested message that has a row under ``payload.<side>``, with that row."""
+    return f"""(
+        WITH {decoded("change_envelopes", f"$.payload.{side}")}
+        SELECT DISTINCT doc, record_id AS {side}_id, row({BAR}) AS {side}_row FROM changes
+    )"""
+
+
+AUDIT_LOST_CHANGES = f"""
+WITH first_copies AS (
+    SELECT *, TRY(decode(value)) AS doc FROM change_envelopes
+    QUALIFY row_number() OVER (
+        PARTITION BY value ORDER BY broker_time, topic_offset, topic_partition) = 1
+),
+keyed AS (
+    SELECT *, coalesce(after_id, before_id) AS record_id FROM first_copies
+    LEFT JOIN {_rows_under("before")} USING (doc) LEFT JOIN {_rows_under("after")} USING (doc)
+),
+chained AS (SELECT *, lag(after_row) OVER ({_ARRIVAL}) AS prior_row FROM keyed)
+SELECT topic_partition, topic_offset, broker_time, record_id,
+    if(prior_row IS NULL, 'no_prior_row', 'row_differs') AS finding
+FROM chained WHERE before_id IS NOT NULL AND prior_row IS DISTINCT FROM before_row
+"""

@@ -11,6 +11,7 @@ from wickwork.plans.settings import RUN_TIME
 from wickwork.schemas import BAR_COLUMNS, HISTORY_FIELDS
 from wickwork.sources.dataset import Workspace, read_raw_table, read_table
 from wickwork.sources.files import append_once, store_batch
+from wickwork.sources.history_files import archive_downloads
 from wickwork.sources.landing import LandingTable
 from wickwork.sources.topics import FolderTopic
 
@@ -23,6 +24,16 @@ def load_history_files(spark: SparkSession, data_dir: str, *, at: datetime = RUN
     return loading.load_history(lines, landing, workspace.path("quarantine"), at)
 
 
+def load_csv_downloads(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
+    """Archive the vendor's downloads as files, load those by header name, and return their bars."""
+    workspace = Workspace.new(spark)
+    downloads = read_raw_table(spark, data_dir, "history_downloads")
+    files = archive_downloads(downloads, workspace.path("downloads"))
+    landing = LandingTable(spark, workspace.path("landing"))
+    loaded = loading.load_downloads(files, landing, workspace.path("quarantine"), at)
+    return loaded.select("file_id", "row_no", "symbol", *HISTORY_FIELDS)
+
+
 def ingest_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's good replies to a copy of the landing table and return the new rows."""
     workspace = Workspace.new(spark)

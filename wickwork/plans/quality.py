@@ -1,17 +1,27 @@
 """Queries that check, screen and profile the served table."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.jobs.validation import ValidationLog, backfill_daily_runs, run_checkpoint
 from wickwork.operators import anomalies, profiling
-from wickwork.operators.quality import RESULT_COLUMNS, STANDING_SUITE, Suite, draft_suite, run_suite
+from wickwork.operators.lineage import commit_stamp
+from wickwork.operators.quality import (
+    RESULT_COLUMNS,
+    STANDING_SUITE,
+    Suite,
+    check_keys,
+    draft_suite,
+    run_declared,
+    run_suite,
+)
 from wickwork.operators.series import clean_bars
-from wickwork.plans.settings import RUN_TIME
+from wickwork.plans.settings import CHECKED_KEYS, RUN_TIME
 from wickwork.schemas import BAR_COLUMNS, RECORD_KEY
-from wickwork.sources.dataset import Workspace, catalog_name, read_suites, read_table
-from wickwork.sources.files import read_folder, write_partitioned
+from wickwork.sources.dataset import Workspace, catalog_name, read_table
+from wickwork.sources.files import append_once, read_folder, write_partitioned
 
 
 def run_quality_checkpoint(
@@ -25,10 +35,23 @@ def run_quality_checkpoint(
 
 def run_declared_suites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule of every declared suite, passed or failed, from one scan of the served table."""
-    results = run_suite(_served(spark, data_dir), *read_suites(spark, data_dir))
+    results = run_declared(_served(spark, data_dir), read_table(spark, data_dir, "quality_suites"))
     return results.select("suite_name", *RESULT_COLUMNS)
 
 
+def check_composite_keys(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keys: Sequence[Sequence[str]] = CHECKED_KEYS,
+    at: datetime = RUN_TIME,
+) -> DataFrame:
+    """Check that each list of columns is unique, and store the combinations that repeat."""
+    summary, repeated = check_keys(_served(spark, data_dir), keys)
+    append_once(repeated, Workspace.new(spark).path("repeated"), commit_stamp(at))
+    return summary
+
+
 def validation_run_history(
     spark: SparkSession, data_dir: str, *, suite: Suite = STANDING_SUITE
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the exact quality queries return, in DuckDB SQL."""
 
 from wickwork.plans.common_sql import BAR, CLEAN_BARS, each, exact
-from wickwork.plans.settings import RUN_TIME
+from wickwork.plans.settings import CHECKED_KEYS, RUN_TIME
 from wickwork.schemas import BAR_COLUMNS, LINEAGE_COLUMNS, NUMBERS, PRICES
 
 _COLUMN_COUNTS = """SELECT '{0}' AS column_name, count(*) - count({0}) AS n_nulls,
@@ -150,3 +150,15 @@ SELECT symbol, count(*) AS n_rows, max(time) AS last_time,
     count(*) FILTER (time < reached) AS n_out_of_order
 FROM timed GROUP BY symbol
 """
+
+CHECK_COMPOSITE_KEYS = " UNION ALL ".join(
+    f"""
+SELECT '{",".join(key)}' AS key_columns, coalesce(sum(n), 0)::BIGINT AS n_checked,
+    n_checked - count(*) AS observed, count(*) FILTER (n > 1) AS n_repeated,
+    coalesce(max(n), 0) AS max_copies, observed = 0 AS success
+FROM (
+    SELECT count(*) AS n FROM served_bars
+    WHERE {each("{0} IS NOT NULL", key, " OR ")} GROUP BY {", ".join(key)}
+)"""
+    for key in CHECKED_KEYS
+)

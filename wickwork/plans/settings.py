@@ -13,3 +13,13 @@ TRAINING_CUTOFF = datetime(2025, 2, 24)
 # When the stream first starts and when it stops, in the rehearsal of a restart.
 FIRST_START = datetime(2025, 3, 3)
 PLANNED_STOP = datetime(2025, 3, 6)
+# When the stream's sample message is renewed, and the payload fields that the new one adds.
+SAMPLE_RENEWAL = datetime(2025, 3, 4)
+FURTHER_FIELDS = {"venue": "", "adjusted": False}
+# The lists of columns that should be unique in the served table, its own key first.
+CHECKED_KEYS = (
+    ("symbol", "record_id"),
+    ("partition_path", "record_key"),
+    ("symbol", "time"),
+    ("symbol", "time", "event_time"),
+)

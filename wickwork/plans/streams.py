@@ -1,23 +1,36 @@
 """Queries that run a streaming job over archived input to its end, and return what it stored."""
 
+import json
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.operators.keyed import Policy
+from wickwork.operators.members import member_set
 from wickwork.operators.message_shapes import infer_message_schema
 from wickwork.plans.serving import copy_of_served
-from wickwork.plans.settings import FIRST_START, PLANNED_STOP
+from wickwork.plans.settings import (
+    FEATURED_SYMBOL,
+    FIRST_START,
+    FURTHER_FIELDS,
+    PLANNED_STOP,
+    SAMPLE_RENEWAL,
+)
 from wickwork.schemas import BAR_COLUMNS, BAR_SCHEMA, FEED_LOG_SCHEMA
 from wickwork.sources.catalog import read_snapshot
 from wickwork.sources.dataset import Workspace, read_sample, read_table, table_pattern
-from wickwork.sources.files import Files, read_folder
+from wickwork.sources.files import read_folder
+from wickwork.sources.landing import LandingTable
 from wickwork.sources.served import ServedTable
-from wickwork.sources.topics import FolderTopic, Replay, broker_period, stream_folder
+from wickwork.sources.topics import FolderTopic, stream_folder
 from wickwork.streaming import alerts, feed_health, quotes, replays, topic_health
 from wickwork.streaming.candles import CandleTable, stream_candlesticks
-from wickwork.streaming.runner import draining
+from wickwork.streaming.envelopes import DeleteReport, stream_envelopes
+from wickwork.streaming.live_chain import stream_feed
+from wickwork.streaming.runner import StreamSettings, draining
 from wickwork.streaming.upserts import stream_upsert
 
 
@@ -71,6 +84,76 @@ def stream_candle_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshot(spark, candles.name)
 
 
+def stream_live_sheets(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbol: str = FEATURED_SYMBOL,
+    every: str = StreamSettings.every,
+) -> DataFrame:
+    """Both dashboard sheets, each in time order, from the candles that the stream keeps."""
+    workspace = Workspace.new(spark)
+    table = copy_of_served(spark, data_dir, workspace)
+    candles = CandleTable(spark, workspace.address("candles"))
+    settings = replace(draining(workspace), every=every)
+    stream_candlesticks(
+        spark, _topic(data_dir), table, candles, workspace.path("quarantine"), settings
+    ).awaitTermination()
+    sheets = {"one_symbol": member_set(symbol), "other_symbols": ~member_set(symbol, None)}
+    one, others = (
+        candles.sheet(symbols).select(F.lit(name).alias("sheet"), "*")
+        for name, symbols in sheets.items()
+    )
+    return one.union(others)
+
+
+def stream_upsert_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A served table streamed from nested messages, with when and how often each id was deleted."""
+    workspace = Workspace.new(spark)
+    table = ServedTable(spark, workspace.address("served"))
+    deletes = DeleteReport(spark, workspace.address("deletes"))
+    topic = FolderTopic(table_pattern(data_dir, "change_envelopes"))
+    stream_envelopes(
+        spark, topic, table, deletes, workspace.path("quarantine"), draining(workspace)
+    ).awaitTermination()
+    return deletes.annotate(read_snapshot(spark, table.name).select(*BAR_COLUMNS))
+
+
+def stream_evolve_schema(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    further: Mapping[str, object] = FURTHER_FIELDS,
+    renewed_at: datetime = SAMPLE_RENEWAL,
+) -> DataFrame:
+    """The table of a stream whose sample message gains ``further`` payload fields half way."""
+    workspace = Workspace.new(spark)
+    table = copy_of_served(spark, data_dir, workspace)
+    sample = read_sample(spark, data_dir, "flat")
+    renewed = json.dumps({"payload": {**json.loads(sample)["payload"], **further}})
+    archive = read_table(spark, data_dir, "change_messages")
+    replays.replay_with_renewed_sample(archive, table, (sample, renewed), renewed_at, workspace)
+    return read_snapshot(spark, table.name).select(*BAR_COLUMNS, *further)
+
+
+def stream_feed_to_served(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served table after the feed's replies have streamed through landing table and topic."""
+    workspace = Workspace.new(spark)
+    landing = LandingTable(spark, workspace.path("landing"))
+    landing.adopt(read_table(spark, data_dir, "landing_bars"), "snapshot")
+    table = copy_of_served(spark, data_dir, workspace)
+    stream_feed(
+        spark,
+        table_pattern(data_dir, "feed_records"),
+        landing,
+        FolderTopic(workspace.path("topic")),
+        table,
+        workspace.path("quarantine"),
+        draining(workspace),
+    ).awaitTermination()
+    return read_snapshot(spark, table.name).select(*BAR_COLUMNS)
+
+
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct change of the stream exactly once, however often and late it came again."""
     workspace = Workspace.new(spark)
@@ -86,7 +169,7 @@ def stream_five_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     target = workspace.address("five_minute_bars")
     messages = _messages(spark, data_dir)
     quotes.stream_longer_bars(messages, target, draining(workspace)).awaitTermination()
-    return read_snapshot(spark, target.name).drop("day", "shard")
+    return read_snapshot(spark, target.name)
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,18 +181,12 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshot(spark, target.name)
 
 
-def stream_price_alerts(
-    spark: SparkSession, data_dir: str, *, days_per_batch: int = 7
-) -> DataFrame:
-    """The alerts for moves of 2%, from a replay of the topic in its order of arrival."""
+def stream_price_alerts(spark: SparkSession, data_dir: str, *, percent: float = 2) -> DataFrame:
+    """The alerts for moves of 2%, with the topic's messages taken in their order of arrival."""
     workspace = Workspace.new(spark)
     folder = workspace.path("alerts")
-    Files(spark).make_folder(folder)
-    archive = read_table(spark, data_dir, "change_messages")
-    replay = Replay(archive, broker_period(days_per_batch), workspace.path("replay"))
-    for _ in replay:
-        messages = replay.topic.stream(spark)
-        alerts.stream_alerts(messages, folder, draining(workspace)).awaitTermination()
+    messages = _topic(data_dir).in_order().stream(spark)
+    alerts.stream_alerts(messages, folder, draining(workspace), percent).awaitTermination()
     return read_folder(spark, folder, alerts.ALERT_SCHEMA)
 
 

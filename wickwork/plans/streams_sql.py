@@ -6,14 +6,18 @@ from wickwork.plans.common_sql import (
     CHANGES,
     LATEST_MESSAGE_FIRST,
     LONGER_BAR,
+    NORMALISED_BAR,
     bar_time,
+    decoded,
     each,
     exact,
     first_per_record,
+    json_integer,
     json_object,
     json_text,
 )
-from wickwork.plans.settings import FIRST_START
+from wickwork.plans.ingestion_sql import INGEST_FEED_RECORDS
+from wickwork.plans.settings import FEATURED_SYMBOL, FIRST_START, SAMPLE_RENEWAL
 from wickwork.schemas import FEED_FIELDS
 
 _ALL_VERSIONS = "(SELECT * FROM changes UNION ALL BY NAME SELECT * FROM served_bars)"
@@ -47,6 +51,42 @@ STREAM_CANDLE_REFRESH = f"""
 WITH {_NEWEST_VERSIONS} SELECT symbol, time, {CANDLE} FROM newest GROUP BY symbol, time
 """
 
+STREAM_LIVE_SHEETS = f"""
+WITH {_NEWEST_VERSIONS}
+SELECT if(symbol = '{FEATURED_SYMBOL}', 'one_symbol', 'other_symbols') AS sheet, time, {CANDLE}
+FROM newest WHERE symbol IS NOT NULL GROUP BY sheet, time
+"""
+
+STREAM_UPSERT_ENVELOPES = f"""
+WITH {decoded("change_envelopes", "$.payload.after")},
+deletes AS (
+    SELECT {json_integer("doc", "$.payload.before.record_id")} AS record_id,
+        min(broker_time) AS deleted_at, count(DISTINCT (topic_partition, topic_offset)) AS n
+    FROM documents WHERE {json_text("doc", "$.payload.op")} = 'd' GROUP BY ALL
+)
+SELECT {BAR}, deleted_at, coalesce(n, 0) AS n_deletes
+FROM changes LEFT JOIN deletes USING (record_id) {first_per_record(LATEST_MESSAGE_FIRST)}
+"""
+
+STREAM_EVOLVE_SCHEMA = f"""
+WITH {CHANGES},
+newest AS (
+    SELECT *, if(broker_time >= TIMESTAMP '{SAMPLE_RENEWAL}', doc, NULL) AS renewed
+    FROM {_ALL_VERSIONS} {first_per_record(LATEST_MESSAGE_FIRST)}
+)
+SELECT {BAR}, {json_text("renewed", "$.payload.venue")} AS venue,
+    CASE WHEN json_type(renewed, '$.payload.adjusted') = 'BOOLEAN'
+        THEN json_extract_string(renewed, '$.payload.adjusted') = 'true' END AS adjusted
+FROM newest
+"""
+
+STREAM_FEED_TO_SERVED = f"""
+SELECT {BAR} FROM (
+    SELECT {NORMALISED_BAR}, true AS is_new FROM ({INGEST_FEED_RECORDS})
+    UNION ALL SELECT {BAR}, false FROM served_bars
+) {first_per_record("event_time DESC NULLS LAST, is_new DESC")}
+"""
+
 STREAM_DROP_REDELIVERIES = f"WITH {CHANGES} SELECT DISTINCT {BAR} FROM changes"
 
 STREAM_FIVE_MINUTE_BARS = f"""

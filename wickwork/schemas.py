@@ -6,7 +6,7 @@ when the source inserted the row, and serves as the row's version.
 
 from collections.abc import Sequence
 
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
 PRICES = ("open", "high", "low", "close")
 NUMBERS = (*PRICES, "volume")
@@ -24,9 +24,8 @@ TOPIC_TIEBREAK = ("topic_offset", "topic_partition")
 
 MAX_SYMBOL_LENGTH = 40
 
-TOPIC_SCHEMA = (
-    "topic_partition BIGINT, topic_offset BIGINT, broker_time TIMESTAMP_NTZ, value BINARY"
-)
+PLACE_SCHEMA = "topic_partition BIGINT, topic_offset BIGINT, broker_time TIMESTAMP_NTZ"
+TOPIC_SCHEMA = f"{PLACE_SCHEMA}, value BINARY"
 FEED_LOG_SCHEMA = "feed_id BIGINT, received_at TIMESTAMP_NTZ, body STRING"
 LANDING_SCHEMA = (
     "record_id BIGINT, time TIMESTAMP_NTZ, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, "
@@ -59,7 +58,7 @@ def message_schema(path: str = "payload", columns: Sequence[str] = BAR_COLUMNS)
     return nested_at(path, payload_schema(columns))
 
 
-def nested_at(path: str, schema: StructType) -> StructType:
+def nested_at(path: str, schema: DataType) -> StructType:
     """``schema`` enclosed in one struct per step of a dotted ``path``, which may be empty."""
     for name in filter(None, reversed(path.split("."))):
         schema = StructType([StructField(name, schema)])

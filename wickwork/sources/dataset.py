@@ -5,15 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.operators.quality import Suite
 from wickwork.operators.rows import spread
 from wickwork.session import shared_folder, unique_name
 from wickwork.sources.catalog import Address, register_table
 from wickwork.sources.files import Files
 
-# Suites are configuration and are planned in one place, so there must be a bound on them.
-MAX_SUITES = 10_000
-
 
 def table_path(data_dir: str, table: str) -> str:
     """The Parquet file or folder that holds an input table."""
@@ -51,14 +47,6 @@ def read_sample(spark: SparkSession, data_dir: str, sample_name: str) -> str:
     return sample["body"]
 
 
-def read_suites(spark: SparkSession, data_dir: str) -> list[Suite]:
-    """The declared quality suites."""
-    declared = read_table(spark, data_dir, "quality_suites").take(MAX_SUITES + 1)
-    if len(declared) > MAX_SUITES:
-        raise ValueError(f"More than {MAX_SUITES} suites are declared.")
-    return [Suite.from_dict(row.asDict(recursive=True)) for row in declared]
-
-
 @dataclass(frozen=True)
 class Workspace:
     """A folder, and a prefix for catalog names, under which one job keeps what it writes."""

@@ -1,5 +1,6 @@
 """Folders of Parquet files, on any file system that Spark can reach."""
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from urllib.parse import quote, unquote
@@ -26,6 +27,11 @@ class Files:
         system, target = self._resolve(path)
         return system.makeQualified(target).toString()
 
+    def uri(self, path: str) -> str:
+        """``path`` as an absolute, percent-encoded URI."""
+        system, target = self._resolve(path)
+        return system.makeQualified(target).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         system, target = self._resolve(path)
@@ -61,6 +67,34 @@ class Files:
         system, target = self._resolve(path)
         system.createNewFile(target)
 
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        folder = path.rpartition("/")[0]
+        draft = unique_name(f"{folder}_drafts/draft")
+        system, target = self._resolve(draft)
+        stream = system.create(target)
+        stream.write(text.encode())
+        stream.close()
+        self.make_folder(folder)
+        self.move(draft, path)
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        system, target = self._resolve(path)
+        stream = system.open(target)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def move_contents(self, source: str, destination: str) -> None:
+        """Move what a folder holds, if it exists, into another, which need not exist yet."""
+        if not self.exists(destination):
+            self.move(source, destination)
+            return
+        for name in self.names_in(source):
+            self.move(f"{source}/{name}", f"{destination}/{name}")
+
     def move(self, source: str, destination: str) -> None:
         """Move a file or folder into an existing folder of the same file system."""
         system, target = self._resolve(destination)
@@ -100,12 +134,12 @@ def tuned_for_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
 def in_even_ranges(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Arrange rows for a partitioned write, giving each task an equally large range of them.
 
-    A small partition then becomes one file. A hot one is split along its leading columns, which
-    also lets readers skip its files. Partitions follow each other in the order of their hash, so
-    that a run of tiny ones doesn't fall to one task.
+    A small partition then becomes one file. A hot one is split and sorted along its first three
+    columns, which also lets readers skip most of it. Partitions follow each other in the order of
+    their hash, so that a run of tiny ones doesn't fall to one task.
     """
-    order = dict.fromkeys([*partition_by, *rows.columns])
-    return rows.repartitionByRange(F.xxhash64(*partition_by), *order)
+    order = [*partition_by, *[name for name in rows.columns if name not in partition_by][:3]]
+    return rows.repartitionByRange(F.xxhash64(*partition_by), *order).sortWithinPartitions(*order)
 
 
 def write_partitioned(rows: DataFrame, folder: str, by: Sequence[str]) -> None:
@@ -129,28 +163,38 @@ def append_numbered(
     folder: str,
     batch: str,
     column: str,
-    numbered_after: Callable[[int], DataFrame],
+    numbered_after: Callable[[dict[int, int]], DataFrame],
+    within: str | None = None,
 ) -> None:
-    """Add a batch whose ``column`` goes on after the greatest number in the folder, or after 0.
+    """Add a batch whose ``column`` goes on after the greatest numbers in the folder.
 
-    Each finished batch leaves a marker with its greatest number, so earlier batches are never
-    scanned. A finished batch isn't written again, and so keeps its numbers.
+    ``numbered_after`` is given the greatest number so far of each sequence: of each value of the
+    column ``within``, or else of the single sequence 0. Each finished batch leaves a note of these,
+    so earlier batches are never scanned. A finished batch isn't written again.
 
     Raises:
         RuntimeError: If another batch was interrupted, since both would get the same numbers.
     """
-    files, markers = Files(spark), f"{folder}/_finished"
-    entries = (name.rpartition("@") for name in files.names_in(markers))
-    finished = {unquote(name): int(number) for name, _, number in entries}
+    files = Files(spark)
+    finished = finished_batches(files, folder)
     if batch in finished:
         return
     if interrupted := set(files.values_in(folder, "batch")) - {batch, *finished}:
         raise RuntimeError(f"Repeat the interrupted write of {min(interrupted)} to {folder} first.")
-    after = max(finished.values(), default=0)
-    append_once(numbered_after(after), folder, batch)
-    written = read_batch(spark, folder, f"{column} BIGINT", batch)
-    greatest = written.agg(F.coalesce(F.max(column), F.lit(after))).first()[0]
-    files.touch(f"{markers}/{quote(batch, safe='')}@{greatest}")
+    ends = dict(json.loads(files.read_text(max(finished.values())))) if finished else {}
+    append_once(numbered_after(ends), folder, batch)
+    schema = ", ".join(f"{name} BIGINT" for name in filter(None, [column, within]))
+    written = read_batch(spark, folder, schema, batch)
+    for sequence, end in written.groupBy(within or F.lit(0).alias("only")).max(column).collect():
+        ends[sequence] = max(end, ends.get(sequence, end))
+    note = f"{folder}/_finished/{len(finished):012d}@{quote(batch, safe='')}"
+    files.write_text(note, json.dumps(list(ends.items())))
+
+
+def finished_batches(files: Files, folder: str) -> dict[str, str]:
+    """The batches that ``append_numbered`` has finished, each with the path of its note."""
+    notes = files.names_in(f"{folder}/_finished")
+    return {unquote(note.partition("@")[2]): f"{folder}/_finished/{note}" for note in notes}
 
 
 def read_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -1,31 +1,67 @@
-"""The vendor's CSV downloads, read as numbered lines."""
+"""The vendor's CSV downloads as files, each read whole as ``file_id``, ``symbol``, ``content``."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.operators.landing import tag_symbol
-from wickwork.operators.ordering import number_all, number_within
+from wickwork.operators.ordering import number_all
+from wickwork.session import cut_lineage, join_side, ship_with_tasks
+from wickwork.sources.files import Files
+
+ship_with_tasks(__name__)
+
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def read_history(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
-    """Read UTF-8 CSV files: those of one ``symbol``, or all under ``<path>/symbol=<ticker>/``.
+    """Read the files of one ``symbol``, or all under ``<path>/symbol=<ticker>/``.
 
-    Returns ``file_id``, ``line_no``, ``symbol`` and the raw ``line``. Files are numbered from 1 in
-    the order of their paths, so name later downloads to sort later. Lines are numbered from 0 and
-    are not parsed here: the loader needs blank and broken ones too, to report them.
+    Files are numbered from 1 in the order of their paths, so name later downloads to sort later.
     """
     if symbol is None:
-        text = spark.read.schema("value STRING, symbol STRING").text(path)
+        files = _whole_files(spark, path, f"{_FILE_SCHEMA}, symbol STRING")
     else:
-        text = tag_symbol(spark.read.text(path), symbol)
-    lines = text.select(
-        "symbol",
-        F.col("value").alias("line"),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("read_order"),
+        files = tag_symbol(_whole_files(spark, path, _FILE_SCHEMA), symbol)
+    numbers = number_all(files.select("path"), ["path"], "file_id", start=1)
+    return files.join(join_side(numbers), "path").select("file_id", "symbol", "content")
+
+
+def archive_downloads(downloads: DataFrame, folder: str) -> DataFrame:
+    """Store each ``content`` unchanged as ``<folder>/<file_id>.csv``, and read the downloads back.
+
+    A null content gets no file and comes back as null. Spark's own writers can't write bare bytes,
+    so the folder must be on a file system that pyarrow knows.
+    """
+    files = Files(downloads.sparkSession)
+    files.make_folder(folder)
+    uri = files.uri(folder)
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for file_id, content in zip(batch["file_id"], batch["content"], strict=True):
+                if content.is_valid:
+                    with system.open_output_stream(f"{root}/{file_id}.csv") as file:
+                        file.write(content.as_buffer())
+            yield batch.drop_columns("content").append_column("stored", batch["content"].is_valid())
+
+    manifest = downloads.select("file_id", "symbol", "content").mapInArrow(
+        store, "file_id BIGINT, symbol STRING, stored BOOLEAN"
+    )
+    manifest = cut_lineage(manifest)
+    contents = _whole_files(downloads.sparkSession, folder, _FILE_SCHEMA).select(
+        F.substring_index("_metadata.file_name", ".", 1).cast("bigint").alias("file_id"), "content"
     )
-    numbered = number_within(lines, ["file_path"], ["file_block_start", "read_order"], "line_no")
-    paths = numbered.where(F.col("line_no") == 0).select("file_path")
-    files = number_all(paths, ["file_path"], "file_id", start=1)
-    return numbered.join(files, "file_path").select("file_id", "line_no", "symbol", "line")
+    # Spark's reader passes over empty files.
+    content = F.coalesce("content", F.when(F.col("stored"), F.lit(b"")))
+    return manifest.join(contents, "file_id", "left").select(
+        "file_id", "symbol", content.alias("content")
+    )
+
+
+def _whole_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.format("binaryFile").schema(schema).load(path)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from wickwork.operators.landing import assign_record_ids
 from wickwork.schemas import BAR_COLUMNS, LANDING_SCHEMA
-from wickwork.sources.files import Files, append_numbered, read_batch, read_folder
+from wickwork.sources.files import Files, append_numbered, finished_batches, read_batch, read_folder
 
 
 class LandingTable:
@@ -25,6 +25,10 @@ class LandingTable:
         """The nine bar columns of all loads."""
         return read_folder(self._spark, self.folder, LANDING_SCHEMA)
 
+    def has_finished(self, load_id: str) -> bool:
+        """Whether a load of this name is stored in full."""
+        return load_id in finished_batches(Files(self._spark), self.folder)
+
     def adopt(self, rows: DataFrame, load_id: str) -> None:
         """Take over rows that already have their ids, such as a snapshot of a source database."""
         bars = rows.select(*BAR_COLUMNS)
@@ -38,8 +42,8 @@ class LandingTable:
         traces = [field for field in rows.schema if field.name not in BAR_COLUMNS]
         schema = StructType([*StructType.fromDDL(LANDING_SCHEMA), *traces])
 
-        def keyed_after(last_id: int) -> DataFrame:
-            return assign_record_ids(rows, order, after=last_id).select(*schema.names)
+        def keyed_after(last_ids: dict[int, int]) -> DataFrame:
+            return assign_record_ids(rows, order, after=last_ids.get(0, 0)).select(*schema.names)
 
         append_numbered(self._spark, self.folder, load_id, "record_id", keyed_after)
         return read_batch(self._spark, self.folder, schema.toDDL(), load_id)

@@ -1,65 +1,71 @@
 """The served table: one row per symbol and record, in one folder per symbol."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from wickwork.operators.keyed import Policy, upsert
+from wickwork.operators.keyed import Policy, upsert, was_written
 from wickwork.operators.lineage import with_lineage
 from wickwork.schemas import (
     BAR_COLUMNS,
     BAR_SCHEMA,
     LINEAGE_COLUMNS,
     LINEAGE_SCHEMA,
+    PLACE_SCHEMA,
     RECORD_KEY,
     TOPIC_TIEBREAK,
 )
+from wickwork.session import cut_lineage
 from wickwork.sources.catalog import Address
-from wickwork.sources.tables import FollowUp, PartitionedTable
+from wickwork.sources.files import Files
+from wickwork.sources.keyed_tables import Commit, FollowUp, KeyedTable
 
-# A block of a symbol with a third of all rows then takes about 250 MB.
-DEFAULT_IDS_PER_BLOCK = 10_000_000
+# Spark gives files in different folders the same name, so the folder is part of it.
+_FILE_NAME = "coalesce(file_name, substring_index(_metadata.file_path, '/', -2))"
 
-_SOURCE_TYPES = {
-    "topic_partition": "BIGINT",
-    "topic_offset": "BIGINT",
-    "broker_time": "TIMESTAMP_NTZ",
-}
-_SOURCE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _SOURCE_TYPES.items())
-# Spark gives files in different folders the same name, so the two folders are part of it.
-_FILE_NAME = "coalesce(file_name, substring_index(_metadata.file_path, '/', -3))"
 
-
-class ServedTable(PartitionedTable):
+class ServedTable(KeyedTable):
     """The table that dashboards and quality checks read.
 
-    Readers use ``address.name``, a view of the nine bar columns and five lineage columns. Behind
-    it stands the partitioned table ``<name>_store``, which also remembers the message that each
+    Readers use ``address.name``, a view of the nine bar columns, the five lineage columns and any
+    that were added. ``file_name`` is the file that a row's last change was written to. Behind the
+    view stands the partitioned table ``<name>_store``, which also remembers the message that each
     row came from, so that ties are settled alike however messages are batched.
 
-    A symbol's folder is divided into blocks of record ids. Ids only grow, so new bars land in the
-    last block and a correction rewrites one block, not the symbol's whole history.
-    ``ids_per_block`` is fixed when the table is created, and ignored afterwards.
+    Files are sorted by ``record_id``. Ids only grow, so looking up new bars skips all old files by
+    their statistics, and a correction reads little more than the rows around it.
     """
 
-    def __init__(
-        self, spark: SparkSession, address: Address, ids_per_block: int = DEFAULT_IDS_PER_BLOCK
-    ) -> None:
-        super().__init__(
-            spark,
-            address.store,
-            f"{BAR_SCHEMA}, {LINEAGE_SCHEMA}, {_SOURCE_SCHEMA}, id_block BIGINT",
-            partition_by=["symbol", "id_block"],
-        )
+    def __init__(self, spark: SparkSession, address: Address) -> None:
         self.name = address.name
-        self._ids_per_block = self.fixed_setting("ids_per_block", ids_per_block)
-        stamped = [name for name in LINEAGE_COLUMNS if name != "file_name"]
-        self.create_view(self.name, [*BAR_COLUMNS, *stamped, f"{_FILE_NAME} AS file_name"])
-
-    def read(self) -> DataFrame:
-        """All stored columns. ``file_name`` is the file that a row's last change was written to."""
-        return super().read().withColumn("file_name", F.expr(_FILE_NAME))
+        self._additions = f"{address.folder}/_settings/added_columns"
+        files = Files(spark)
+        added = [files.read_text(f"{self._additions}/{n}") for n in files.names_in(self._additions)]
+        self._added = [field for ddl in added for field in StructType.fromDDL(ddl)]
+        schema = ", ".join([BAR_SCHEMA, LINEAGE_SCHEMA, PLACE_SCHEMA, *added])
+        super().__init__(spark, address.store, schema, RECORD_KEY, partition="symbol")
+        self._update_catalog()
+
+    def add_columns(self, fields: Iterable[StructField]) -> None:
+        """Give the table those of the fields that it lacks. Stored rows are null in them.
+
+        Raises:
+            ValueError: If the table has one of them with another type.
+        """
+        known = {field.name: field.dataType for field in self._added}
+        for field in fields:
+            if field.name not in known:
+                note = f"{self._additions}/{len(self._added):06d}"
+                self._files.write_text(note, StructType([field]).toDDL())
+                self._added.append(field)
+                self._columns.append(field.name)
+            elif known[field.name] != field.dataType:
+                raise ValueError(f"{self.name} already has {field.name} with another type.")
+        if len(self._added) > len(known):
+            self._update_catalog()
 
     def load(self, rows: DataFrame) -> None:
         """Fill the table with rows that have their lineage; loading them again doubles nothing."""
@@ -75,20 +81,36 @@ class ServedTable(PartitionedTable):
     ) -> None:
         """Merge normalised bars, stamping the rows written with the time ``at``.
 
-        Changes that carry no place in a topic win their ties. ``then`` sees each merged row with
-        its ``outcome`` and the row that it ``superseded``.
+        Changes that carry no place in a topic win their ties. ``then`` sees each key of the batch
+        with its ``outcome``, its ``time`` and, if a row was replaced, that row's ``former_time``.
         """
+        if not self._awaits(commit_id, then):
+            return
         tiebreak = [name for name in TOPIC_TIEBREAK if name in changes.columns]
-
-        def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            return upsert(stored, incoming, RECORD_KEY, "event_time", tiebreak, policy)
-
-        self.merge(self._as_stored(with_lineage(changes, at)), combine, commit_id, then)
+        incoming = self._as_stored(with_lineage(changes, at))
+        versions = self.matching(changes.select(*RECORD_KEY), along="record_id").select(
+            *RECORD_KEY, "time", "event_time", *TOPIC_TIEBREAK, "commit_id"
+        )
+        stored = incoming.limit(0).unionByName(versions, allowMissingColumns=True)
+        merged = cut_lineage(upsert(stored, incoming, RECORD_KEY, "event_time", tiebreak, policy))
+        former_time = F.col("superseded.time").alias("former_time")
+        effects = merged.select(*RECORD_KEY, "outcome", "time", former_time)
+        retired = merged.where(F.isnotnull("superseded")).select("superseded.*")
+        self._commit(Commit(merged.where(was_written()), retired, effects), commit_id, then)
+
+    def _read_as(self) -> dict[str, str]:
+        return super()._read_as() | {"file_name": _FILE_NAME}
+
+    def _update_catalog(self) -> None:
+        present = self._spark.table(self.address.name).columns
+        if absent := [field for field in self._added if field.name not in present]:
+            columns = StructType(absent).toDDL()
+            self._spark.sql(f"ALTER TABLE {self.address.name} ADD COLUMNS ({columns})")
+        added = (f"`{field.name}`" for field in self._added)
+        self.create_view(self.name, [*BAR_COLUMNS, *LINEAGE_COLUMNS, *added])
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
-        source = (
-            name if name in rows.columns else f"CAST(NULL AS {kind}) AS {name}"
-            for name, kind in _SOURCE_TYPES.items()
-        )
-        block = f"record_id DIV {self._ids_per_block} AS id_block"
-        return rows.selectExpr(*BAR_COLUMNS, *LINEAGE_COLUMNS, *source, block)
+        optional = [*StructType.fromDDL(f"{PLACE_SCHEMA}, commit_id STRING"), *self._added]
+        absent = [field for field in optional if field.name not in rows.columns]
+        nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
+        return rows.withColumns(nulls).select(*self._columns)

@@ -1,46 +1,45 @@
-"""Partitioned Parquet tables that take in batch after batch, each exactly once.
+"""Partitioned Parquet tables whose partitions are replaced whole, once per batch.
 
-Plain Parquet has no merge, so a batch is merged by rewriting the partitions that it touches.
-Spark replaces those one after the other, and a failure in between would lose rows. Each merge
-therefore goes in three steps:
+This suits small tables, and those that are mostly loaded. Large ones that take in batch after batch
+are kept as in ``keyed_tables``. Spark replaces partitions one after the other, and a failure in
+between would lose rows. Each rewrite therefore goes in three steps:
 
-1. The new content of the touched partitions is written to ``_staging/``.
+1. The new content of the partitions is written to ``_staging/``.
 2. It is published from there by a dynamic partition overwrite.
 3. An empty file in ``_commits/`` records that the commit is done.
 
-The next merge first publishes whatever is staged but not done, and skips a commit that is done.
+The next write first publishes whatever is staged but not done, and skips a commit that is done.
 A table has one writer at a time, and readers may see a commit half published.
 """
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructType
 
+from wickwork.functions.folder_names import STAND_IN, fits_folder_name
 from wickwork.operators.keyed import matching_rows
-from wickwork.sources.catalog import Address, read_snapshot, register_table
+from wickwork.session import join_side
+from wickwork.sources.catalog import Address, register_table
 from wickwork.sources.files import Files, in_even_ranges, tuned_for_many_folders
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
-"""Gives the new content of some partitions from their stored rows and a batch of changes."""
-
-FollowUp = Callable[[DataFrame, str], None]
-"""Acts on the merged rows of a commit, given with its id. A retry may call it again."""
-
-# Up to this many touched partitions are named in a filter; beyond it a join finds them.
-MAX_NAMED_PARTITIONS = 50_000
+"""Gives the rows that take the place of some stored ones, from those and a batch of changes."""
 
 
 class PartitionedTable:
-    """A catalog table, created on first use, whose partitions are replaced whole.
+    """A catalog table that is created on first use.
+
+    Symbols that can't name a folder share the folder ``symbol=__OTHER__`` and keep their text in
+    the column ``exact_symbol``. ``read`` and the table's views put it back.
 
     Args:
         spark: The session whose catalog holds the table.
         address: The table's name and folder.
-        schema: All columns, as DDL.
+        schema: All columns, as DDL. Files are sorted by the first that is no partition column.
         partition_by: The partition columns. They must derive from a row's key, so that no change
             moves a row to another partition.
     """
@@ -50,22 +49,25 @@ class PartitionedTable:
     ) -> None:
         self.address = address
         self._spark = spark
+        self._columns = StructType.fromDDL(schema).names
         self._partition_by = list(partition_by)
+        self._by_symbol = "symbol" in partition_by
         self._files = Files(spark)
         self._staging = f"{address.folder}/_staging"
         self._commits = f"{address.folder}/_commits"
         self._files.make_folder(address.folder)
-        register_table(spark, address, schema, partition_by)
-        self._columns = spark.table(address.name).columns
+        stored_schema = f"{schema}, exact_symbol STRING" if self._by_symbol else schema
+        register_table(spark, address, stored_schema, partition_by)
 
     def read(self) -> DataFrame:
         """All rows, as of now."""
-        return read_snapshot(self._spark, self.address.name)
+        self._refresh()
+        return self._spark.sql(self._query())
 
     def create_view(self, name: str, columns: Sequence[str], where: str = "true") -> None:
         """Give readers a catalog name for the table without its bookkeeping rows and columns."""
-        query = f"SELECT {', '.join(columns)} FROM {self.address.name} WHERE {where}"
-        self._spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {query}")
+        query = f"SELECT {', '.join(columns)} FROM ({self._query()}) WHERE {where}"
+        self._spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
     def fixed_setting(self, name: str, proposed: int) -> int:
         """A number that shapes the partitions: the first value ever ``proposed`` for it holds.
@@ -81,33 +83,21 @@ class PartitionedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` holds. The rows must not come from this table."""
-        ranges = in_even_ranges(rows.select(*self._columns), self._partition_by)
-        with tuned_for_many_folders(rows.sparkSession):
-            ranges.write.insertInto(self.address.name, overwrite=True)
+        self._overwrite(rows)
 
-    def merge(
-        self, changes: DataFrame, combine: Combine, commit_id: str, then: FollowUp | None = None
-    ) -> None:
+    def merge(self, changes: DataFrame, combine: Combine, commit_id: str) -> None:
         """Rewrite the partitions that ``changes`` touches, unless that commit is already done.
 
-        ``combine`` must leave a row in each of them. It may add columns, which only ``then``
-        sees. ``changes`` is read twice, so cache it if it is costly.
+        ``combine`` must leave a row in each of them. ``changes`` is read twice, so cache it if it
+        is costly.
         """
-        self.finish_interrupted(then)
+        self._finish_rewrites()
         if self.is_done(commit_id):
             return
-        stored = self._rows_touched_by(changes)
-        if stored is None:
-            return
-        with self._files.scratch_folder(self._staging, commit_id) as folder:
-            self._publish(self._stage(combine(stored, changes), folder), commit_id, then)
-
-    def finish_interrupted(self, then: FollowUp | None = None) -> None:
-        """Publish a merge that was staged but not finished. Its staging folder stays."""
-        for name in self._files.names_in(self._staging):
-            folder, commit_id = f"{self._staging}/{name}", name.rpartition("_")[0]
-            if self._files.is_complete(folder) and not self.is_done(commit_id):
-                self._publish(self._spark.read.parquet(folder), commit_id, then)
+        touched = join_side(changes.select(*self._partition_by).distinct())
+        if not touched.isEmpty():
+            stored = matching_rows(self.read().where(within_bounds(touched)), touched)
+            self._rewrite(combine(stored, changes), commit_id)
 
     def has_commits(self) -> bool:
         """Whether anything has been merged into the table."""
@@ -121,49 +111,64 @@ class PartitionedTable:
         """Record that the table has taken in this commit."""
         self._files.touch(f"{self._commits}/{commit_id}")
 
-    def _stage(self, merged: DataFrame, folder: str) -> DataFrame:
-        with tuned_for_many_folders(merged.sparkSession):
-            # Staged files are short-lived, so building dictionaries for them doesn't pay.
-            merged.write.option("parquet.enable.dictionary", False).parquet(folder, mode="append")
-        self._files.mark_complete(folder)
-        return self._spark.read.schema(merged.schema).parquet(folder)
-
-    def _publish(self, staged: DataFrame, commit_id: str, then: FollowUp | None) -> None:
-        self.load(staged)
-        if then is not None:
-            then(staged, commit_id)
-        self.mark_done(commit_id)
-
-    def _rows_touched_by(self, changes: DataFrame) -> DataFrame | None:
-        """The stored rows of the partitions that ``changes`` falls into; None without changes."""
-        partitions = changes.select(*self._partition_by).distinct()
-        label = f"xxhash64({', '.join(self._partition_by)})"
-        named = partitions.selectExpr("*", f"{label} AS _label").take(MAX_NAMED_PARTITIONS + 1)
-        if not named:
-            return None
-        if len(named) > MAX_NAMED_PARTITIONS:
-            return matching_rows(self.read(), partitions)
-        # Hashes pick the combinations of values; a collision would only rewrite a partition more.
-        touched = F.expr(f"{label} IN ({', '.join(str(row['_label']) for row in named)})")
-        # A metastore can't evaluate those, so each column's bounds are given as well.
-        bounds = (_spans(field, {row[field.name] for row in named}) for field in partitions.schema)
-        return self.read().where(reduce(operator.and_, bounds, touched))
-
-
-class DailyTable(PartitionedTable):
-    """A table of rows per symbol and time, partitioned by ``day`` and by a ``shard`` of symbols.
-
-    A batch rewrites the current day and, for each late row, one shard of an earlier day. Choose
-    ``n_shards``, which is fixed when the table is created, so that a shard of a day fills a file.
-    """
-
-    def __init__(self, spark: SparkSession, address: Address, schema: str, n_shards: int) -> None:
-        super().__init__(spark, address, f"{schema}, day DATE, shard INT", ["day", "shard"])
-        self._n_shards = self.fixed_setting("n_shards", n_shards)
+    def _refresh(self) -> None:
+        self._spark.catalog.refreshTable(self.address.name)
+
+    def _read_as(self) -> dict[str, str]:
+        """The SQL expression by which each column is read from the files."""
+        return {name: f"`{name}`" for name in self._columns}
+
+    def _query(self) -> str:
+        def select(**instead: str) -> str:
+            columns = (f"{sql} AS `{name}`" for name, sql in (self._read_as() | instead).items())
+            return f"SELECT {', '.join(columns)} FROM {self.address.name}"
+
+        if not self._by_symbol:
+            return select()
+        # Two branches rather than one expression, so that a filter on symbol still prunes folders.
+        return f"""{select()} WHERE symbol IS NULL OR symbol != '{STAND_IN}'
+            UNION ALL {select(symbol="exact_symbol")} WHERE symbol = '{STAND_IN}'"""
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """The rows as the files hold them, in even and sorted ranges."""
+        rows = rows.select(*self._columns)
+        if self._by_symbol:
+            unfit = ~fits_folder_name("symbol")
+            rows = rows.withColumns(
+                {"symbol": self._folder_value("symbol"), "exact_symbol": F.when(unfit, rows.symbol)}
+            )
+        return in_even_ranges(rows, self._partition_by)
+
+    @staticmethod
+    def _folder_value(name: str) -> Column:
+        if name != "symbol":
+            return F.col(name)
+        return F.when(fits_folder_name(name), F.col(name)).otherwise(STAND_IN)
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        in_table_order = self._laid_out(rows).select(*self._spark.table(self.address.name).columns)
+        with tuned_for_many_folders(rows.sparkSession):
+            in_table_order.write.insertInto(self.address.name, overwrite=True)
 
-    def locate(self, rows: DataFrame, time: Column) -> DataFrame:
-        """Add the partition columns to rows that have a ``symbol``."""
-        return rows.withColumns({"day": time.cast("date"), "shard": symbol_shard(self._n_shards)})
+    def _rewrite(self, rows: DataFrame, commit_id: str) -> None:
+        with self._files.scratch_folder(self._staging, commit_id) as folder:
+            # Staged files are short-lived, so building dictionaries for them doesn't pay.
+            rows.write.option("parquet.enable.dictionary", False).parquet(folder, mode="append")
+            self._files.mark_complete(folder)
+            self._overwrite(self._spark.read.schema(rows.schema).parquet(folder))
+            self.mark_done(commit_id)
+
+    def _finish_rewrites(self) -> None:
+        for folder, commit_id in self._interrupted(self._staging):
+            self._overwrite(self._spark.read.parquet(folder))
+            self.mark_done(commit_id)
+
+    def _interrupted(self, parent: str) -> Iterator[tuple[str, str]]:
+        """The folders and ids of the commits that were fully staged but not finished."""
+        for name in self._files.names_in(parent):
+            folder, commit_id = f"{parent}/{name}", name.rpartition("_")[0]
+            if self._files.is_complete(folder) and not self.is_done(commit_id):
+                yield folder, commit_id
 
 
 def symbol_shard(n_shards: int) -> Column:
@@ -171,9 +176,12 @@ def symbol_shard(n_shards: int) -> Column:
     return F.pmod(F.xxhash64("symbol"), F.lit(n_shards)).cast("int")
 
 
-def _spans(field: StructField, values: set) -> Column:
-    """True from the least to the greatest of ``values``; everywhere if null is among them."""
-    if None in values:
-        return F.lit(True)
-    least, greatest = (F.lit(str(pick(values))).cast(field.dataType) for pick in (min, max))
-    return F.col(field.name).between(least, greatest)
+def within_bounds(keys: DataFrame) -> Column:
+    """A filter for folders and files: each column of ``keys`` is null or within its extremes."""
+    extremes = (F.array(F.min(name), F.max(name)).cast("ARRAY<STRING>") for name in keys.columns)
+    spans = (
+        F.isnull(field.name)
+        | F.col(field.name).between(*(F.lit(end).cast(field.dataType) for end in ends))
+        for field, ends in zip(keys.schema, keys.agg(*extremes).first(), strict=True)
+    )
+    return reduce(operator.and_, spans)

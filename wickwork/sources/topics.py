@@ -1,7 +1,7 @@
 """Change topics: on a Kafka broker, or as a folder of Parquet files with the same columns."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from enum import StrEnum
 
@@ -39,6 +39,10 @@ class BrokerTopic:
         options = self.options(start, n_tasks=spark.sparkContext.defaultParallelism)
         return from_broker_rows(spark.readStream.format("kafka").options(**options).load())
 
+    def in_order(self) -> "BrokerTopic":
+        """This topic, whose batches always follow the order of offsets."""
+        return self
+
     def publish(self, rows: DataFrame, sent_at: datetime, batch: str) -> None:
         """Send landing rows as change messages, keyed by record. The broker stamps their time.
 
@@ -80,11 +84,17 @@ class FolderTopic:
         n_partitions: Over how many topic partitions ``publish`` deals its messages.
         split_backlog: Whether a backlog is worked off in batches of bounded size. Files come in
             no particular order, so a reader that relies on order must take it as one batch.
+        position: The columns that say where in its partition a message stands.
     """
 
     folder: str
     n_partitions: int = 6
     split_backlog: bool = True
+    position: tuple[str, ...] = ("topic_offset",)
+
+    def in_order(self) -> "FolderTopic":
+        """This topic with any backlog as one batch, so that no message follows a later one."""
+        return replace(self, split_backlog=False)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages of the topic as a stream."""
@@ -97,7 +107,7 @@ class FolderTopic:
         folder, once. A restart finds that note and so skips nothing that has arrived since.
         """
         files, note = Files(spark), f"{checkpoint}/topic_end"
-        position = F.struct("broker_time", "topic_offset")
+        position = F.struct(*self.position)
         has_started = files.exists(f"{checkpoint}/metadata") or files.is_complete(note)
         if Start(start) is Start.LATEST and not has_started:
             ends = self.read(spark).groupBy("topic_partition").agg(F.max(position).alias("end"))
@@ -120,10 +130,12 @@ class FolderTopic:
     def publish(self, rows: DataFrame, sent_at: datetime, batch: str) -> None:
         """Add landing rows as change messages, once per ``batch``."""
 
-        def messages_after(last_offset: int) -> DataFrame:
-            return as_topic_rows(rows, self.n_partitions, last_offset, sent_at)
+        def messages_after(last_offsets: dict[int, int]) -> DataFrame:
+            return as_topic_rows(rows, self.n_partitions, last_offsets, sent_at)
 
-        append_numbered(rows.sparkSession, self.folder, batch, "topic_offset", messages_after)
+        append_numbered(
+            rows.sparkSession, self.folder, batch, "topic_offset", messages_after, "topic_partition"
+        )
 
 
 Topic = BrokerTopic | FolderTopic
@@ -155,11 +167,14 @@ class Replay:
     """Feeds an archive of messages back into a folder topic, one delivery at a time.
 
     The archive is split in a single pass by ``delivery``, a whole number per message. Run a stream
-    to its end after each delivery, and it sees them as separate batches, in order.
+    to its end after each delivery, and it sees them as separate batches, in order. Deliveries go by
+    the broker's clock, so that is also what marks the end of the replayed topic.
     """
 
     def __init__(self, archive: DataFrame, delivery: Column, folder: str) -> None:
-        self.topic = FolderTopic(f"{folder}/topic", split_backlog=False)
+        self.topic = FolderTopic(
+            f"{folder}/topic", split_backlog=False, position=("broker_time", "topic_offset")
+        )
         self._waiting = f"{folder}/waiting"
         self._files = Files(archive.sparkSession)
         self._files.make_folder(self.topic.folder)

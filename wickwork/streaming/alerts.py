@@ -6,9 +6,11 @@ of the stream. Every task therefore drops the repeats, corrections and late bars
 before the shuffle, and a symbol that floods the topic reaches its state as a trickle.
 """
 
+import math
 from collections.abc import Iterator
-from decimal import Decimal
+from fractions import Fraction
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wickwork.functions.clock import epoch_micros, epoch_millis, from_epoch_millis
-from wickwork.functions.numbers import direction
+from wickwork.functions.numbers import TICKS_PER_UNIT, direction
 from wickwork.operators.messages import decode_messages
 from wickwork.session import ship_with_tasks
 from wickwork.streaming.runner import StreamSettings, start_appending
@@ -27,6 +29,7 @@ ALERT_SCHEMA = (
     "symbol STRING, time TIMESTAMP_NTZ, close DOUBLE, anchor_close DOUBLE, direction STRING"
 )
 
+_FIRST_REACH = 64
 _ARRIVAL_ORDER = ["broker_micros", "topic_partition", "topic_offset"]
 
 
@@ -37,14 +40,12 @@ def stream_alerts(
 
     Batches must follow the order of ``broker_time``; within a batch the order doesn't matter.
     """
-    threshold = Decimal(str(percent)) / 100
+    threshold = Fraction(str(percent)) / 100
 
     def follow_symbol(
         key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        advances = None
-        for chunk in chunks:
-            advances = _advancing(pd.concat([advances, chunk], ignore_index=True))
+        advances = _advancing(pd.concat(chunks, ignore_index=True))
         if state.exists:
             reached, anchor = state.get
             advances = advances[advances["time_millis"] > reached]
@@ -52,10 +53,10 @@ def stream_alerts(
             anchor = float(advances["close"].iloc[0])
         if advances.empty:
             return
-        alerts = list(_alerts(advances, anchor, threshold))
-        state.update((int(advances["time_millis"].iloc[-1]), alerts[-1][1] if alerts else anchor))
-        columns = ["time_millis", "close", "anchor_close"]
-        yield pd.DataFrame(alerts, columns=columns).assign(symbol=key[0])
+        alerts = advances.iloc[_crossings(advances["close"].to_numpy(), anchor, threshold)]
+        anchors = np.append(anchor, alerts["close"])
+        state.update((int(advances["time_millis"].iloc[-1]), float(anchors[-1])))
+        yield alerts[["time_millis", "close"]].assign(anchor_close=anchors[:-1], symbol=key[0])
 
     quotes = (
         decode_messages(messages, ["symbol", "time", "close"])
@@ -97,13 +98,20 @@ def _advancing(quotes: pd.DataFrame) -> pd.DataFrame:
     return arrived[arrived["time_millis"] == reached].drop_duplicates(["symbol", "time_millis"])
 
 
-def _alerts(
-    advances: pd.DataFrame, anchor: float, threshold: Decimal
-) -> Iterator[tuple[int, float, float]]:
-    """Time, close and former anchor of each alert. Prices are compared as exact decimals."""
-    level = Decimal(repr(anchor))
-    for time, close in zip(advances["time_millis"], advances["close"], strict=True):
-        price = Decimal(repr(close))
-        if abs(price - level) >= level * threshold:
-            yield time, close, float(level)
-            level = price
+def _crossings(closes: np.ndarray, anchor: float, threshold: Fraction) -> list[int]:
+    """The places of the closes that alert. Prices are compared in whole ticks, and so exactly.
+
+    The search looks ever further ahead while it finds nothing, which keeps its work linear.
+    """
+    ticks = np.rint(np.append(anchor, closes).astype(np.longdouble) * TICKS_PER_UNIT)
+    found, start, reach = [0], 1, _FIRST_REACH
+    while start < len(ticks):
+        level = ticks[found[-1]]
+        least_move = np.longdouble(math.ceil(int(level) * threshold))
+        crossing = np.flatnonzero(abs(ticks[start : start + reach] - level) >= least_move)
+        if len(crossing):
+            found.append(start + crossing[0])
+            start, reach = found[-1] + 1, _FIRST_REACH
+        else:
+            start, reach = start + reach, 2 * reach
+    return [place - 1 for place in found[1:]]

@@ -1,8 +1,8 @@
 """A stored table of candlesticks that follows the served table batch by batch.
 
-Candles derive from exact totals, so a refresh adds the bars that a batch wrote and takes out those
-that it replaced. No bar is read again, and a correction that moves a bar to another time corrects
-both candles.
+A refresh computes anew, from the served bars, just the candles whose bars a batch has written or
+replaced. So a correction leaves no trace of the value before it, and one that moves a bar to
+another time corrects both candles.
 """
 
 from typing import Any
@@ -14,55 +14,55 @@ from pyspark.sql.streaming import StreamingQuery
 from wickwork.operators.candles import (
     CANDLE_COLUMNS,
     STORED_CANDLE_SCHEMA,
-    TOTAL_COLUMNS,
     add_totals,
+    in_time_order,
     price_totals,
     with_candles,
 )
 from wickwork.operators.keyed import was_written
-from wickwork.operators.series import BAR_KEY
-from wickwork.schemas import PRICES
+from wickwork.operators.members import MemberSet
+from wickwork.operators.series import BAR_KEY, bar_date
 from wickwork.sources.catalog import Address
+from wickwork.sources.keyed_tables import KeyedTable
 from wickwork.sources.served import ServedTable
-from wickwork.sources.tables import DailyTable
 from wickwork.sources.topics import Topic
 from wickwork.streaming.runner import StreamSettings
 from wickwork.streaming.upserts import stream_upsert
 
-_PLACED_KEY = (*BAR_KEY, "day", "shard")
 
-
-class CandleTable(DailyTable):
+class CandleTable(KeyedTable):
     """One candle per symbol and time. Readers use ``address.name``, a view without the totals."""
 
-    def __init__(self, spark: SparkSession, address: Address, n_shards: int = 1) -> None:
-        schema = f"symbol STRING, time TIMESTAMP_NTZ, {STORED_CANDLE_SCHEMA}"
-        super().__init__(spark, address.store, schema, n_shards)
+    def __init__(self, spark: SparkSession, address: Address) -> None:
+        schema = f"time TIMESTAMP_NTZ, symbol STRING, {STORED_CANDLE_SCHEMA}, day DATE"
+        super().__init__(spark, address.store, schema, BAR_KEY, partition="day")
         self.name = address.name
-        # A candle that has lost its last bar stays until its partition is next rewritten.
-        self.create_view(self.name, [*BAR_KEY, *CANDLE_COLUMNS], where="n_bars > 0")
+        self.create_view(self.name, [*BAR_KEY, *CANDLE_COLUMNS])
 
     def start_from(self, served: ServedTable) -> None:
         """Compute the candles of all served bars, unless that has been done before."""
         if self.is_done("start"):
             return
         served.finish_interrupted()
-        self.load(self.locate(with_candles(price_totals(served.read(), BAR_KEY)), F.col("time")))
+        self.load(_candles_of(served.read()))
         self.mark_done("start")
 
-    def refresh(self, merged: DataFrame, commit_id: str) -> None:
-        """Follow one commit of the served table, given its merged rows."""
-        columns = (*BAR_KEY, *PRICES)
-        added = merged.where(was_written()).selectExpr(*columns, "1 AS sign")
-        removed = merged.where(F.isnotnull("superseded")).select("superseded.*")
-        bars = added.unionByName(removed.selectExpr(*columns, "-1 AS sign"))
-        self.merge(self.locate(bars, F.col("time")), _corrected, commit_id)
+    def refresh(self, served: ServedTable, effects: DataFrame, commit_id: str) -> None:
+        """Follow one commit of the served table, given its effects."""
+        written = effects.where(was_written()).select(*BAR_KEY)
+        vacated = effects.where("outcome = 'replaced'").select("symbol", "former_time")
+        touched = written.union(vacated)
+        candles = _candles_of(served.matching(touched, along="time"))
+        self.replace(touched.withColumn("day", bar_date()), candles, commit_id)
+
+    def sheet(self, symbols: MemberSet) -> DataFrame:
+        """The candles that blend the bars of some symbols, in time order, without reading a bar."""
+        totals = add_totals(self.read().where(symbols.holds(F.col("symbol"))), ["time"])
+        return in_time_order(with_candles(totals).select("time", *CANDLE_COLUMNS))
 
 
-def _corrected(stored: DataFrame, bars: DataFrame) -> DataFrame:
-    standing = stored.where(F.col("n_bars") > 0).select(*_PLACED_KEY, *TOTAL_COLUMNS)
-    corrections = price_totals(bars, _PLACED_KEY, weight="sign")
-    return with_candles(add_totals(standing.unionByName(corrections), _PLACED_KEY))
+def _candles_of(bars: DataFrame) -> DataFrame:
+    return with_candles(price_totals(bars, BAR_KEY)).withColumn("day", bar_date())
 
 
 def stream_candlesticks(
@@ -80,5 +80,9 @@ def stream_candlesticks(
     table's only writer, or the candles miss what the others write. Further ``options`` are those of
     ``stream_upsert``.
     """
+
+    def refresh(effects: DataFrame, commit_id: str) -> None:
+        candles.refresh(table, effects, commit_id)
+
     candles.start_from(table)
-    return stream_upsert(spark, topic, table, quarantine, settings, then=candles.refresh, **options)
+    return stream_upsert(spark, topic, table, quarantine, settings, then=refresh, **options)

@@ -2,7 +2,7 @@
 
 Spark's session windows and outer stream joins both need a watermark, and drop the rows behind it.
 Here no row is too late, so each stream keeps its findings in a table by day, and a late row
-reopens just the day that it belongs to.
+reopens just the sessions of its day, or the deliveries of its bar.
 """
 
 from datetime import timedelta
@@ -20,17 +20,19 @@ from wickwork.operators.feed import (
 )
 from wickwork.operators.messages import decode_messages
 from wickwork.sources.catalog import Address, read_snapshot
-from wickwork.sources.tables import DailyTable
+from wickwork.sources.keyed_tables import KeyedTable
+from wickwork.sources.tables import PartitionedTable, symbol_shard
 from wickwork.streaming.runner import StreamSettings, start_batches
 
 MAX_PAUSE = timedelta(minutes=5)
 
 _SESSION_SCHEMA = (
-    "symbol STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, n_records BIGINT"
+    "symbol STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, n_records BIGINT, "
+    "day DATE, shard INT"
 )
 _TRACE_SCHEMA = (
-    "feed_id BIGINT, symbol STRING, time TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, "
-    "delivered_at TIMESTAMP_NTZ, broker_time TIMESTAMP_NTZ"
+    "time TIMESTAMP_NTZ, symbol STRING, feed_id BIGINT, received_at TIMESTAMP_NTZ, "
+    "delivered_at TIMESTAMP_NTZ, broker_time TIMESTAMP_NTZ, day DATE"
 )
 
 
@@ -45,14 +47,15 @@ def stream_sessions(
 
     ``read_sessions`` joins them up across midnight.
     """
-    sessions = DailyTable(replies.sparkSession, target, _SESSION_SCHEMA, n_shards)
+    sessions = PartitionedTable(replies.sparkSession, target, _SESSION_SCHEMA, ["day", "shard"])
+    shard = symbol_shard(sessions.fixed_setting("n_shards", n_shards))
 
     def fuse(stored: DataFrame, pieces: DataFrame) -> DataFrame:
         return fuse_sessions(stored.unionByName(pieces), ["day", "shard", "symbol"], max_pause)
 
     def update(beats: DataFrame, batch_id: str) -> None:
-        pieces = sessions.locate(short_sessions(beats, max_pause), F.col("session_start"))
-        sessions.merge(pieces, fuse, batch_id)
+        place = {"day": F.col("session_start").cast("date"), "shard": shard}
+        sessions.merge(short_sessions(beats, max_pause).withColumns(place), fuse, batch_id)
 
     return start_batches(heartbeats(replies), settings, update)
 
@@ -76,7 +79,6 @@ def stream_deliveries(
     target: Address,
     settings: StreamSettings,
     deadline: timedelta = timedelta(seconds=30),
-    n_shards: int = 1,
 ) -> StreamingQuery:
     """Keep the table ``target`` of feed records, and when each reached the topic in time, current.
 
@@ -85,7 +87,8 @@ def stream_deliveries(
     """
     if deadline > timedelta(days=1):
         raise ValueError("The deadline must not exceed a day.")
-    traces = DailyTable(replies.sparkSession, target.store, _TRACE_SCHEMA, n_shards)
+    key = ["day", "symbol", "time"]
+    traces = KeyedTable(replies.sparkSession, target.store, _TRACE_SCHEMA, key, partition="day")
     traces.create_view(
         target.name,
         ["feed_id", "symbol", "time", "delivered_at IS NOT NULL AS delivered", "delivered_at"],
@@ -93,7 +96,7 @@ def stream_deliveries(
     )
 
     def match(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        both = stored.drop("delivered_at").unionByName(arrived)
+        both = stored.drop("delivered_at", "commit_id").unionByName(arrived)
         sightings = both.where(F.isnull("feed_id"))
         records = first_deliveries(both.where(F.isnotnull("feed_id")), sightings, deadline)
         return records.unionByName(sightings.distinct(), allowMissingColumns=True)
@@ -110,4 +113,4 @@ def stream_deliveries(
     )
     records = announced_bars(replies).withColumn("day", F.to_date("received_at"))
     both = records.unionByName(sightings, allowMissingColumns=True)
-    return start_batches(traces.locate(both, F.col("day")), settings, update)
+    return start_batches(both, settings, update)

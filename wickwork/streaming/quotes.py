@@ -9,17 +9,21 @@ from pyspark.sql.streaming import StreamingQuery
 from wickwork.functions.clock import floor_time
 from wickwork.operators.keyed import latest_per_key
 from wickwork.operators.messages import decode_messages
-from wickwork.operators.series import BAR_KEY, rolled_up
-from wickwork.schemas import BAR_COLUMNS, BAR_SCHEMA, FEED_FIELDS, TOPIC_TIEBREAK
+from wickwork.operators.series import BAR_KEY, bar_date, rolled_up
+from wickwork.schemas import BAR_COLUMNS, BAR_SCHEMA, FEED_FIELDS, NUMBERS, TOPIC_TIEBREAK
 from wickwork.sources.catalog import Address
-from wickwork.sources.tables import DailyTable, PartitionedTable, symbol_shard
+from wickwork.sources.keyed_tables import KeyedTable
+from wickwork.sources.tables import PartitionedTable, symbol_shard
 from wickwork.streaming.runner import StreamSettings, start_batches
 
 _CHANGE_SCHEMA = f"{BAR_SCHEMA}, topic_offset BIGINT, topic_partition BIGINT"
-_BUCKET_SCHEMA = (
-    "symbol STRING, bucket_start TIMESTAMP_NTZ, open DOUBLE, high DOUBLE, low DOUBLE, "
-    "close DOUBLE, volume BIGINT, n_bars BIGINT"
+_VALUES = "symbol STRING, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume BIGINT"
+_BUCKET_SCHEMA = f"bucket_start TIMESTAMP_NTZ, {_VALUES}, n_bars BIGINT, day DATE"
+_MINUTE_SCHEMA = (
+    f"bucket_start TIMESTAMP_NTZ, {_VALUES}, time TIMESTAMP_NTZ, event_time TIMESTAMP_NTZ, "
+    "record_id BIGINT, topic_offset BIGINT, topic_partition BIGINT, day DATE"
 )
+_BUCKET_KEY = ("day", "symbol", "bucket_start")
 _SAME_VERSION_TIEBREAK = ("record_id", *TOPIC_TIEBREAK)
 
 
@@ -28,34 +32,35 @@ def stream_longer_bars(
     target: Address,
     settings: StreamSettings,
     width: timedelta = timedelta(minutes=5),
-    n_shards: int = 1,
 ) -> StreamingQuery:
     """Keep the table ``target`` of bars of the given width current.
 
     A running aggregate would count a corrected minute twice. So the winning version of each minute
-    is stored too, and the partitions that a batch rewrites there are rolled up afresh.
+    is stored too, and the buckets in which a batch changes one are rolled up afresh.
     """
     if timedelta(days=1) % width:
         raise ValueError("The width must divide a day into whole buckets.")
     spark = messages.sparkSession
-    minutes = DailyTable(spark, target.part("minutes"), _CHANGE_SCHEMA, n_shards)
-    buckets = DailyTable(
-        spark, Address(target.name, target.part("bars").folder), _BUCKET_SCHEMA, n_shards
-    )
+    minute_key = [*_BUCKET_KEY, "time"]
+    minutes = KeyedTable(spark, target.part("minutes"), _MINUTE_SCHEMA, minute_key, "day")
+    buckets = KeyedTable(spark, target.part("bars"), _BUCKET_SCHEMA, _BUCKET_KEY, "day")
+    buckets.create_view(target.name, ["symbol", "bucket_start", *NUMBERS, "n_bars"])
 
     def latest_minutes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        both = stored.unionByName(changes)
-        return latest_per_key(both, BAR_KEY, "event_time", _SAME_VERSION_TIEBREAK)
+        both = stored.unionByName(changes, allowMissingColumns=True)
+        return latest_per_key(both, BAR_KEY, "event_time", [*_SAME_VERSION_TIEBREAK, "commit_id"])
 
-    def roll_up(rewritten: DataFrame, _: str) -> None:
-        bucket_start = floor_time(F.col("time"), width).alias("bucket_start")
-        buckets.load(rewritten.groupBy("day", "shard", "symbol", bucket_start).agg(*rolled_up()))
+    def roll_up(written: DataFrame, batch_id: str) -> None:
+        touched = written.select(*_BUCKET_KEY)
+        their_minutes = minutes.matching(touched, along="bucket_start")
+        buckets.replace(touched, their_minutes.groupBy(*_BUCKET_KEY).agg(*rolled_up()), batch_id)
 
     def update(changes: DataFrame, batch_id: str) -> None:
         minutes.merge(changes, latest_minutes, batch_id, then=roll_up)
 
     whole_bars = decode_messages(messages).drop("broker_time").dropna(subset=FEED_FIELDS)
-    return start_batches(minutes.locate(whole_bars, F.col("time")), settings, update)
+    place = {"bucket_start": floor_time(F.col("time"), width), "day": bar_date()}
+    return start_batches(whole_bars.withColumns(place), settings, update)
 
 
 def stream_quote_board(

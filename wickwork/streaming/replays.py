@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.clock import wall_clock
 from wickwork.operators.keyed import Policy
+from wickwork.operators.message_shapes import infer_message_schema
 from wickwork.sources.dataset import Workspace
 from wickwork.sources.served import ServedTable
 from wickwork.sources.topics import Replay, Start, broker_period
@@ -37,6 +38,28 @@ def replay_day_by_day(
         ).awaitTermination()
 
 
+def replay_with_renewed_sample(
+    archive: DataFrame,
+    table: ServedTable,
+    samples: tuple[str, str],
+    renewed_at: datetime,
+    workspace: Workspace,
+) -> None:
+    """Read the messages before ``renewed_at`` under one sample, and restart under the other.
+
+    The further fields of the second sample reach the table as new columns.
+    """
+    spark, quarantine = archive.sparkSession, workspace.path("quarantine")
+    is_late = (F.col("broker_time") >= wall_clock(renewed_at)).cast("int")
+    replay = Replay(archive, is_late, workspace.path("replay"))
+    for delivery, sample in enumerate(samples):
+        replay.deliver(delivery)
+        schema = infer_message_schema(spark, sample)
+        stream_upsert(
+            spark, replay.topic, table, quarantine, draining(workspace), schema=schema
+        ).awaitTermination()
+
+
 def rehearse_restart(
     archive: DataFrame,
     table: ServedTable,

@@ -11,16 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wickwork.operators.keyed import Policy
+from wickwork.operators.message_shapes import further_fields
 from wickwork.operators.messages import (
     FLAT_PATH,
-    fit_for_serving,
     judge_messages,
     unusable_messages,
     usable_changes,
+    without_accepted_bytes,
 )
 from wickwork.sources.files import append_once
+from wickwork.sources.keyed_tables import FollowUp
 from wickwork.sources.served import ServedTable
-from wickwork.sources.tables import FollowUp
 from wickwork.sources.topics import Start, Topic
 from wickwork.streaming.runner import BatchHandler, StreamSettings, start_batches
 
@@ -48,21 +49,28 @@ def stream_upsert(
         quarantine: The folder for messages without a usable key.
         settings: The query's name, checkpoint and pace.
         schema: The messages' schema, as inferred from a sample; by default the standard one.
+            Fields beside the bar columns become new columns of the table.
         path: Where the row stands within a message.
         start: Whether the very first start skips the messages already in the topic.
         policy: With ``NEWEST`` the table doesn't depend on how messages are batched. With
-            ``INCOMING`` each batch replaces stored rows, even newer ones.
+            ``INCOMING`` each batch replaces stored rows, even newer ones, so batches are kept
+            in the order of the topic.
         then: Keeps a derived table in step, as part of each commit.
         after_batch: Called with the decoded messages once a batch is in the table, and before
             the stream records it as done.
     """
+    further = further_fields(schema, path) if schema else []
+    table.add_columns(further)
+    if Policy(policy) is Policy.INCOMING:
+        topic = topic.in_order()
 
     def upsert_batch(judged: DataFrame, batch_id: str) -> None:
         append_once(unusable_messages(judged), quarantine, batch_id)
-        table.upsert(usable_changes(judged), policy, datetime.now(UTC), batch_id, then)
+        changes = usable_changes(judged, [field.name for field in further])
+        table.upsert(changes, policy, datetime.now(UTC), batch_id, then)
         if after_batch is not None:
             after_batch(judged, batch_id)
 
     messages = topic.read_changes(spark, start, settings.checkpoint)
-    decoded = fit_for_serving(judge_messages(messages, schema, path))
+    decoded = without_accepted_bytes(judge_messages(messages, schema, path))
     return start_batches(decoded, settings, upsert_batch)
