@@ -51,7 +51,7 @@ def test_the_accuracies_of_rules_are_recovered_from_their_agreement():
         truth = 1 if random.random() < 0.7 else -1
         cast = (truth if random.random() < accuracy else -truth for accuracy in accuracies)
         patterns[tuple(vote if random.random() < 0.7 else ABSTAIN for vote in cast)] += 1
-    model = fit_label_model(patterns, len(accuracies))
+    model = fit_label_model(patterns, two_sided=[True] * len(accuracies))
     assert model.accuracies() == pytest.approx(accuracies, abs=0.02)
     assert model.good_share == pytest.approx(0.7, abs=0.02)
 

@@ -48,6 +48,11 @@ class Rule(NamedTuple):
     against: str = "false"
     in_favour: str = "false"
 
+    @property
+    def is_two_sided(self) -> bool:
+        """Whether it can vote both ways. Then an abstention means doubt, and is no evidence."""
+        return "false" not in (self.against, self.in_favour)
+
     def vote(self) -> Column:
         """The rule's vote on each row."""
         against = F.when(F.expr(self.against), AGAINST)
@@ -56,7 +61,8 @@ class Rule(NamedTuple):
 
 DEFAULT_RULES = (
     Rule("symbols", "n_symbols > 0.1 * n_words", "n_symbols <= 0.01 * n_words"),
-    Rule("letters", "n_letters < 0.7 * word_chars", "n_letters >= 0.9 * word_chars"),
+    Rule("letters", "n_letters + n_digits < 0.7 * word_chars", "n_letters >= 0.9 * word_chars"),
+    Rule("digits", "n_digits > 0.5 * word_chars"),
     Rule("clutter", "n_clutter > 0.25 * n_words", "n_clutter <= 0.05 * n_words"),
     Rule("shouting", "n_capitals > 0.5 * n_letters"),
     Rule("word_length", "word_chars NOT BETWEEN 2 * n_words AND 12 * n_words"),
@@ -121,7 +127,8 @@ def judge_quality(
     votes = F.struct(*(rule.vote().alias(rule.name) for rule in rules))
     voted = cut_lineage(text_statistics(docs)).withColumn("votes", votes)
     counted = sorted(voted.groupBy("votes").count().collect())
-    model = fit_label_model({tuple(pattern): n_docs for pattern, n_docs in counted}, len(rules))
+    patterns = {tuple(pattern): n_docs for pattern, n_docs in counted}
+    model = fit_label_model(patterns, [rule.is_two_sided for rule in rules])
 
     log_odds = F.lit(model.prior_log_odds)
     for rule, evidence in zip(rules, model.evidence(), strict=True):
@@ -137,7 +144,7 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) ->
 
 
 def fit_label_model(
-    patterns: Mapping[Votes, int], n_rules: int, tolerance: float = 1e-6
+    patterns: Mapping[Votes, int], two_sided: Sequence[bool], tolerance: float = 1e-6
 ) -> LabelModel:
     """Fit the model to the number of documents per pattern, until no posterior moves any more."""
     p_good = {votes: 0.3 ** votes.count(AGAINST) for votes in patterns}
@@ -145,21 +152,29 @@ def fit_label_model(
         good = {votes: n_docs * p_good[votes] for votes, n_docs in patterns.items()}
         bad = {votes: n_docs - good[votes] for votes, n_docs in patterns.items()}
         n_all = sum(patterns.values()) + _PRIOR_GOOD + _PRIOR_BAD
-        model = LabelModel(
-            (sum(good.values()) + _PRIOR_GOOD) / n_all,
-            [_vote_chances(good, rule, sign=1) for rule in range(n_rules)],
-            [_vote_chances(bad, rule, sign=-1) for rule in range(n_rules)],
-        )
+        chances = (_vote_chances(good, bad, *rule) for rule in enumerate(two_sided))
+        model = LabelModel((sum(good.values()) + _PRIOR_GOOD) / n_all, *zip(*chances, strict=True))
         previous, p_good = p_good, _posteriors(model, patterns)
         if all(abs(p_good[votes] - previous[votes]) < tolerance for votes in patterns):
             return model
 
 
-def _vote_chances(weights: Mapping[Votes, float], rule: int, sign: int) -> dict[int, float]:
-    counts = {vote: _PRIOR_VOTES[sign * vote] for vote in VOTES}
-    for votes, weight in weights.items():
-        counts[votes[rule]] += weight
-    return {vote: count / sum(counts.values()) for vote, count in counts.items()}
+def _vote_chances(
+    good: Mapping[Votes, float], bad: Mapping[Votes, float], rule: int, two_sided: bool
+) -> list[dict[int, float]]:
+    """A rule's chances of each vote on good and on bad documents, given their expected numbers."""
+    tallies = [{vote: _PRIOR_VOTES[sign * vote] for vote in VOTES} for sign in (1, -1)]
+    for tally, weights in zip(tallies, (good, bad), strict=True):
+        for votes, weight in weights.items():
+            tally[votes[rule]] += weight
+
+    def chances(tally: Mapping[int, float]) -> dict[int, float]:
+        pooled = tallies if two_sided else [tally]
+        silence = sum(each[ABSTAIN] for each in pooled) / sum(sum(each.values()) for each in pooled)
+        per_vote = (1 - silence) / (tally[FOR] + tally[AGAINST])
+        return {ABSTAIN: silence, FOR: per_vote * tally[FOR], AGAINST: per_vote * tally[AGAINST]}
+
+    return [chances(tally) for tally in tallies]
 
 
 def _posteriors(model: LabelModel, patterns: Mapping[Votes, int]) -> dict[Votes, float]:
@@ -179,8 +194,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     - ``n_stutters``: words equal to the one before.
     - ``n_repeat_words``: words in a run of five that the text holds twice or more.
     - ``n_lines``, and ``n_dup_lines``: those equal to an earlier one.
-    - ``word_chars``, ``n_letters``, ``n_capitals``, ``n_symbols``: characters of ``#*$%&|<>``, and
-      ``n_clutter``: those that are no letter, digit or common punctuation.
+    - ``word_chars``, ``n_letters``, ``n_capitals``, ``n_digits``, ``n_symbols``: characters of
+      ``#*$%&|<>``, and ``n_clutter``: those that are no letter, digit or common punctuation.
     """
     text = F.col("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -261,6 +276,7 @@ def _character_counts(text: Column) -> Column:
     return F.struct(
         n_left_without(r"[^#*$%&|<>]").alias("n_symbols"),
         n_left_without(r"\P{Lu}").alias("n_capitals"),
+        n_left_without(r"\P{N}").alias("n_digits"),
         n_left_without(r"[\p{L}\p{M}]").alias("n_others"),
         n_left_without(r"""[\p{L}\p{M}\p{N}.,;:?'"()’-]""").alias("n_clutter"),
     )

@@ -88,7 +88,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, and whether the weighed votes of the rules keep it."""
-    return judge_quality(read_raw_table(spark, data_dir, "documents")).select(
+    return judge_quality(read_table(spark, data_dir, "documents")).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "p_good"),
     )
