@@ -76,6 +76,7 @@ def test_links_that_no_leader_shares_are_found_in_crowded_buckets(spark, cell_me
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(1, 100)
     docs = documents(spark, [(2, text), (2, text), (3, edited(text, [9], "new")), (None, None)])
+    docs = docs.selectExpr("*", "map('cannot be', 'ordered') AS tags")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text", "key"), [(2, text, "clash"), (None, None, "clash")])

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.frames import let, one_row_per_id, shuffle_width
+from wickwork.llm.frames import digest, let, one_row_per_id, shuffle_width
 from wickwork.llm.words import word_array
 from wickwork.operators.ordering import Slicing, number_all, running_total, with_measures
 from wickwork.session import cut_lineage, join_side
@@ -84,7 +84,7 @@ def plan_curriculum(
 def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``docs`` as they are, once for each planned position and range-sorted by it.
 
-    Where rows share a ``doc_id``, the least of them stands for all.
+    Where rows share a ``doc_id``, one of them stands for all.
     """
     due = plan.where("taken > 0").select(F.struct("doc_id").alias("key"), "positions")
     placed = one_row_per_id(docs).join(due, "key").withColumn("position", F.explode("positions"))
@@ -93,7 +93,7 @@ def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 def _source_key() -> Column:
     """A short, non-null stand-in for the source."""
-    return F.coalesce(F.md5(F.col("source").cast("string")), F.lit(""))
+    return F.coalesce(digest(F.col("source").cast("string")), F.lit(b""))
 
 
 def _lay_end_to_end(sized: DataFrame, seed: int) -> DataFrame:

@@ -51,18 +51,25 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def digest(text: Column | str) -> Column:
+    """A join key of fixed size that stands for a text of any length."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def logistic(log_odds: Column) -> Column:
     """The probability that has these log odds."""
     return 1 / (1 + F.exp(-log_odds))
 
 
 def in_blocks(texts: DataFrame, n_bytes: int, block_bytes: int) -> tuple[DataFrame, int]:
-    """Give each row a ``block`` by its ``doc_id``, so that blocks hold about ``block_bytes``."""
+    """Give each row a ``block`` by a hash, so that blocks hold about ``block_bytes``."""
     n_blocks = max(n_bytes // block_bytes, shuffle_width(texts.sparkSession))
-    return texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))), n_blocks
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
+    return texts.withColumn("block", block), n_blocks
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """The least whole ``row`` for each ``key``: ``doc_id`` in a struct, so that null can join."""
+    """One whole ``row`` for each ``key``: ``doc_id`` in a struct, so that null can join."""
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"))
-    return docs.groupBy(key.alias("key")).agg(F.min(F.struct("*")).alias("row"))
+    chosen = F.min_by(F.struct("*"), F.xxhash64("text"))
+    return docs.groupBy(key.alias("key")).agg(chosen.alias("row"))

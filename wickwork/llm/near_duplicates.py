@@ -56,7 +56,7 @@ class Similarity:
 
     def links(self, overlap: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether sets of these sizes with this many common shingles are linked."""
-        return 100 * overlap >= self.min_percent * (left + right - overlap)
+        return (overlap > 0) & (100 * overlap >= self.min_percent * (left + right - overlap))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

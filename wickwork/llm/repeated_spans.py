@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.llm.arrays import flat_bytes, listed, offsets_of, owners, packed, ranges
-from wickwork.llm.frames import ids_and_texts, in_blocks
+from wickwork.llm.frames import digest, ids_and_texts, in_blocks
 from wickwork.llm.prefix_free import (
     Geometry,
     digests,
@@ -131,7 +131,7 @@ class _Runs(NamedTuple):
 
 def _with_copies_flagged(texts: DataFrame, min_bytes: int) -> tuple[DataFrame, int]:
     """Flag the long texts that are ``copied`` whole, and total the bytes of distinct texts."""
-    digested = texts.withColumn("digest", F.unhex(F.md5("text")))
+    digested = texts.withColumn("digest", digest("text"))
     distinct = cut_lineage(
         digested.groupBy("digest", F.octet_length("text").alias("n_bytes")).agg(
             F.count("*").alias("n_rows"), F.min("doc_id").alias("first_id")

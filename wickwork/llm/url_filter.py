@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickwork.llm.frames import digest
 from wickwork.llm.words import ascii_lower
 from wickwork.session import cut_lineage, join_side
 
@@ -86,8 +87,8 @@ def filter_urls(
     links = known.select("host", F.explode("linked_hosts").alias("target"))
     reputation = host_reputation(links, seeds, propagation)
     # Host names may be of any length; their digests give the counted rows a bounded size.
-    by_digest = reputation.withColumn("digest", F.md5("host")).drop("host")
-    judged = parsed.withColumn("digest", F.md5("host")).join(join_side(by_digest), "digest", "left")
+    by_digest = join_side(reputation.withColumn("digest", digest("host")).drop("host"))
+    judged = parsed.withColumn("digest", digest("host")).join(by_digest, "digest", "left")
     return judged.select(
         "page_id",
         "host",
