@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before has kept. Its result is written as Parquet and
 read back, so a lost executor costs at most part of one stage.
+
+All stages but the last pass every column on, whatever its name. Null and empty texts go at the
+first stage, and repeated rows collapse at the second; null is an id and a source like any other.
+An empty table gives empty results. Each operator says what it does with such rows on its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token files in the order in which ``docs`` is stored, and list what they hold."""
-    as_stored = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
+    # Spark numbers its files in order, with more digits from the 100,000th on.
+    file = F.input_file_name()
+    as_stored = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
     folder = new_folder(spark, "tokens")
     write_token_files(docs, folder, tokenizer_file(TRAINING_TOKENIZER), END_ID, order=as_stored)
     return stored_documents(spark, folder).withColumn("folder", F.lit(folder))
