@@ -55,7 +55,7 @@ def test_a_load_that_died_before_its_marker_gets_the_same_ids(spark, landing, wo
             loaded.select("record_id", "feed_id", "event_time"),
             [(41, 2, minute(8)), (42, 1, minute(9))],
         )
-        Path(landing.folder, "_finished", f"{1:012d}@feed").unlink()
+        Path(landing.folder, "_finished", "feed").unlink()
     with pytest.raises(RuntimeError, match="interrupted"):
         loading.ingest_feed(replies, landing, workspace.path("quarantine"), "later")
     assert_rows(landing.read().where("record_id < 41"), stored.collect())

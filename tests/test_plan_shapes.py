@@ -52,7 +52,9 @@ def test_only_summaries_are_shuffled_by_symbol_alone(spark, odd_dir, query):
 
 
 def test_each_message_is_parsed_once(spark, odd_dir):
-    assert executed_plan(changes.messages_to_candles(spark, odd_dir)).count("from_json") == 1
+    plan = executed_plan(changes.messages_to_candles(spark, odd_dir))
+    # The second call sees only the faulty messages, and checks their syntax.
+    assert re.findall(r"from_json\(StructField\((\w+)", plan) == ["values", "faulty"]
 
 
 def test_a_sheet_reads_only_its_symbol_and_columns(spark, odd_dir):

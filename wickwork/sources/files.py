@@ -1,6 +1,7 @@
 """Folders of Parquet files, on any file system that Spark can reach."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from urllib.parse import quote, unquote
@@ -176,25 +177,34 @@ def append_numbered(
         RuntimeError: If another batch was interrupted, since both would get the same numbers.
     """
     files = Files(spark)
-    finished = finished_batches(files, folder)
-    if batch in finished:
+    if files.exists(_note_of(folder, batch)):
         return
-    if interrupted := set(files.values_in(folder, "batch")) - {batch, *finished}:
-        raise RuntimeError(f"Repeat the interrupted write of {min(interrupted)} to {folder} first.")
-    ends = dict(json.loads(files.read_text(max(finished.values())))) if finished else {}
-    append_once(numbered_after(ends), folder, batch)
+    # Batches are logged by turn as they start. A search finds the last without listing them all.
+    turn = bisect_left(range(1 << 32), True, key=lambda n: not files.exists(f"{folder}/_turns/{n}"))
+    last, ends = json.loads(files.read_text(f"{folder}/_turns/{turn - 1}")) if turn else (batch, [])
+    if last != batch:
+        if not files.exists(_note_of(folder, last)):
+            raise RuntimeError(f"Repeat the interrupted write of {last} to {folder} first.")
+        ends = json.loads(files.read_text(_note_of(folder, last)))
+    numbered = numbered_after(dict(ends))
+    files.write_text(f"{folder}/_turns/{turn}", json.dumps([batch, ends]))
+    append_once(numbered, folder, batch)
+
+    ends = dict(ends)
     schema = ", ".join(f"{name} BIGINT" for name in filter(None, [column, within]))
     written = read_batch(spark, folder, schema, batch)
     for sequence, end in written.groupBy(within or F.lit(0).alias("only")).max(column).collect():
         ends[sequence] = max(end, ends.get(sequence, end))
-    note = f"{folder}/_finished/{len(finished):012d}@{quote(batch, safe='')}"
-    files.write_text(note, json.dumps(list(ends.items())))
+    files.write_text(_note_of(folder, batch), json.dumps(list(ends.items())))
 
 
-def finished_batches(files: Files, folder: str) -> dict[str, str]:
-    """The batches that ``append_numbered`` has finished, each with the path of its note."""
-    notes = files.names_in(f"{folder}/_finished")
-    return {unquote(note.partition("@")[2]): f"{folder}/_finished/{note}" for note in notes}
+def has_appended(spark: SparkSession, folder: str, batch: str) -> bool:
+    """Whether ``append_numbered`` has finished this batch."""
+    return Files(spark).exists(_note_of(folder, batch))
+
+
+def _note_of(folder: str, batch: str) -> str:
+    return f"{folder}/_finished/{quote(batch, safe='')}"
 
 
 def read_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -176,11 +176,11 @@ class KeyedTable(PartitionedTable):
 
     def _publish(self, folder: str, commit_id: str, then: FollowUp | None) -> None:
         """New rows come first: a reader may briefly see a key twice, but never misses one."""
-        known = set(self._files.names_in(self.address.folder))
-        partitions = {name for name in self._files.names_in(f"{folder}/added") if "=" in name}
+        partitions = [name for name in self._files.names_in(f"{folder}/added") if "=" in name]
+        are_known = all(self._files.exists(f"{self.address.folder}/{name}") for name in partitions)
         for name in partitions:
             self._files.move_contents(f"{folder}/added/{name}", f"{self.address.folder}/{name}")
-        if partitions - known:
+        if not are_known:
             self._spark.catalog.recoverPartitions(self.address.name)
         self._files.move_contents(f"{folder}/retired/part=0", self._retired.folder)
         self._refresh()

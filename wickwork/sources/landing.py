@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from wickwork.operators.landing import assign_record_ids
 from wickwork.schemas import BAR_COLUMNS, LANDING_SCHEMA
-from wickwork.sources.files import Files, append_numbered, finished_batches, read_batch, read_folder
+from wickwork.sources.files import Files, append_numbered, has_appended, read_batch, read_folder
 
 
 class LandingTable:
@@ -27,7 +27,7 @@ class LandingTable:
 
     def has_finished(self, load_id: str) -> bool:
         """Whether a load of this name is stored in full."""
-        return load_id in finished_batches(Files(self._spark), self.folder)
+        return has_appended(self._spark, self.folder, load_id)
 
     def adopt(self, rows: DataFrame, load_id: str) -> None:
         """Take over rows that already have their ids, such as a snapshot of a source database."""
