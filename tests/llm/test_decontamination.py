@@ -7,11 +7,12 @@ from random import Random
 
 import pytest
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpora import ascii_lower, documents, odd_documents, prose
 from wickwork.llm import decontamination
 from wickwork.llm.decontamination import drop_contaminated, find_contamination
 from wickwork.llm.queries import contamination_report
+from wickwork.llm.queries_sql import CONTAMINATION_REPORT
 
 ITEM = prose(1, 40)
 ITEMS = [
@@ -77,8 +78,10 @@ def test_empty_tables(spark):
 
 
 def test_the_sample_report(spark, sample_dir, sample_docs, sample_items):
+    report = contamination_report(spark, sample_dir)
+    assert_matches_sql(report, sample_dir, CONTAMINATION_REPORT)
     assert_rows(
-        contamination_report(spark, sample_dir),
+        report,
         (
             (*counts, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), verdict)
             for *counts, ids, verdict in by_search(sample_docs, sample_items)

@@ -85,7 +85,7 @@ def test_word_order_and_a_distant_word_are_learnt(spark):
 
 def test_odd_rows_in_many_blocks(spark):
     docs = [*((n, prose(n % 20, 50).title()) for n in range(60)), *odd_documents()]
-    training = Training(n_words=50, n_rounds=2, block_bytes=2000)
+    training = Training(n_words=50, n_waves=2, block_bytes=2000)
     scores = score_documents(documents(spark, docs), F.col("doc_id") % 3 == 0, training).collect()
     wanted = by_counting(docs, lambda doc_id: doc_id is not None and doc_id % 3 == 0)
     assert_rows((row[:-1] for row in scores), wanted)

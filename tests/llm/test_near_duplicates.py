@@ -5,11 +5,12 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpora import ascii_lower, documents, edited, odd_documents, prose, words_of
 from wickwork.llm.arrays import offsets_of
 from wickwork.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from wickwork.llm.queries import near_duplicate_report
+from wickwork.llm.queries_sql import NEAR_DUPLICATE_REPORT
 from wickwork.llm.set_sketch import JointLikelihood, merge, sketch
 
 
@@ -87,4 +88,6 @@ def test_an_empty_table(spark):
 
 
 def test_the_sample_report(spark, sample_dir, sample_docs):
-    assert_rows(near_duplicate_report(spark, sample_dir), by_all_pairs(sample_docs, 4))
+    report = near_duplicate_report(spark, sample_dir)
+    assert_matches_sql(report, sample_dir, NEAR_DUPLICATE_REPORT)
+    assert_rows(report, by_all_pairs(sample_docs, 4))

@@ -121,7 +121,7 @@ def _targets(
     weight = F.zeroifnull(F.try_element_at("areas", F.lit(-1)))
     cap = max_epochs * F.col("source_size")
     level = 0.0
-    # The level only rises, and stops once a round has capped no further source.
+    # The level only rises, and stops once a step has capped no further source.
     while True:
         capped = level * weight >= cap
         to_share = F.sum(budget_share * F.col("source_size") - F.when(capped, cap).otherwise(0))

@@ -5,7 +5,7 @@ That token's probability is shared out by the rare words' exact counts in the co
 is a distribution over all known words, the end of a text, and one unknown word.
 
 Texts are split into words once, into blocks that each have their own small vocabulary. Training is
-one pass over all training blocks in a few rounds: the tasks of a round start from the same weights,
+one pass over all training blocks in a few waves: the tasks of a wave start from the same weights,
 and their results are averaged. Only the network itself, of fixed size, is ever collected.
 """
 
@@ -51,8 +51,8 @@ class Training:
         n_units: The width of its state.
         window: The number of steps through which errors are propagated back.
         max_lanes: How many texts it reads side by side; fewer in a small corpus, for more updates.
-        n_rounds: How often the tasks' weights are averaged.
-        learning_rate: Adam's step in the first round. It falls by a third with each round.
+        n_waves: How often the tasks' weights are averaged.
+        learning_rate: Adam's step in the first wave. It falls by a third with each wave.
         block_bytes: About how much text a task holds at once.
     """
 
@@ -61,7 +61,7 @@ class Training:
     n_units: int = 16
     window: int = 16
     max_lanes: int = 384
-    n_rounds: int = 4
+    n_waves: int = 4
     learning_rate: float = 0.02
     block_bytes: int = 8 << 20
 
@@ -102,16 +102,16 @@ def score_documents(
         ``train_tokens``, and the log10 probability of the text under a smoothed unigram model
         (``base_score``) and under the recurrent one (``score``).
     """
-    blocks = staged(_word_blocks(docs, held_out, training), "word_blocks", "round")
-    per_round = blocks.groupBy("round").agg(F.sum("n_keys"), F.sum("n_training_docs")).collect()
-    n_keys, n_docs = (sum(row[field] for row in per_round) for field in (1, 2))
+    blocks = staged(_word_blocks(docs, held_out, training), "word_blocks", "wave")
+    per_wave = blocks.groupBy("wave").agg(F.sum("n_keys"), F.sum("n_training_docs")).collect()
+    n_keys, n_docs = (sum(row[field] for row in per_wave) for field in (1, 2))
     n_buckets = max(n_keys // _KEYS_PER_BUCKET, shuffle_width(docs.sparkSession))
     tallies = _word_tallies(blocks, n_buckets)
 
     model = _untrained_model(tallies, n_docs, training)
-    for n_done, row in enumerate(sorted(row for row in per_round if row[2])):
-        in_round = blocks.where(F.col("round") == row["round"])
-        model = _after_round(model, in_round, training, training.learning_rate * (2 / 3) ** n_done)
+    for n_done, row in enumerate(sorted(row for row in per_wave if row[2])):
+        in_wave = blocks.where(F.col("wave") == row["wave"])
+        model = _after_wave(model, in_wave, training, training.learning_rate * (2 / 3) ** n_done)
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _scores(model, block, totals_in_order(counts))
@@ -150,7 +150,7 @@ def _word_blocks(docs: DataFrame, held_out: Column, training: Training) -> DataF
     )
     blocks = texts.mapInArrow(split, _BLOCK_SCHEMA)
     blocks = blocks.withColumn("block", F.monotonically_increasing_id())
-    return blocks.withColumn("round", F.pmod(F.xxhash64("block"), F.lit(training.n_rounds)))
+    return blocks.withColumn("wave", F.pmod(F.xxhash64("block"), F.lit(training.n_waves)))
 
 
 def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +200,7 @@ def _token_stream(
     return np.insert(ids[codes], np.cumsum(lengths), END), lengths + 1
 
 
-def _after_round(
+def _after_wave(
     model: LanguageModel, blocks: DataFrame, training: Training, learning_rate: float
 ) -> LanguageModel:
     """Train a copy in each task, and average the copies by the tokens that they have seen."""

@@ -132,7 +132,7 @@ def _spread(steps: DataFrame, starts: DataFrame, propagation: Propagation) -> Da
     """The expected ``visits`` to each host of walkers that set out from the seeds.
 
     Up to a factor per walk, this is the PageRank whose restarts and dead ends lead to the seeds.
-    Each round passes on only the ``fresh`` visits of the round before.
+    Each iteration passes on only the ``fresh`` visits of the one before.
     """
     node = ["walk", "host"]
     steps = cut_lineage(steps)
