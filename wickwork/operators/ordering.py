@@ -7,7 +7,7 @@ carries values across the cuts, and the carried values are joined back on the sa
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,6 +17,7 @@ from wickwork.session import cut_lineage, join_side
 
 _RANGE = "_range"
 _PLACE = "_place"
+_EDGE = "_on_edge"
 
 
 @dataclass(frozen=True)
@@ -28,11 +29,13 @@ class Slicing:
             null, so wrap a nullable column in a struct.
         slice: A non-null column that never decreases along a sequence.
         order: The column that orders a sequence, without ties.
+        on_edge: A column that is false where a slice is sure to hold its whole sequence, if known.
     """
 
     by: tuple[str, ...]
     slice: str
     order: str
+    on_edge: str | None = None
 
     @property
     def keys(self) -> list[str]:
@@ -129,7 +132,8 @@ def following(value: Column) -> Measure:
 def with_measures(rows: DataFrame, slicing: Slicing, **measures: Measure) -> DataFrame:
     """Add one column per measure, as a window over the whole sequence would compute it."""
     sliced = rows.repartition(*slicing.keys)
-    summaries = sliced.groupBy(*slicing.keys).agg(
+    in_need = sliced.where(slicing.on_edge) if slicing.on_edge else sliced
+    summaries = in_need.groupBy(*slicing.keys).agg(
         *(measure.summarize(slicing).alias(name) for name, measure in measures.items())
     )
     carried = summaries.withColumns(
@@ -157,6 +161,20 @@ def cut_into_ranges(
     return cut_lineage(ranged), Slicing(tuple(by), _RANGE, _PLACE)
 
 
+def cut_short_sequences(
+    rows: DataFrame, by: str, order: Sequence[Column | str]
+) -> tuple[DataFrame, Slicing]:
+    """Like ``cut_into_ranges`` where most sequences are short, and would each need a summary.
+
+    Only a range's first and last sequence can reach into another, so just those are summarised.
+    """
+    ranged, slicing = cut_into_ranges(rows, [by], order)
+    ends = ranged.groupBy(_RANGE).agg(F.array(F.min(by), F.max(by)).alias(_EDGE))
+    on_edge = F.array_contains(_EDGE, F.col(by))
+    marked = ranged.join(join_side(ends), _RANGE).withColumn(_EDGE, on_edge)
+    return marked, replace(slicing, on_edge=_EDGE)
+
+
 def number_within(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:

@@ -94,7 +94,7 @@ def _carried_levels(
 def _fold(name: str, decay: float) -> Column:
     """The level ahead of each of a sequence's ``stretches``, and after the last.
 
-    A stretch maps the level linearly. Each round composes twice as many of these maps as the one
+    A stretch maps the level linearly. Each doubling composes twice as many of these maps as the one
     before, so that the work is not quadratic in the length of the history.
     """
 
@@ -105,15 +105,15 @@ def _fold(name: str, decay: float) -> Column:
         scale = F.pow(decay, stretch["n_rows"])
         return linear(scale, scale * stretch[name])
 
-    def doubled(maps: Column, round_no: Column) -> Column:
+    def doubled(maps: Column, doubling: Column) -> Column:
         def composed(later: Column, place: Column) -> Column:
-            earlier = F.get(maps, place - F.pow(2, round_no).cast("int"))
+            earlier = F.get(maps, place - F.pow(2, doubling).cast("int"))
             both = linear(later.scale * earlier.scale, later.scale * earlier.shift + later.shift)
             return F.when(earlier.isNull(), later).otherwise(both)
 
         return F.transform(maps, composed)
 
-    rounds = F.sequence(F.lit(0), F.log2(F.size("stretches")).cast("int"))
-    from_start = F.aggregate(rounds, F.transform("stretches", own_map), doubled)
+    doublings = F.sequence(F.lit(0), F.log2(F.size("stretches")).cast("int"))
+    from_start = F.aggregate(doublings, F.transform("stretches", own_map), doubled)
     start = F.get("stretches", 0)[f"{name}_start"].cast("double")
     return F.array_prepend(F.transform(from_start, lambda f: f.scale * start + f.shift), start)

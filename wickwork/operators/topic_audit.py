@@ -12,7 +12,7 @@ from wickwork.operators.messages import (
 )
 from wickwork.operators.ordering import (
     Slicing,
-    cut_into_ranges,
+    cut_short_sequences,
     following,
     previous,
     running_total,
@@ -70,8 +70,8 @@ def version_history(changes: DataFrame) -> DataFrame:
     the message before it is no new version; a return to still earlier values is.
     """
     # Redelivered copies tie in the order, so no range could split a heap of them.
-    ranged, slicing = cut_into_ranges(
-        changes.distinct(), by=["record_id"], order=["broker_time", *TOPIC_TIEBREAK]
+    ranged, slicing = cut_short_sequences(
+        changes.distinct(), by="record_id", order=["broker_time", *TOPIC_TIEBREAK]
     )
     values = F.struct(*BAR_COLUMNS)
     versions = with_measures(ranged, slicing, earlier=previous(values)).where(
@@ -108,7 +108,7 @@ def lost_changes(envelopes: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(*arrival, *sides)).alias("first"))
         .select("record_id", "first.*")
     )
-    ranged, slicing = cut_into_ranges(first_copies, by=["record_id"], order=arrival)
+    ranged, slicing = cut_short_sequences(first_copies, by="record_id", order=arrival)
     finding = F.when(F.isnull("prior.after"), "no_prior_row").when(
         ~F.equal_null("prior.after", "before"), "row_differs"
     )
