@@ -52,7 +52,7 @@ def data_files(table):
 
 
 def n_retired(spark, table):
-    return read_snapshot(spark, f"{table.address.name}_retired").count()
+    return read_snapshot(spark, f"{table.address.name}_retired").dropna(subset="commit_id").count()
 
 
 def closes(spark, table):

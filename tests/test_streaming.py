@@ -282,6 +282,22 @@ def test_a_running_stream_moves_a_corrected_bar_to_its_new_candle(spark, upserte
         query.stop()
 
 
+def test_a_late_bar_writes_one_candle_and_a_vacated_day_stays_empty(spark, upserter, workspace):
+    bars = [bar(0, time=minute(-2000)), *(bar(n, symbol=f"S{n % 3}") for n in range(1, 9))]
+    upserter.table.load(frame(spark, "served_bars", map(with_old_lineage, bars)))
+    candles = CandleTable(spark, workspace.address("candles"))
+    candles.start_from(upserter.table)
+    before = set(Path(candles.address.folder).glob("day=*/*.parquet"))
+    upserter.send(message(0, bar(0)))
+    stream_candlesticks(
+        spark, upserter.topic, upserter.table, candles, upserter.quarantine, upserter.settings
+    ).awaitTermination()
+    [written] = set(Path(candles.address.folder).glob("day=*/*.parquet")) ^ before
+    assert spark.read.parquet(str(written)).count() == 1
+    candles.compact()
+    assert_rows(candles.read().select("time"), [(minute(0),)] * 4)
+
+
 def test_absurd_values_do_not_stop_the_stream(spark, upserter, workspace):
     times = [datetime.min, datetime(1582, 10, 10), datetime(9999, 12, 31, 23, 59)]
     symbols = ["x" * 249, "/" * 83, "a\0b", "__HIVE_DEFAULT_PARTITION__"]

@@ -89,7 +89,7 @@ class Files:
             stream.close()
 
     def move_contents(self, source: str, destination: str) -> None:
-        """Move what a folder holds, if it exists, into another, which need not exist yet."""
+        """Move what a folder holds into another, which need not exist yet."""
         if not self.exists(destination):
             self.move(source, destination)
             return

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from wickwork.functions.clock import epoch_micros, micros_literal
 from wickwork.operators.keyed import matching_rows, unmatched_rows
 from wickwork.session import MAX_BROADCAST_ROWS, cut_lineage, join_side, unique_name
-from wickwork.sources.catalog import Address, register_table
+from wickwork.sources.catalog import Address
 from wickwork.sources.files import tuned_for_many_folders
 from wickwork.sources.tables import Combine, PartitionedTable, within_bounds
 
@@ -56,10 +56,19 @@ class KeyedTable(PartitionedTable):
         self._key, self._partition = list(key), partition
         self._version = [*key, "commit_id"]
         self._pending = f"{address.folder}/_pending"
-        self._retired = Address(f"{address.name}_retired", f"{address.folder}/_retired/keys")
-        self._files.make_folder(self._retired.folder)
         fields = StructType.fromDDL(schema)
-        register_table(spark, self._retired, StructType([fields[n] for n in self._version]).toDDL())
+        # Its one partition lets it be rewritten safely, and an empty commit leave no file.
+        self._retired = PartitionedTable(
+            spark,
+            Address(f"{address.name}_retired", f"{address.folder}/_retired/keys"),
+            StructType([fields[name] for name in self._version]).add("part", "integer").toDDL(),
+            ["part"],
+        )
+
+    def read(self) -> DataFrame:
+        """All rows that haven't been replaced, as of now."""
+        self._spark.catalog.refreshTable(self._retired.address.name)
+        return super().read()
 
     def load(self, rows: DataFrame) -> None:
         """Fill the table. Loading the same rows again doubles nothing."""
@@ -101,7 +110,7 @@ class KeyedTable(PartitionedTable):
         """
         if not self._awaits(commit_id, then):
             return
-        stored = cut_lineage(self._rows_of(changes))
+        stored = self._pinned(self._rows_of(changes))
         merged = combine(stored, changes).unionByName(stored.limit(0), allowMissingColumns=True)
         merged = cut_lineage(merged)
         added = merged.where(F.isnull("commit_id"))
@@ -111,13 +120,15 @@ class KeyedTable(PartitionedTable):
     def replace(self, keys: DataFrame, rows: DataFrame, commit_id: str) -> None:
         """Make ``rows`` the only rows of the given keys, unless that commit is already done."""
         if self._awaits(commit_id, then=None):
-            self._commit(Commit(cut_lineage(rows), self._rows_of(keys), keys), commit_id, then=None)
+            self._commit(Commit(self._pinned(rows), self._rows_of(keys), keys), commit_id, None)
 
     def finish_interrupted(self, then: FollowUp | None = None) -> None:
         """Publish a commit that was staged but not finished. Its staging folder stays."""
-        self._finish_rewrites()
+        super().finish_interrupted()
+        self._retired.finish_interrupted()
         for folder, commit_id in self._interrupted(self._pending):
-            self._spark.catalog.recoverPartitions(self.address.name)
+            for table in (self, self._retired):
+                self._spark.catalog.recoverPartitions(table.address.name)
             self._publish(folder, commit_id, then)
 
     def compact(self) -> None:
@@ -128,7 +139,7 @@ class KeyedTable(PartitionedTable):
         """
         if any(self._interrupted(self._pending)):
             raise RuntimeError(f"Repeat the interrupted write to {self.address.name} first.")
-        self._finish_rewrites()
+        self.finish_interrupted()
         rows = self.read().withColumn("_folder", self._folder_value(self._partition))
         files = self._spark.table(self.address.name)
         mixed = files.groupBy(F.col(self._partition).alias("_folder")).agg(
@@ -137,21 +148,24 @@ class KeyedTable(PartitionedTable):
         chosen = join_side(mixed.where("is_mixed").select("_folder"))
         self._rewrite(matching_rows(rows, chosen), unique_name("compaction"))
 
-        # Keys that were deleted outright may have kept their partition from being rewritten.
-        self._refresh()
-        retired = self._spark.table(self._retired.name)
-        if matching_rows(self._spark.sql(super()._query()), retired).isEmpty():
-            nothing = self._spark.createDataFrame([], retired.schema).limit(0)
-            nothing.write.insertInto(self._retired.name, overwrite=True)
+        # A partition whose keys were only deleted isn't rewritten, so those must stay listed.
+        def still_stored(retired: DataFrame, blank: DataFrame) -> DataFrame:
+            self._spark.catalog.refreshTable(self.address.name)
+            stored = self._spark.sql(PartitionedTable._query(self)).select(*self._version)
+            needed = matching_rows(stored, retired.drop("part")).withColumn("part", F.lit(0))
+            return needed.unionByName(blank, allowMissingColumns=True)
 
-    def _refresh(self) -> None:
-        super()._refresh()
-        self._spark.catalog.refreshTable(self._retired.name)
+        blank = self._spark.range(1).select(F.lit(0).alias("part"))
+        self._retired.merge(blank, still_stored, unique_name("compaction"))
 
     def _query(self) -> str:
         same = " AND ".join(f"stored.{name} <=> retired.{name}" for name in self._version)
         return f"""SELECT * FROM ({super()._query()}) AS stored
-            LEFT ANTI JOIN {self._retired.name} AS retired ON {same}"""
+            LEFT ANTI JOIN {self._retired.address.name} AS retired ON {same}"""
+
+    def _pinned(self, rows: DataFrame) -> DataFrame:
+        with tuned_for_many_folders(self._spark):
+            return cut_lineage(rows)
 
     def _rows_of(self, keys: DataFrame) -> DataFrame:
         columns = dict.fromkeys([*self._key, self._partition])
@@ -163,7 +177,6 @@ class KeyedTable(PartitionedTable):
 
     def _commit(self, commit: Commit, commit_id: str, then: FollowUp | None) -> None:
         added = self._laid_out(commit.added.withColumn("commit_id", F.lit(commit_id)))
-        # With a partition column, an empty result leaves no file.
         retired = commit.retired.select(*self._version).distinct().withColumn("part", F.lit(0))
         with self._files.scratch_folder(self._pending, commit_id) as folder:
             with tuned_for_many_folders(added.sparkSession):
@@ -176,14 +189,8 @@ class KeyedTable(PartitionedTable):
 
     def _publish(self, folder: str, commit_id: str, then: FollowUp | None) -> None:
         """New rows come first: a reader may briefly see a key twice, but never misses one."""
-        partitions = [name for name in self._files.names_in(f"{folder}/added") if "=" in name]
-        are_known = all(self._files.exists(f"{self.address.folder}/{name}") for name in partitions)
-        for name in partitions:
-            self._files.move_contents(f"{folder}/added/{name}", f"{self.address.folder}/{name}")
-        if not are_known:
-            self._spark.catalog.recoverPartitions(self.address.name)
-        self._files.move_contents(f"{folder}/retired/part=0", self._retired.folder)
-        self._refresh()
+        self.adopt_files(f"{folder}/added")
+        self._retired.adopt_files(f"{folder}/retired")
         if then is not None and self._files.exists(f"{folder}/effects"):
             then(self._spark.read.parquet(f"{folder}/effects"), commit_id)
         self.mark_done(commit_id)

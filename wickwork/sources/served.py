@@ -18,7 +18,6 @@ from wickwork.schemas import (
     RECORD_KEY,
     TOPIC_TIEBREAK,
 )
-from wickwork.session import cut_lineage
 from wickwork.sources.catalog import Address
 from wickwork.sources.files import Files
 from wickwork.sources.keyed_tables import Commit, FollowUp, KeyedTable
@@ -92,7 +91,7 @@ class ServedTable(KeyedTable):
             *RECORD_KEY, "time", "event_time", *TOPIC_TIEBREAK, "commit_id"
         )
         stored = incoming.limit(0).unionByName(versions, allowMissingColumns=True)
-        merged = cut_lineage(upsert(stored, incoming, RECORD_KEY, "event_time", tiebreak, policy))
+        merged = self._pinned(upsert(stored, incoming, RECORD_KEY, "event_time", tiebreak, policy))
         former_time = F.col("superseded.time").alias("former_time")
         effects = merged.select(*RECORD_KEY, "outcome", "time", former_time)
         retired = merged.where(F.isnotnull("superseded")).select("superseded.*")

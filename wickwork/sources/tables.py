@@ -61,7 +61,7 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All rows, as of now."""
-        self._refresh()
+        self._spark.catalog.refreshTable(self.address.name)
         return self._spark.sql(self._query())
 
     def create_view(self, name: str, columns: Sequence[str], where: str = "true") -> None:
@@ -91,7 +91,7 @@ class PartitionedTable:
         ``combine`` must leave a row in each of them. ``changes`` is read twice, so cache it if it
         is costly.
         """
-        self._finish_rewrites()
+        self.finish_interrupted()
         if self.is_done(commit_id):
             return
         touched = join_side(changes.select(*self._partition_by).distinct())
@@ -99,6 +99,22 @@ class PartitionedTable:
             stored = matching_rows(self.read().where(within_bounds(touched)), touched)
             self._rewrite(combine(stored, changes), commit_id)
 
+    def adopt_files(self, folder: str) -> None:
+        """Move the partitions of a folder that is laid out like the table into it."""
+        partitions = [name for name in self._files.names_in(folder) if "=" in name]
+        are_known = all(self._files.exists(f"{self.address.folder}/{name}") for name in partitions)
+        for name in partitions:
+            self._files.move_contents(f"{folder}/{name}", f"{self.address.folder}/{name}")
+        if not are_known:
+            self._spark.catalog.recoverPartitions(self.address.name)
+        self._spark.catalog.refreshTable(self.address.name)
+
+    def finish_interrupted(self) -> None:
+        """Publish a rewrite that was staged but not finished. Its staging folder stays."""
+        for folder, commit_id in self._interrupted(self._staging):
+            self._overwrite(self._spark.read.parquet(folder))
+            self.mark_done(commit_id)
+
     def has_commits(self) -> bool:
         """Whether anything has been merged into the table."""
         return self._files.exists(self._commits)
@@ -111,9 +127,6 @@ class PartitionedTable:
         """Record that the table has taken in this commit."""
         self._files.touch(f"{self._commits}/{commit_id}")
 
-    def _refresh(self) -> None:
-        self._spark.catalog.refreshTable(self.address.name)
-
     def _read_as(self) -> dict[str, str]:
         """The SQL expression by which each column is read from the files."""
         return {name: f"`{name}`" for name in self._columns}
@@ -158,11 +171,6 @@ class PartitionedTable:
             self._overwrite(self._spark.read.schema(rows.schema).parquet(folder))
             self.mark_done(commit_id)
 
-    def _finish_rewrites(self) -> None:
-        for folder, commit_id in self._interrupted(self._staging):
-            self._overwrite(self._spark.read.parquet(folder))
-            self.mark_done(commit_id)
-
     def _interrupted(self, parent: str) -> Iterator[tuple[str, str]]:
         """The folders and ids of the commits that were fully staged but not finished."""
         for name in self._files.names_in(parent):
