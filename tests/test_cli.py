@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tests.comparing import assert_rows
-from tests.tables import bar, minute, payload, write_rows
+from tests.tables import bar, message, minute, payload, write_rows
 from wickwork.cli import main
 from wickwork.schemas import FEED_FIELDS
 
@@ -68,6 +68,20 @@ def test_stage_by_stage(spark, tmp_path, workspace, run):
     assert spark.table(f"{workspace.prefix}_extract").count() == 2
 
 
+def test_the_feed_and_nested_messages_stream_into_one_table(spark, tmp_path, workspace, run):
+    reply = json.dumps({name: str(bar(0)[name]) for name in FEED_FIELDS})
+    replies = [{"feed_id": 1, "received_at": minute(1), "body": reply}]
+    write_rows(tmp_path / "replies" / "0", "feed_records", replies)
+    changes = [{"op": "c", "after": payload(bar(2))}, {"op": "d", "before": payload(bar(1))}]
+    sent = [message(n, json.dumps({"payload": each}).encode()) for n, each in enumerate(changes)]
+    write_rows(tmp_path / "nested" / "0", "change_envelopes", sent)
+    shared = "--table TABLE --folder @served --quarantine @bad --drain"
+    run(f"stream-chain --replies @replies --landing @land --topic @topic --checkpoint @a {shared}")
+    run(f"stream-nested --topic @nested --report @gone --start earliest --checkpoint @b {shared}")
+    assert_rows(spark.table(workspace.prefix).select("record_id"), [(1,), (2,)])
+    assert_rows(spark.table(f"{workspace.prefix}_deletes").select("record_id"), [(1,)])
+
+
 def test_running_the_chain_again_adds_nothing(spark, tmp_path, run):
     line = "run-chain --history @csv --workspace @all --prefix TABLE --at 2025-03-04"
     for out in ("first", "second"):

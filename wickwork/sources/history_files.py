@@ -3,11 +3,12 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.operators.landing import tag_symbol
+from wickwork.operators.landing import tag_symbol, union_feeds
 from wickwork.operators.ordering import number_all
 from wickwork.session import cut_lineage, join_side, ship_with_tasks
 from wickwork.sources.files import Files
@@ -47,20 +48,20 @@ def archive_downloads(downloads: DataFrame, folder: str) -> DataFrame:
                 if content.is_valid:
                     with system.open_output_stream(f"{root}/{file_id}.csv") as file:
                         file.write(content.as_buffer())
-            yield batch.drop_columns("content").append_column("stored", batch["content"].is_valid())
+            n_bytes = pc.binary_length(batch["content"]).cast(pa.int64())
+            yield batch.drop_columns("content").append_column("n_bytes", n_bytes)
 
-    manifest = downloads.select("file_id", "symbol", "content").mapInArrow(
-        store, "file_id BIGINT, symbol STRING, stored BOOLEAN"
-    )
-    manifest = cut_lineage(manifest)
+    rows = downloads.select("file_id", "symbol", "content")
+    manifest = cut_lineage(rows.mapInArrow(store, "file_id BIGINT, symbol STRING, n_bytes BIGINT"))
     contents = _whole_files(downloads.sparkSession, folder, _FILE_SCHEMA).select(
         F.substring_index("_metadata.file_name", ".", 1).cast("bigint").alias("file_id"), "content"
     )
+    tagged = contents.join(join_side(manifest.where("n_bytes > 0")), "file_id")
     # Spark's reader passes over empty files.
-    content = F.coalesce("content", F.when(F.col("stored"), F.lit(b"")))
-    return manifest.join(contents, "file_id", "left").select(
-        "file_id", "symbol", content.alias("content")
+    blank = manifest.where("zeroifnull(n_bytes) = 0").withColumn(
+        "content", F.when(F.isnotnull("n_bytes"), F.lit(b""))
     )
+    return union_feeds(blank, tagged).drop("n_bytes")
 
 
 def _whole_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
