@@ -13,7 +13,7 @@ from wickwork.operators.quality import (
     run_suite_cumulatively,
     summarize_runs,
 )
-from wickwork.session import cached
+from wickwork.session import cached, side_by_side
 from wickwork.sources.catalog import Address, read_snapshot
 from wickwork.sources.tables import PartitionedTable
 
@@ -39,8 +39,11 @@ class ValidationLog:
     def record_validation(self, results: DataFrame) -> None:
         """Store results that carry a ``run_name``, and their summaries, in place of older ones."""
         with cached(results):
-            self.results.load(results)
-            self.runs.load(summarize_runs(results))
+            side_by_side(
+                results.sparkSession,
+                lambda: self.results.load(results),
+                lambda: self.runs.load(summarize_runs(results)),
+            )
 
     def history(self) -> DataFrame:
         """A summary of every stored run, marking those with which a suite began to fail."""

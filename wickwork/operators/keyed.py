@@ -83,21 +83,25 @@ def upsert(
     ``outcome`` is ``inserted``, ``replaced``, ``stale`` (the stored row won) or ``kept`` (the
     batch lacks the key), and ``superseded`` holds the old row where one was replaced.
     """
-    old, new = F.col("old"), F.col("new")
-    wins = F.lit(True)
-    if Policy(policy) is Policy.NEWEST:
-        rank = (version, *tiebreak)
-        wins = F.struct(*(f"new.{name}" for name in rank)) >= F.struct(
-            *(f"old.{name}" for name in rank)
-        )
+
+    def rank(side: str) -> Column:
+        return F.struct(*(f"{side}.{name}" for name in (version, *tiebreak)))
+
+    old, new, row = F.col("old"), F.col("new"), F.struct(*current.columns)
+    wins = rank("new") >= rank("old") if Policy(policy) is Policy.NEWEST else F.lit(True)
     outcome = (
         F.when(F.isnull(old), "inserted")
         .when(F.isnull(new), "kept")
         .when(wins, "replaced")
         .otherwise("stale")
     )
+    latest = F.max_by(new, F.when(new.isNotNull(), rank("new")))
+    # One aggregate both reduces the batch and pairs it with the table, in a single shuffle.
     return (
-        pair_by_key(current, latest_per_key(changes, key, version, tiebreak), key)
+        current.select(*key, row.alias("old"))
+        .unionByName(changes.select(*key, row.alias("new")), allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(F.first(old, ignorenulls=True).alias("old"), latest.alias("new"))
         .withColumn("outcome", outcome)
         .withColumn("row", F.when(was_written(), new).otherwise(old))
         .select("row.*", "outcome", F.when(F.col("outcome") == "replaced", old).alias("superseded"))

@@ -3,10 +3,11 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -99,6 +100,14 @@ def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
             spark.conf.unset(key)
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions at once, so that the small jobs of a batch don't wait in line."""
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        for running in [pool.submit(inheriting(action)) for action in actions]:
+            running.result()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's pandas functions along with the tasks that call them.
 

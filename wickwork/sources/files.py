@@ -21,6 +21,7 @@ class Files:
 
     def __init__(self, spark: SparkSession) -> None:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def qualified(self, path: str) -> str:
@@ -51,7 +52,7 @@ class Files:
         system, target = self._resolve(folder)
         if not system.exists(target):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(target))
+        return sorted(path.getName() for path in self._paths_of(system.listStatus(target)))
 
     def values_in(self, folder: str, column: str) -> list[str]:
         """The values for which ``folder`` holds a ``column=value`` partition."""
@@ -90,11 +91,13 @@ class Files:
 
     def move_contents(self, source: str, destination: str) -> None:
         """Move what a folder holds into another, which need not exist yet."""
-        if not self.exists(destination):
+        system, target = self._resolve(destination)
+        if not system.exists(target):
             self.move(source, destination)
             return
-        for name in self.names_in(source):
-            self.move(f"{source}/{name}", f"{destination}/{name}")
+        for path in self._paths_of(system.listStatus(self._new_path(source))):
+            if not system.rename(path, self._new_path(target, path.getName())):
+                raise OSError(f"Could not move {path} to {destination}.")
 
     def move(self, source: str, destination: str) -> None:
         """Move a file or folder into an existing folder of the same file system."""

@@ -7,6 +7,7 @@ replace in a small second table, ``_retired/``, which readers anti-join. Both ar
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from heapq import nlargest
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from wickwork.functions.clock import epoch_micros, micros_literal
 from wickwork.operators.keyed import matching_rows, unmatched_rows
-from wickwork.session import MAX_BROADCAST_ROWS, cut_lineage, join_side, unique_name
+from wickwork.session import MAX_BROADCAST_ROWS, cut_lineage, join_side, side_by_side, unique_name
 from wickwork.sources.catalog import Address
 from wickwork.sources.files import tuned_for_many_folders
 from wickwork.sources.tables import Combine, PartitionedTable, within_bounds
@@ -120,7 +121,7 @@ class KeyedTable(PartitionedTable):
     def replace(self, keys: DataFrame, rows: DataFrame, commit_id: str) -> None:
         """Make ``rows`` the only rows of the given keys, unless that commit is already done."""
         if self._awaits(commit_id, then=None):
-            self._commit(Commit(self._pinned(rows), self._rows_of(keys), keys), commit_id, None)
+            self._commit(Commit(rows, self._rows_of(keys), keys), commit_id, then=None)
 
     def finish_interrupted(self, then: FollowUp | None = None) -> None:
         """Publish a commit that was staged but not finished. Its staging folder stays."""
@@ -179,11 +180,14 @@ class KeyedTable(PartitionedTable):
         added = self._laid_out(commit.added.withColumn("commit_id", F.lit(commit_id)))
         retired = commit.retired.select(*self._version).distinct().withColumn("part", F.lit(0))
         with self._files.scratch_folder(self._pending, commit_id) as folder:
-            with tuned_for_many_folders(added.sparkSession):
-                added.write.parquet(f"{folder}/added", partitionBy=self._partition)
-            retired.write.parquet(f"{folder}/retired", partitionBy="part")
+            writes = [
+                partial(added.write.parquet, f"{folder}/added", partitionBy=self._partition),
+                partial(retired.write.parquet, f"{folder}/retired", partitionBy="part"),
+            ]
             if then is not None:
-                commit.effects.write.parquet(f"{folder}/effects")
+                writes.append(partial(commit.effects.write.parquet, f"{folder}/effects"))
+            with tuned_for_many_folders(added.sparkSession):
+                side_by_side(self._spark, *writes)
             self._files.mark_complete(folder)
             self._publish(folder, commit_id, then)
 
