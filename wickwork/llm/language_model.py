@@ -63,7 +63,7 @@ class Training:
     max_lanes: int = 384
     n_waves: int = 4
     learning_rate: float = 0.02
-    block_bytes: int = 8 << 20
+    block_bytes: int = 4 << 20
 
 
 @dataclass(frozen=True)
