@@ -10,7 +10,7 @@ per pattern of votes, of which there are at most three to the number of rules.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -23,7 +23,7 @@ from wickwork.session import cut_lineage
 
 AGAINST, ABSTAIN, FOR = VOTES = (-1, 0, 1)
 MAX_RULES = 12
-REPEAT_WINDOW = 5
+_WINDOW_WORDS = 5
 
 # The commonest function words of English, French, German and Spanish.
 FUNCTION_WORDS = (
@@ -230,36 +230,56 @@ def _word_counts(words: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    def covered(windows: Column) -> Column:
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(_repeat_starts(windows), _covered_words))
+    """Hashes single out the windows that may repeat, and only those are spelt out and compared."""
+
+    def spelled(start: Column) -> Column:
+        text = F.concat_ws(" ", F.slice(words, start + 1, _WINDOW_WORDS))
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    def covered(hashes: Column) -> Column:
+        # With the hash above and the place below, plain numbers sort as the pairs would.
+        placed = F.transform(hashes, lambda value, start: F.shiftleft(value, 31) + start)
+        suspects = _with_an_equal(placed, lambda entry: F.shiftright(entry, 31))
+        windows = F.transform(suspects, lambda entry: spelled(F.pmod(entry, 2**31).cast("int")))
+        starts = F.sort_array(_with_an_equal(windows, lambda entry: entry.text).start)
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(starts, _covered_words))
+
+    hashes = let(F.transform(words, lambda word: F.xxhash64(word)), _window_hashes)
+    return F.when(F.size(words) > _WINDOW_WORDS, let(hashes, covered)).otherwise(0)
+
+
+def _window_hashes(singles: Column) -> Column:
+    """The hash of each five words, from those of one and two, then four."""
+
+    def joined(left: Column, right: Column, n_left: int, n_right: int) -> Column:
+        n_windows = F.size(right) - n_left
+        return F.zip_with(
+            F.slice(left, 1, n_windows),
+            F.slice(right, n_left + 1, n_windows),
+            lambda first, second: F.shiftleft(first, n_right).bitwiseXOR(second),
+        )
 
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1),
-        lambda first: F.concat_ws(" ", F.slice(words, first, REPEAT_WINDOW)),
-    )
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, covered)).otherwise(0)
+    fours = let(joined(singles, singles, 1, 1), lambda twos: joined(twos, twos, 2, 2))
+    return let(fours, lambda bound: joined(bound, singles, 4, 1))
 
 
-def _repeat_starts(windows: Column) -> Column:
-    """The ascending places of the windows that have an equal. Sorting makes equals neighbours."""
+def _with_an_equal(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key`` with another. They must sort by that key first."""
 
-    def with_equal_neighbour(ranked: Column) -> Column:
+    def beside_an_equal(ranked: Column) -> Column:
         return F.filter(
             ranked,
-            lambda entry, rank: (entry.words == F.get(ranked, rank - 1).words)
-            | (entry.words == F.get(ranked, rank + 1).words),
+            lambda entry, rank: (key(entry) == key(F.get(ranked, rank - 1)))
+            | (key(entry) == key(F.get(ranked, rank + 1))),
         )
 
-    placed = F.transform(
-        windows, lambda words, start: F.struct(words.alias("words"), start.alias("start"))
-    )
-    return F.sort_array(let(F.sort_array(placed), with_equal_neighbour).start)
+    return let(F.sort_array(entries), beside_an_equal)
 
 
 def _covered_words(starts: Column) -> Column:
     newly_covered = F.transform(
-        starts, lambda start, n: F.least(start - F.get(starts, n - 1), F.lit(REPEAT_WINDOW))
+        starts, lambda start, n: F.least(start - F.get(starts, n - 1), F.lit(_WINDOW_WORDS))
     )
     return F.aggregate(newly_covered, F.lit(0), lambda total, more: total + more)
 
