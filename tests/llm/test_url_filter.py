@@ -59,14 +59,36 @@ def test_distrust_reaches_those_who_link_to_a_blocked_host_and_not_its_victims(s
     assert judged["friend.test"].trust == pytest.approx(0.85 / 1.85)
 
 
-def test_scores_are_those_of_personalised_pagerank(spark):
+def test_distrust_that_a_link_farm_spreads_thin_still_reaches_its_owner(spark):
+    farm = [f"farm{n}.test" for n in range(2_000)]
+    links = [link for host in farm for link in [("owner.test", host), (host, "casino.test")]]
+    judged = host_reputation(
+        spark.createDataFrame(links, ["host", "target"]),
+        spark.createDataFrame([("casino.test", BLOCK)], ["host", "verdict"]),
+        Propagation(lane_links=300),
+    )
+    whole_walk = 1 + 0.85 + 0.85**2
+    assert_rows(
+        judged.where(F.col("verdict") == BLOCK).select("host", "distrust"),
+        [("casino.test", 1 / whole_walk), ("owner.test", 0.85**2 / whole_walk)],
+    )
+
+
+@pytest.mark.parametrize("settings", [{"damping": 1.0}, {"tolerance": 0.0}])
+def test_a_walk_without_an_end_is_refused(settings):
+    with pytest.raises(ValueError, match="between 0 and 1"):
+        Propagation(**settings)
+
+
+@pytest.mark.parametrize("lane_links", [Propagation.lane_links, 2])
+def test_scores_are_those_of_personalised_pagerank(spark, lane_links):
     random, n_hosts, damping = Random(1), 12, 0.3
     links = [(random.randrange(9), random.randrange(n_hosts)) for _ in range(40)]
     seeds = {0: ALLOW, 1: ALLOW, 11: BLOCK}
     found = host_reputation(
         spark.createDataFrame([(*map(str, link),) for link in links], "host STRING, target STRING"),
         spark.createDataFrame([(str(n), kind) for n, kind in seeds.items()], ["host", "verdict"]),
-        Propagation(damping=damping, tolerance=1e-3),
+        Propagation(damping=damping, tolerance=1e-3, lane_links=lane_links),
     ).collect()
 
     adjacent = np.zeros((n_hosts, n_hosts))

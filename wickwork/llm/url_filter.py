@@ -4,8 +4,12 @@ Trust flows from trusted seeds along links, as personalised PageRank: good hosts
 ones (Gyöngyi, Garcia-Molina and Pedersen, 2004). Distrust flows from blocked seeds against the
 links: a host that links to bad ones is suspect (Krishnan and Raj, 2006). Each host is then
 thresholded on the two scores.
+
+The links are partitioned once and then stay where they are; an iteration moves only scores. A hub's
+links are dealt into several lanes, so that no task holds them all.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,9 +17,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.frames import digest
+from wickwork.llm.frames import digest, shuffle_width
 from wickwork.llm.words import ascii_lower
-from wickwork.session import cut_lineage, join_side
+from wickwork.session import cached, cut_lineage, join_side
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -25,6 +29,8 @@ BLOCKED_HOST_WORDS = (
     *("pills", "poker", "porn", "spam", "viagra", "xxx"),
 )
 
+_NODE = ["walk", "host"]
+_LANE = [*_NODE, "lane"]
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -43,14 +49,25 @@ class Propagation:
 
     Attributes:
         damping: The share of its score that a host passes on.
-        tolerance: Spreading ends once no host has more than this left to pass on.
+        tolerance: The share of a seed's walk that may be left out, at its far end.
         min_distrust: A host is blocked if its distrust reaches this and exceeds its trust. A seed
             without links has a score of 1.
+        lane_links: About how many of a hub's links one task follows. Scores don't depend on it.
     """
 
     damping: float = 0.85
     tolerance: float = 1e-3
     min_distrust: float = 0.1
+    lane_links: int = 100_000
+
+    def __post_init__(self) -> None:
+        if not (0 < self.damping < 1 and 0 < self.tolerance < 1):
+            raise ValueError("damping and tolerance must lie between 0 and 1.")
+
+    @property
+    def n_steps(self) -> int:
+        """How many links a walk follows before only ``tolerance`` of it is left."""
+        return math.ceil(math.log(self.tolerance, self.damping))
 
 
 def filter_urls(
@@ -132,25 +149,49 @@ def _spread(steps: DataFrame, starts: DataFrame, propagation: Propagation) -> Da
     """The expected ``visits`` to each host of walkers that set out from the seeds.
 
     Up to a factor per walk, this is the PageRank whose restarts and dead ends lead to the seeds.
-    Each iteration passes on only the ``fresh`` visits of the one before.
+    Each iteration passes on only the ``fresh`` visits of the one before. However thinly those are
+    spread, they may meet again in one host, so small ones are no reason to stop.
     """
-    node = ["walk", "host"]
     steps = cut_lineage(steps)
-    degrees = cut_lineage(steps.groupBy(*node).agg(F.count("*").alias("degree")))
-    state = cut_lineage(starts.withColumns(dict.fromkeys(["seed", "visits", "fresh"], F.lit(1.0))))
-    while not state.where(F.col("fresh") > propagation.tolerance).isEmpty():
-        share = propagation.damping * F.col("fresh") / F.col("degree")
-        # Computed apart, so that adaptive execution may split a hub's steps over several tasks.
-        leaving = cut_lineage(
-            state.where("fresh > 0").join(degrees, node).select(*node, share.alias("share"))
-        )
-        arriving = steps.join(leaving, node).selectExpr(
-            "walk", "next_host AS host", "0D AS seed", "share AS visits", "share AS fresh"
-        )
-        both = state.withColumn("fresh", F.lit(0.0)).unionByName(arriving)
-        totals = (F.sum(name).alias(name) for name in ("seed", "visits", "fresh"))
-        state = cut_lineage(both.groupBy(*node).agg(*totals))
-    return state
+    degrees = steps.groupBy(*_NODE).agg(F.count("*").alias("degree"))
+    seeded = starts.withColumns(dict.fromkeys(["seed", "visits", "fresh"], F.lit(1.0)))
+    state = _added_up(seeded, degrees)
+    n_lanes = F.ceil(F.col("degree") / propagation.lane_links)
+    with cached(_in_lanes(steps, state.withColumn("n_lanes", n_lanes))) as lanes:
+        for _ in range(propagation.n_steps):
+            leaving = state.where("fresh > 0 AND degree > 0").select(
+                *_NODE,
+                F.explode(F.sequence(F.lit(0), n_lanes - 1)).alias("lane"),
+                (propagation.damping * F.col("fresh") / F.col("degree")).alias("share"),
+            )
+            if leaving.isEmpty():
+                break
+            arriving = lanes.join(leaving.hint("merge"), _LANE).selectExpr(
+                "walk", "next_host AS host", "share AS visits", "share AS fresh"
+            )
+            state = _added_up(state.drop("fresh"), arriving)
+    return state.where("visits > 0")
+
+
+def _added_up(state: DataFrame, more: DataFrame) -> DataFrame:
+    """One row per walk and host with the totals of both sides, a missing column counting as 0."""
+    names = ("seed", "visits", "fresh", "degree")
+    both = state.unionByName(more, allowMissingColumns=True).groupBy(*_NODE)
+    return cut_lineage(both.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in names)))
+
+
+def _in_lanes(steps: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Deal each host's steps into its ``n_lanes``, partitioned and sorted as a join needs them."""
+    key = digest("host").alias("digest")
+    hubs = join_side(hosts.where("n_lanes > 1").select("walk", key, "n_lanes"))
+    lane = F.zeroifnull(F.pmod(F.xxhash64("next_host"), "n_lanes"))
+    return (
+        steps.select("*", key)
+        .join(hubs, ["walk", "digest"], "left")
+        .select(*_NODE, lane.alias("lane"), "next_host")
+        .repartition(shuffle_width(steps.sparkSession), *_LANE)
+        .sortWithinPartitions(*_LANE)
+    )
 
 
 def _parse(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
