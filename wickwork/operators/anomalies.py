@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.clock import floor_time, seconds_between
 from wickwork.functions.numbers import TICKS_PER_UNIT, price_ticks
-from wickwork.operators.ordering import cut_into_ranges, earlier_maximum, so_far, with_measures
+from wickwork.operators.ordering import Slicing, earlier_maximum, so_far, with_measures
 from wickwork.operators.series import MINUTE, TRADING_DAYS, bar_date
 from wickwork.schemas import NUMBERS, PRICES
 
+# A symbol has each id once, so its share of a block of ids is at most about four million rows.
+_ID_BLOCK_BITS = 22
+_ID_BLOCKS = Slicing(by=("series",), slice="id_block", order="record_id")
+
 _FAULTS = {
     "missing_value": " OR ".join(f"{name} IS NULL" for name in NUMBERS),
     "non_positive_price": "least(open, high, low, close) <= 0",
@@ -128,12 +132,14 @@ def freshness(bars: DataFrame) -> DataFrame:
     A bar is out of order if its symbol has a later bar with a lower ``record_id``.
     """
     timed = bars.where(F.isnotnull("time")).select(
-        F.struct("symbol").alias("series"), "record_id", "time"
+        F.struct("symbol").alias("series"),
+        F.shiftright("record_id", _ID_BLOCK_BITS).alias("id_block"),
+        "record_id",
+        "time",
     )
-    ranged, slicing = cut_into_ranges(timed, by=["series"], order=["record_id"])
-    newest = ranged.agg(F.max("time")).scalar()
+    newest = bars.agg(F.max("time")).scalar()
     return (
-        with_measures(ranged, slicing, reached=earlier_maximum(F.col("time")))
+        with_measures(timed, _ID_BLOCKS, reached=earlier_maximum(F.col("time")))
         .groupBy("series.symbol")
         .agg(
             F.count("*").alias("n_rows"),
