@@ -15,7 +15,7 @@ from wickwork.jobs import loading
 from wickwork.operators.landing import default_event_time
 from wickwork.operators.messages import decode_messages
 from wickwork.plans.ingestion import encode_feed_records
-from wickwork.schemas import FEED_FIELDS
+from wickwork.schemas import FEED_FIELDS, FEED_LOG_SCHEMA
 from wickwork.sources.dataset import read_table
 from wickwork.sources.landing import LandingTable, append_to_database
 from wickwork.sources.topics import FolderTopic
@@ -55,13 +55,25 @@ def test_a_load_that_died_before_its_marker_gets_the_same_ids(spark, landing, wo
             loaded.select("record_id", "feed_id", "event_time"),
             [(41, 2, minute(8)), (42, 1, minute(9))],
         )
-        Path(landing.folder, "_finished", "feed").unlink()
+        [marker] = Path(landing.folder, "_finished").glob("feed-*")
+        marker.unlink()
     with pytest.raises(RuntimeError, match="interrupted"):
         loading.ingest_feed(replies, landing, workspace.path("quarantine"), "later")
     assert_rows(landing.read().where("record_id < 41"), stored.collect())
     assert landing.read().count() == 3
 
 
+def test_other_replies_under_a_finished_name_land_too(spark, landing, workspace):
+    body = json.dumps({name: str(bar(0)[name]) for name in FEED_FIELDS})
+    quarantine = workspace.path("quarantine")
+    for n_tasks, first_id in enumerate([1, 3, 1, 3], start=1):
+        log = [(first_id, minute(8), body), (first_id + 1, minute(9), None)]
+        replies = spark.createDataFrame(log, FEED_LOG_SCHEMA).repartition(n_tasks)
+        loading.ingest_feed(replies, landing, quarantine, "feed")
+    assert_rows(landing.read().select("record_id"), [(1,), (2,)])
+    assert_rows(spark.read.parquet(quarantine).select("feed_id"), [(2,), (4,)])
+
+
 def test_a_given_insertion_time_stays(spark):
     rows = frame(spark, "landing_bars", [bar(1), bar(2, event_time=None)])
     stamped = default_event_time(rows, rows["time"])

@@ -12,7 +12,7 @@ from wickwork.operators.feed import bad_replies, judge_replies
 from wickwork.operators.history import bad_lines, good_lines, judge_lines, replay_order
 from wickwork.operators.keyed import capture_changes
 from wickwork.operators.landing import default_event_time
-from wickwork.operators.lineage import run_id
+from wickwork.operators.lineage import fingerprint, run_id
 from wickwork.operators.rows import accepted
 from wickwork.schemas import BAR_COLUMNS, FEED_FIELDS
 from wickwork.session import cached
@@ -52,14 +52,16 @@ def ingest_feed(
     """Append the good feed replies to the landing table in order of arrival, and return those rows.
 
     The others go to the ``quarantine`` folder with their reason. A row's insertion time is the
-    second in which it was received. Running again with the same ``load_id`` adds nothing.
+    second in which it was received. Running again with the same ``load_id`` and replies adds
+    nothing; other replies are a load of their own, even under the same name.
     """
     received_second = floor_time(F.col("received_at"), timedelta(seconds=1))
     with cached(judge_replies(replies)) as judged:
         bars = accepted(judged).select(*FEED_FIELDS, "feed_id", "received_at")
         stamped = default_event_time(bars, received_second)
         arrival = ["received_at", "feed_id"]
-        return _land(stamped, arrival, bad_replies(judged), landing, quarantine, load_id)
+        load = f"{load_id}-{fingerprint(judged)}"
+        return _land(stamped, arrival, bad_replies(judged), landing, quarantine, load)
 
 
 def _land(

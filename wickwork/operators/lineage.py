@@ -3,13 +3,13 @@
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.operators.keyed import pair_by_key
 from wickwork.operators.ordering import Slicing, running_total, with_measures
 from wickwork.schemas import BAR_COLUMNS, RECORD_KEY
-from wickwork.session import cut_lineage, join_side
+from wickwork.session import join_side
 
 AGREEMENTS = ("equal", "different", "only_landing", "only_served")
 
@@ -23,9 +23,14 @@ def commit_stamp(at: datetime) -> str:
 
 def run_id(job: str, at: datetime, *inputs: DataFrame) -> str:
     """A name for one run of a job, which only a retry with the same time and rows shares."""
+    return f"{job}-{commit_stamp(at)}-{fingerprint(*inputs)}"
+
+
+def fingerprint(*inputs: DataFrame) -> str:
+    """A short name for the rows of some tables, whatever their order and partitioning."""
     hashes = reduce(DataFrame.union, (rows.select(F.xxhash64("*").alias("row")) for rows in inputs))
     totals = hashes.selectExpr("sum(row >> 40)", "sum(row & 16777215)", "bit_xor(row)")
-    return f"{job}-{commit_stamp(at)}-{totals.select(F.hex(F.xxhash64('*'))).first()[0]}"
+    return totals.select(F.hex(F.xxhash64("*"))).first()[0]
 
 
 def with_lineage(bars: DataFrame, at: datetime) -> DataFrame:
@@ -67,21 +72,17 @@ def commit_summaries(served: DataFrame) -> DataFrame:
 
 
 def repeated_ids(served: DataFrame) -> DataFrame:
-    """The rows whose ``record_id`` stands more than once; ``is_latest`` marks the last written."""
+    """The rows whose ``record_id`` stands more than once; ``is_latest`` marks the last written.
+
+    An id stands once per symbol, so the number of symbols bounds its window.
+    """
     repeated = (
         served.groupBy("record_id").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
     )
     recency = F.struct("commit_time", "event_time", "symbol")
-    rows = cut_lineage(
-        served.join(join_side(repeated), "record_id").select(
-            "record_id", "symbol", "time", "event_time", "n_rows", recency.alias("recency")
-        )
-    )
-    latest = rows.groupBy("record_id").agg(F.max("recency").alias("latest"))
-    return (
-        rows.join(join_side(latest), "record_id")
-        .withColumn("is_latest", F.equal_null("recency", "latest"))
-        .drop("recency", "latest")
+    is_latest = F.row_number().over(Window.partitionBy("record_id").orderBy(recency.desc())) == 1
+    return served.join(join_side(repeated), "record_id").select(
+        "record_id", "symbol", "time", "event_time", "n_rows", is_latest.alias("is_latest")
     )
 
 
