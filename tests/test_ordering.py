@@ -100,3 +100,11 @@ def test_smoothing_equals_the_plain_recurrence(table, rows, width):
 def test_a_decay_that_would_overflow_is_refused(table):
     with pytest.raises(ValueError, match="decay"):
         with_prior_levels(*by_place(table, 1), level=Smoother(F.lit(1.0), 0.01, F.lit(0.0)))
+
+
+def test_a_few_sequences_go_on_from_their_own_starts(spark, separate_tasks):
+    lengths, starts = [3, 0, 500, 1, 2, 90], [10, 20, 0, 2**40, 7, 7]
+    rows = [(sequence, n) for sequence, length in enumerate(lengths) for n in range(length)]
+    table = spark.createDataFrame(rows, "sequence BIGINT, place BIGINT").repartition(3)
+    numbered = ordering.number_from(table, "sequence", ["place"], "number", starts)
+    assert_rows(numbered, [(sequence, n, starts[sequence] + n) for sequence, n in rows])

@@ -23,7 +23,7 @@ from wickwork.functions.json_text import (
 from wickwork.functions.numbers import round_price, whole_volume
 from wickwork.operators.keyed import latest_per_key
 from wickwork.operators.members import include_symbols
-from wickwork.operators.ordering import number_within
+from wickwork.operators.ordering import number_from
 from wickwork.operators.rows import accepted, evaluate_once, rejected, spread
 from wickwork.schemas import (
     BAR_COLUMNS,
@@ -172,12 +172,13 @@ def as_topic_rows(
 
     A record always goes to the same partition, so offsets order its versions. They have no gaps.
     """
-    dealt = rows.select(*BAR_COLUMNS, F.pmod("record_id", F.lit(n_partitions)).alias("partition"))
-    next_offsets = [F.lit(last_offsets.get(n, -1) + 1).cast("bigint") for n in range(n_partitions)]
-    first_offset = F.get(F.array(*next_offsets), F.col("partition").cast("int"))
-    return number_within(dealt, ["partition"], ["record_id"], "place").select(
-        F.col("partition").alias("topic_partition"),
-        (first_offset + F.col("place")).alias("topic_offset"),
+    partition = F.zeroifnull(F.pmod("record_id", F.lit(n_partitions)))
+    dealt = rows.select(*BAR_COLUMNS, partition.alias("topic_partition"))
+    next_offsets = [last_offsets.get(n, -1) + 1 for n in range(n_partitions)]
+    numbered = number_from(dealt, "topic_partition", ["record_id"], "topic_offset", next_offsets)
+    return numbered.select(
+        "topic_partition",
+        "topic_offset",
         wall_clock(sent_at).alias("broker_time"),
         change_message().cast("binary").alias("value"),
     )

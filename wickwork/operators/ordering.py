@@ -18,6 +18,7 @@ from wickwork.session import cut_lineage, join_side
 _RANGE = "_range"
 _PLACE = "_place"
 _EDGE = "_on_edge"
+_ONLY = "_only_sequence"
 
 
 @dataclass(frozen=True)
@@ -190,14 +191,23 @@ def number_within(
 
 def number_all(rows: DataFrame, order: Sequence[Column | str], name: str, start: int) -> DataFrame:
     """Number all rows without gaps from ``start``, with a single sort of the rows."""
-    ranged, slicing = cut_into_ranges(rows, [], order)
-    shifts, next_number = {}, start
-    # One row per task of the sort, whatever the size of the input.
-    for range_no, n_rows, first_place in sorted(_slice_sizes(ranged, slicing).collect()):
-        shifts[range_no] = next_number - first_place
-        next_number += n_rows
-    listed = [shifts.get(range_no) for range_no in range(max(shifts, default=0) + 1)]
-    shift = F.get(F.from_json(F.lit(json.dumps(listed)), "ARRAY<BIGINT>"), _RANGE)
+    return number_from(rows.withColumn(_ONLY, F.lit(0)), _ONLY, order, name, [start]).drop(_ONLY)
+
+
+def number_from(
+    rows: DataFrame, by: str, order: Sequence[Column | str], name: str, starts: Sequence[int]
+) -> DataFrame:
+    """Number a few sequences without gaps: the rows whose ``by`` is ``n`` from ``starts[n]``."""
+    ranged, slicing = cut_into_ranges(rows, [by], order)
+    shifts, next_numbers = {}, list(starts)
+    # Each slice opens a new sequence or a new task of the sort. So there are few, whatever the size
+    # of the input, and the sum of the two numbers tells them apart.
+    for sequence, range_no, n_rows, first_place in sorted(_slice_sizes(ranged, slicing).collect()):
+        shifts[sequence + range_no] = next_numbers[sequence] - first_place
+        next_numbers[sequence] += n_rows
+    listed = [shifts.get(slice_no) for slice_no in range(max(shifts, default=0) + 1)]
+    own_slice = (F.col(by) + F.col(_RANGE)).cast("int")
+    shift = F.get(F.from_json(F.lit(json.dumps(listed)), "ARRAY<BIGINT>"), own_slice)
     return ranged.select(*rows.columns, (F.col(_PLACE) + shift).alias(name))
 
 
