@@ -68,6 +68,18 @@ def upsert_from_envelopes(
     )
 
 
+def compact_served_table(
+    spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME
+) -> DataFrame:
+    """Re-sync a copy of the served table, fold its replaced rows away, and read it back."""
+    workspace = Workspace.new(spark)
+    table = copy_of_served(spark, data_dir, workspace)
+    landing = read_table(spark, data_dir, "landing_bars")
+    serving.resync(landing, table, workspace.path("outcomes"), at)
+    table.compact()
+    return table.read().select(*BAR_COLUMNS, "commit_time")
+
+
 def repartition_by_symbol_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the served table by symbol and month, and describe each partition as read back."""
     served = read_table(spark, data_dir, "served_bars")

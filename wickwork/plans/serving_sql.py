@@ -1,5 +1,6 @@
 """What the queries on the served table's upkeep return, in DuckDB SQL."""
 
+from wickwork.operators.lineage import commit_stamp
 from wickwork.plans.common_sql import (
     BAR,
     CHANGES,
@@ -10,6 +11,7 @@ from wickwork.plans.common_sql import (
     json_integer,
     json_text,
 )
+from wickwork.plans.settings import RUN_TIME
 
 _SAME_RECORD = "OVER (PARTITION BY symbol, record_id)"
 _LANDING_AND_SERVED = f"""
@@ -43,6 +45,14 @@ SELECT {BAR}, EXISTS (SELECT 1 FROM deletes WHERE deleted_id = record_id) AS del
 FROM changes {first_per_record(LATEST_MESSAGE_FIRST)}
 """
 
+COMPACT_SERVED_TABLE = f"""
+SELECT {BAR}, commit_time FROM (
+    SELECT {NORMALISED_BAR}, '{commit_stamp(RUN_TIME)}' AS commit_time, true AS from_landing
+    FROM landing_bars
+    UNION ALL SELECT {BAR}, commit_time, false FROM served_bars
+) {first_per_record("event_time DESC NULLS LAST, from_landing DESC")}
+"""
+
 REPARTITION_BY_SYMBOL_AND_MONTH = """
 SELECT symbol, strftime(time, '%Y-%m') AS bar_month, count(*) AS n_rows,
     min(record_id) AS min_record_id, max(record_id) AS max_record_id,
