@@ -14,7 +14,7 @@ Doc = tuple[int | None, str | None]
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = (
     *("block", "bucket", "digest", "features", "held_out", "host", "ids", "kept", "key"),
-    *("n_words", "node", "position", "quality", "row", "size", "unwanted_id", "votes", "a.b"),
+    *("n_words", "node", "position", "quality", "row", "size", "text_hash", "votes", "a.b"),
 )
 
 

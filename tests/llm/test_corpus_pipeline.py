@@ -51,6 +51,31 @@ def test_stage_by_stage(spark, separate_tasks, workspace, write_inputs):
     assert_rows(stored, as_stream(in_training_order, END_ID))
 
 
+@pytest.mark.parametrize(
+    ("name", "unwanted"),
+    [
+        ("quality_rules", JUNK[0][1]),
+        ("near_dedup", CLEAN[0][1]),
+        ("decontamination", CONTAMINATED[0][1]),
+    ],
+    ids=["junk", "copy", "contaminated"],
+)
+def test_clean_texts_stay_where_an_unwanted_one_shares_their_id(
+    spark, workspace, write_inputs, name, unwanted
+):
+    namesakes = [(doc_id, prose(400 + n, 100)) for n, doc_id in enumerate([400, 400, None, None])]
+    docs = write_inputs([*CLEAN, *namesakes, (400, unwanted), (None, unwanted)])
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, workspace.folder)
+    assert_rows(kept.select("doc_id", "text"), [*CLEAN, *namesakes])
+
+
+def test_documents_without_ids_are_mixed_as_themselves(spark, workspace, write_inputs):
+    docs = write_inputs([(None, prose(n, 100)) for n in range(60)])
+    mixed = corpus_pipeline.mix_sources(spark, docs, workspace.folder).collect()
+    assert Counter(row.source for row in mixed) == {"a": 10, "b": 20, None: 30}
+    assert len(set(mixed)) == 50 and set(mixed) <= set(docs.collect())
+
+
 def test_an_empty_corpus(spark, workspace, write_inputs):
     write_inputs([])
     assert corpus_pipeline.run(spark, workspace.folder).collect() == []

@@ -81,7 +81,7 @@ def test_odd_rows(spark):
 def test_tables_without_words(spark, rows):
     docs = documents(spark, rows, source=[None] * len(rows))
     plan = plan_curriculum(docs, schedules_in_turn(docs, SOURCE_SCHEDULES))
-    assert_rows(plan, [(1, None, 0, 0, 0, 0, [])] * len(rows))
+    assert_rows(plan.drop("text_hash"), [(1, None, 0, 0, 0, 0, [])] * len(rows))
 
 
 def test_the_sample_report(spark, sample_dir):

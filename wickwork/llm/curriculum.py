@@ -12,7 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.frames import digest, let, one_row_per_id, shuffle_width
+from wickwork.llm.frames import (
+    digest,
+    document_key,
+    let,
+    one_row_per_document,
+    shuffle_width,
+    text_hash,
+)
 from wickwork.llm.words import word_array
 from wickwork.operators.ordering import Slicing, number_all, running_total, with_measures
 from wickwork.session import cut_lineage, join_side
@@ -55,12 +62,14 @@ def plan_curriculum(
 
     Returns:
         ``doc_id``, ``source``, ``size``, ``source_size``, the source's ``target``, the words
-        ``taken`` of the document, and the ``positions`` in time at which they are.
+        ``taken`` of the document, the ``positions`` in time at which they are, and the
+        ``text_hash`` by which ``in_training_order`` tells apart documents of one id.
     """
     sized = cut_lineage(
         docs.select(
             "doc_id",
             "source",
+            text_hash().alias("text_hash"),
             _source_key().alias("source_key"),
             F.size(word_array(F.col("text"))).cast("long").alias("size"),
         )
@@ -77,18 +86,25 @@ def plan_curriculum(
     return laid_out.withColumn("positions", positions).select(
         *("doc_id", "source", "size", "source_size", "target"),
         (size * F.size("positions")).alias("taken"),
-        "positions",
+        *("positions", "text_hash"),
     )
 
 
 def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``docs`` as they are, once for each planned position and range-sorted by it.
 
-    Where rows share a ``doc_id``, one of them stands for all.
+    Where rows share their ``doc_id``, source and text, one of them stands for all.
     """
-    due = plan.where("taken > 0").select(F.struct("doc_id").alias("key"), "positions")
-    placed = one_row_per_id(docs).join(due, "key").withColumn("position", F.explode("positions"))
-    return placed.orderBy("position", "key").select("row.*")
+    key = document_key(F.col("doc_id"), F.col("text_hash")).alias("key")
+    source_key = _source_key().alias("source_key")
+    due = plan.where("taken > 0").select(key, source_key, "positions")
+    return (
+        one_row_per_document(docs, source_key)
+        .join(due, ["key", "source_key"])
+        .withColumn("position", F.explode("positions"))
+        .orderBy("position", "key", "source_key")
+        .select("row.*")
+    )
 
 
 def _source_key() -> Column:
@@ -98,11 +114,11 @@ def _source_key() -> Column:
 
 def _lay_end_to_end(sized: DataFrame, seed: int) -> DataFrame:
     """Add ``words_so_far`` along each source's shuffled order, with a hot source over all tasks."""
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 24)
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", F.lit(seed)), 24)
     drawn = sized.withColumns(
         {
             "slice": F.shiftright(draw * shuffle_width(sized.sparkSession), 40),
-            "turn": F.struct(draw.alias("draw"), "doc_id", "size"),
+            "turn": F.struct(draw.alias("draw"), "doc_id", "text_hash"),
         }
     )
     slicing = Slicing(("source_key",), "slice", "turn")

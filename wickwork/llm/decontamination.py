@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.llm.arrays import by_bytes, listed, offsets_of, ranges, sliding_minimum
-from wickwork.llm.frames import ids_and_texts, without_documents
+from wickwork.llm.frames import ids_and_texts, text_hash, without_documents
 from wickwork.llm.words import LETTERS_AND_DIGITS, Words, gram_hashes, split_words
 from wickwork.operators.ordering import before, so_far
 from wickwork.session import cut_lineage
@@ -27,7 +27,7 @@ from wickwork.session import cut_lineage
 MAX_FILTER_CELLS = 1 << 22  # of 64 bits each: 32 MB
 
 _PROBED_SCHEMA = (
-    "doc_id BIGINT, n_words BIGINT, "
+    "doc_id BIGINT, text_hash BIGINT, n_words BIGINT, "
     "hits ARRAY<STRUCT<fingerprint: BIGINT, words: BINARY, start: BIGINT, end: BIGINT>>"
 )
 
@@ -55,12 +55,25 @@ def find_contamination(
         ``doc_id``, ``n_words``, ``n_hit``, the maximal ``spans`` of hit words (from ``start`` up to
         ``end``, counted from 0), the sorted ``item_ids`` as text, and ``contaminated``.
     """
+    return _judged(docs, benchmark, window, min_percent).drop("text_hash")
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, *, window: int = 13, min_percent: int = 5
+) -> DataFrame:
+    """``docs`` without the rows that are contaminated. Other texts of their ids stay."""
+    judged = _judged(docs, benchmark, window, min_percent)
+    return without_documents(docs, judged.where("contaminated"))
+
+
+def _judged(docs: DataFrame, benchmark: DataFrame, window: int, min_percent: int) -> DataFrame:
     windows = cut_lineage(_benchmark_windows(benchmark, window))
     probed = cut_lineage(_probe(docs, windows).withColumn("row", F.monotonically_increasing_id()))
     matches = probed.select("row", F.inline("hits")).join(windows, ["fingerprint", "words"])
     n_hit = F.zeroifnull("n_hit")
     return probed.join(_merge_into_spans(matches), "row", "left").select(
         "doc_id",
+        "text_hash",
         "n_words",
         n_hit.alias("n_hit"),
         F.coalesce("spans", F.array()).alias("spans"),
@@ -69,12 +82,6 @@ def find_contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """``docs`` without the ids that ``find_contamination`` calls contaminated."""
-    found = find_contamination(docs, benchmark, **options)
-    return without_documents(docs, found.where("contaminated"))
-
-
 def winnow(word_hashes: np.ndarray, length: int) -> np.ndarray:
     """The fingerprint of each ``length`` consecutive words: the least hash of their k-grams."""
     gram = length // 2 + 1
@@ -121,11 +128,11 @@ def _probe(docs: DataFrame, windows: DataFrame) -> DataFrame:
         for batch in by_bytes(batches):
             words = split_words(batch["text"], LETTERS_AND_DIGITS)
             hits = _extended_hits(words, lengths, shared_cells.value)
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "n_words": words.lengths, "hits": hits}
-            )
+            names = {name: batch[name] for name in ("doc_id", "text_hash")}
+            yield pa.record_batch({**names, "n_words": words.lengths, "hits": hits})
 
-    return ids_and_texts(docs).mapInArrow(probe, _PROBED_SCHEMA)
+    texts = ids_and_texts(docs).withColumn("text_hash", text_hash())
+    return texts.mapInArrow(probe, _PROBED_SCHEMA)
 
 
 def _bit_filter(windows: DataFrame, n_windows: int) -> np.ndarray:

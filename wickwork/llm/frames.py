@@ -21,10 +21,22 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def text_hash(text: Column | str = "text") -> Column:
+    """Tells apart the documents that share a ``doc_id``, or have none."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def document_key(doc_id: Column, hashed_text: Column) -> Column:
+    """A join key that is never null, and that only rows with the same id and text share."""
+    return F.struct(doc_id.cast("long").alias("doc_id"), hashed_text.alias("text_hash"))
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``unwanted``."""
-    ids = join_side(unwanted.select(F.col("doc_id").alias("unwanted_id")).distinct())
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["unwanted_id"]), "left_anti")
+    """The whole rows of ``docs`` whose ``doc_id`` and ``text_hash`` are not in ``unwanted``."""
+    listed = document_key(F.col("doc_id"), F.col("text_hash"))
+    keys = join_side(unwanted.select(listed.alias("key")).distinct())
+    own_key = document_key(docs["doc_id"], text_hash(docs["text"]))
+    return docs.join(keys, own_key == keys["key"], "left_anti")
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -68,8 +80,12 @@ def in_blocks(texts: DataFrame, n_bytes: int, block_bytes: int) -> tuple[DataFra
     return texts.withColumn("block", block), n_blocks
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """One whole ``row`` for each ``key``: ``doc_id`` in a struct, so that null can join."""
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"))
-    chosen = F.min_by(F.struct("*"), F.xxhash64("text"))
-    return docs.groupBy(key.alias("key")).agg(chosen.alias("row"))
+def one_row_per_document(docs: DataFrame, *further_keys: Column) -> DataFrame:
+    """One whole ``row`` for each ``key``, a ``document_key``. Copies collapse before they move.
+
+    Rows that differ only in other columns are chosen among by those, so reruns agree.
+    """
+    key = document_key(F.col("doc_id"), text_hash()).alias("key")
+    row = F.struct("*")
+    chosen = F.min_by(row, row.dropFields("text").cast("string"))
+    return docs.groupBy(key, *further_keys).agg(chosen.alias("row"))

@@ -23,7 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.llm.arrays import by_bytes, offsets_of, packed, unpacked
-from wickwork.llm.frames import ids_and_texts, in_blocks, one_row_per_id
+from wickwork.llm.frames import (
+    document_key,
+    ids_and_texts,
+    in_blocks,
+    one_row_per_document,
+    text_hash,
+)
 from wickwork.llm.set_sketch import JointLikelihood, sketch
 from wickwork.llm.shingles import ShingleSets
 from wickwork.llm.tallies import TALLY_SCHEMA, replies, tally, totals_in_order
@@ -70,6 +76,22 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     and a row with a null id only joins texts with the very same set. Other columns are ignored,
     and an empty table gives an empty result.
     """
+    return _grouped(docs, similarity).drop("digest", "text_hash")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The whole rows of ``docs`` that ``near_duplicate_groups`` keeps: one for each group.
+
+    Of rows with the same id and shingles, one stays. Texts with other shingles that share a kept
+    id, or have none, each stay.
+    """
+    kept = _grouped(docs, similarity).where("kept")
+    firsts = kept.groupBy("digest", "doc_id").agg(F.min("text_hash").alias("text_hash"))
+    keys = firsts.select(document_key(F.col("doc_id"), F.col("text_hash")).alias("key"))
+    return one_row_per_document(docs).join(keys, "key", "left_semi").select("row.*")
+
+
+def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = ids_and_texts(docs)
     sketches = cut_lineage(_sketches(texts, similarity))
     nodes = cut_lineage(
@@ -92,16 +114,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         "n_shingles",
         "coalesce(node, doc_id) AS component_id",
         "doc_id <=> component_id AS kept",
+        *("digest", "text_hash"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each group of ``near_duplicate_groups``."""
-    kept = near_duplicate_groups(docs, similarity).where("kept")
-    keys = kept.select(F.struct("doc_id").alias("key"))
-    return one_row_per_id(docs).join(keys, "key", "left_semi").select("row.*")
-
-
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     n_registers = similarity.n_bands * similarity.band_registers
 
@@ -112,14 +128,15 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
+                    "text_hash": batch["text_hash"],
                     "n_shingles": sets.sizes,
                     "digest": [xxhash.xxh3_128_digest(each) for each in sets.each()],
                     "registers": packed(registers, n_registers * np.arange(len(batch) + 1)),
                 }
             )
 
-    schema = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, registers BINARY"
-    return texts.mapInArrow(summarize, schema)
+    schema = "doc_id BIGINT, text_hash BIGINT, n_shingles BIGINT, digest BINARY, registers BINARY"
+    return texts.withColumn("text_hash", text_hash()).mapInArrow(summarize, schema)
 
 
 def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.frames import ids_and_texts, let, logistic, without_documents
+from wickwork.llm.frames import ids_and_texts, let, logistic, text_hash, without_documents
 from wickwork.llm.words import WORD, word_array
 from wickwork.session import cut_lineage
 
@@ -139,7 +139,7 @@ def judge_quality(
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
-    """``docs`` without the ids that ``judge_quality`` rejects."""
+    """``docs`` without the rows that ``judge_quality`` rejects. Other texts of their ids stay."""
     return without_documents(docs, judge_quality(docs, rules).where("NOT kept"))
 
 
@@ -186,7 +186,7 @@ def _posteriors(model: LabelModel, patterns: Mapping[Votes, int]) -> dict[Votes,
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the counts that rules are written in, from one scan without a shuffle.
+    """``doc_id``, ``text_hash`` and the counts that rules are written in, without a shuffle.
 
     Words are split at ASCII white space, and lines without a word don't count.
 
@@ -203,11 +203,12 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     remainder = F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", "")
     measured = ids_and_texts(docs).select(
         "doc_id",
+        text_hash().alias("text_hash"),
         let(word_array(text), _word_counts).alias("words"),
         let(lines, _line_counts).alias("lines"),
         let(remainder, _character_counts).alias("characters"),
     )
-    counts = measured.select("doc_id", "words.*", "lines.*", "characters.*")
+    counts = measured.select("doc_id", "text_hash", "words.*", "lines.*", "characters.*")
     counts = counts.withColumn("n_letters", F.expr("word_chars - n_others")).drop("n_others")
     return counts.select(*(F.col(name).cast("long") for name in counts.columns))
 
