@@ -4,8 +4,9 @@ Each stage takes the documents that the one before has kept. Its result is writt
 read back, so a lost executor costs at most part of one stage.
 
 All stages but the last pass every column on, whatever its name. Null and empty texts go at the
-first stage, and repeated rows collapse at the second; null is an id and a source like any other.
-An empty table gives empty results. Each operator says what it does with such rows on its own.
+first stage, and repeated rows collapse at the second. Null is an id and a source like any other,
+and different texts under one id stay different documents. An empty table gives empty results.
+Each operator says what it does with such rows on its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
