@@ -62,8 +62,8 @@ def plan_curriculum(
 
     Returns:
         ``doc_id``, ``source``, ``size``, ``source_size``, the source's ``target``, the words
-        ``taken`` of the document, the ``positions`` in time at which they are, and the
-        ``text_hash`` by which ``in_training_order`` tells apart documents of one id.
+        ``taken`` of the document, a ``text_hash`` that tells apart documents of one id, and the
+        ``positions`` in time at which it is taken.
     """
     sized = cut_lineage(
         docs.select(
@@ -86,7 +86,7 @@ def plan_curriculum(
     return laid_out.withColumn("positions", positions).select(
         *("doc_id", "source", "size", "source_size", "target"),
         (size * F.size("positions")).alias("taken"),
-        *("positions", "text_hash"),
+        *("text_hash", "positions"),
     )
 
 
