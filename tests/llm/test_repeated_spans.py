@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from itertools import compress
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 
 from tests.comparing import assert_rows
 from tests.llm.corpora import documents, odd_documents, prose
+from wickwork.llm.frames import in_blocks
 from wickwork.llm.prefix_free import Geometry, find_triggers
 from wickwork.llm.queries import repeated_span_report
 from wickwork.llm.repeated_spans import remove_repeated_spans
@@ -65,6 +67,17 @@ def test_spliced_texts_over_two_letters(spark, depth, crowd):
     assert_rows(found, by_counting(docs, depth))
 
 
+def test_heaps_of_equal_rows_do_not_reach_the_blocks(spark):
+    first, second = prose(1, 50), prose(2, 50)
+    quoting = (3, f"<{first}|{second}>")
+    docs = [*[(1, first), (None, second), (2, "short"), (None, None)] * 300, quoting]
+    with patch("wickwork.llm.repeated_spans.in_blocks", wraps=in_blocks) as dealing:
+        found = remove_repeated_spans(documents(spark, docs))
+    assert_rows(found, by_counting(docs, 200))
+    parsed = dealing.call_args.args[0].select("doc_id", "text")
+    assert_rows(parsed, [(1, first), (None, second), quoting])
+
+
 def test_an_empty_table_and_one_without_text(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
     assert_rows(remove_repeated_spans(documents(spark, [(1, None)])), [(1, 0, [], b"")])

@@ -7,8 +7,8 @@
    marks the suffixes that agree with a neighbour to the required depth.
 4. The marks return to their blocks, which cut the covered bytes out.
 
-``prefix_free`` explains the terms. Hot text doesn't pile up: whole copies are set aside at the
-start, a block sends equal runs only once, and runs of a crowded phrase are dealt suffix by suffix.
+``prefix_free`` explains the terms. Hot text doesn't pile up: only one of many whole copies is
+parsed, a block sends equal runs only once, and runs of a crowded phrase are dealt suffix by suffix.
 """
 
 from typing import NamedTuple
@@ -64,8 +64,7 @@ def remove_repeated_spans(
         the ``kept`` bytes, in which a cut may have split a character.
     """
     geometry = Geometry(min_bytes)
-    texts, n_bytes = _with_copies_flagged(ids_and_texts(docs), min_bytes)
-    originals = texts.where("NOT later_copy").drop("later_copy")
+    settled, originals, n_bytes = _set_aside(ids_and_texts(docs), min_bytes)
     blocks, n_blocks = in_blocks(originals, n_bytes, block_bytes)
 
     def count_phrases(rows: pa.Table) -> pa.Table:
@@ -91,13 +90,7 @@ def remove_repeated_spans(
     runs = by_block.cogroup(counts.groupBy("block")).applyInArrow(deal_runs, _RUN_SCHEMA)
     marks = runs.groupBy("bucket").applyInArrow(mark_repeats, _MARK_SCHEMA)
     trimmed = by_block.cogroup(marks.groupBy("block")).applyInArrow(cut_out, _RESULT_SCHEMA)
-    emptied = texts.where("copied").selectExpr(
-        "doc_id",
-        "bigint(octet_length(text)) AS n_bytes",
-        "array(struct(0L AS start, n_bytes AS end)) AS spans",
-        "X'' AS kept",
-    )
-    return trimmed.unionByName(emptied)
+    return trimmed.unionByName(settled)
 
 
 class _Block(NamedTuple):
@@ -129,22 +122,33 @@ class _Runs(NamedTuple):
         return _Runs(*(field[chosen] for field in self))
 
 
-def _with_copies_flagged(texts: DataFrame, min_bytes: int) -> tuple[DataFrame, int]:
-    """Flag the long texts that are ``copied`` whole, and total the bytes of distinct texts."""
-    digested = texts.withColumn("digest", digest("text"))
+def _set_aside(texts: DataFrame, min_bytes: int) -> tuple[DataFrame, DataFrame, int]:
+    """Settle the short texts, which stay whole, and the ``copied`` ones, which go whole.
+
+    Returns their result rows, then each long text once to be parsed, and the bytes of those.
+    """
+    n_bytes = F.octet_length("text").cast("long")
+    digested = texts.withColumns({"digest": digest("text"), "n_bytes": n_bytes})
+    is_long, copied = F.col("n_bytes") >= min_bytes, F.col("copied")
     distinct = cut_lineage(
-        digested.groupBy("digest", F.octet_length("text").alias("n_bytes")).agg(
-            F.count("*").alias("n_rows"), F.min("doc_id").alias("first_id")
-        )
+        digested.where(is_long)
+        .groupBy("digest", "n_bytes")
+        .agg(F.count("*").alias("n_rows"), F.min("doc_id").alias("first_id"))
+    )
+    copies = join_side(distinct.where("n_rows > 1").drop("n_bytes"))
+    flagged = digested.join(copies, "digest", "left").withColumn("copied", F.isnotnull("n_rows"))
+    needed_text = F.when(~copied | F.equal_null("doc_id", "first_id"), F.col("text")).alias("text")
+    aside = cut_lineage(
+        flagged.where(copied | ~is_long).select("doc_id", needed_text, "copied", "n_bytes")
     )
-    copies = distinct.where((F.col("n_rows") > 1) & (F.col("n_bytes") >= min_bytes))
-    flagged = digested.join(join_side(copies), "digest", "left").selectExpr(
-        "doc_id",
-        "text",
-        "n_rows IS NOT NULL AS copied",
-        "copied AND NOT doc_id <=> first_id AS later_copy",
+    settled = aside.selectExpr(
+        *("doc_id", "n_bytes"),
+        "IF(copied, array(struct(0L AS start, n_bytes AS end)), array()) AS spans",
+        "IF(copied, X'', binary(text)) AS kept",
     )
-    return flagged, distinct.agg(F.sum("n_bytes")).first()[0] or 0
+    singles = flagged.where(is_long & ~copied).select("doc_id", "text", "copied")
+    stand_ins = aside.where("copied AND text IS NOT NULL").drop("n_bytes").distinct()
+    return settled, singles.union(stand_ins), distinct.agg(F.sum("n_bytes")).first()[0] or 0
 
 
 def _candidate_runs(block: _Block, dictionary_counts: np.ndarray, geometry: Geometry) -> _Runs:
