@@ -65,6 +65,14 @@ def test_round_trip(spark, separate_tasks, workspace, docs):
     assert_rows(read_token_files(spark, folder), as_stream(in_order, 2))
 
 
+def test_a_heap_of_equal_rows_is_split_over_shards(spark, separate_tasks, workspace):
+    folder, docs = workspace.path("tokens"), [(7, prose(7, 10))] * 800
+    write_token_files(documents(spark, docs), folder, tokenizer_file(TRAINING_TOKENIZER), end_id=2)
+    assert_rows(read_token_files(spark, folder), as_stream(docs, 2))
+    shards = spark.read.parquet(f"{folder}/segments").groupBy("shard").agg(F.sum(F.size("doc_ids")))
+    assert max(n_docs for _, n_docs in shards.collect()) < len(docs) / 4
+
+
 def test_another_order_with_a_wide_end_id_is_compact_and_never_replaced(spark, workspace):
     folder, tokenizer = workspace.path("tokens"), tokenizer_file(TRAINING_TOKENIZER)
     docs = [(n, prose(n, 400)) for n in range(200)]

@@ -67,7 +67,9 @@ def write_token_files(
     n_ids = max(tokenizer.n_ids, end_id + 1)
     id_type = np.uint16 if n_ids <= 1 << 16 else np.uint32
     keys = [*(F.col(key) if isinstance(key, str) else key for key in order), F.col("doc_id")]
-    places = {f"place_{n}": key for n, key in enumerate([*keys, F.xxhash64("text")])}
+    # The last key only parts equal rows, so that a heap of them can be split over several shards.
+    keys += [F.xxhash64("text"), F.monotonically_increasing_id()]
+    places = {f"place_{n}": key for n, key in enumerate(keys)}
     texts = docs.select(
         *(key.alias(name) for name, key in places.items()),
         F.col("doc_id").cast("long"),
