@@ -36,6 +36,27 @@ def unmatched_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.alias("candidates").join(keys.alias("keys"), match, "left_anti")
 
 
+def screen_rows(rows: DataFrame, keys: DataFrame, n_words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match one of too many ``keys`` to broadcast, and those that surely don't.
+
+    Each key's hash sets three bits in one of ``n_words`` 64-bit words. Only those words are
+    broadcast, so ``rows`` isn't shuffled. At ten keys a word, about one other row in 17 passes.
+    """
+    typed = keys.select(*(keys[name].try_cast(rows.schema[name].dataType) for name in keys.columns))
+    digest = F.xxhash64(*keys.columns)
+    word = F.shiftrightunsigned(digest, 18) % n_words
+    one = F.lit(1).cast("bigint")
+    places = (F.call_function("shiftleft", one, _six_bits(digest, start)) for start in (0, 6, 12))
+    bits = reduce(lambda left, right: left.bitwiseOR(right), places)
+    words = typed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return tuple(rows.join(F.broadcast(words), passes, how) for how in ("left_semi", "left_anti"))
+
+
+def _six_bits(number: Column, start: int) -> Column:
+    return F.shiftright(number, start).bitwiseAND(63).cast("int")
+
+
 def latest_per_key(
     rows: DataFrame,
     key: Sequence[str],

@@ -125,11 +125,13 @@ def tuned_for_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for work whose cost lies in the number of its folders as much as in its bytes.
 
     A few megabytes for hundreds of folders are written by all cores and not by one, and those
-    folders are listed by one task per core and not by one task each.
+    folders are listed by one task per core and not by one task each. Their many small files are
+    read by a few even tasks.
     """
     cores = spark.sparkContext.defaultParallelism
     settings = {
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.files.openCostInBytes": "128k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
     return fallback_settings(spark, settings)

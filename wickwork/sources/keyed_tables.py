@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickwork.functions.clock import epoch_micros, micros_literal
-from wickwork.operators.keyed import matching_rows, unmatched_rows
+from wickwork.operators.keyed import matching_rows, screen_rows, unmatched_rows
 from wickwork.session import MAX_BROADCAST_ROWS, cut_lineage, join_side, side_by_side, unique_name
 from wickwork.sources.catalog import Address
 from wickwork.sources.files import tuned_for_many_folders
@@ -28,9 +28,11 @@ FollowUp = Callable[[DataFrame, str], None]
 # A lookup names its partitions and ranges while its keys fall into at most this many stretches of
 # them. Beyond that it gives only their bounds, and finds the same rows by reading more.
 MAX_STRETCHES = 20_000
-_MAX_RANGES = 32
+_MAX_RANGES, _MIN_GAP_SHARE = 32, 0.02
 # A stretch spans 65,536 ids, or about 19 hours.
 _ID_STRETCH_BITS, _TIME_STRETCH_BITS = 16, 36
+# With more keys than this for each broadcast word, a screen lets most rows pass.
+_MAX_KEYS_PER_WORD = 32
 
 
 class Commit(NamedTuple):
@@ -55,7 +57,8 @@ class KeyedTable(PartitionedTable):
         schema = f"{schema}, commit_id STRING"
         super().__init__(spark, address, schema, [partition])
         self._key, self._partition = list(key), partition
-        self._version = [*key, "commit_id"]
+        # Joins sort fastest when their first column tells most rows apart.
+        self._version = list(dict.fromkeys([self._columns[0], *key, "commit_id"]))
         self._pending = f"{address.folder}/_pending"
         fields = StructType.fromDDL(schema)
         # Its one partition lets it be rewritten safely, and an empty commit leave no file.
@@ -79,8 +82,10 @@ class KeyedTable(PartitionedTable):
         """The rows that agree with a row of ``keys`` in all its columns, null matching null.
 
         Those include the partition column and ``along``, an id or a time by which the files are
-        roughly ordered. Filters on both reach the scan, so that most files are skipped.
+        roughly ordered. Filters on both reach the scan, so that most files are skipped. Keys of
+        all ages have every file read, but the other rows are still dropped before any shuffle.
         """
+        keys = keys.select(*dict.fromkeys([along, *keys.columns]))
         by_time = dict(keys.dtypes)[along] == "timestamp_ntz"
         place = epoch_micros(F.col(along)) if by_time else F.col(along)
         stretch = F.shiftright(place, _TIME_STRETCH_BITS if by_time else _ID_STRETCH_BITS)
@@ -90,15 +95,20 @@ class KeyedTable(PartitionedTable):
             .take(MAX_STRETCHES + 1)
         )
         if len(stretches) > MAX_STRETCHES:
-            near = within_bounds(keys.select(self._partition, along))
-            return matching_rows(self.read().where(near), keys.distinct())
-        spans = [(row.low, row.high) for row in stretches]
-        near = _among(keys, self._partition, {row.folder for row in stretches}) & _in_ranges(
-            along, spans, micros_literal if by_time else "{}L".format
-        )
-        are_few = sum(row.n for row in stretches) <= MAX_BROADCAST_ROWS
-        wanted = F.broadcast(keys) if are_few else keys.distinct()
-        return matching_rows(self.read().where(near), wanted)
+            partitions, near = (within_bounds(keys.select(n)) for n in (self._partition, along))
+            n_keys = keys.count()
+        else:
+            spans = [(row.low, row.high) for row in stretches]
+            partitions = _among(keys, self._partition, {row.folder for row in stretches})
+            near = _in_ranges(along, spans, micros_literal if by_time else "{}L".format)
+            n_keys = sum(row.n for row in stretches)
+        stored = self._read_partitions(partitions).where(near)
+        if n_keys <= MAX_BROADCAST_ROWS:
+            found = matching_rows(stored, F.broadcast(keys))
+        else:
+            likely, _ = _screened(stored, keys, n_keys)
+            found = matching_rows(likely, keys.distinct().hint("merge"))
+        return unmatched_rows(found, self._retired.read().select(*self._version))
 
     def merge(
         self, changes: DataFrame, combine: Combine, commit_id: str, then: FollowUp | None = None
@@ -200,6 +210,13 @@ class KeyedTable(PartitionedTable):
         self.mark_done(commit_id)
 
 
+def _screened(rows: DataFrame, keys: DataFrame, n_keys: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that need an exact join with ``keys``, and those that surely match none."""
+    if n_keys > _MAX_KEYS_PER_WORD * MAX_BROADCAST_ROWS:
+        return rows, rows.limit(0)
+    return screen_rows(rows, keys, MAX_BROADCAST_ROWS)
+
+
 def _among(keys: DataFrame, column: str, hex_values: set[str | None]) -> Column:
     kind = dict(keys.dtypes)[column]
     literals = [f"CAST(string(X'{value}') AS {kind})" for value in hex_values - {None}]
@@ -208,7 +225,10 @@ def _among(keys: DataFrame, column: str, hex_values: set[str | None]) -> Column:
 
 
 def _in_ranges(column: str, spans: list[tuple], literal: Callable[[int], str]) -> Column:
-    """A few ranges that cover all ``spans``, and leave out the widest gaps between them."""
+    """A few ranges that cover all ``spans``, and leave out the widest gaps between them.
+
+    Every row read is tested against the ranges, so a gap that spares hardly any rows is covered.
+    """
     ordered = sorted(span for span in spans if span[0] is not None)
     tests = ["false" if len(ordered) == len(spans) else f"{column} IS NULL"]
     if ordered:
@@ -217,7 +237,9 @@ def _in_ranges(column: str, spans: list[tuple], literal: Callable[[int], str]) -
             if low > reached + 1:
                 gaps.append((reached, low))
             reached = max(reached, high)
-        widest = sorted(nlargest(_MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
-        ends = map(literal, [ordered[0][0], *(end for gap in widest for end in gap), reached])
+        widest = nlargest(_MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+        covered = reached - ordered[0][0] - sum(end - start for start, end in widest)
+        wide = sorted(gap for gap in widest if gap[1] - gap[0] >= covered * _MIN_GAP_SHARE)
+        ends = map(literal, [ordered[0][0], *(end for gap in wide for end in gap), reached])
         tests += [f"{column} >= {low} AND {column} <= {next(ends)}" for low in ends]
     return F.expr(" OR ".join(tests))

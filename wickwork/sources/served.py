@@ -87,8 +87,10 @@ class ServedTable(KeyedTable):
             return
         tiebreak = [name for name in TOPIC_TIEBREAK if name in changes.columns]
         incoming = self._as_stored(with_lineage(changes, at))
+        compared = ["event_time", *TOPIC_TIEBREAK] if Policy(policy) is Policy.NEWEST else []
+        followed = [] if then is None else ["time"]
         versions = self.matching(changes.select(*RECORD_KEY), along="record_id").select(
-            *RECORD_KEY, "time", "event_time", *TOPIC_TIEBREAK, "commit_id"
+            *RECORD_KEY, *followed, *compared, "commit_id"
         )
         stored = incoming.limit(0).unionByName(versions, allowMissingColumns=True)
         merged = self._pinned(upsert(stored, incoming, RECORD_KEY, "event_time", tiebreak, policy))

@@ -14,6 +14,7 @@ A table has one writer at a time, and readers may see a commit half published.
 
 import operator
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,9 @@ from wickwork.sources.files import Files, in_even_ranges, tuned_for_many_folders
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 """Gives the rows that take the place of some stored ones, from those and a batch of changes."""
 
+# A move mostly waits for the file system.
+_MOVES_AT_ONCE = 4
+
 
 class PartitionedTable:
     """A catalog table that is created on first use.
@@ -103,8 +107,12 @@ class PartitionedTable:
         """Move the partitions of a folder that is laid out like the table into it."""
         partitions = [name for name in self._files.names_in(folder) if "=" in name]
         are_known = all(self._files.exists(f"{self.address.folder}/{name}") for name in partitions)
-        for name in partitions:
+
+        def move(name: str) -> None:
             self._files.move_contents(f"{folder}/{name}", f"{self.address.folder}/{name}")
+
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(move, partitions))
         if not are_known:
             self._spark.catalog.recoverPartitions(self.address.name)
         self._spark.catalog.refreshTable(self.address.name)
@@ -142,6 +150,16 @@ class PartitionedTable:
         return f"""{select()} WHERE symbol IS NULL OR symbol != '{STAND_IN}'
             UNION ALL {select(symbol="exact_symbol")} WHERE symbol = '{STAND_IN}'"""
 
+    def _read_partitions(self, chosen: Column) -> DataFrame:
+        """At least the rows of the ``chosen`` partitions, in one scan, so that a join runs once."""
+        self._spark.catalog.refreshTable(self.address.name)
+        columns = self._read_as()
+        if self._by_symbol:
+            chosen |= F.col("symbol") == STAND_IN
+            columns["symbol"] = f"IF(symbol = '{STAND_IN}', exact_symbol, symbol)"
+        files = self._spark.table(self.address.name).where(chosen)
+        return files.selectExpr(*(f"{sql} AS `{name}`" for name, sql in columns.items()))
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """The rows as the files hold them, in even and sorted ranges."""
         rows = rows.select(*self._columns)

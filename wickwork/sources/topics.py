@@ -178,8 +178,11 @@ class Replay:
         self._waiting = f"{folder}/waiting"
         self._files = Files(archive.sparkSession)
         self._files.make_folder(self.topic.folder)
-        numbered = archive.withColumn("delivery", delivery)
-        numbered.write.parquet(self._waiting, partitionBy="delivery")
+        # An archive in time order would leave a delivery in one file, for one task to parse.
+        cores = archive.sparkSession.sparkContext.defaultParallelism
+        places = {"delivery": delivery, "share": F.pmod(F.xxhash64(*TOPIC_COLUMNS), F.lit(cores))}
+        dealt = archive.withColumns(places).hint("rebalance", *places)
+        dealt.write.parquet(self._waiting, partitionBy=list(places))
 
     def __iter__(self) -> Iterator[int]:
         """Make the remaining deliveries in order, pausing after each."""
