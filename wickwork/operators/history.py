@@ -78,17 +78,22 @@ def bars_at(numbered: DataFrame, requests: DataFrame) -> DataFrame:
 def next_bars(numbered: DataFrame, cursors: DataFrame, n: int) -> DataFrame:
     """Up to ``n`` bars for each request, from its ``bar_position`` on. Nothing wraps around.
 
-    Each cursor is unfolded into its positions, which turns a range join into an equi-join.
+    A page lies within two blocks of ``n`` positions, which turns a range join into an equi-join.
+    Both sides grow and take far more memory than their files suggest, so neither is broadcast.
     """
     if n < 1:
         raise ValueError("A page holds at least one bar.")
-    wanted = (
-        cursors.where((F.col("bar_position") >= 0) & F.isnotnull("symbol"))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-        .withColumn("bar_position", F.try_add("bar_position", "step"))
+    position = F.col("bar_position")
+    block = F.call_function("div", position, F.lit(n))
+    blocks = F.sequence(block, block + (position % n > 0).cast("bigint"))
+    wanted = cursors.where((position >= 0) & F.isnotnull("symbol")).select(
+        "request_id", "symbol", position.alias("cursor"), F.explode(blocks).alias("block")
     )
-    return wanted.join(numbered, ["symbol", "bar_position"]).select(
-        "request_id", "symbol", "bar_position", *HISTORY_FIELDS
+    bars = numbered.select("symbol", position, *HISTORY_FIELDS, block.alias("block"))
+    return (
+        wanted.join(bars.hint("merge"), ["block", "symbol"])
+        .where((position - F.col("cursor")).between(0, n - 1))
+        .select("request_id", "symbol", "bar_position", *HISTORY_FIELDS)
     )
 
 
