@@ -70,9 +70,19 @@ class KeyedTable(PartitionedTable):
         )
 
     def read(self) -> DataFrame:
-        """All rows that haven't been replaced, as of now."""
-        self._spark.catalog.refreshTable(self._retired.address.name)
-        return super().read()
+        """All rows that haven't been replaced, as of now.
+
+        Only the rows that may have been replaced are shuffled to find out.
+        """
+        self._spark.catalog.refreshTable(self.address.name)
+        stored = self._spark.sql(super()._query())
+        retired = self._retired.read().select(*self._version)
+        n_retired = retired.count()
+        # With the id of its commit, a retired key is several times as wide as a plain one.
+        if n_retired <= MAX_BROADCAST_ROWS // 4:
+            return unmatched_rows(stored, F.broadcast(retired))
+        doubtful, current = _screened(stored, retired, n_retired)
+        return current.union(unmatched_rows(doubtful, retired))
 
     def load(self, rows: DataFrame) -> None:
         """Fill the table. Loading the same rows again doubles nothing."""
